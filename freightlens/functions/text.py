@@ -1,0 +1,43 @@
+"""Putting Python values into SQL expressions."""
+
+import re
+from collections.abc import Iterable, Mapping
+
+_SPECIAL = re.compile(r"['\\]|\$(?=\{)|_(?=_THIS__)")
+
+
+def quote(text: str) -> str:
+    """A Spark SQL string literal that is safe for any text, also text taken from the data.
+
+    Besides quotes and backslashes, it escapes the markers that are replaced before a statement is
+    parsed: ``${...}`` by the session and ``__THIS__`` by a ``SQLTransformer``.
+    """
+    return "'" + _SPECIAL.sub(lambda match: f"\\u{ord(match.group()):04x}", text) + "'"
+
+
+def one_of(column: str, values: Iterable[str]) -> str:
+    """Whether the column is exactly one of the values; null if it is null."""
+    return f"{column} IN ({', '.join(map(quote, values))})"
+
+
+def first_match(conditions: Mapping[str, str], otherwise: str) -> str:
+    """The first label whose condition holds. An unknown condition does not hold."""
+    branches = " ".join(f"WHEN {condition} THEN {quote(label)}" for label, condition in conditions.items())
+    return f"CASE {branches} ELSE {quote(otherwise)} END"
+
+
+def by_code(column: str, expressions: Mapping[str, str]) -> str:
+    """The expression listed for the column's exact value; null for any other."""
+    branches = " ".join(f"WHEN {quote(code)} THEN {expression}" for code, expression in expressions.items())
+    return f"CASE {column} {branches} END"
+
+
+def all_matches(conditions: Mapping[str, str]) -> str:
+    """An array of the labels whose conditions hold, in the order given."""
+    labels = ", ".join(f"IF({condition}, {quote(label)}, NULL)" for label, condition in conditions.items())
+    return f"array_compact(array({labels}))"
+
+
+def named(expressions: Mapping[str, str]) -> list[str]:
+    """A select list from a name-to-expression mapping."""
+    return [f"{expression} AS `{name}`" for name, expression in expressions.items()]
