@@ -1,5 +1,4 @@
-"""Row-level rules and business measures, written as Spark SQL expressions.
+"""Row-level rules and business measures as column expressions.
 
-Helpers take and return SQL text, ready for ``selectExpr``, ``where`` or ``expr``. They use only
-built-in functions, so they run inside the JVM, in batch and streaming queries alike.
+They use only built-in functions, so they run inside the JVM, in batch and streaming queries alike.
 """

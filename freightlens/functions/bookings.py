@@ -1,7 +1,10 @@
-"""The business rules that apply to a single booking."""
+"""The business rules that apply to a single booking. Each reads the booking fields by their usual names."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from freightlens.functions.columns import by_code, first_match
 from freightlens.functions.exact import rounded_quotient
-from freightlens.functions.text import by_code, first_match, one_of, quote
 
 # Channels through which a booking arrives without anyone keying it in.
 ELECTRONIC_CHANNELS = ("API", "EDI")
@@ -16,23 +19,40 @@ DEFECT_FLAGS = ("missing_address", "missing_customs_doc", "wrong_weight", "missi
 LEAD_BUCKETS = {"0_same_day": 1, "1_1-3_days": 3, "2_3-7_days": 7, "3_1-2_weeks": 14}
 LAST_LEAD_BUCKET = "4_2wk_plus"
 
-IS_ELECTRONIC = f"coalesce({one_of('channel', ELECTRONIC_CHANNELS)}, false)"
 
-LANE = "concat(origin_hub, '-', destination_hub)"
+def is_electronic() -> Column:
+    """Whether the booking came from another system. An unknown channel counts as manual."""
+    return F.coalesce(F.col("channel").isin(*ELECTRONIC_CHANNELS), F.lit(False))
+
+
+def lane() -> Column:
+    """``ORIGIN-DESTINATION``, or null if either hub is unknown."""
+    return F.concat("origin_hub", F.lit("-"), "destination_hub")
+
+
+def capacity_utilization() -> Column:
+    """The share of the allotment that the booking takes, to four places; null without an allotment."""
+    available = F.col("available_capacity")
+    return F.when(available > 0, rounded_quotient(F.col("booked_capacity"), available, 4))
+
+
+def defect_count() -> Column:
+    """How many completeness flags are set. It is unknown as soon as one flag is."""
+    return sum(F.col(flag).cast("int") for flag in DEFECT_FLAGS)
 
-CAPACITY_UTILIZATION = (
-    f"CASE WHEN available_capacity > 0 THEN {rounded_quotient('booked_capacity', 'available_capacity', 4)} END"
-)
 
-# Unknown as soon as one flag is.
-DEFECT_COUNT = " + ".join(f"int({flag})" for flag in DEFECT_FLAGS)
+def lead_bucket() -> Column:
+    """The lead-time bucket. Negative lead times fall in the first one and unknown ones in the last."""
+    lead_time = F.col("lead_time_days")
+    return first_match({label: lead_time < days for label, days in LEAD_BUCKETS.items()}, LAST_LEAD_BUCKET)
 
-# Negative lead times fall in the first bucket and unknown ones in the last.
-LEAD_BUCKET = first_match({label: f"lead_time_days < {days}" for label, days in LEAD_BUCKETS.items()}, LAST_LEAD_BUCKET)
 
-MODE_UNIT_NAME = by_code("mode", {mode: quote(unit) for mode, unit in MODE_UNITS.items()})
+def size_in_mode_unit() -> Column:
+    """The booking's size in the unit of its transport mode; null for any other mode."""
+    return by_code(F.col("mode"), {mode: F.col(unit) for mode, unit in MODE_UNITS.items()})
 
-SIZE_IN_MODE_UNIT = by_code("mode", MODE_UNITS)
 
-# Faultless bookings carry an empty reason; white space counts as a reason.
-HAS_DEFECT_TEXT = "defect_reason <> ''"
+def has_defect_text() -> Column:
+    """Whether a reason is noted. Faultless bookings carry an empty one; white space counts as a reason."""
+    reason = F.col("defect_reason")
+    return reason.isNotNull() & (reason != "")

@@ -2,59 +2,66 @@
 
 Amounts arrive as doubles but stand for the decimals they print as. Rounding their binary sum or
 quotient gives a last digit that depends on row order and is wrong on ties. Casting every value to
-a decimal cures that at several times the cost, so these helpers keep the per-row work in primitive
+a decimal cures that at three times the cost, so these helpers keep the per-row work in primitive
 types and turn to decimals only where they decide the answer.
 """
 
-from dataclasses import dataclass
+from decimal import Decimal
+from typing import NamedTuple, Self
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_MILLION = 1_000_000
 
 # Quotients beyond this have no decimal places left to round in a double.
-_LARGEST_QUOTIENT = "1e11"
+_LARGEST_QUOTIENT = 1e11
 
+# A generous bound on the relative error of a few floating-point operations.
+_BINARY_ERROR = 1e-14
 
-def rounded_ratio(numerator: str, denominator: str, places: int) -> str:
+
+def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """The quotient of two integers or decimals, rounded half away from zero; null if dividing by 0.
 
     Decimal division would round once by itself. Cutting the quotient off one place further cannot
     move it across a tie, so the only rounding is the one asked for.
     """
-    digits = places + 1
-    cut_off = f"({numerator}) div (nullif({denominator}, 0) * 1e-{digits}BD)"
-    return f"(round({cut_off}, -1) / 1e{digits})"
+    scale = 10 ** (places + 1)
+    cut_off = _whole_quotient(numerator, F.when(denominator != 0, denominator) * (1 / Decimal(scale)))
+    return F.round(cut_off, -1) / scale
 
 
-def rounded_quotient(numerator: str, denominator: str, places: int) -> str:
+def rounded_quotient(numerator: Column, denominator: Column, places: int) -> Column:
     """The quotient of two doubles, rounded as if worked out on paper. The denominator must not be 0."""
-    quotient = f"({numerator} / {denominator})"
-    scaled = f"({quotient} * 1e{places})"
-    nearest = f"(rint({scaled}) / 1e{places} + 0D)"
+    quotient = numerator / denominator
+    scaled = quotient * 10**places
+    far_from_tie = 0.5 - F.abs(scaled - F.rint(scaled)) > F.abs(scaled) * _BINARY_ERROR
+    # Adding zero turns a negative zero into a plain one.
+    nearest = F.rint(scaled) / 10**places + 0.0
     on_paper = rounded_ratio(_as_decimal(numerator), _as_decimal(denominator), places)
-    return f"""CASE
-        WHEN abs({quotient}) >= {_LARGEST_QUOTIENT} THEN {quotient}
-        WHEN 0.5D - abs({scaled} - rint({scaled})) > abs({scaled}) * 1e-14 THEN {nearest}
-        ELSE coalesce({on_paper}, {nearest})
-    END"""
+    return (
+        F.when(F.abs(quotient) >= _LARGEST_QUOTIENT, quotient)
+        .when(far_from_tie, nearest)
+        .otherwise(F.coalesce(on_paper, nearest))
+    )
 
 
-def gap_exceeds(left: str, right: str, tolerance: float, right_units: int = 1) -> str:
+def gap_exceeds(left: Column, right: Column, tolerance: float, right_units: int = 1) -> Column:
     """Whether ``left`` is more than ``tolerance`` away from ``right / right_units``."""
-    gap = f"abs({left} - {right} / {right_units})"
-    on_paper = f"abs({_as_decimal(left)} * {right_units} - {_as_decimal(right)}) > {tolerance}BD * {right_units}"
-    return f"coalesce(IF(abs({gap} / {tolerance}D - 1) < 0.01D, {on_paper}, NULL), {gap} > {tolerance}D)"
+    gap = F.abs(left - right / right_units)
+    close_call = F.abs(gap / tolerance - 1) < 0.01
+    on_paper = F.abs(_as_decimal(left) * right_units - _as_decimal(right)) > Decimal(str(tolerance)) * right_units
+    return F.coalesce(F.when(close_call, on_paper), gap > tolerance)
 
 
-def steps_reached(value: str, steps: int) -> str:
+def steps_reached(value: Column, steps: int) -> Column:
     """The greatest whole k with ``k / steps <= value``, so that 0.07 reaches 7 of 100 steps."""
-    nearest = f"rint({value} * {steps})"
-    return f"({nearest} - int({nearest} / {steps} > {value}))"
-
+    nearest = F.rint(value * steps)
+    return nearest - (nearest / steps > value).cast("int")
 
-def _as_decimal(value: str) -> str:
-    return f"try_cast({value} AS decimal(30, 15))"
 
-
-@dataclass(frozen=True)
-class Amount:
+class Amount(NamedTuple):
     """A number held as whole units, millionths and a remainder, each of which can be summed by itself.
 
     The two integer parts carry any value below a billion with up to six decimals exactly, in any
@@ -62,33 +69,38 @@ class Amount:
     input is lost or stops a job.
     """
 
-    units: str
-    millionths: str
-    remainder: str
+    units: Column
+    millionths: Column
+    remainder: Column
 
     @classmethod
-    def of(cls, value: str) -> "Amount":
+    def of(cls, value: Column) -> Self:
         """Split a double."""
-        scaled = f"IF(abs({value}) >= 1e9, 0D, rint({value} * 1e6))"
-        return cls(f"bigint({scaled}) div 1000000", f"bigint({scaled}) % 1000000", f"{value} - {scaled} / 1e6")
+        scaled = F.when(F.abs(value) >= 1e9, 0.0).otherwise(F.rint(value * float(_MILLION))).cast("bigint")
+        return cls(_whole_quotient(scaled, F.lit(_MILLION)), scaled % _MILLION, value - scaled / _MILLION)
 
-    def total(self, places: int | None = None) -> str:
+    def total(self, places: int | None = None) -> Column:
         """The amount as a double, rounded half away from zero if ``places`` is given."""
-        unrounded = f"(double({self._integer_parts}) + {self.remainder})"
-        return unrounded if places is None else f"coalesce(double(round({self._decimal}, {places})), {unrounded})"
+        as_double, as_decimal = self._joined()
+        return as_double if places is None else F.coalesce(F.round(as_decimal, places).cast("double"), as_double)
 
-    def per(self, count: str, places: int | None = None) -> str:
+    def per(self, count: Column, places: int | None = None) -> Column:
         """The amount divided by a count, null if that is 0."""
-        mean = f"({self.total()} / nullif({count}, 0))"
+        as_double, as_decimal = self._joined()
+        mean = F.try_divide(as_double, count)
         if places is None:
             return mean
-        rounded = rounded_ratio(self._decimal, count, places)
-        return f"coalesce(IF(abs({mean}) < {_LARGEST_QUOTIENT}, {rounded}, NULL), {mean})"
+        return F.coalesce(F.when(F.abs(mean) < _LARGEST_QUOTIENT, rounded_ratio(as_decimal, count, places)), mean)
+
+    def _joined(self) -> tuple[Column, Column]:
+        """The amount as a double, and as a decimal that is null if the amount is too large for one."""
+        exact = self.units + self.millionths * (1 / Decimal(_MILLION))
+        return exact.cast("double") + self.remainder, exact + self.remainder.try_cast("decimal(30, 12)")
+
+
+def _whole_quotient(numerator: Column, denominator: Column) -> Column:
+    return F.call_function("div", numerator, denominator)
 
-    @property
-    def _integer_parts(self) -> str:
-        return f"{self.units} + {self.millionths} * 0.000001BD"
 
-    @property
-    def _decimal(self) -> str:
-        return f"{self._integer_parts} + try_cast({self.remainder} AS decimal(30, 12))"
+def _as_decimal(value: Column) -> Column:
+    return value.try_cast("decimal(30, 15)")

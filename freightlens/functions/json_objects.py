@@ -1,38 +1,70 @@
 """Strict reading of JSON objects that other systems wrote."""
 
-from freightlens.functions.text import quote
+import math
+from collections.abc import Callable, Mapping
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from freightlens.functions.columns import by_code, named
+from freightlens.schemas import ddl
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 _NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
-def parse_object(text: str, kind: str) -> str:
-    """A generator that yields the text as a value of type ``kind``, or null unless it is one JSON object.
+def parse_object(text: Column, kind: str) -> Column:
+    """The text as a struct or map of type ``kind``, or null unless it is one JSON object that fits that type.
+
+    ``from_json`` alone stops at the first closing brace and accepts whatever follows, so the text is
+    parsed inside an envelope that only closes properly if the text is complete and nothing trails it.
+    """
+
+    def content(envelope: Column) -> Column:
+        intact = envelope["closed"] & envelope["broken"].isNull() & (F.size(envelope["items"]) == 2)
+        return F.when(intact, envelope["items"][0])
+
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',null],"closed":true}'))
+    return _apply(content, F.from_json(wrapped, f"items array<{kind}>, closed boolean, broken string", _STRICT))
+
 
-    ``kind`` is a struct or map of strings. ``from_json`` alone stops at the first closing brace and
-    accepts whatever follows, so the text is parsed inside an envelope that only closes properly if
-    the text is complete and nothing trails it. Being a generator keeps later filters from being
-    pushed below the parse, which would repeat it for each field they mention.
+def parse_record(text: Column, fields: Mapping[str, str]) -> Column:
+    """The text as a struct of the given fields, or null unless it is one JSON object.
+
+    A quoted number is still a number, and a value that does not fit its field costs only that field.
+    That needs each value read as text and typed by itself, which takes twice as long, so it is done
+    only for the objects that do not fit as they are.
     """
-    envelope = f"""concat('{{"items":[', {text}, ',null],"closed":true}}')"""
-    parsed = f"from_json({envelope}, 'items array<{kind}>, closed boolean, broken string', {_STRICT})"
-    content = "IF(parsed.closed AND parsed.broken IS NULL AND size(parsed.items) = 2, parsed.items[0], NULL)"
-    return f"explode_outer(transform(array({parsed}), parsed -> {content}))"
 
+    def typed(texts: Column) -> Column:
+        values = {name: _typed_value(texts[name], kind) for name, kind in fields.items()}
+        return F.when(texts.isNotNull(), F.struct(*named(values)))
+
+    as_written = parse_object(text, f"struct<{ddl(fields)}>")
+    as_texts = parse_object(text, f"struct<{ddl(dict.fromkeys(fields, 'string'))}>")
+    return F.coalesce(as_written, _apply(typed, as_texts))
+
+
+def finite(number: Column) -> Column:
+    """The number, or null if it was too large for a double."""
+    return F.when(F.abs(number) < math.inf, number)
 
-def typed_value(text: str, kind: str) -> str:
-    """Read the text of a JSON value, quoted or not, as a column type. A value that does not fit is null."""
-    is_number = f"{text} RLIKE {quote(_NUMBER)}"
+
+def _typed_value(text: Column, kind: str) -> Column:
     match kind:
         case "string":
             return text
         case "boolean":
-            return f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END"
+            return by_code(text, {"true": True, "false": False})
         case "double":
-            number = f"try_cast({text} AS double)"
-            return f"IF(abs({number}) < double('inf') AND {is_number}, {number}, NULL)"
+            return F.when(text.rlike(_NUMBER), text.try_cast("double"))
         case "bigint":
-            number = f"try_cast({text} AS decimal(38, 18))"
-            return f"IF({is_number} AND {number} % 1 = 0, try_cast({number} AS bigint), NULL)"
+            number = text.try_cast("decimal(38, 18)")
+            return F.when(text.rlike(_NUMBER) & (number % 1 == 0), number.try_cast("bigint"))
     raise ValueError(f"JSON values cannot be read as {kind}.")
+
+
+def _apply(function: Callable[[Column], Column], value: Column) -> Column:
+    """``function(value)``, with the value evaluated once however often the function mentions it."""
+    return F.transform(F.array(value), function)[0]

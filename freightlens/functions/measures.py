@@ -6,16 +6,20 @@ streams, the cube and the question answerer all share these definitions.
 """
 
 from abc import ABC, abstractmethod
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Self
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from freightlens.functions.bookings import DEFECT_FLAGS
 from freightlens.functions.exact import Amount, rounded_ratio
 
 
 @dataclass(frozen=True)
 class Measure(ABC):
-    """An aggregate of the SQL expression ``of``. Rows where that is null are skipped."""
+    """An aggregate of ``of``, a column name or a short SQL condition. Rows where that is null are skipped."""
 
     of: str
     places: int | None = None
@@ -26,56 +30,62 @@ class Measure(ABC):
         """The same measure with its exact result rounded half away from zero."""
         return replace(self, places=places)
 
-    @abstractmethod
-    def parts(self) -> dict[str, str]:
+    @cached_property
+    def parts(self) -> dict[str, Column]:
         """The aggregates to take over rows, by name."""
+        return self._parts_of(F.expr(self.of))
+
+    @cached_property
+    def aggregate(self) -> Column:
+        """The measure as one aggregate over rows."""
+        return self.formula(**self.parts)
 
     @abstractmethod
-    def formula(self, **parts: str) -> str:
-        """The measure's value, given an expression for each part."""
+    def _parts_of(self, value: Column) -> dict[str, Column]:
+        """The aggregates that the formula needs."""
 
-    def sql(self) -> str:
-        """The measure as one aggregate expression over rows."""
-        return self.formula(**self.parts())
+    @abstractmethod
+    def formula(self, **parts: Column) -> Column:
+        """The measure's value, given a column for each part."""
 
 
 class Count(Measure):
     """Rows that meet a condition."""
 
-    def parts(self) -> dict[str, str]:
-        return {"hits": f"count(IF({self.of}, 1, NULL))"}
+    def _parts_of(self, value: Column) -> dict[str, Column]:
+        return {"hits": F.count(F.when(value, 1))}
 
-    def formula(self, hits: str) -> str:
-        return f"coalesce({hits}, 0L)"
+    def formula(self, hits: Column) -> Column:
+        return F.coalesce(hits, F.lit(0))
 
 
 class Share(Measure):
     """Rows that meet a condition, over the rows where it is known."""
 
-    def parts(self) -> dict[str, str]:
-        return {"hits": f"count(IF({self.of}, 1, NULL))", "known": f"count({self.of})"}
+    def _parts_of(self, value: Column) -> dict[str, Column]:
+        return {"hits": F.count(F.when(value, 1)), "known": F.count(value)}
 
-    def formula(self, hits: str, known: str) -> str:
-        return f"({hits} / nullif({known}, 0))" if self.places is None else rounded_ratio(hits, known, self.places)
+    def formula(self, hits: Column, known: Column) -> Column:
+        return F.try_divide(hits, known) if self.places is None else rounded_ratio(hits, known, self.places)
 
 
 class Total(Measure):
     """The decimal sum of a number."""
 
-    def parts(self) -> dict[str, str]:
-        return {name: f"sum({part})" for name, part in asdict(Amount.of(self.of)).items()}
+    def _parts_of(self, value: Column) -> dict[str, Column]:
+        return {name: F.sum(part) for name, part in Amount.of(value)._asdict().items()}
 
-    def formula(self, **amount: str) -> str:
+    def formula(self, **amount: Column) -> Column:
         return Amount(**amount).total(self.places)
 
 
-class Mean(Measure):
+class Mean(Total):
     """The decimal mean of a number."""
 
-    def parts(self) -> dict[str, str]:
-        return {**Total(self.of).parts(), "known": f"count({self.of})"}
+    def _parts_of(self, value: Column) -> dict[str, Column]:
+        return {**super()._parts_of(value), "known": F.count(value)}
 
-    def formula(self, known: str, **amount: str) -> str:
+    def formula(self, known: Column, **amount: Column) -> Column:
         return Amount(**amount).per(known, self.places)
 
 
@@ -84,10 +94,10 @@ class Distinct(Measure):
 
     additive = False
 
-    def parts(self) -> dict[str, str]:
-        return {"values": f"count(DISTINCT {self.of})"}
+    def _parts_of(self, value: Column) -> dict[str, Column]:
+        return {"values": F.count_distinct(value)}
 
-    def formula(self, values: str) -> str:
+    def formula(self, values: Column) -> Column:
         return values
 
 

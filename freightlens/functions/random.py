@@ -1,52 +1,55 @@
 """Pseudo-random draws that are functions of a key, so retries and repartitioning cannot change them."""
 
+import math
 from collections.abc import Mapping
+from itertools import accumulate
 
-from freightlens.functions.text import quote
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 DRAW_BITS = 60
 
+_MANTISSA_BITS = 52
 
-def draw(key: str, seed: int) -> str:
+
+def draw(*key: str | Column, seed: int) -> Column:
     """A whole number from 0 to below 2^60 for each key."""
-    return f"shiftrightunsigned(xxhash64({seed:d}, {key}), {64 - DRAW_BITS})"
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 64 - DRAW_BITS)
 
 
-def uniform(key: str, seed: int) -> str:
+def uniform(*key: str | Column, seed: int) -> Column:
     """A double strictly between 0 and 1 for each key."""
-    return f"((shiftright({draw(key, seed)}, {DRAW_BITS - 52}) + 0.5D) / {2**52}D)"
+    return (F.shiftright(draw(*key, seed=seed), DRAW_BITS - _MANTISSA_BITS) + 0.5) / 2.0**_MANTISSA_BITS
 
 
-def standard_normal(first_uniform: str, second_uniform: str) -> str:
+def standard_normal(first_uniform: Column, second_uniform: Column) -> Column:
     """A standard normal value by the Box-Muller transform."""
-    return f"(sqrt(-2 * ln({first_uniform})) * cos(2 * pi() * {second_uniform}))"
+    return F.sqrt(-2 * F.ln(first_uniform)) * F.cos(math.tau * second_uniform)
 
 
-def poisson(unit: str, mean: str, limit: int = 12) -> str:
+def poisson(unit: Column, mean: float, limit: int = 12) -> Column:
     """A Poisson count with a small mean: how many steps of its distribution function ``unit`` lies above."""
-    terms = [f"pow({mean}, {k}) / factorial({k})" for k in range(limit)]
-    steps = " ".join(f"WHEN {unit} * exp({mean}) <= {' + '.join(terms[: k + 1])} THEN {k}" for k in range(limit))
-    return f"CASE {steps} ELSE {limit} END"
+    steps = accumulate(math.exp(-mean) * mean**k / math.factorial(k) for k in range(limit))
+    return sum((unit > step).cast("int") for step in steps)
 
 
-def weighted_choice(unit: str, weights: Mapping[str, float] | Mapping[int, float]) -> str:
+def weighted_choice(unit: Column, weights: Mapping[str, float] | Mapping[int, float]) -> Column:
     """One of the keys, each in proportion to its weight, in constant time per row (Walker's alias method).
 
-    Every key owns a column of equal width. A light key fills only part of its column, and a heavy one,
-    its alias, takes the rest.
+    Every key owns a bar of equal width. A light key fills only part of its bar, and a heavy one, its
+    alias, takes the rest.
     """
-    values = [quote(value) if isinstance(value, str) else str(value) for value in weights]
-    total = sum(weights.values())
+    values, total = list(weights), sum(weights.values())
     fill = [weight * len(values) / total for weight in weights.values()]
     aliases = list(values)
-    light = [column for column, height in enumerate(fill) if height < 1]
-    heavy = [column for column, height in enumerate(fill) if height >= 1]
+    light = [bar for bar, height in enumerate(fill) if height < 1]
+    heavy = [bar for bar, height in enumerate(fill) if height >= 1]
     while light and heavy:
-        column, donor = light.pop(), heavy.pop()
-        aliases[column] = values[donor]
-        fill[donor] -= 1 - fill[column]
+        bar, donor = light.pop(), heavy.pop()
+        aliases[bar] = values[donor]
+        fill[donor] -= 1 - fill[bar]
         (light if fill[donor] < 1 else heavy).append(donor)
 
-    position = f"{unit} * {len(values)}"
-    own, alias, height = (f"array({', '.join(row)})[int({position})]" for row in (values, aliases, [f"{x!r}D" for x in fill]))
-    return f"IF({position} % 1 < {height}, {own}, {alias})"
+    position = unit * len(values)
+    own, alias, height = (F.lit(row)[position.cast("int")] for row in (values, aliases, fill))
+    return F.when(position % 1 < height, own).otherwise(alias)

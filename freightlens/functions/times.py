@@ -1,51 +1,47 @@
 """UTC times and calendar grains. Nothing here depends on the session's time zone."""
 
-from freightlens.functions.text import quote
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
-_TIME_LAYOUT = r"^(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+_TIME_LAYOUT = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
-def parse_utc(text: str) -> str:
+def parse_utc(text: Column) -> Column:
     """The instant of a real ``yyyy-MM-dd HH:mm:ss`` UTC time, and null for any other text.
 
-    Reading the fixed positions costs about half of what a pattern-driven parser does, and for most
-    jobs this is the dearest step per row.
+    A cast alone would also accept other layouts, such as a bare date.
     """
-    hours, minutes, seconds = (f"try_cast(substr({text}, {start}, 2) AS int)" for start in (12, 15, 18))
-    midnight = f"unix_date(try_cast({text} AS date)) * {SECONDS_PER_DAY}L"
-    instant = f"timestamp_seconds({midnight} + {hours} * 3600 + {minutes} * 60 + {seconds})"
-    return f"CASE WHEN {text} RLIKE {quote(_TIME_LAYOUT)} THEN {instant} END"
+    return F.when(text.rlike(_TIME_LAYOUT), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
-def format_utc(instant: str) -> str:
-    """An instant as ``yyyy-MM-dd HH:mm:ss`` UTC text."""
-    second = f"pmod(unix_seconds({instant}), {SECONDS_PER_DAY})"
-    clock = f"{second} div 3600, {second} div 60 % 60, {second} % 60"
-    return f"concat(string({utc_date(instant)}), format_string(' %02d:%02d:%02d', {clock}))"
+def format_utc(instant: Column) -> Column:
+    """An instant of whole seconds as ``yyyy-MM-dd HH:mm:ss`` UTC text."""
+    since_midnight = F.make_dt_interval(secs=F.pmod(F.unix_seconds(instant), SECONDS_PER_DAY))
+    return (utc_date(instant).cast("timestamp_ntz") + since_midnight).cast("string")
 
 
-def utc_date(instant: str) -> str:
+def utc_date(instant: Column) -> Column:
     """The UTC calendar date of an instant."""
-    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / {SECONDS_PER_DAY})))"
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
-def utc_midnight(date: str) -> str:
+def utc_midnight(date: Column) -> Column:
     """The instant at which a date begins in UTC."""
-    return f"timestamp_seconds(unix_date({date}) * {SECONDS_PER_DAY}L)"
+    return F.timestamp_seconds(F.unix_date(date).cast("bigint") * SECONDS_PER_DAY)
 
 
-def week_start(date: str) -> str:
+def week_start(date: Column) -> Column:
     """Monday 00:00 UTC of the date's week."""
-    return utc_midnight(f"trunc({date}, 'WEEK')")
+    return utc_midnight(F.trunc(date, "week"))
 
 
-def month_start(date: str) -> str:
+def month_start(date: Column) -> Column:
     """00:00 UTC on the first day of the date's month."""
-    return utc_midnight(f"trunc({date}, 'MONTH')")
+    return utc_midnight(F.trunc(date, "month"))
 
 
-def month_label(date: str) -> str:
-    """The date's month as ``yyyy-MM``."""
-    return f"substring_index(string({date}), '-', 2)"
+def month_label(instant: Column) -> Column:
+    """The UTC month of an instant as ``yyyy-MM``."""
+    return F.substring_index(utc_date(instant).cast("string"), "-", 2)

@@ -1,7 +1,7 @@
 """Grouping by measures, in one step or through additive parts.
 
-Every function here is a hash aggregation with a map-side combine, so a group that holds most of
-the rows still sends only one row per task through the shuffle.
+Aggregations combine rows before the shuffle, so a group that holds most of the table still sends
+only one row per task.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,45 +9,42 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freightlens.functions.columns import named
 from freightlens.functions.measures import Measure
-from freightlens.functions.text import named
 
 type Measures = Mapping[str, Measure]
 
 
-def summarise(rows: DataFrame, keys: Sequence[str | Column], /, **outputs: Measure | str) -> DataFrame:
-    """One row per key combination. Each output is a measure or any aggregate SQL expression."""
-    texts = {name: output.sql() if isinstance(output, Measure) else output for name, output in outputs.items()}
-    return rows.groupBy(*keys).agg(*map(F.expr, named(texts)))
+def summarise(rows: DataFrame, keys: Sequence[str | Column], /, **outputs: Measure | Column) -> DataFrame:
+    """One row per key combination. Each output is a measure or any aggregate column."""
+    columns = {name: output.aggregate if isinstance(output, Measure) else output for name, output in outputs.items()}
+    return rows.groupBy(*keys).agg(*named(columns))
 
 
-def parts_of(measures: Measures) -> dict[str, str]:
-    """Aggregates that take booking rows to the additive parts of the measures."""
-    if stubborn := [name for name, measure in measures.items() if not measure.additive]:
-        raise ValueError(f"These measures cannot be added up across groups: {', '.join(stubborn)}.")
-    return {f"{name}__{part}": sql for name, measure in measures.items() for part, sql in measure.parts().items()}
+def parts_of(measures: Measures) -> dict[str, Column]:
+    """Aggregates named ``<measure>__<part>`` that take rows to the additive parts of the measures."""
+    if not_additive := [name for name, measure in measures.items() if not measure.additive]:
+        raise ValueError(f"These measures cannot be added up across groups: {', '.join(not_additive)}.")
+    return {f"{name}__{part}": column for name, measure in measures.items() for part, column in measure.parts.items()}
 
 
-def summed_parts(measures: Measures) -> dict[str, str]:
+def summed_parts(measures: Measures) -> dict[str, Column]:
     """Aggregates that add up rows of parts, for a coarser grain or a longer period."""
-    return {column: f"sum({column})" for column in parts_of(measures)}
+    return {part: F.sum(part) for part in parts_of(measures)}
 
 
-def values_from_parts(measures: Measures) -> list[str]:
-    """The select list that turns a row of parts into the finished measures."""
-    return named(
-        {
-            name: measure.formula(**{part: f"{name}__{part}" for part in measure.parts()})
-            for name, measure in measures.items()
-        }
-    )
+def values_from_parts(measures: Measures) -> dict[str, Column]:
+    """The finished measures of a row of parts."""
+    return {
+        name: measure.formula(**{part: F.col(f"{name}__{part}") for part in measure.parts})
+        for name, measure in measures.items()
+    }
 
 
 def long_form(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str, value: str) -> DataFrame:
     """Unpivot numeric columns to one row each, as doubles. Null values keep their row."""
-    return rows.selectExpr(*keys, *(f"double({column}) AS {column}" for column in columns)).unpivot(
-        list(keys), list(columns), name, value
-    )
+    doubles = [F.col(column).cast("double").alias(column) for column in columns]
+    return rows.unpivot(list(keys), doubles, name, value)
 
 
 def stack(*frames: DataFrame) -> DataFrame:

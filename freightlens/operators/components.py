@@ -6,6 +6,7 @@ pass, and no component is ever gathered in one task.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from freightlens.operators.aggregate import summarise
 from freightlens.operators.skew import with_group_figures
@@ -32,17 +33,19 @@ def _neighbours(links: DataFrame) -> DataFrame:
 
 def _shortcut_children(links: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours over to the least node in its sight."""
-    seen = with_group_figures(_neighbours(links), ["node"], "neighbour", lowest=("min", "least(node, neighbour)"))
+    seen = with_group_figures(_neighbours(links), ["node"], "neighbour", lowest=(F.min, F.least("node", "neighbour")))
     return seen.where("neighbour > node").selectExpr("neighbour AS node", "lowest AS parent")
 
 
 def _join_parents(links: DataFrame) -> DataFrame:
     """Leave each node with its least parent, and attach its other parents to that one."""
-    seen = with_group_figures(links, ["node"], "parent", lowest=("min", "parent"))
+    seen = with_group_figures(links, ["node"], "parent", lowest=(F.min, F.col("parent")))
     return seen.selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent").distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node with a parent has that as its only neighbour."""
-    degrees = summarise(_neighbours(links), ["node"], links="count(*)", has_parent="bool_or(neighbour < node)")
+    degrees = summarise(
+        _neighbours(links), ["node"], links=F.count("*"), has_parent=F.bool_or(F.col("neighbour") < F.col("node"))
+    )
     return degrees.where("has_parent AND links > 1").isEmpty()

@@ -4,58 +4,70 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from freightlens.functions.text import all_matches, quote
+from freightlens.functions.columns import all_matches, all_of, any_of, rows_of
 from freightlens.operators.aggregate import summarise
 
-OUTCOMES = {"passed_rows": "IS TRUE", "failed_rows": "IS FALSE", "unknown_rows": "IS NULL"}
+# What a rule's condition can come to, under the name of the column that counts it.
+OUTCOMES = {"passed_rows": True, "failed_rows": False, "unknown_rows": None}
 
 
 @dataclass(frozen=True)
 class Expectation:
-    """A condition that rows should meet. A ``drop`` rule keeps only the rows known to meet it."""
+    """A SQL condition that rows should meet. A ``drop`` rule keeps only the rows known to meet it."""
 
     name: str
     condition: str
     policy: Literal["drop", "warn"]
 
     @property
-    def broken(self) -> str:
-        """True where the rule is known to fail. A null operand breaks nothing."""
-        return f"(({self.condition}) IS FALSE)"
+    def holds(self) -> Column:
+        """True, false, or null where an operand is."""
+        return F.expr(self.condition)
+
+    @property
+    def broken(self) -> Column:
+        """Whether the rule is known to fail. A null operand breaks nothing."""
+        return self.holds.eqNullSafe(False)
 
 
 type Rules = Sequence[Expectation]
 
 
-def survives(rules: Rules) -> str:
+def survives(rules: Rules) -> Column:
     """The condition for a row to be kept."""
-    return " AND ".join(f"({rule.condition})" for rule in rules if rule.policy == "drop") or "true"
+    return all_of(rule.holds for rule in rules if rule.policy == "drop")
 
 
-def outcome_columns(rules: Rules) -> dict[str, str]:
+def outcome_counts(rules: Rules) -> dict[str, Column]:
     """Aggregates named ``<rule>__<outcome>``: how many rows pass a rule, fail it and cannot be judged."""
     return {
-        f"{rule.name}__{outcome}": f"count(IF(({rule.condition}) {test}, 1, NULL))"
+        f"{rule.name}__{outcome}": F.count(F.when(rule.holds.eqNullSafe(verdict), 1))
         for rule in rules
-        for outcome, test in OUTCOMES.items()
+        for outcome, verdict in OUTCOMES.items()
     }
 
 
+def counts_by_rule(counts: DataFrame, rules: Rules) -> DataFrame:
+    """Turn one row of outcome counts into one row per rule."""
+    entries = (
+        {"rule": F.lit(rule.name), "policy": F.lit(rule.policy)}
+        | {outcome: F.col(f"{rule.name}__{outcome}") for outcome in OUTCOMES}
+        for rule in rules
+    )
+    return counts.select(rows_of(entries))
+
+
 def report(rows: DataFrame, rules: Rules) -> DataFrame:
     """One row of counts per rule, from a single pass."""
-    entries = []
-    for rule in rules:
-        counts = ", ".join(f"{rule.name}__{outcome} AS {outcome}" for outcome in OUTCOMES)
-        entries.append(f"struct({quote(rule.name)} AS rule, {quote(rule.policy)} AS policy, {counts})")
-    return summarise(rows, [], **outcome_columns(rules)).selectExpr(f"inline(array({', '.join(entries)}))")
+    return counts_by_rule(summarise(rows, [], **outcome_counts(rules)), rules)
 
 
 def violations(rows: DataFrame, rules: Rules) -> DataFrame:
     """The rows that break a rule, with ``failed_rules`` and the ``action`` taken on them."""
-    return rows.where(" OR ".join(rule.broken for rule in rules)).selectExpr(
-        "*",
-        f"{all_matches({rule.name: rule.broken for rule in rules})} AS failed_rules",
-        f"IF({survives(rules)}, 'kept', 'dropped') AS action",
+    broken = {rule.name: rule.broken for rule in rules}
+    return rows.where(any_of(broken.values())).withColumns(
+        {"failed_rules": all_matches(broken), "action": F.when(survives(rules), "kept").otherwise("dropped")}
     )

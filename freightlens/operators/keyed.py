@@ -1,23 +1,41 @@
-"""One row per key: choosing among copies, inserting and upserting."""
+"""One row per key: choosing among copies, inserting and upserting. Null is a key value like any other."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.operators.aggregate import summarise
-from freightlens.operators.ranking import Order
+from freightlens.operators.ranking import Order, top_rows_per_group
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of every key. Each task drops its own later copies before the shuffle."""
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_position", position).where("_position = 1").drop("_position")
+    return top_rows_per_group(rows, keys, 1, order, name="_position").drop("_position")
 
 
-def rows_to_insert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Insert-or-ignore: the first incoming row of every key that is not stored yet."""
-    return first_per_key(incoming, keys, order).join(stored.select(*keys), list(keys), "left_anti")
+def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``other``."""
+    return _filtered_by_key(rows, other, keys, "left_semi")
+
+
+def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``other``."""
+    return _filtered_by_key(rows, other, keys, "left_anti")
+
+
+def _filtered_by_key(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    key = F.struct(*keys)
+    return rows.join(other.select(key.alias("_key")), key == F.col("_key"), how)
+
+
+def rows_to_insert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Insert-or-ignore: those of the incoming rows, one per key, whose key is not stored yet.
+
+    The stored rows are first narrowed to the keys on offer. If those are few enough to broadcast,
+    the stored table is only scanned, never shuffled. ``incoming`` is read twice, so stage it first.
+    """
+    return without_keys_of(incoming, with_keys_of(stored, incoming, keys), keys)
 
 
 def upsert(
@@ -30,17 +48,17 @@ def upsert(
     """Insert-or-replace: the table after incoming rows have taken the place of stored ones.
 
     An incoming row replaces the stored one entirely, nulls included, but for the columns in
-    ``preserve``. Of several incoming rows with one key, the greatest by ``newest_by`` wins. Null is a
-    key like any other. Both sides share one shuffle, with copies collapsed before it.
+    ``preserve``. Of several incoming rows with one key, the greatest by ``newest_by`` wins. Both
+    sides share one shuffle, with copies collapsed before it.
     """
     replaced = [column for column in stored.columns if column not in (*keys, *preserve)]
-    both = stored.selectExpr("*", "false AS _incoming").unionByName(
-        incoming.selectExpr(*stored.columns, "true AS _incoming")
+    both = stored.withColumn("_incoming", F.lit(False)).unionByName(
+        incoming.select(*stored.columns, F.lit(True).alias("_incoming"))
     )
     winners = summarise(
         both,
         keys,
-        _winner=f"max_by(struct({', '.join(replaced)}), struct({', '.join(['_incoming', *newest_by])}))",
-        **{column: f"min_by({column}, _incoming)" for column in preserve},
+        _winner=F.max_by(F.struct(*replaced), F.struct("_incoming", *newest_by)),
+        **{column: F.min_by(column, "_incoming") for column in preserve},
     )
     return winners.select(*(f"_winner.{column}" if column in replaced else column for column in stored.columns))

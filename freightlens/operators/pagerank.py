@@ -2,8 +2,9 @@
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from freightlens.operators.aggregate import summarise
+from freightlens.operators.aggregate import stack, summarise
 from freightlens.operators.skew import with_group_figures
 from freightlens.session import cut_lineage, literal_rows
 
@@ -24,9 +25,10 @@ def pagerank(
     a positive ``weight``. A node without outgoing edges shares its importance with all nodes. Small
     graphs are solved as one linear system; larger ones by distributed power iteration.
     """
-    if nodes.count() <= direct_solve_nodes:
+    size = nodes.count()
+    if size <= direct_solve_nodes:
         return _solve(nodes, edges, damping)
-    return _iterate(nodes, edges, damping, tolerance)
+    return _iterate(nodes, size, edges, damping, tolerance)
 
 
 def _solve(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
@@ -42,17 +44,17 @@ def _solve(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     return literal_rows(nodes.sparkSession, rows, {"node": "string", "importance": "double"})
 
 
-def _iterate(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    size = nodes.count()
-    weighed = with_group_figures(edges, ["source"], "target", outgoing=("sum", "weight"))
-    shares = cut_lineage(weighed.selectExpr("source AS node", "target", f"{damping}D * weight / outgoing AS share"))
-    ranks = nodes.selectExpr("node", f"1D / {size} AS importance")
+def _iterate(nodes: DataFrame, size: int, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    weighed = with_group_figures(edges, ["source"], "target", outgoing=(F.sum, F.col("weight")))
+    share = damping * F.col("weight") / F.col("outgoing")
+    shares = cut_lineage(weighed.select(F.col("source").alias("node"), "target", share.alias("share")))
+    ranks = nodes.withColumn("importance", F.lit(1 / size))
     change = 1.0
     while change > tolerance:
-        passed_on = shares.join(ranks, "node").selectExpr("target AS node", "share * importance AS flow", "0D AS old")
+        passed_on = shares.join(ranks, "node").selectExpr("target AS node", "share * importance AS flow")
         held = ranks.selectExpr("node", "0D AS flow", "importance AS old")
-        received = cut_lineage(summarise(passed_on.unionByName(held), ["node"], flow="sum(flow)", old="sum(old)"))
-        left_over = 1 - summarise(received, [], flow="sum(flow)").first().flow
-        ranks = received.selectExpr("node", f"flow + {left_over / size!r}D AS importance", "old")
-        change = summarise(ranks, [], change="sum(abs(importance - old))").first().change
+        received = cut_lineage(summarise(stack(passed_on, held), ["node"], flow=F.sum("flow"), old=F.sum("old")))
+        (passed_on_in_all,) = received.agg(F.sum("flow")).first()
+        ranks = received.select("node", (F.col("flow") + (1 - passed_on_in_all) / size).alias("importance"), "old")
+        (change,) = ranks.agg(F.sum(F.abs(F.col("importance") - F.col("old")))).first()
     return ranks.drop("old")

@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from freightlens.functions.text import named
+from freightlens.functions.columns import named
 from freightlens.operators.aggregate import summarise
 from freightlens.session import cut_lineage
 
 type Order = Sequence[str | Column]
 
-# How many candidate rows the last step of a top-k may have to merge.
-_TOP_CANDIDATES = 50_000_000
+# How many candidate rows the last step of a top-k should have to merge.
+_TOP_CANDIDATES = 10_000_000
 
 
 def running_totals(rows: DataFrame, groups: Sequence[str], order: Order, amounts: Sequence[str]) -> DataFrame:
@@ -23,41 +23,55 @@ def running_totals(rows: DataFrame, groups: Sequence[str], order: Order, amounts
     topped up with what the other slices hold. ``order`` must break all ties within a group, and the
     amounts are counts that are never null.
     """
-    sliced = cut_lineage(rows.repartitionByRange(*groups, *order).selectExpr("*", "spark_partition_id() AS _slice"))
-    piece = Window.partitionBy("_slice", *groups).orderBy(*order)
-    frames = {
-        "so_far": piece.rowsBetween(Window.unboundedPreceding, Window.currentRow),
-        "in_all": piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
-    }
-    totals = {f"{amount}_{reach}": F.sum(amount).over(frame) for amount in amounts for reach, frame in frames.items()}
-    within_slice = sliced.withColumns(totals)
-    if sliced.rdd.getNumPartitions() <= 1:
-        return within_slice.drop("_slice")
+    # The cuts come from a sample, so the slices are stored: a retried task must find the same ones.
+    sliced = cut_lineage(rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id()))
+    totals = _sums_over(Window.partitionBy("_slice", *groups).orderBy(*order), amounts)
+    slices = sliced.rdd.getNumPartitions()
+    if slices <= 1:
+        return sliced.withColumns(totals).drop("_slice")
 
     # Only the first and the last group of a slice can reach beyond it: two rows per slice at most.
-    carried = F.broadcast(_held_by_other_slices(sliced, groups, amounts))
-    same_piece = " AND ".join(f"{key} <=> _carried_{key}" for key in ("_slice", *groups))
-    return within_slice.join(carried, F.expr(same_piece), "left").selectExpr(
-        *rows.columns, *named({total: f"{total} + coalesce(_carried_{total}, 0)" for total in totals})
+    elsewhere = F.broadcast(_held_by_other_slices(sliced, groups, amounts))
+    topped_up = {total: F.col(total) + F.coalesce(f"_elsewhere.{total}", F.lit(0)) for total in totals}
+    return (
+        sliced.repartitionById(slices, "_slice")
+        .withColumns(totals)
+        .join(elsewhere, F.struct("_slice", *groups) == F.col("_piece"), "left")
+        .select(*rows.columns, *named(topped_up))
     )
 
 
+def _sums_over(window: WindowSpec, amounts: Sequence[str]) -> dict[str, Column]:
+    reaches = {"so_far": Window.currentRow, "in_all": Window.unboundedFollowing}
+    return {
+        f"{amount}_{reach}": F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, last_row))
+        for amount in amounts
+        for reach, last_row in reaches.items()
+    }
+
+
 def _held_by_other_slices(sliced: DataFrame, groups: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    pieces = summarise(sliced, ["_slice", *groups], **{amount: f"sum({amount})" for amount in amounts})
-    group = f"PARTITION BY {', '.join(groups)}" if groups else ""
-    columns = {f"_carried_{key}": key for key in ("_slice", *groups)}
-    for amount in amounts:
-        columns[f"_carried_{amount}_so_far"] = f"sum({amount}) OVER ({group} ORDER BY _slice) - {amount}"
-        columns[f"_carried_{amount}_in_all"] = f"sum({amount}) OVER ({group}) - {amount}"
-    return pieces.selectExpr(*named(columns), f"count(*) OVER ({group}) AS _pieces").where("_pieces > 1")
+    """For each piece of a group that spans slices: the totals of its earlier pieces, and of all others."""
+    pieces = summarise(sliced, ["_slice", *groups], **{amount: F.sum(amount) for amount in amounts})
+    group = Window.partitionBy(*groups)
+    others = {
+        name: total - F.col(amount)
+        for amount in amounts
+        for name, total in _sums_over(group.orderBy("_slice"), [amount]).items()
+    }
+    return pieces.select(
+        F.struct("_slice", *groups).alias("_piece"),
+        F.struct(*named(others)).alias("_elsewhere"),
+        F.count("*").over(group).alias("_pieces"),
+    ).where("_pieces > 1")
 
 
 def with_places(
     rows: DataFrame, order: Order, groups: Sequence[str] = (), name: str = "place", kind: str = "int"
 ) -> DataFrame:
     """Number the rows of each group from 1 without gaps. ``order`` must break all ties."""
-    counted = running_totals(rows.selectExpr("*", "1L AS _row"), groups, order, ["_row"])
-    return counted.selectExpr(*rows.columns, f"cast(_row_so_far AS {kind}) AS {name}")
+    counted = running_totals(rows.withColumn("_row", F.lit(1)), groups, order, ["_row"])
+    return counted.select(*rows.columns, F.col("_row_so_far").cast(kind).alias(name))
 
 
 def top_rows(rows: DataFrame, count: int, order: Order) -> DataFrame:
@@ -71,11 +85,13 @@ def top_rows(rows: DataFrame, count: int, order: Order) -> DataFrame:
     return best.withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
-def top_rows_per_group(rows: DataFrame, groups: Sequence[str], count: int, order: Order) -> DataFrame:
-    """The first ``count`` rows of every group, numbered in ``place``.
+def top_rows_per_group(
+    rows: DataFrame, groups: Sequence[str], count: int, order: Order, name: str = "place"
+) -> DataFrame:
+    """The first ``count`` rows of every group, numbered from 1.
 
-    Spark applies a limit on a row number before the shuffle as well, so a hot group sends only
-    ``count`` rows from each task.
+    Spark applies a limit of up to 1,000 on a row number before the shuffle as well, so a hot group
+    sends only ``count`` rows from each task.
     """
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    return rows.withColumn("place", place).where(f"place <= {count:d}")
+    return rows.withColumn(name, place).where(F.col(name) <= count)

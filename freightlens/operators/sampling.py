@@ -1,13 +1,15 @@
 """Repeatable samples and splits. A row's fate depends on a hash of its key, never on row order."""
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freightlens.functions.columns import any_of
 from freightlens.functions.random import DRAW_BITS, draw
-from freightlens.operators.aggregate import summarise
 from freightlens.operators.ranking import top_rows
 
 _BITS_PER_PASS = 10
@@ -15,7 +17,8 @@ _BITS_PER_PASS = 10
 
 def fixed_size_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """``size`` rows (all, if fewer), each with the same chance. ``key`` must be unique."""
-    return top_rows(rows, size, [F.expr(draw(key, seed)), key]).drop("place")
+    drawn = rows.withColumn("_draw", draw(key, seed=seed))
+    return top_rows(drawn, size, ["_draw", key]).select(*rows.columns)
 
 
 @dataclass
@@ -27,9 +30,9 @@ class Stratum:
     cutoff: int = 0
     held_out: int = 0
 
-    def advance(self, histogram: list[tuple[int, int]], shift: int) -> None:
+    def advance(self, histogram: dict[int, int], shift: int) -> None:
         """Move the cutoff past whole buckets of draws for as long as they fit into the target."""
-        for bucket, count in sorted(histogram):
+        for bucket, count in sorted(histogram.items()):
             if self.held_out + count > self.target:
                 self.cutoff = bucket << shift
                 return
@@ -39,14 +42,13 @@ class Stratum:
 
 @dataclass(frozen=True)
 class StratifiedHoldout:
-    """Marks an exact share of each class as held out, as a plain expression that needs no shuffle."""
+    """Marks an exact share of each class as held out, by a plain condition that needs no shuffle."""
 
-    label: str
-    draw: str
+    is_held_out: Column
     strata: dict[int, Stratum]
 
     @classmethod
-    def fit(cls, rows: DataFrame, label: str, key: str, share: float, seed: int) -> "StratifiedHoldout":
+    def fit(cls, rows: DataFrame, label: str, key: str, share: float, seed: int) -> Self:
         """Find, per class, the draw below which exactly ``share`` of its rows lie.
 
         Ranking each class would sort the table. Instead each pass counts draws in 1,024 buckets and
@@ -54,33 +56,26 @@ class StratifiedHoldout:
         five scans of two columns. ``label`` holds a few whole numbers. Rows with equal keys stay
         together, so the share is exact only if ``key`` is unique.
         """
-        holdout = cls(label, draw(key, seed), {})
-        draws = rows.selectExpr(f"{label} AS label", f"{holdout.draw} AS draw")
-        undecided = "true"
+        drawn, labelled = draw(key, seed=seed), F.col(label)
+        strata: dict[int, Stratum] = {}
+        undecided = [F.lit(True)]
         for shift in range(DRAW_BITS - _BITS_PER_PASS, -1, -_BITS_PER_PASS):
-            for value, histogram in _histograms(draws.where(undecided), shift).items():
-                size = sum(count for _, count in histogram)
-                stratum = holdout.strata.setdefault(value, Stratum(size, math.floor(size * share + 0.5)))
-                stratum.advance(histogram, shift)
-            undecided = " OR ".join(
-                f"(label = {value} AND shiftright(draw, {shift}) = {stratum.cutoff >> shift})"
-                for value, stratum in holdout.strata.items()
+            bucket = F.shiftright(drawn, shift)
+            for value, histogram in _histograms(rows.where(any_of(undecided)), labelled, bucket).items():
+                size = sum(histogram.values())
+                strata.setdefault(value, Stratum(size, math.floor(size * share + 0.5))).advance(histogram, shift)
+            undecided = [
+                (labelled == value) & (bucket == stratum.cutoff >> shift)
+                for value, stratum in strata.items()
                 if stratum.held_out < stratum.target
-            )
+            ]
             if not undecided:
                 break
-        return holdout
+        return cls(any_of((labelled == value) & (drawn < stratum.cutoff) for value, stratum in strata.items()), strata)
 
-    @property
-    def is_held_out(self) -> str:
-        """The condition that the held-out rows meet."""
-        below = [f"({self.label} = {value} AND {self.draw} < {each.cutoff})" for value, each in self.strata.items()]
-        return f"({' OR '.join(below) or 'false'})"
 
-
-def _histograms(draws: DataFrame, shift: int) -> dict[int, list[tuple[int, int]]]:
-    buckets = draws.selectExpr("label", f"shiftright(draw, {shift}) AS bucket")
-    histograms: dict[int, list[tuple[int, int]]] = {}
-    for value, bucket, count in summarise(buckets, ["label", "bucket"], draws="count(*)").collect():
-        histograms.setdefault(value, []).append((bucket, count))
+def _histograms(rows: DataFrame, label: Column, bucket: Column) -> dict[int, dict[int, int]]:
+    histograms = defaultdict(dict)
+    for value, number, count in rows.groupBy(label, bucket).count().collect():
+        histograms[value][number] = count
     return histograms

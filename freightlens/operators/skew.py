@@ -1,28 +1,26 @@
 """Giving every row a figure of its group when one group may hold most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from freightlens.functions.text import named
 from freightlens.operators.aggregate import summarise
 
+# An aggregate that can be applied to its own results (min, max or sum), and the value it is taken of.
+type Figure = tuple[Callable[[Column], Column], Column]
 
-def with_group_figures(rows: DataFrame, keys: Sequence[str], spread_by: str, **figures: tuple[str, str]) -> DataFrame:
+
+def with_group_figures(rows: DataFrame, keys: Sequence[str], spread_by: str, **figures: Figure) -> DataFrame:
     """Like an aggregate window over ``keys``, but with every group salted across many tasks.
 
-    A figure is ``(function, expression)`` with the function ``min``, ``max`` or ``sum``. It is taken
-    per group and salt, combined over the salts, and joined back on group and salt. The salt is a
-    hash of ``spread_by``, which should vary within a group; it is the same when a task is retried.
-    Keys must not be null.
+    Each figure is taken per group and salt, combined over the salts, and joined back on group and
+    salt. The salt is a hash of ``spread_by``, which should vary within a group; it is the same when a
+    task is retried. Keys must not be null.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {salts}) AS _salt")
-    per_salt = summarise(
-        salted, [*keys, "_salt"], **{name: f"{function}({value})" for name, (function, value) in figures.items()}
-    )
-    whole_group = f"OVER (PARTITION BY {', '.join(keys)})"
-    per_group = per_salt.selectExpr(
-        *keys, "_salt", *named({name: f"{function}({name}) {whole_group}" for name, (function, _) in figures.items()})
-    )
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    per_salt = summarise(salted, [*keys, "_salt"], **{name: take(value) for name, (take, value) in figures.items()})
+    group = Window.partitionBy(*keys)
+    per_group = per_salt.withColumns({name: take(F.col(name)).over(group) for name, (take, _) in figures.items()})
     return salted.join(per_group, [*keys, "_salt"]).select(*rows.columns, *figures)

@@ -6,16 +6,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.functions.bookings import HAS_DEFECT_TEXT
+from freightlens.functions.bookings import has_defect_text
 from freightlens.operators.aggregate import summarise
 from freightlens.operators.keyed import first_per_key
 from freightlens.operators.sampling import fixed_size_sample
-from freightlens.plans.defects.categories import HAS_KNOWN_CATEGORY, PROMPT, keyword_classifier
+from freightlens.plans.defects.categories import has_known_category, keyword_classifier, prompt
 from freightlens.plans.defects.replies import read_flat_replies
 from freightlens.plans.layers.clean import read_clean
 from freightlens.session import cut_lineage, stage
 from freightlens.sources.tables import Table
-from freightlens.sources.warehouse import Warehouse, scan
+from freightlens.sources.warehouse import Warehouse
 
 # Takes rows with a ``defect_reason`` and returns each with a ``defect_category`` and a ``remediation``.
 type Classifier = Callable[[DataFrame], DataFrame]
@@ -26,12 +26,12 @@ TEXTS_PER_INSTALMENT = 1_000_000
 _TABLE = "defect_classification"
 _SAMPLE_SEED = 7
 _DEFECT_FIELDS = ("record_id", "booking_id", "channel", "mode", "lane", "defect_reason")
-_ANSWER_FIELDS = ("defect_reason", "defect_category", "remediation")
+_ANSWER = ("defect_category", "remediation")
 
 
 def defective_bookings(clean: DataFrame) -> DataFrame:
     """The records that carry a defect reason."""
-    return clean.where(HAS_DEFECT_TEXT).select(*_DEFECT_FIELDS)
+    return clean.where(has_defect_text()).select(*_DEFECT_FIELDS)
 
 
 def sample_defects(defects: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
@@ -41,12 +41,12 @@ def sample_defects(defects: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
 
 def publish_classification(classified: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the classification table, and return the view that shows its answers as plain columns."""
-    kept = [column for column in classified.columns if column not in ("defect_category", "remediation")]
-    table = warehouse.table("gold", _TABLE).replace(
-        classified.selectExpr(*kept, "struct(defect_category, remediation) AS classification")
-    )
-    query = f"SELECT {', '.join(kept)}, classification.* FROM ({scan(table)})"
-    return warehouse.expose("gold", f"{_TABLE}_flat", query, "Each defect reason with its category and a remediation.")
+    kept = classified.drop(*_ANSWER).columns
+    table = warehouse.table("gold", _TABLE)
+    table.replace(classified.select(*kept, F.struct(*_ANSWER).alias("classification")))
+    comment = "Each defect reason with its category and a remediation."
+    view = warehouse.expose("gold", f"{_TABLE}_flat", table.folder(), comment, [*kept, "classification.*"])
+    return warehouse.spark.table(view)
 
 
 def read_classification(warehouse: Warehouse) -> DataFrame | None:
@@ -67,7 +67,7 @@ def ask_in_instalments(
     if instalments <= 1:
         answers.append(ask(texts))
         return
-    filed = stage(texts.selectExpr("*", f"pmod(xxhash64(defect_reason), {instalments}) AS instalment"), "instalment")
+    filed = stage(texts.withColumn("instalment", F.pmod(F.xxhash64("defect_reason"), instalments)), "instalment")
     for instalment in range(instalments):
         answers.append(ask(filed.where(F.col("instalment") == instalment).drop("instalment")))
 
@@ -95,29 +95,31 @@ def classify_reusing_replies(
     The classifier sees each remaining text once. Its answers are kept in ``answers``, so later runs
     ask only about texts that are new.
     """
+
+    def ask(texts: DataFrame) -> DataFrame:
+        return classifier(texts).select("defect_reason", *_ANSWER, F.lit("classifier").alias("answered_by"))
+
     newest_first = [F.desc("replied_at"), F.desc("reply_id")]
-    usable = first_per_key(flat_replies.where(HAS_KNOWN_CATEGORY), ["defect_reason"], newest_first)
-    replied = cut_lineage(usable.selectExpr(*_ANSWER_FIELDS, "'reply' AS answered_by"))
+    usable = first_per_key(flat_replies.where(has_known_category()), ["defect_reason"], newest_first)
+    replied = cut_lineage(usable.select("defect_reason", *_ANSWER, F.lit("reply").alias("answered_by")))
 
     unanswered = defects.select("defect_reason").distinct().join(replied, "defect_reason", "left_anti")
     if answers.exists():
         unanswered = unanswered.join(answers.read(), "defect_reason", "left_anti")
-    ask_in_instalments(unanswered, lambda texts: classifier(texts).select(*_ANSWER_FIELDS), answers, instalment_size)
-
-    classified = answers.read().join(replied, "defect_reason", "left_anti").selectExpr("*", "'classifier' AS answered_by")
-    return with_answers(defects, replied.unionByName(classified))
+    ask_in_instalments(unanswered, ask, answers, instalment_size)
+    return with_answers(defects, replied.unionByName(answers.read().join(replied, "defect_reason", "left_anti")))
 
 
 def defect_text_backlog(defects: DataFrame, flat_replies: DataFrame) -> DataFrame:
     """The distinct texts without a usable reply, with their bookings, failed attempts and prompt."""
-    texts = summarise(defects, ["defect_reason"], bookings="count(*)")
+    texts = summarise(defects, ["defect_reason"], bookings=F.count("*"))
     attempts = summarise(
-        flat_replies, ["defect_reason"], calls="count(DISTINCT reply_id)", answered=f"bool_or({HAS_KNOWN_CATEGORY})"
+        flat_replies, ["defect_reason"], calls=F.count_distinct("reply_id"), answered=F.bool_or(has_known_category())
     )
     return (
         texts.join(attempts, "defect_reason", "left")
         .where("answered IS NOT TRUE")
-        .selectExpr("defect_reason", "bookings", "coalesce(calls, 0) AS failed_replies", f"{PROMPT} AS prompt")
+        .select("defect_reason", "bookings", F.zeroifnull("calls").alias("failed_replies"), prompt().alias("prompt"))
     )
 
 
@@ -138,7 +140,8 @@ def run_classify_defects_cached(
         classifier,
         warehouse.table("ml", "classifier_answers"),
     )
-    return publish_classification(classified, warehouse).select("record_id", "booking_id", "defect_category", "answered_by")
+    published = publish_classification(classified, warehouse)
+    return published.select("record_id", "booking_id", "defect_category", "answered_by")
 
 
 def run_sample_defect_texts(spark: SparkSession, data_dir: str) -> DataFrame:

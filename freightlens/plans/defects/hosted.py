@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.operators.keyed import first_per_key
-from freightlens.plans.defects.categories import HAS_KNOWN_CATEGORY, PROMPT, keyword_classifier
+from freightlens.plans.defects.categories import has_known_category, keyword_classifier, prompt
 from freightlens.plans.defects.classify import (
     ask_in_instalments,
     defective_bookings,
@@ -40,7 +40,7 @@ class HostedModel:
 
     def replies(self, texts: DataFrame) -> DataFrame:
         """Each text with the model's raw reply in ``classification``."""
-        prompts = texts.selectExpr("defect_reason", f"{PROMPT} AS prompt")
+        prompts = texts.select("defect_reason", prompt().alias("prompt"))
         return ask_model(prompts, self.complete, self.tasks, self.calls_per_task)
 
     def classify(self, texts: DataFrame) -> DataFrame:
@@ -54,8 +54,8 @@ class DryRun:
     name = "dry-run"
 
     def replies(self, texts: DataFrame) -> DataFrame:
-        reply = "to_json(struct(defect_category AS category, remediation))"
-        return keyword_classifier(texts).selectExpr("defect_reason", f"{reply} AS classification")
+        reply = F.to_json(F.struct(F.col("defect_category").alias("category"), "remediation"))
+        return keyword_classifier(texts).select("defect_reason", reply.alias("classification"))
 
 
 def configured_model(spark: SparkSession) -> HostedModel | DryRun:
@@ -84,7 +84,7 @@ def classify_with_model(defects: DataFrame, model: HostedModel | DryRun, reply_l
 
     texts = defects.select("defect_reason").distinct()
     if reply_log.exists():
-        texts = texts.join(logged().where(HAS_KNOWN_CATEGORY), "defect_reason", "left_anti")
+        texts = texts.join(logged().where(has_known_category()), "defect_reason", "left_anti")
     ask_in_instalments(texts, ask, reply_log)
     latest = first_per_key(logged(), ["defect_reason"], [F.desc("replied_at")])
     return with_answers(defects, latest.select("defect_reason", "answered_by", "defect_category", "remediation"))

@@ -8,11 +8,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freightlens.functions.random import uniform
-from freightlens.functions.text import quote
 from freightlens.operators.aggregate import summarise
-from freightlens.plans.defects.categories import FALLBACK_CATEGORY, HAS_KNOWN_CATEGORY, STANDARD_REMEDIATION
+from freightlens.plans.defects.categories import FALLBACK_CATEGORY, has_known_category, with_standard_remediation
 from freightlens.plans.defects.classify import Classifier
 from freightlens.plans.defects.replies import read_flat_replies
 from freightlens.session import cut_lineage
@@ -31,21 +31,20 @@ def labelled_texts(flat_replies: DataFrame) -> DataFrame:
 
     The side follows from the text alone, so a text stays on it as more replies come in.
     """
-    votes = summarise(
-        flat_replies.where(HAS_KNOWN_CATEGORY), ["defect_reason", "defect_category"], calls="count(DISTINCT reply_id)"
-    )
+    usable = flat_replies.where(has_known_category())
     return summarise(
-        votes,
+        summarise(usable, ["defect_reason", "defect_category"], calls=F.count_distinct("reply_id")),
         ["defect_reason"],
-        label="min_by(defect_category, struct(-calls, defect_category))",
-        split=f"IF({uniform('defect_reason', _SPLIT_SEED)} < {_TEST_SHARE}D, 'test', 'train')",
+        label=F.min_by("defect_category", F.struct(-F.col("calls"), "defect_category")),
+        split=F.when(uniform("defect_reason", seed=_SPLIT_SEED) < _TEST_SHARE, "test").otherwise("train"),
     )
 
 
 def fit_text_classifier(train: DataFrame) -> PipelineModel:
     """Learn ``predicted_category`` from ``defect_reason`` and ``label``."""
     if train.isEmpty():
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, {quote(FALLBACK_CATEGORY)} AS predicted_category FROM __THIS__")])
+        nothing_learned = f"SELECT *, '{FALLBACK_CATEGORY}' AS predicted_category FROM __THIS__"
+        return PipelineModel([SQLTransformer(statement=nothing_learned)])
     labels = StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="alphabetAsc").fit(train)
     stages = [
         # Words start with a letter but may hold digits, as scanned ones do.
@@ -66,8 +65,8 @@ def learned_classifier(warehouse: Warehouse) -> Classifier:
     model = registry.load(version)
 
     def classify(texts: DataFrame) -> DataFrame:
-        categorised = model.transform(texts).selectExpr(*texts.columns, "predicted_category AS defect_category")
-        return categorised.selectExpr("*", f"{STANDARD_REMEDIATION} AS remediation")
+        category = F.col("predicted_category").alias("defect_category")
+        return with_standard_remediation(model.transform(texts).select(*texts.columns, category))
 
     return classify
 
@@ -76,5 +75,6 @@ def run_learn_defect_classifier(spark: SparkSession, data_dir: str, output_dir:
     """Learn and save a classifier from the stored replies, and show its answer to every known text."""
     texts = cut_lineage(labelled_texts(read_flat_replies(spark, data_dir)))
     model = fit_text_classifier(texts.where("split = 'train'").select("defect_reason", "label"))
-    ModelRegistry(Warehouse(spark, output_dir), MODEL_NAME).register(model, {"input_schema": {"defect_reason": "string"}})
+    registry = ModelRegistry(Warehouse(spark, output_dir), MODEL_NAME)
+    registry.register(model, {"input_schema": {"defect_reason": "string"}})
     return model.transform(texts).select(*texts.columns, "predicted_category")

@@ -5,25 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightlens.functions.columns import computed_once, first_match
 from freightlens.functions.json_objects import parse_object
-from freightlens.functions.text import first_match
 from freightlens.operators.aggregate import summarise
 from freightlens.operators.ranking import with_places
 from freightlens.plans.layers.clean import latest_records, read_clean
+from freightlens.session import cut_lineage
 from freightlens.sources.inputs import read_input
 
 FLAT_REPLIES_VIEW = "defect_replies_flat"
 
-# The category that a booking's own flags suggest. The first flag set decides.
-_FLAG_CATEGORY = first_match(
-    {
-        "CUSTOMS": "missing_customs_doc",
-        "ADDRESS": "missing_address",
-        "WEIGHT_DIMS": "wrong_weight",
-        "SERVICE_CODE": "missing_service_code",
-    },
-    otherwise="NO_FLAG",
-)
+# The category that each of a booking's own flags suggests. The first flag set decides.
+_CATEGORY_FLAGS = {
+    "CUSTOMS": "missing_customs_doc",
+    "ADDRESS": "missing_address",
+    "WEIGHT_DIMS": "wrong_weight",
+    "SERVICE_CODE": "missing_service_code",
+}
+
+_ANSWER_KEYS = "category string, remediation string"
 
 
 def flatten_replies(replies: DataFrame) -> DataFrame:
@@ -32,15 +32,16 @@ def flatten_replies(replies: DataFrame) -> DataFrame:
     Models answer with a bare object or wrap it under ``result``; the wrapped value wins. Values are
     not tidied, and a reply that is not one complete JSON object gives nulls.
     """
-    answer = "category string, remediation string"
-    wrapped = f"from_json(classification, 'result struct<{answer}>').result"
+    # ``result`` is first read as text, since it may hold anything.
+    bare = parse_object(F.col("classification"), f"struct<{_ANSWER_KEYS}, result string>")
+    wrapped = F.from_json("classification", f"result struct<{_ANSWER_KEYS}>")["result"]
     return (
-        replies.selectExpr("*", f"{parse_object('classification', f'struct<{answer}, result string>')} AS _bare")
-        .selectExpr("*", f"IF(startswith(_bare.result, '{{'), {wrapped}, NULL) AS _wrapped")
-        .selectExpr(
+        replies.withColumn("_bare", computed_once(bare))
+        .withColumn("_wrapped", F.when(F.col("_bare.result").startswith("{"), wrapped))
+        .select(
             *replies.columns,
-            "coalesce(_wrapped.category, _bare.category) AS defect_category",
-            "coalesce(_wrapped.remediation, _bare.remediation) AS remediation",
+            F.coalesce("_wrapped.category", "_bare.category").alias("defect_category"),
+            F.coalesce("_wrapped.remediation", "_bare.remediation").alias("remediation"),
         )
     )
 
@@ -52,24 +53,24 @@ def read_flat_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_totals(classified: DataFrame) -> DataFrame:
     """Defects per category."""
-    return summarise(classified, ["defect_category"], n="count(*)")
+    return summarise(classified, ["defect_category"], n=F.count("*"))
 
 
 def defects_by_channel(classified: DataFrame) -> DataFrame:
     """Defects per category and booking channel."""
-    return summarise(classified, ["defect_category", "channel"], n="count(*)")
+    return summarise(classified, ["defect_category", "channel"], n=F.count("*"))
 
 
 def usual_remediations(classified: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group: its defects, its most frequent remediation, and how many different ones it has."""
-    favourite = "min(IF(remediation IS NULL, NULL, struct(-n AS minus_n, remediation)))"
+    suggested = F.when(F.col("remediation").isNotNull(), F.col("defects")).otherwise(0)
     return summarise(
-        summarise(classified, [*keys, "remediation"], n="count(*)"),
+        summarise(classified, [*keys, "remediation"], defects=F.count("*")),
         keys,
-        defect_count="sum(n)",
-        top_remediation=f"{favourite}.remediation",
-        top_remediation_count=f"coalesce(-{favourite}.minus_n, 0)",
-        distinct_remediations="count(remediation)",
+        defect_count=F.sum("defects"),
+        top_remediation=F.min_by("remediation", F.struct(-suggested, "remediation")),
+        top_remediation_count=F.max(suggested),
+        distinct_remediations=F.count("remediation"),
     )
 
 
@@ -84,12 +85,14 @@ def reply_flag_agreement(flat_replies: DataFrame, clean: DataFrame) -> DataFrame
     """Replies by the model's category and by the one the flags of the booking's latest record suggest."""
     calls = flat_replies.select("reply_id", "booking_id", "defect_category").distinct()
     # Counting before the join keeps a booking that was asked about very often from skewing it.
-    asked = summarise(calls, ["booking_id", "defect_category"], replies="count(*)")
-    flagged = latest_records(clean).selectExpr("booking_id", f"{_FLAG_CATEGORY} AS flag_category")
+    asked = summarise(calls, ["booking_id", "defect_category"], replies=F.count("*"))
+    suggested = first_match({category: F.col(flag) for category, flag in _CATEGORY_FLAGS.items()}, "NO_FLAG")
+    flagged = latest_records(clean).select("booking_id", suggested.alias("flag_category"))
     matched = asked.join(flagged, "booking_id", "left").fillna("NO_BOOKING", ["flag_category"])
-    return summarise(matched, ["flag_category", "defect_category"], replies="sum(replies)").selectExpr(
-        "*", "replies / sum(replies) OVER (PARTITION BY flag_category) AS share"
-    )
+    cells = cut_lineage(summarise(matched, ["flag_category", "defect_category"], replies=F.sum("replies")))
+    # There are six flag categories at most.
+    totals = F.broadcast(summarise(cells, ["flag_category"], total=F.sum("replies")))
+    return cells.join(totals, "flag_category").selectExpr(*cells.columns, "replies / total AS share")
 
 
 def run_flatten_defect_replies(spark: SparkSession, data_dir: str) -> DataFrame:

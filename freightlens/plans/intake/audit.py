@@ -1,10 +1,11 @@
 """Contradictions within a booking, or with the hub list, that the three quality rules let through."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from freightlens.functions.bookings import DEFECT_FLAGS, SIZE_IN_MODE_UNIT
+from freightlens.functions.bookings import DEFECT_FLAGS, size_in_mode_unit
+from freightlens.functions.columns import any_of
 from freightlens.functions.exact import gap_exceeds
-from freightlens.functions.measures import Count
 from freightlens.functions.times import SECONDS_PER_DAY
 from freightlens.operators.aggregate import summarise
 from freightlens.plans.layers.clean import read_clean
@@ -12,30 +13,31 @@ from freightlens.sources.inputs import read_input
 
 _ENDS = ("origin", "destination")
 
-# Senders round to two decimals, so a figure may be this far from the one it is derived from.
+# Senders give two decimals, so a figure may be this far from the one it is derived from.
 _TOLERANCE = 0.01
 
-_SECONDS_TO_DEPARTURE = "(unix_seconds(departure_ts) - unix_seconds(booking_ts))"
-
-# Each condition is true for a booking that breaks the rule. A comparison with null breaks nothing.
-CONTRADICTIONS = {
-    "unknown_hub": " OR ".join(f"({end}_hub IS NOT NULL AND listed_{end}_country IS NULL)" for end in _ENDS),
-    "wrong_country": " OR ".join(f"{end}_country <> listed_{end}_country" for end in _ENDS),
-    "wrong_international": "is_international <> (origin_country <> destination_country)",
-    "wrong_lead_time": gap_exceeds("lead_time_days", _SECONDS_TO_DEPARTURE, _TOLERANCE, right_units=SECONDS_PER_DAY),
-    "wrong_capacity_unit": gap_exceeds("booked_capacity", SIZE_IN_MODE_UNIT, _TOLERANCE),
-    "defect_but_right": f"first_time_right AND ({' OR '.join(DEFECT_FLAGS)})",
-    "cancelled_and_no_show": "cancelled AND no_show",
-}
-
 
 def booking_consistency_audit(clean: DataFrame, hubs: DataFrame) -> DataFrame:
     """How many bookings break each consistency rule, from one pass."""
     for end in _ENDS:
-        listed = hubs.selectExpr(f"hub_code AS {end}_hub", f"country AS listed_{end}_country")
+        listed = hubs.withColumnsRenamed({"hub_code": f"{end}_hub", "country": f"listed_{end}"})
         clean = clean.join(listed, f"{end}_hub", "left")
-    counts = summarise(clean, [], **{rule: Count(condition) for rule, condition in CONTRADICTIONS.items()})
-    return counts.unpivot([], list(CONTRADICTIONS), "rule", "violations")
+    counts = {rule: F.count_if(broken) for rule, broken in _contradictions().items()}
+    return summarise(clean, [], **counts).unpivot([], list(counts), "rule", "violations")
+
+
+def _contradictions() -> dict[str, Column]:
+    """Per rule, the condition under which a booking breaks it. A comparison with null breaks nothing."""
+    seconds_ahead = F.unix_seconds("departure_ts") - F.unix_seconds("booking_ts")
+    return {
+        "unknown_hub": any_of(F.col(f"{end}_hub").isNotNull() & F.col(f"listed_{end}").isNull() for end in _ENDS),
+        "wrong_country": any_of(F.col(f"{end}_country") != F.col(f"listed_{end}") for end in _ENDS),
+        "wrong_international": F.col("is_international") != (F.col("origin_country") != F.col("destination_country")),
+        "wrong_lead_time": gap_exceeds(F.col("lead_time_days"), seconds_ahead, _TOLERANCE, SECONDS_PER_DAY),
+        "wrong_capacity_unit": gap_exceeds(F.col("booked_capacity"), size_in_mode_unit(), _TOLERANCE),
+        "defect_but_right": F.col("first_time_right") & any_of(map(F.col, DEFECT_FLAGS)),
+        "cancelled_and_no_show": F.col("cancelled") & F.col("no_show"),
+    }
 
 
 def run_booking_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,58 +1,65 @@
 """Shipments that seem to have been keyed in several times under different booking ids.
 
-Two bookings are linked if one customer made them for one lane at most an hour apart, and they agree
-in weight or in departure time. A group is everything that chains of such links connect.
+Two bookings are linked if one customer made them for one lane at most an hour apart, and they share
+a clue: their weight or their departure time. A group is everything that chains of such links connect.
+
+Pairs are never listed. Bookings with the same clue are cut into runs wherever more than an hour
+passes between them, and each is tied to its run's anchor. Only a booking that lies in a run of each
+clue can join runs together, which is left to connected components.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from freightlens.operators.aggregate import long_form, summarise
 from freightlens.operators.components import connected_components
 from freightlens.operators.skew import with_group_figures
 from freightlens.plans.layers.clean import earliest_records, read_clean
-from freightlens.session import cut_lineage
+from freightlens.session import cut_lineage, stage
 
 LINK_SECONDS = 3_600
 
 _SHIPPER_LANE = ("customer_id", "origin_hub", "destination_hub")
 _LIKENESS = (*_SHIPPER_LANE, "clue", "clue_value")
+_SLOT = [*_LIKENESS, "hour"]
 
 
 def suspected_duplicate_groups(clean: DataFrame) -> DataFrame:
     """Every booking in a group of two or more, judged by its first record. A group is named by its least id."""
-    members = connected_components(_spanning_links(clean))
-    return with_group_figures(members, ["component"], "node", group_size=("sum", "1L")).selectExpr(
-        "node.booking_id", "node.customer_id", "component.booking_id AS group_id", "group_size"
-    )
+    sightings = _sightings(earliest_records(clean))
+    in_runs = sightings.join(stage(_slots_in_runs(sightings)), _SLOT)
+    suspects = cut_lineage(in_runs.select(F.col("record_id").alias("node"), "anchor", "booking_id", "customer_id"))
+    members = suspects.drop("anchor").distinct().join(connected_components(suspects.select("node", "anchor")), "node")
+    figures = {"group_id": (F.min, F.col("booking_id")), "group_size": (F.sum, F.lit(1))}
+    return with_group_figures(members, ["component"], "node", **figures).select("booking_id", "customer_id", *figures)
+
 
+def _sightings(bookings: DataFrame) -> DataFrame:
+    """One row per booking and known clue, with the clock hour in which it was booked."""
+    ids = ["record_id", "booking_id", *_SHIPPER_LANE, "second"]
+    clues = ["weight_kg", "departure"]
+    timed = bookings.withColumns({"second": F.unix_seconds("booking_ts"), "departure": F.unix_seconds("departure_ts")})
+    sightings = long_form(stage(timed.select(*ids, *clues)), ids, clues, "clue", "clue_value")
+    return sightings.dropna().withColumn("hour", F.floor(F.col("second") / LINK_SECONDS))
 
-def _spanning_links(clean: DataFrame) -> DataFrame:
-    """At most two links per booking that connect exactly what all links would; pairs are never listed.
 
-    Time is cut into slots of one hour. Alike bookings within a slot are all linked, so each only needs
-    tying to the slot's anchor. Across slots, only the last booking of one and the first of the next matter.
+def _slots_in_runs(sightings: DataFrame) -> DataFrame:
+    """The clock hours that belong to a run of several bookings, each with that run's ``anchor`` record.
+
+    Alike bookings within one clock hour are all linked, so runs can be found from each hour's first and
+    last booking. The window thus holds at most one row per hour, however many bookings are alike.
     """
-    clues = "stack(2, 'weight', weight_kg, 'departure', double(unix_seconds(departure_ts))) AS (clue, clue_value)"
-    sightings = cut_lineage(
-        earliest_records(clean)
-        .selectExpr("booking_id", *_SHIPPER_LANE, "unix_seconds(booking_ts) AS second", clues)
-        .dropna()
-        .selectExpr("*", f"floor(second / {LINK_SECONDS}) AS slot")
-    )
-    slotted = with_group_figures(
-        sightings,
-        [*_LIKENESS, "slot"],
-        spread_by="booking_id",
-        anchor=("min", "booking_id"),
-        opens=("min", "second"),
-        closes=("max", "second"),
+    slots = summarise(
+        sightings, _SLOT, size=F.count("*"), first=F.min("record_id"), opens=F.min("second"), closes=F.max("second")
     )
-    slots_in_order = f"OVER (PARTITION BY {', '.join(_LIKENESS)} ORDER BY slot)"
-    earlier_anchor = f"IF(opens - lag(closes) {slots_in_order} <= {LINK_SECONDS}, lag(anchor) {slots_in_order}, NULL)"
-    within = slotted.where("booking_id <> anchor").selectExpr("booking_id", "customer_id", "anchor AS other")
-    across = slotted.where("booking_id = anchor").selectExpr("booking_id", "customer_id", f"{earlier_anchor} AS other")
-    # A node carries its customer along, which saves looking it up among all bookings afterwards.
-    return within.unionByName(across.where("other IS NOT NULL")).selectExpr(
-        "struct(booking_id, customer_id) AS one", "struct(other AS booking_id, customer_id) AS other"
+    in_order = Window.partitionBy(*_LIKENESS).orderBy("hour")
+    follows = F.coalesce(F.col("opens") - F.lag("closes").over(in_order) <= LINK_SECONDS, F.lit(False))
+    is_followed = F.lead("opens").over(in_order) - F.col("closes") <= LINK_SECONDS
+    return (
+        slots.withColumns({"follows": follows, "is_followed": is_followed})
+        .where("size > 1 OR follows OR is_followed")
+        .withColumn("anchor", F.last(F.when(~F.col("follows"), F.col("first")), ignorenulls=True).over(in_order))
+        .select(*_SLOT, "anchor")
     )
 
 

@@ -6,12 +6,14 @@ every value back unchanged when read.
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from freightlens.functions import measures as m
 from freightlens.functions.times import parse_utc
 from freightlens.operators.aggregate import summarise
 from freightlens.operators.ranking import running_totals, top_rows
+from freightlens.plans.layers.clean import typed
 from freightlens.schemas import BOOKING_FIELDS, ddl
 from freightlens.sources.inputs import read_input
 from freightlens.sources.warehouse import Warehouse
@@ -19,8 +21,8 @@ from freightlens.sources.warehouse import Warehouse
 SHARDS = 8
 PREVIEW_ROWS = 200
 
-_SORT_SECOND = f"coalesce(unix_seconds({parse_utc('booking_ts')}), {2**63 - 1}) AS sort_second"
 _ORDER = ("sort_second", "record_id")
+_AFTER_ALL_TIMES = 2**63 - 1
 
 # Standard CSV: quotes are doubled, empty text is written as "" and null as nothing.
 _CSV_DIALECT = {
@@ -38,14 +40,15 @@ def write_shards(raw: DataFrame, folder: str, shards: int = SHARDS) -> None:
     The exact cuts are found on the two sort columns alone. Whole rows are then shuffled just once,
     into as many tasks as the cluster uses, so the number of shards does not limit parallelism.
     """
-    keyed = raw.selectExpr("*", _SORT_SECOND)
-    past_cut = [
-        f"int(sort_second > {second} OR (sort_second = {second} AND record_id >= {record_id}))"
-        for second, record_id in _shard_starts(keyed.select(*_ORDER), shards)
+    keyed = _with_sort_second(raw)
+    second, record_id = map(F.col, _ORDER)
+    cuts_passed = [
+        ((second > start.sort_second) | ((second == start.sort_second) & (record_id >= start.record_id))).cast("int")
+        for start in _shard_starts(keyed.select(*_ORDER), shards)
     ]
     (
         keyed.repartitionByRange(*_ORDER)
-        .selectExpr("*", f"{' + '.join(past_cut) or '0'} AS shard")
+        .withColumn("shard", sum(cuts_passed, F.lit(0)))
         .sortWithinPartitions("shard", *_ORDER)
         .select(*BOOKING_FIELDS, "shard")
         .write.partitionBy("shard")
@@ -53,11 +56,18 @@ def write_shards(raw: DataFrame, folder: str, shards: int = SHARDS) -> None:
     )
 
 
-def _shard_starts(keys: DataFrame, shards: int) -> list[tuple[int, int]]:
-    """The sort key of the first row of each shard after the first."""
-    numbered = running_totals(keys.selectExpr("*", "1L AS n"), [], _ORDER, ["n"])
-    rows_before = [f"{shard} * (n_in_all div {shards}) + least({shard}, n_in_all % {shards})" for shard in range(shards)]
-    return numbered.where(f"n_so_far > 1 AND n_so_far - 1 IN ({', '.join(rows_before)})").select(*_ORDER).collect()
+def _shard_starts(keys: DataFrame, shards: int) -> list[Row]:
+    """The sort key of the first row of each shard after the first. The first shards take the odd rows."""
+    numbered = running_totals(keys.withColumn("rows", F.lit(1)), [], _ORDER, ["rows"])
+    earlier, total = F.col("rows_so_far") - 1, F.col("rows_in_all")
+    size, odd_rows = F.floor(total / shards), total % shards
+    before_shard = [shard * size + F.least(F.lit(shard), odd_rows) for shard in range(1, shards)]
+    return numbered.where(earlier.isin(before_shard)).select(*_ORDER).collect()
+
+
+def _with_sort_second(raw: DataFrame) -> DataFrame:
+    second = F.unix_seconds(parse_utc(F.col("booking_ts")))
+    return raw.withColumn("sort_second", F.coalesce(second, F.lit(_AFTER_ALL_TIMES)))
 
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +77,7 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_preview(raw: DataFrame, folder: str, rows: int = PREVIEW_ROWS) -> None:
     """Write the earliest bookings as a single CSV file."""
-    earliest = top_rows(raw.selectExpr("*", _SORT_SECOND), rows, _ORDER)
+    earliest = top_rows(_with_sort_second(raw), rows, _ORDER)
     earliest.coalesce(1).sortWithinPartitions("place").select(*BOOKING_FIELDS).write.csv(folder, **_CSV_DIALECT)
 
 
@@ -77,20 +87,19 @@ def read_preview(spark: SparkSession, folder: str) -> DataFrame:
     rows = spark.read.csv(
         folder, ddl(BOOKING_FIELDS), multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex, **_CSV_DIALECT
     )
-    return rows.selectExpr("int(monotonically_increasing_id()) + 1 AS place", "*")
+    return rows.select((F.monotonically_increasing_id() + 1).cast("int").alias("place"), "*")
 
 
 def run_export_landing_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export all bookings as eight time-ordered JSON shards, and describe each from what was written."""
     export = Warehouse(spark, output_dir).export("landing_shards")
-    raw = read_input(spark, data_dir, "raw_bookings")
-    (folder,) = export.locations(export.publish(lambda folder: write_shards(raw, folder)))
+    export.publish(lambda folder: write_shards(read_input(spark, data_dir, "raw_bookings"), folder))
     return summarise(
-        read_shards(spark, folder),
+        typed(read_shards(spark, export.folder())),
         ["shard"],
         records=m.BOOKINGS,
-        first_booking_ts=f"min({parse_utc('booking_ts')})",
-        last_booking_ts=f"max({parse_utc('booking_ts')})",
+        first_booking_ts=F.min("booking_ts"),
+        last_booking_ts=F.max("booking_ts"),
         total_weight_kg=m.WEIGHT,
     )
 
@@ -98,6 +107,5 @@ def run_export_landing_shards(spark: SparkSession, data_dir: str, output_dir: st
 def run_export_csv_preview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the 200 earliest bookings as one CSV file, and return them as read back from it."""
     export = Warehouse(spark, output_dir).export("bookings_preview")
-    raw = read_input(spark, data_dir, "raw_bookings")
-    (folder,) = export.locations(export.publish(lambda folder: write_preview(raw, folder)))
-    return read_preview(spark, folder)
+    export.publish(lambda folder: write_preview(read_input(spark, data_dir, "raw_bookings"), folder))
+    return read_preview(spark, export.folder())

@@ -1,6 +1,7 @@
 """A booking can be delivered many times, and late. These jobs show what that does to the figures."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freightlens.functions import measures as m
 from freightlens.functions.times import utc_midnight
@@ -11,8 +12,8 @@ from freightlens.sources.inputs import read_input
 
 _CURRENT_FIELDS = ("record_id", "ingest_ts", "customer_id", "weight_kg", "amendment_count", "cancelled", "no_show")
 
-# A month is first reported at 00:00 UTC on the second day of the next one.
-_MONTH_CLOSE = utc_midnight("date_add(last_day(booking_date), 2)")
+# A month is first reported at 00:00 UTC on this day of the next one.
+_CLOSING_DAY = 2
 
 
 def current_bookings(raw: DataFrame) -> DataFrame:
@@ -24,31 +25,31 @@ def current_bookings(raw: DataFrame) -> DataFrame:
     versions = summarise(
         raw.where("booking_id IS NOT NULL"),
         list(BOOKING_FIELDS),
-        copies="count(*)",
-        first_seen="min(ingest_ts)",
-        last_seen="max(struct(ingest_ts, record_id))",
+        copies=F.count("*"),
+        first_seen=F.min("ingest_ts"),
+        last_seen=F.max(F.struct("ingest_ts", "record_id")),
     )
     return summarise(
         versions.select("*", "last_seen.*"),
         ["booking_id"],
-        latest=f"max_by(struct({', '.join(_CURRENT_FIELDS)}), last_seen)",
-        deliveries="sum(copies)",
-        versions="count(*)",
-        first_ingest_ts="min(first_seen)",
+        latest=F.max_by(F.struct(*_CURRENT_FIELDS), "last_seen"),
+        deliveries=F.sum("copies"),
+        versions=F.count("*"),
+        first_ingest_ts=F.min("first_seen"),
     ).select("booking_id", "latest.*", "deliveries", "versions", "first_ingest_ts")
 
 
 def late_arrival_restatement(clean: DataFrame) -> DataFrame:
     """Each booking month as it stood when it closed, and as it stands now."""
-    dated = clean.where("booking_ts IS NOT NULL").selectExpr("*", f"ingest_ts >= {_MONTH_CLOSE} AS is_late")
+    month_close = utc_midnight(F.date_add(F.last_day("booking_date"), _CLOSING_DAY))
     return summarise(
-        dated,
+        clean.where("booking_ts IS NOT NULL").withColumn("is_late", F.col("ingest_ts") >= month_close),
         ["booking_month"],
         bookings_at_close=m.Count("NOT is_late"),
         late_bookings=m.Count("is_late"),
         ftr_rate_at_close=m.Share("IF(is_late, NULL, first_time_right)"),
         ftr_rate_now=m.FTR_RATE,
-        last_ingest_ts="max(ingest_ts)",
+        last_ingest_ts=F.max("ingest_ts"),
     )
 
 

@@ -1,79 +1,90 @@
 """What the landed files hold, before anything is loaded."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from freightlens.functions.columns import computed_once, first_match
 from freightlens.functions.json_objects import parse_object
-from freightlens.functions.text import first_match, one_of, quote
 from freightlens.operators.aggregate import summarise
 from freightlens.schemas import BOOKING_FIELDS
 from freightlens.sources.inputs import read_input
-from freightlens.sources.landing import IS_BLANK, read_lines
+from freightlens.sources.landing import is_blank_line, land_waiting_lines, read_lines
 from freightlens.sources.warehouse import Warehouse
-from freightlens.streaming.ingest import land_input_lines
 
-# In valid JSON, either a key with its colon (group 1) or a string value between its quotes (2 and 3).
+# In valid JSON, a key with its colon or a string. Putting back only the groups empties the strings.
 _KEY_OR_STRING = r'("(?:[^"\\]++|\\.)*+"\s*+:)|(")(?:[^"\\]++|\\.)*+(")'
 
-# The type of a value, judged by its text once all strings have been emptied.
-_JSON_TYPE = first_match(
-    {
-        "null": "value IS NULL",
-        "string": "value = ''",
-        "boolean": "value IN ('true', 'false')",
-        "object": "startswith(value, '{')",
-        "array": "startswith(value, '[')",
-    },
-    otherwise="number",
-)
+# The same, and also a number, of which the groups keep nothing, or a boolean, of which they keep the e.
+_KEY_OR_VALUE = _KEY_OR_STRING + r"|[-\d][-+.\deE]*+|(?:tru|fals)(e)"
 
 
 def landing_file_counts(lines: DataFrame) -> DataFrame:
     """Per ``source_file``: its rows, blank and malformed lines, rows without an id, and distinct bookings."""
-    parsed = lines.selectExpr(
-        "source_file AS file_name",
-        f"{IS_BLANK} AS is_blank",
-        f"{parse_object('line_text', 'struct<booking_id string>')} AS record",
-    )
+    blank, record = is_blank_line(), F.col("record")
     return summarise(
-        parsed,
-        ["file_name"],
-        raw_rows="count_if(NOT is_blank)",
-        blank_lines="count_if(is_blank)",
-        corrupt_rows="count_if(record IS NULL AND NOT is_blank)",
-        rows_without_id="count_if(record IS NOT NULL AND record.booking_id IS NULL)",
-        distinct_bookings="count(DISTINCT record.booking_id)",
+        _with_record(lines),
+        [F.col("source_file").alias("file_name")],
+        raw_rows=F.count_if(~blank),
+        blank_lines=F.count_if(blank),
+        corrupt_rows=F.count_if(record.isNull() & ~blank),
+        rows_without_id=F.count_if(record.isNotNull() & record["booking_id"].isNull()),
+        distinct_bookings=F.count_distinct(record["booking_id"]),
     )
 
 
 def landing_schema_drift(lines: DataFrame) -> DataFrame:
     """Every top-level key of the landed objects with each JSON type it has had, and since when.
 
-    Read as text, ``"12"`` and ``12`` look alike, so string values are emptied before the types are told.
+    Without their values, most lines of a file look the same. So lines are counted by that outline,
+    and only one example of each is taken apart into keys.
     """
-    objects = lines.selectExpr("*", f"{parse_object('line_text', 'struct<booking_id string>')} AS record")
-    emptied = f"regexp_replace(line_text, {quote(_KEY_OR_STRING)}, '$1$2$3')"
-    last_of_its_key = "NOT array_contains(slice(map_keys(entries), position + 2, size(entries)), field)"
-    entries = (
-        objects.where("record IS NOT NULL")
-        .selectExpr("file_name", "landed_at", f"explode_outer(array(from_json({emptied}, 'map<string, string>'))) AS entries")
-        .selectExpr("*", "size(array_distinct(map_keys(entries))) = size(entries) AS keys_differ")
-        .selectExpr("*", "posexplode(entries) AS (position, field, value)")
-        .where(f"keys_differ OR {last_of_its_key}")
-        .selectExpr("*", f"{_JSON_TYPE} AS json_type")
+    outlines = summarise(
+        _with_record(lines).where("record IS NOT NULL"),
+        ["file_name", F.regexp_replace("line_text", _KEY_OR_VALUE, "$1$2$3$4").alias("outline")],
+        lines=F.count("*"),
+        landed_at=F.min("landed_at"),
+        example=F.min("line_text"),
     )
     return summarise(
-        entries,
+        _with_entries(outlines),
         ["field", "json_type"],
-        line_count="count(*)",
-        file_count="count(DISTINCT file_name)",
-        first_landed_at="min(landed_at)",
-        expected=one_of("field", BOOKING_FIELDS),
+        line_count=F.sum("lines"),
+        file_count=F.count_distinct("file_name"),
+        first_landed_at=F.min("landed_at"),
+        expected=F.col("field").isin(*BOOKING_FIELDS),
+    )
+
+
+def _with_record(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("record", computed_once(parse_object(F.col("line_text"), "struct<booking_id string>")))
+
+
+def _with_entries(objects: DataFrame) -> DataFrame:
+    """One row per top-level ``field`` of each ``example``, with the ``json_type`` of its last value.
+
+    Read as text, ``"12"`` and ``12`` look alike, so strings are emptied before the types are told.
+    """
+    entries = F.from_json(F.regexp_replace("example", _KEY_OR_STRING, "$1$2$3"), "map<string, string>")
+    later_keys = F.slice(F.map_keys("entries"), F.col("position") + 2, F.size("entries"))
+    value = F.col("value")
+    signs = {
+        "null": value.isNull(),
+        "string": value == "",
+        "boolean": value.isin("true", "false"),
+        "object": value.startswith("{"),
+        "array": value.startswith("["),
+    }
+    return (
+        objects.withColumn("entries", computed_once(entries))
+        .select("*", F.posexplode("entries").alias("position", "field", "value"))
+        .where(~F.array_contains(later_keys, F.col("field")))
+        .withColumn("json_type", first_match(signs, otherwise="number"))
     )
 
 
 def run_landing_file_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the waiting files and count what each one holds."""
-    return landing_file_counts(read_lines(spark, land_input_lines(data_dir, Warehouse(spark, output_dir))))
+    return landing_file_counts(read_lines(spark, land_waiting_lines(data_dir, Warehouse(spark, output_dir))))
 
 
 def run_landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

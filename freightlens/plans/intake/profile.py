@@ -1,13 +1,14 @@
 """A first look at a raw delivery. Every record counts here, also those that cleaning will drop."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freightlens.functions import measures as m
-from freightlens.functions.bookings import HAS_DEFECT_TEXT
+from freightlens.functions.bookings import has_defect_text
+from freightlens.functions.columns import rows_of
 from freightlens.functions.exact import rounded_ratio
-from freightlens.functions.text import named
-from freightlens.functions.times import parse_utc
 from freightlens.operators.aggregate import long_form, stack, summarise
+from freightlens.plans.layers.clean import typed
 from freightlens.schemas import BOOKING_FIELDS
 from freightlens.session import literal_rows
 from freightlens.sources.inputs import read_input
@@ -18,39 +19,37 @@ _OVERALL = {
     "amendment_rate": m.AMENDMENT_RATE.rounded(3),
     "cancel_rate": m.CANCEL_RATE.rounded(3),
     "no_show_rate": m.NO_SHOW_RATE.rounded(3),
-    "defect_text_rate": m.Share(f"coalesce({HAS_DEFECT_TEXT}, false)", places=3),
-}
-_MOMENTS = {"first_booking": f"min({parse_utc('booking_ts')})", "last_booking": f"max({parse_utc('booking_ts')})"}
-
-# What a profile shows beyond nulls and distinct values, taken over the (value, n) counts of a field.
-_RANGE = {"min_value": "double(min(value))", "max_value": "double(max(value))"}
-_DETAILS_BY_TYPE = {
-    "string": {"empty_rows": "sum(IF(value = '', n, 0))", "max_length": "max(length(value))"},
-    "double": _RANGE,
-    "bigint": _RANGE,
-    "boolean": {},
+    "defect_text_rate": m.Share("has_defect_text", places=3),
 }
 
 
 def dataset_summary(raw: DataFrame) -> DataFrame:
     """Size, date range, quality rates, channel mix and mode counts as one row per measure and item."""
-    entries = [f"'{name}', double({name}), timestamp(NULL)" for name in _OVERALL]
-    entries += [f"'{name}', double(NULL), {name}" for name in _MOMENTS]
-    overall = summarise(raw, [], **_OVERALL, **_MOMENTS).selectExpr(
-        "'all' AS item", f"stack({len(entries)}, {', '.join(entries)}) AS (measure, value, moment)"
-    )
+    figures = stack(_overall_figures(raw), _channel_figures(raw), _mode_figures(raw))
+    return figures.select("measure", "item", "value", "moment")
+
+
+def _overall_figures(raw: DataFrame) -> DataFrame:
+    moments = {"first_booking": F.min("booking_ts"), "last_booking": F.max("booking_ts")}
+    figures = summarise(typed(raw).withColumn("has_defect_text", has_defect_text()), [], **_OVERALL, **moments)
+    rows = [{"measure": F.lit(name), "value": F.col(name).cast("double"), "moment": F.lit(None)} for name in _OVERALL]
+    rows += [{"measure": F.lit(name), "value": F.lit(None), "moment": F.col(name)} for name in moments]
+    return figures.select(F.lit("all").alias("item"), rows_of(rows))
 
+
+def _channel_figures(raw: DataFrame) -> DataFrame:
     with_channel = raw.where("channel IS NOT NULL").withColumnRenamed("channel", "item")
     channels = (
-        summarise(with_channel, ["item"], n=m.BOOKINGS, channel_ftr_rate=m.FTR_RATE.rounded(3))
-        .withColumn("total", summarise(with_channel, [], n=m.BOOKINGS).scalar())
-        .selectExpr("*", *named({"channel_share": rounded_ratio("n", "total", 3)}))
+        summarise(with_channel, ["item"], rows=m.BOOKINGS, channel_ftr_rate=_OVERALL["ftr_rate"])
+        .withColumn("total", summarise(with_channel, [], rows=m.BOOKINGS).scalar())
+        .withColumn("channel_share", rounded_ratio(F.col("rows"), F.col("total"), 3))
     )
-    by_channel = long_form(channels, ["item"], ["channel_ftr_rate", "channel_share"], "measure", "value")
+    return long_form(channels, ["item"], ["channel_ftr_rate", "channel_share"], "measure", "value")
+
 
+def _mode_figures(raw: DataFrame) -> DataFrame:
     with_mode = raw.where("mode IS NOT NULL").withColumnRenamed("mode", "item")
-    by_mode = summarise(with_mode, ["item"], measure="'mode_rows'", value="double(count(*))")
-    return stack(overall, by_channel, by_mode).select("measure", "item", "value", "moment")
+    return summarise(with_mode, ["item"], measure=F.lit("mode_rows"), value=F.count("*").cast("double"))
 
 
 def field_profile(raw: DataFrame) -> DataFrame:
@@ -60,16 +59,26 @@ def field_profile(raw: DataFrame) -> DataFrame:
     of a type are unpivoted to narrow (field, value) pairs and counted, and each column is read once.
     """
     profiles = []
-    for kind, details in _DETAILS_BY_TYPE.items():
+    for kind in dict.fromkeys(BOOKING_FIELDS.values()):
         fields = [name for name, field_kind in BOOKING_FIELDS.items() if field_kind == kind]
-        counts = summarise(raw.unpivot([], fields, "field", "value"), ["field", "value"], n="count(*)")
+        counts = summarise(raw.unpivot([], fields, "field", "value"), ["field", "value"], rows=F.count("*"))
         # A count of nothing keeps every field in the profile of an empty table.
         nothing = literal_rows(raw.sparkSession, [(name, None, 0) for name in fields], dict(counts.dtypes))
-        common = {"null_rows": "sum(IF(value IS NULL, n, 0))", "distinct_values": "count(value)"}
-        profiles.append(summarise(counts.unionByName(nothing), ["field"], **common, **details))
+        profiles.append(summarise(counts.unionByName(nothing), ["field"], **_profile_of(kind)))
     return stack(*profiles)
 
 
+def _profile_of(kind: str) -> dict[str, Column]:
+    """What is shown about a field of this type, as aggregates over its value counts."""
+    value, rows = F.col("value"), F.col("rows")
+    figures = {"null_rows": F.sum(F.when(value.isNull(), rows)), "distinct_values": F.count(value)}
+    if kind == "string":
+        figures |= {"empty_rows": F.sum(F.when(value == "", rows).otherwise(0)), "max_length": F.max(F.length(value))}
+    elif kind != "boolean":
+        figures |= {"min_value": F.min(value).cast("double"), "max_value": F.max(value).cast("double")}
+    return figures
+
+
 def run_dataset_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the raw bookings: size, date range, quality rates, channel mix and mode counts."""
     return dataset_summary(read_input(spark, data_dir, "raw_bookings"))

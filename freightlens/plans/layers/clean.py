@@ -1,10 +1,12 @@
 """The silver layer: typed bookings with their derived columns, under three quality rules."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.functions.bookings import CAPACITY_UTILIZATION, DEFECT_COUNT, IS_ELECTRONIC, LANE
-from freightlens.functions.text import named
+from freightlens.functions.bookings import capacity_utilization, defect_count, is_electronic, lane
+from freightlens.functions.columns import named
 from freightlens.functions.times import month_start, parse_utc, utc_date, week_start
 from freightlens.operators import expectations
 from freightlens.operators.expectations import Expectation
@@ -20,36 +22,53 @@ CLEAN_TABLE = "bookings_clean"
 # Where a record came from. The clean table leaves these behind in bronze.
 PROVENANCE = ("source_file", "ingest_ts", "corrupt_record")
 
+# The rules judge typed records, so an unreadable time is unknown rather than wrong.
 VALID_BOOKING_ID = Expectation("valid_booking_id", "booking_id IS NOT NULL", "drop")
-VALID_TIMESTAMPS = Expectation("valid_timestamps", f"{parse_utc('departure_ts')} >= {parse_utc('booking_ts')}", "warn")
+VALID_TIMESTAMPS = Expectation("valid_timestamps", "departure_ts >= booking_ts", "warn")
 NON_NEGATIVE_WEIGHT = Expectation("non_negative_weight", "weight_kg >= 0", "warn")
 RULES = (VALID_BOOKING_ID, VALID_TIMESTAMPS, NON_NEGATIVE_WEIGHT)
 
-_RETYPED = {
-    "booking_ts": parse_utc("booking_ts"),
-    "departure_ts": parse_utc("departure_ts"),
-    "amendment_count": "try_cast(amendment_count AS int)",
-}
 
-_DERIVED = {
-    "is_electronic": IS_ELECTRONIC,
-    "lane": LANE,
-    "capacity_utilization": CAPACITY_UTILIZATION,
-    "defect_count": DEFECT_COUNT,
-    "booking_date": utc_date("booking_ts"),
-    "booking_week": week_start(utc_date("booking_ts")),
-    "booking_month": month_start(utc_date("booking_ts")),
-}
+def typed(raw: DataFrame) -> DataFrame:
+    """Raw records with real times in place of their text. What cannot be read becomes null."""
+    return raw.withColumns(_retyped_columns())
+
+
+def admit(records: DataFrame) -> DataFrame:
+    """The typed records that no rule drops, with their lane, capacity, defect and calendar columns."""
+    return records.where(expectations.survives(RULES)).withColumns(_derived_columns())
 
 
 def conform(raw: DataFrame) -> DataFrame:
     """Raw records, batch or streaming, as clean bookings. Other columns pass through.
 
-    Only records without a booking id are dropped. Text is left as it came, and unreadable times
-    become null. This is a plain projection, so a query pays only for the columns it goes on to use.
+    Only records without a booking id are dropped, and text is left as it came. This is a plain
+    projection, so a query pays only for the columns it goes on to use.
     """
-    typed = [f"{_RETYPED[column]} AS {column}" if column in _RETYPED else column for column in raw.columns]
-    return raw.where(expectations.survives(RULES)).selectExpr(*typed).selectExpr("*", *named(_DERIVED))
+    return admit(typed(raw))
+
+
+@cache
+def _retyped_columns() -> dict[str, Column]:
+    return {
+        "booking_ts": parse_utc(F.col("booking_ts")),
+        "departure_ts": parse_utc(F.col("departure_ts")),
+        "amendment_count": F.col("amendment_count").try_cast("int"),
+    }
+
+
+@cache
+def _derived_columns() -> dict[str, Column]:
+    booking_date = utc_date(F.col("booking_ts"))
+    return {
+        "is_electronic": is_electronic(),
+        "lane": lane(),
+        "capacity_utilization": capacity_utilization(),
+        "defect_count": defect_count(),
+        "booking_date": booking_date,
+        "booking_week": week_start(booking_date),
+        "booking_month": month_start(booking_date),
+    }
 
 
 def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +89,8 @@ def earliest_records(bookings: DataFrame) -> DataFrame:
 def rebuild_silver(raw: DataFrame, warehouse: Warehouse) -> Table:
     """Replace the clean table. The rules are counted on the way through and published with it."""
     observation = Observation()
-    watched = raw.observe(observation, *map(F.expr, named(expectations.outcome_columns(RULES))))
-    clean = describe_columns(conform(watched).drop(*PROVENANCE))
+    watched = typed(raw).observe(observation, *named(expectations.outcome_counts(RULES)))
+    clean = describe_columns(admit(watched).drop(*PROVENANCE))
     return warehouse.table("silver", CLEAN_TABLE).replace(
         clean, notes=lambda: {"comment": CLEAN_TABLE_COMMENT, "rule_counts": observation.get}
     )
@@ -80,9 +99,14 @@ def rebuild_silver(raw: DataFrame, warehouse: Warehouse) -> Table:
 def recorded_rule_counts(warehouse: Warehouse) -> DataFrame:
     """How the input of the current clean table fared under each rule."""
     counts = warehouse.table("silver", CLEAN_TABLE).current().notes["rule_counts"]
-    outcomes = list(expectations.OUTCOMES)
-    rows = [(rule.name, rule.policy, *(counts[f"{rule.name}__{outcome}"] for outcome in outcomes)) for rule in RULES]
-    return literal_rows(warehouse.spark, rows, {"rule": "string", "policy": "string"} | dict.fromkeys(outcomes, "bigint"))
+    row = literal_rows(warehouse.spark, [list(counts.values())], dict.fromkeys(counts, "bigint"))
+    return expectations.counts_by_rule(row, RULES)
+
+
+def violating_records(raw: DataFrame) -> DataFrame:
+    """The records that break a rule, exactly as they were delivered, with ``failed_rules`` and ``action``."""
+    judged = expectations.violations(typed(raw.withColumn("delivered", F.struct("*"))), RULES)
+    return judged.select("delivered.*", "failed_rules", "action")
 
 
 def run_conform_bookings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -94,16 +118,16 @@ def run_tag_clean_columns(spark: SparkSession, data_dir: str, output_dir: str |
     """Publish the clean table with comments and tags, and show how well each tagged column is filled."""
     warehouse = Warehouse(spark, output_dir)
     rebuild_silver(read_input(spark, data_dir, "raw_bookings"), warehouse)
-    return tag_coverage(warehouse.expose_table("silver", CLEAN_TABLE))
+    return tag_coverage(spark.table(warehouse.expose_table("silver", CLEAN_TABLE)))
 
 
 def run_expectation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw records that pass each quality rule, fail it, or cannot be judged."""
-    return expectations.report(read_input(spark, data_dir, "raw_bookings"), RULES)
+    return expectations.report(typed(read_input(spark, data_dir, "raw_bookings")), RULES)
 
 
 def run_expectation_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine every raw record that breaks a rule, and list it with its file for the sender."""
-    broken = expectations.violations(read_input(spark, data_dir, "raw_bookings"), RULES)
+    broken = violating_records(read_input(spark, data_dir, "raw_bookings"))
     quarantine = Warehouse(spark, output_dir).table("silver", "bookings_quarantine").replace(broken)
     return quarantine.read().select("record_id", "booking_id", "source_file", "failed_rules", "action")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightlens.functions.text import quote
+from freightlens.functions.columns import rows_of
 from freightlens.operators.aggregate import summarise
 
 CLEAN_TABLE_COMMENT = "One typed row per delivered booking record, with lane, capacity, defect and calendar columns."
@@ -86,6 +86,9 @@ def columns_by_tag(table: DataFrame, key: str, value: str | None = None) -> list
 def tag_coverage(table: DataFrame) -> DataFrame:
     """Each tag of a table with the number of rows in which its column is filled."""
     tags = column_tags(table)
-    filled = summarise(table, [], **{column: f"count({column})" for column, _, _ in tags})
-    entries = ", ".join(f"{quote(column)}, {quote(key)}, {quote(value)}, {column}" for column, key, value in tags)
-    return filled.selectExpr(f"stack({len(tags)}, {entries}) AS (column_name, tag_key, tag_value, filled_rows)")
+    filled = summarise(table, [], **{column: F.count(column) for column, _, _ in tags})
+    entries = (
+        {"column_name": F.lit(column), "tag_key": F.lit(key), "tag_value": F.lit(value), "filled_rows": F.col(column)}
+        for column, key, value in tags
+    )
+    return filled.select(rows_of(entries))

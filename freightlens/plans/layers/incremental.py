@@ -2,14 +2,15 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.functions.times import utc_date
+from freightlens.functions.times import utc_date, utc_midnight
 from freightlens.operators.aggregate import parts_of, stack, summarise, summed_parts, values_from_parts
+from freightlens.operators.keyed import without_keys_of
 from freightlens.plans.layers.clean import read_clean
 from freightlens.plans.layers.marts import LANE_CONCENTRATION
-from freightlens.session import concurrently, stage
+from freightlens.session import stage
 from freightlens.sources.tables import Step
 from freightlens.sources.warehouse import Warehouse
 
@@ -28,69 +29,64 @@ class IncrementalLaneMart:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.spark = warehouse.spark
-        self.totals = warehouse.table("gold", "lane_totals")
         self.customers = warehouse.table("gold", "lane_customers")
+        self.totals = warehouse.table("gold", "lane_totals")
         self.history = warehouse.table("gold", "lane_history")
+        self._measures = values_from_parts(_ADDITIVE)
 
     def current(self) -> DataFrame:
         """The mart after the last load."""
-        return _finished(self.totals.read()).drop("load_quarter", "new_bookings")
+        return self._finished(self.totals.read()).drop("load_quarter", "new_bookings")
 
     def apply_load(self, clean: DataFrame, load: datetime.date) -> None:
         """Merge one load, named by its first date. Loads come oldest first, and a repeated one is ignored."""
-        self._merge(summarise(clean, _PAIR, **parts_of(_ADDITIVE)), load)
+        if not self.history.includes(Step(_JOB, load.toordinal())):
+            self._merge(_condensed(clean, F.lit(load)), load)
 
     def apply_quarters(self, clean: DataFrame) -> None:
         """Apply each calendar quarter of ``ingest_ts`` after the last completed one as a load.
 
-        One pass condenses all of them to a row per lane and customer, filed by quarter.
+        A quarter is applied once, so it should be offered only when it is over.
         """
-        if last := self._last_completed():
-            month = last.year * 12 + last.month + 2
-            clean = clean.where(F.col("ingest_ts") >= datetime.datetime(month // 12, month % 12 + 1, 1, tzinfo=datetime.UTC))
-        quarter = F.expr(f"trunc({utc_date('ingest_ts')}, 'QUARTER') AS quarter")
-        loads = stage(summarise(clean, [quarter, *_PAIR], **parts_of(_ADDITIVE)), "quarter")
-        for (load,) in sorted(loads.select("quarter").distinct().collect()):
-            self._merge(loads.where(F.col("quarter") == load).drop("quarter"), load)
+        if done := self.history.current().positions.get(_JOB):
+            next_quarter = F.add_months(F.lit(datetime.date.fromordinal(done)), 3)
+            clean = clean.where(F.col("ingest_ts") >= utc_midnight(next_quarter))
+        pairs = _condensed(clean, F.trunc(utc_date(F.col("ingest_ts")), "quarter"))
+        for (load,) in sorted(pairs.select("load_quarter").distinct().collect()):
+            self._merge(pairs.where(F.col("load_quarter") == load), load)
         if not self.history.exists():
-            self.history.replace(_finished(self._merged_totals(loads, loads.select(*_PAIR), datetime.date.min)))
-
-    def _last_completed(self) -> datetime.date | None:
-        done = min(table.current().positions.get(_JOB, 0) for table in (self.customers, self.history))
-        return datetime.date.fromordinal(done) if done else None
+            self.history.replace(self._finished(self._merged_totals(pairs, pairs)))
 
     def _merge(self, pairs: DataFrame, load: datetime.date) -> None:
         """Each table skips a load it already has, so a merge that stopped halfway is finished by repeating it."""
         step = Step(_JOB, load.toordinal())
         newcomers = pairs.where("customer_id IS NOT NULL").select(*_PAIR)
         if self.customers.exists():
-            same_pair = F.expr(" AND ".join(f"new.{key} <=> seen.{key}" for key in _PAIR))
-            newcomers = newcomers.alias("new").join(self.customers.read().alias("seen"), same_pair, "left_anti")
-        self.totals.replace(self._merged_totals(pairs, newcomers, load), step)
-        changed = _finished(self.totals.read()).where("new_bookings > 0")
-        appends = [(self.customers, newcomers), (self.history, changed)]
-        concurrently(self.spark, lambda append: append[0].append(append[1], step), appends)
-
-    def _merged_totals(self, pairs: DataFrame, newcomers: DataFrame, load: datetime.date) -> DataFrame:
-        additions = [
-            pairs.selectExpr("*", *values_from_parts({"bookings": _ADDITIVE["bookings"]})),
-            newcomers.selectExpr(*_GROUP, "1L AS distinct_customers"),
-        ]
-        stored = [self.totals.read()] if self.totals.exists() else []
+            newcomers = without_keys_of(newcomers, self.customers.read(), _PAIR)
+        self.customers.append(newcomers, step)
+        self.totals.replace(self._merged_totals(pairs, self.customers.read_last_write()), step)
+        self.history.append(self._finished(self.totals.read().where("new_bookings > 0")), step)
+
+    def _merged_totals(self, pairs: DataFrame, newcomers: DataFrame) -> DataFrame:
+        stored = [self.totals.read().drop("new_bookings")] if self.totals.exists() else []
         return summarise(
-            stack(*additions, *stored),
+            stack(pairs, newcomers.select(*_GROUP, F.lit(1).alias("distinct_customers")), *stored),
             _GROUP,
-            load_quarter=f"DATE '{load.isoformat()}'",
-            new_bookings="coalesce(sum(bookings), 0)",
-            distinct_customers="coalesce(sum(distinct_customers), 0)",
+            load_quarter=F.max("load_quarter"),
+            new_bookings=F.zeroifnull(F.sum("new_bookings")),
+            distinct_customers=F.zeroifnull(F.sum("distinct_customers")),
             **summed_parts(_ADDITIVE),
         )
 
+    def _finished(self, totals: DataFrame) -> DataFrame:
+        rows = totals.withColumns(self._measures)
+        return rows.select("load_quarter", *_GROUP, "new_bookings", *LANE_CONCENTRATION.measures)
+
 
-def _finished(totals: DataFrame) -> DataFrame:
-    rows = totals.selectExpr("*", *values_from_parts(_ADDITIVE))
-    return rows.select("load_quarter", *_GROUP, "new_bookings", *LANE_CONCENTRATION.measures)
+def _condensed(clean: DataFrame, load: Column) -> DataFrame:
+    """One row per load, lane and customer, filed by load. This is the only pass over the bookings."""
+    pairs = summarise(clean, [load.alias("load_quarter"), *_PAIR], new_bookings=F.count("*"), **parts_of(_ADDITIVE))
+    return stage(pairs, "load_quarter")
 
 
 def run_incremental_lane_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,14 +4,13 @@ Every delivered record counts, resends included. Codes are grouped exactly as wr
 key forms a group of its own, so each mart's bookings add up to the rows of the clean table.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from freightlens.functions import measures as m
-from freightlens.functions.bookings import LEAD_BUCKET
+from freightlens.functions.bookings import lead_bucket
 from freightlens.operators.aggregate import Measures, summarise
 from freightlens.plans.layers.clean import read_clean
 from freightlens.session import concurrently
@@ -26,10 +25,10 @@ class Mart:
     comment: str
     keys: tuple[str, ...]
     measures: Measures
-    derived: Mapping[str, str] = field(default_factory=dict)
+    derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
 
     def build(self, clean: DataFrame) -> DataFrame:
-        keys = [F.expr(f"{self.derived[key]} AS {key}") if key in self.derived else key for key in self.keys]
+        keys = [self.derived[key]().alias(key) if key in self.derived else key for key in self.keys]
         return summarise(clean, keys, **self.measures)
 
     def refresh(self, clean: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -69,7 +68,7 @@ BOOKING_VELOCITY = Mart(
     "How far ahead of departure each week's bookings came in.",
     ("booking_week", "lead_bucket"),
     {"bookings": m.BOOKINGS, "avg_lead_time_days": m.LEAD_TIME.rounded(2)},
-    derived={"lead_bucket": LEAD_BUCKET},
+    derived={"lead_bucket": lead_bucket},
 )
 
 QUALITY_BY_CHANNEL = Mart(

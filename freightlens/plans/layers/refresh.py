@@ -1,13 +1,14 @@
 """The whole refresh: landed files to bronze, bronze to silver, silver to the six marts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from freightlens.functions.text import quote
 from freightlens.operators.aggregate import stack, summarise
 from freightlens.plans.layers.clean import CLEAN_TABLE, rebuild_silver
-from freightlens.plans.layers.marts import MARTS, refresh_marts
-from freightlens.sources.warehouse import Warehouse, scan
-from freightlens.streaming.ingest import BRONZE_COMMENT, BRONZE_TABLE, ingest_landing, land_input_lines
+from freightlens.plans.layers.marts import refresh_marts
+from freightlens.sources.landing import land_waiting_lines
+from freightlens.sources.warehouse import Warehouse
+from freightlens.streaming.ingest import BRONZE_COMMENT, BRONZE_TABLE, ingest_landing
 
 
 def refresh_all_layers(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
@@ -21,25 +22,26 @@ def refresh_all_layers(spark: SparkSession, landing_dir: str, output_dir: str) -
     silver = rebuild_silver(bronze, warehouse).read()
     marts = refresh_marts(silver, warehouse)
 
-    if bronze.inputFiles():
-        warehouse.expose("bronze", BRONZE_TABLE, scan(warehouse.path("bronze", BRONZE_TABLE)), BRONZE_COMMENT)
+    # A view takes its columns from the files, and bronze has none until something has landed.
+    if not bronze.isEmpty():
+        warehouse.expose("bronze", BRONZE_TABLE, warehouse.path("bronze", BRONZE_TABLE), BRONZE_COMMENT)
     warehouse.expose_table("silver", CLEAN_TABLE)
-    for mart in MARTS:
-        warehouse.expose_table("gold", mart.name)
+    for name in marts:
+        warehouse.expose_table("gold", name)
 
     return stack(
-        _size(bronze, "bronze", BRONZE_TABLE, "count(booking_id)"),
-        _size(silver, "silver", CLEAN_TABLE, "count(booking_id)"),
-        *(_size(rows, "gold", name, "coalesce(sum(bookings), 0)") for name, rows in marts.items()),
+        _size(bronze, "bronze", BRONZE_TABLE, F.count("booking_id")),
+        _size(silver, "silver", CLEAN_TABLE, F.count("booking_id")),
+        *(_size(rows, "gold", name, F.zeroifnull(F.sum("bookings"))) for name, rows in marts.items()),
     )
 
 
-def _size(table: DataFrame, layer: str, name: str, bookings: str) -> DataFrame:
+def _size(table: DataFrame, layer: str, name: str, bookings: Column) -> DataFrame:
     """A table's rows and the bookings they stand for, which must agree across all layers."""
-    return summarise(table, [], table_name=quote(name), layer=quote(layer), row_count="count(*)", bookings=bookings)
+    return summarise(table, [], table_name=F.lit(name), layer=F.lit(layer), row_count=F.count("*"), bookings=bookings)
 
 
 def run_refresh_all_layers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the waiting files, refresh bronze, silver and the six marts, and report their sizes."""
     warehouse = Warehouse(spark, output_dir)
-    return refresh_all_layers(spark, land_input_lines(data_dir, warehouse), warehouse.root)
+    return refresh_all_layers(spark, land_waiting_lines(data_dir, warehouse), warehouse.root)

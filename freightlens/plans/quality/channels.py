@@ -1,6 +1,6 @@
 """Which booking channels cause corrections, and what moving customers off them would save."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freightlens.functions import measures as m
@@ -19,9 +19,9 @@ def ftr_by_channel(clean: DataFrame) -> DataFrame:
 
 def rank_completeness_defects(completeness_mart: DataFrame) -> DataFrame:
     """The mart's four rates as four rows per channel. Place 1 is the channel's most common defect."""
-    return long_form(completeness_mart, ["channel"], list(m.DEFECT_RATES), "defect", "rate").selectExpr(
-        "*", "row_number() OVER (PARTITION BY channel ORDER BY rate DESC NULLS LAST, defect) AS place"
-    )
+    rates = long_form(completeness_mart, ["channel"], list(m.DEFECT_RATES), "defect", "rate")
+    highest_first = Window.partitionBy("channel").orderBy(F.desc_nulls_last("rate"), "defect")
+    return rates.withColumn("place", F.row_number().over(highest_first))
 
 
 def most_common_defect(completeness_mart: DataFrame, channel: str) -> DataFrame:
@@ -36,40 +36,38 @@ def automation_uplift(clean: DataFrame) -> DataFrame:
     cross-border shipments fail more often through any channel. Where there are none, it is compared
     with electronic bookings as a whole.
     """
-    segment = ["mode", "is_international"]
     cells = cut_lineage(
         summarise(
             clean.where("first_time_right IS NOT NULL"),
-            ["customer_id", *segment],
+            ["customer_id", "mode", "is_international"],
             manual=m.Count("NOT is_electronic"),
             manual_failed=m.Count("NOT is_electronic AND NOT first_time_right"),
             electronic=m.Count("is_electronic"),
             electronic_failed=m.Count("is_electronic AND NOT first_time_right"),
         )
     )
-    failure_share = "try_divide(sum(electronic_failed), sum(electronic))"
-    benchmarks = summarise(cells, segment, benchmark=failure_share).toDF("for_mode", "for_reach", "benchmark")
-    overall = summarise(cells, [], benchmark=failure_share).scalar()
-    compared = (
-        cells.where("customer_id IS NOT NULL")
-        .join(benchmarks, F.expr("mode <=> for_mode AND is_international <=> for_reach"))
-        .withColumn("benchmark", F.coalesce("benchmark", overall))
-    )
     customers = summarise(
-        compared,
+        _with_benchmarks(cells).where("customer_id IS NOT NULL"),
         ["customer_id"],
-        manual_bookings="sum(manual)",
-        manual_share="sum(manual) / sum(manual + electronic)",
-        manual_failures="sum(manual_failed)",
-        expected_failures="sum(manual * benchmark)",
+        manual_bookings=F.sum("manual"),
+        manual_share=F.sum("manual") / (F.sum("manual") + F.sum("electronic")),
+        manual_failures=F.sum("manual_failed"),
+        expected_failures=F.sum(F.col("manual") * F.col("benchmark")),
     )
-    return customers.where("manual_bookings > 0").selectExpr(
-        "*",
-        "1 - manual_failures / manual_bookings AS manual_ftr_rate",
-        "1 - expected_failures / manual_bookings AS expected_ftr_rate",
+    return customers.where("manual_bookings > 0").withColumns(
+        {f"{kind}_ftr_rate": 1 - F.col(f"{kind}_failures") / F.col("manual_bookings") for kind in ("manual", "expected")}
     )
 
 
+def _with_benchmarks(cells: DataFrame) -> DataFrame:
+    """Add ``benchmark``, the failure share of comparable electronic bookings. Null matches null."""
+    segment = ("mode", "is_international")
+    failure_share = F.try_divide(F.sum("electronic_failed"), F.sum("electronic"))
+    by_segment = summarise(cells, segment, segment=F.struct(*segment), benchmark=failure_share).drop(*segment)
+    matched = cells.join(by_segment, F.struct(*segment) == F.col("segment"))
+    return matched.withColumn("benchmark", F.coalesce("benchmark", cells.agg(failure_share).scalar()))
+
+
 def run_ftr_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the booking channels by first-time-right rate."""
     return ftr_by_channel(read_clean(spark, data_dir))

@@ -1,6 +1,6 @@
 """Quality close up: per lane over time, and per customer down to single bookings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from freightlens.functions import measures as m
@@ -15,21 +15,19 @@ def rolling_lane_quality(clean: DataFrame) -> DataFrame:
     The windows run over daily totals, so the busiest lane has no more rows in them than there are days.
     """
 
-    def over_days(column: str, earliest: int, latest: int) -> str:
-        frame = f"ORDER BY day RANGE BETWEEN {earliest} PRECEDING AND {latest} PRECEDING"
-        return f"sum({column}) OVER (PARTITION BY lane {frame})"
-
-    def ftr_rate(earliest: int, latest: int) -> str:
-        return m.FTR_RATE.formula(**{part: over_days(part, earliest, latest) for part in m.FTR_RATE.parts()})
+    def ftr_rate(period: WindowSpec) -> Column:
+        return m.FTR_RATE.formula(**{part: F.sum(part).over(period) for part in m.FTR_RATE.parts})
 
     keys = ["lane", "booking_date"]
-    days = summarise(clean.dropna(subset=keys), keys, bookings=m.BOOKINGS, **m.FTR_RATE.parts())
-    return days.selectExpr("*", "unix_date(booking_date) AS day").selectExpr(
+    days = summarise(clean.dropna(subset=keys), keys, bookings=m.BOOKINGS, **m.FTR_RATE.parts)
+    calendar = Window.partitionBy("lane").orderBy("day")
+    recent, prior = calendar.rangeBetween(-27, 0), calendar.rangeBetween(-55, -28)
+    return days.withColumn("day", F.unix_date("booking_date")).select(
         *keys,
         "bookings",
-        f"{over_days('bookings', 27, 0)} AS bookings_28d",
-        f"{ftr_rate(27, 0)} AS ftr_rate_28d",
-        f"{ftr_rate(55, 28)} AS ftr_rate_prior_28d",
+        F.sum("bookings").over(recent).alias("bookings_28d"),
+        ftr_rate(recent).alias("ftr_rate_28d"),
+        ftr_rate(prior).alias("ftr_rate_prior_28d"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.functions import measures as m
-from freightlens.functions.text import named
+from freightlens.functions.columns import named
 from freightlens.operators.aggregate import parts_of, summarise, summed_parts, values_from_parts
 from freightlens.plans.layers.clean import read_clean
 
@@ -29,15 +29,14 @@ def metric_cube(clean: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> Dat
     Coarser levels add up parts, never finished rates, so every booking weighs the same everywhere.
     """
     cells = summarise(clean, [*dimensions, "customer_id"], **parts_of(_MEASURES))
-    present = ", ".join(f"IF(grouping({dimension}) = 0, '{dimension}', NULL)" for dimension in dimensions)
+    present = F.concat_ws("+", *(F.when(F.grouping(dimension) == 0, dimension) for dimension in dimensions))
     outputs = {
-        "grain": f"coalesce(nullif(concat_ws('+', {present}), ''), 'total')",
-        "customers": m.CUSTOMERS.sql(),
+        "grain": F.when(present == "", "total").otherwise(present),
+        "customers": m.CUSTOMERS.aggregate,
         **summed_parts(_MEASURES),
     }
-    bookings, *rates = values_from_parts(_MEASURES)
-    levels = cells.cube(*dimensions).agg(*map(F.expr, named(outputs)))
-    return levels.selectExpr("grain", *dimensions, bookings, "customers", *rates)
+    bookings, *rates = named(values_from_parts(_MEASURES))
+    return cells.cube(*dimensions).agg(*named(outputs)).select("grain", *dimensions, bookings, "customers", *rates)
 
 
 def run_metric_cube(spark: SparkSession, data_dir: str) -> DataFrame:

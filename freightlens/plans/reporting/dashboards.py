@@ -7,12 +7,11 @@ together as one table, so no two panels ever show different states.
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.functions import measures as m
-from freightlens.functions.text import quote
-from freightlens.functions.times import month_label, utc_date
+from freightlens.functions.times import month_label
 from freightlens.operators.aggregate import long_form, stack, summarise
 from freightlens.plans.defects.replies import category_totals, read_flat_replies
 from freightlens.plans.layers.clean import read_clean
@@ -28,7 +27,15 @@ type Datasets = Mapping[str, DataFrame]
 
 LANES_SHOWN = 12
 
-_MONTH = month_label(utc_date("booking_month"))
+# The published datasets, each with the column that tells its rows apart. A summary has only one row.
+_QUALITY_ITEMS = {
+    "summary": None,
+    "by_channel": "channel",
+    "trend": "booking_month",
+    "completeness": "channel",
+    "defects": "defect_category",
+}
+_VOLUME_ITEMS = {"summary": None, "lanes": "lane", "velocity": "lead_bucket", "mode_month": "booking_month"}
 
 
 def quality_datasets(clean: DataFrame, marts: Datasets, classified: DataFrame) -> Datasets:
@@ -61,13 +68,13 @@ class Widget:
     title: str
     dataset: str
     value: str
-    axis: str = "NULL"
-    series: str = "NULL"
+    axis: str | None = None
+    series: str | None = None
 
     def points(self, datasets: Datasets) -> DataFrame:
-        keys = [F.expr(f"string({self.axis}) AS x"), F.expr(f"string({self.series}) AS series")]
-        points = summarise(datasets[self.dataset], keys, y=f"double(sum({self.value}))")
-        return points.selectExpr(f"{quote(self.title)} AS widget", "*")
+        keys = [_label(self.axis).alias("x"), _label(self.series).alias("series")]
+        points = summarise(datasets[self.dataset], keys, y=F.sum(self.value).cast("double"))
+        return points.select(F.lit(self.title).alias("widget"), "*")
 
 
 QUALITY_WIDGETS = (
@@ -75,7 +82,7 @@ QUALITY_WIDGETS = (
     Widget("Booked electronically", "summary", "automation_share"),
     Widget("No-shows", "summary", "no_show_rate"),
     Widget("Right first time per channel", "by_channel", "ftr_rate", axis="channel"),
-    Widget("Right first time per month", "trend", "ftr_rate", axis=_MONTH),
+    Widget("Right first time per month", "trend", "ftr_rate", axis="booking_month"),
     Widget("Defects per category", "defects", "n", axis="defect_category"),
     Widget("Customs papers missing per channel", "completeness", "rate_missing_customs_doc", axis="channel"),
 )
@@ -84,14 +91,24 @@ VOLUME_WIDGETS = (
     Widget("Bookings", "summary", "bookings"),
     Widget("Weight in kg", "summary", "total_weight_kg"),
     Widget("Days of notice", "summary", "avg_lead_time"),
-    Widget("Bookings per month and mode", "mode_month", "bookings", axis=_MONTH, series="mode"),
+    Widget("Bookings per month and mode", "mode_month", "bookings", axis="booking_month", series="mode"),
     Widget("Busiest lanes", "lanes", "bookings", axis="lane"),
     Widget("Bookings per lead-time bucket", "velocity", "bookings", axis="lead_bucket"),
 )
 
 
-def _labelled(datasets: Datasets, items: Mapping[str, str]) -> list[DataFrame]:
-    return [datasets[name].selectExpr(f"{quote(name)} AS dataset", f"{item} AS item", "*") for name, item in items.items()]
+def _label(column: str | None, otherwise: str | None = None) -> Column:
+    """A column's values as the text that a chart shows."""
+    if column is None:
+        return F.lit(otherwise).cast("string")
+    return month_label(F.col(column)) if column == "booking_month" else F.col(column)
+
+
+def _labelled(datasets: Datasets, items: Mapping[str, str | None]) -> list[DataFrame]:
+    return [
+        datasets[name].withColumns({"dataset": F.lit(name), "item": _label(column, otherwise="all")})
+        for name, column in items.items()
+    ]
 
 
 def _numbers_as_rows(dataset: DataFrame) -> DataFrame:
@@ -104,14 +121,7 @@ def run_refresh_quality_dashboard(spark: SparkSession, data_dir: str, output_dir
     warehouse, clean = Warehouse(spark, output_dir), read_clean(spark, data_dir)
     marts = refresh_marts(clean, warehouse, QUALITY_MARTS)
     datasets = quality_datasets(clean, marts, read_flat_replies(spark, data_dir))
-    items = {
-        "summary": "'all'",
-        "by_channel": "channel",
-        "trend": _MONTH,
-        "completeness": "channel",
-        "defects": "defect_category",
-    }
-    figures = stack(*map(_numbers_as_rows, _labelled(datasets, items)))
+    figures = stack(*map(_numbers_as_rows, _labelled(datasets, _QUALITY_ITEMS)))
     return warehouse.table("gold", "quality_dashboard").replace(figures).read()
 
 
@@ -119,8 +129,7 @@ def run_refresh_volume_dashboard(spark: SparkSession, data_dir: str, output_dir:
     """Refresh the volume marts and publish the volume dashboard, with the daily mart as a view beside it."""
     warehouse, clean = Warehouse(spark, output_dir), read_clean(spark, data_dir)
     datasets = volume_datasets(clean, refresh_marts(clean, warehouse, VOLUME_MARTS))
-    items = {"summary": "'all'", "lanes": "lane", "velocity": "lead_bucket", "mode_month": _MONTH}
-    rows = stack(*_labelled(datasets, items)).select("dataset", "item", "mode", *datasets["summary"].columns)
+    rows = stack(*_labelled(datasets, _VOLUME_ITEMS)).select("dataset", "item", "mode", *datasets["summary"].columns)
     dashboard = warehouse.table("gold", "volume_dashboard").replace(rows)
     warehouse.expose_table("gold", "volume_daily_by_mode")
     return dashboard.read()
@@ -138,5 +147,5 @@ def run_dashboard_widgets(spark: SparkSession, data_dir: str, output_dir: str |
     for name, (widgets, datasets) in dashboards.items():
         # Three counters read the summary; it should cost one scan of the bookings, not three.
         datasets = {**datasets, "summary": cut_lineage(datasets["summary"])}
-        points += [widget.points(datasets).selectExpr(f"{quote(name)} AS dashboard", "*") for widget in widgets]
+        points += [widget.points(datasets).select(F.lit(name).alias("dashboard"), "*") for widget in widgets]
     return warehouse.table("gold", "dashboard_widgets").replace(stack(*points)).read()

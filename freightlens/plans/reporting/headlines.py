@@ -1,6 +1,7 @@
 """The headline figures over all bookings. However many are asked for, they take one scan."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freightlens.functions import measures as m
 from freightlens.operators.aggregate import long_form, summarise
@@ -14,17 +15,19 @@ HEADLINES = {
     "avg_lead_time_days": m.LEAD_TIME,
 }
 
+_FOR_DISPLAY = {name: measure.rounded(4 if isinstance(measure, m.Share) else 2) for name, measure in HEADLINES.items()}
 
-def percent_text(share: str) -> str:
+
+def percent_text(share: Column) -> Column:
     """A share for display, such as ``82.3%``, or a dash if it is unknown."""
-    return f"coalesce(concat(string(round(cast({share} AS decimal(20, 12)) * 100, 1)), '%'), '-')"
+    percent = F.round(share.cast("decimal(20, 12)") * 100, 1)
+    return F.coalesce(F.concat(percent.cast("string"), F.lit("%")), F.lit("-"))
 
 
 def kpi_summary(clean: DataFrame) -> DataFrame:
     """One row for display: the booking count, shares to four places and lead time to two."""
-    rounded = {name: measure.rounded(4 if isinstance(measure, m.Share) else 2) for name, measure in HEADLINES.items()}
-    figures = summarise(clean, [], bookings=m.BOOKINGS, **rounded)
-    return figures.selectExpr("*", f"{percent_text('ftr_rate')} AS ftr_percent")
+    figures = summarise(clean, [], bookings=m.BOOKINGS, **_FOR_DISPLAY)
+    return figures.withColumn("ftr_percent", percent_text(F.col("ftr_rate")))
 
 
 def kpi_snapshot(clean: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.functions.bookings import LEAD_BUCKET
-from freightlens.functions.text import named, one_of, quote
+from freightlens.functions.bookings import lead_bucket
+from freightlens.functions.columns import all_of
 from freightlens.functions.times import month_label, utc_date
 from freightlens.operators.aggregate import long_form, stack, summarise
 from freightlens.operators.ranking import with_places
@@ -30,12 +31,7 @@ SAVED_QUESTIONS = (
     "List the most frequent defect categories with their remediation.",
 )
 
-# How the calendar breakdowns are shown. The labels sort in time order.
-_PERIOD_LABELS = {
-    "booking_month": month_label(utc_date("booking_month")),
-    "booking_week": f"string({utc_date('booking_week')})",
-    "booking_date": "string(booking_date)",
-}
+_PERIODS = {"booking_month", "booking_week", "booking_date"}
 
 
 @dataclass(frozen=True)
@@ -47,7 +43,7 @@ class Analyst:
     classified: DataFrame | None = None
 
     @classmethod
-    def over(cls, warehouse: Warehouse) -> "Analyst":
+    def over(cls, warehouse: Warehouse) -> Self:
         """An analyst for the tables that a warehouse holds."""
         tables = {mart.name: warehouse.table("gold", mart.name) for mart in MARTS}
         marts = {name: table.read() for name, table in tables.items() if table.exists()}
@@ -67,31 +63,27 @@ class Analyst:
 
     def _figures(self, question: str, request: Request) -> DataFrame:
         source, rows = self._count_defects(request) if DEFECT_COUNT in request.measures else self._measure(request)
-        labels = [_PERIOD_LABELS.get(dimension, dimension) for dimension in request.dimensions]
-        columns = {
-            "item": f"concat_ws(' / ', {', '.join(labels)})" if labels else "'all'",
-            "remediation": "top_remediation" if request.with_remediation else "string(NULL)",
-            "leading": f"double({request.measures[0]})",
+        about_item = {
+            "item": F.concat_ws(" / ", *map(_label, request.dimensions)) if request.dimensions else F.lit("all"),
+            "remediation": F.col("top_remediation") if request.with_remediation else F.lit(None).cast("string"),
+            "first_measure": F.col(request.measures[0]).cast("double"),
         }
-        figures = long_form(rows.selectExpr(*named(columns), *request.measures), list(columns), request.measures, "measure", "value")
-
-        # An item's measures stay together, unless it is the measures themselves that are being ranked.
-        ranked = "leading" if request.dimensions else "value"
-        in_time_order = request.descending is None and set(request.dimensions) & set(_PERIOD_LABELS)
-        return figures.selectExpr(
-            "*",
-            f"{quote(question)} AS question",
-            f"{quote(source)} AS source",
-            f"{'0D' if in_time_order else ranked if request.descending is False else f'-{ranked}'} AS sort_key",
-            f"bigint({'NULL' if request.limit is None else request.limit}) AS last_place",
-        )
+        about_answer = {
+            "question": F.lit(question),
+            "source": F.lit(source),
+            "sort_key": _sort_key(request),
+            "last_place": F.lit(request.limit).cast("bigint"),
+        }
+        figures = long_form(rows.withColumns(about_item), list(about_item), request.measures, "measure", "value")
+        return figures.withColumns(about_answer)
 
     def _measure(self, request: Request) -> tuple[str, DataFrame]:
         for mart in MARTS:
             if mart.name in self.marts and (outputs := _mart_outputs(mart, request)):
                 return mart.name, summarise(_narrowed(self.marts[mart.name], request), request.dimensions, **outputs)
-        bookings = _narrowed(self.clean.selectExpr("*", f"{LEAD_BUCKET} AS lead_bucket"), request)
-        return CLEAN_TABLE, summarise(bookings, request.dimensions, **{name: BOOKING_MEASURES[name] for name in request.measures})
+        bookings = _narrowed(self.clean.withColumn("lead_bucket", lead_bucket()), request)
+        measures = {name: BOOKING_MEASURES[name] for name in request.measures}
+        return CLEAN_TABLE, summarise(bookings, request.dimensions, **measures)
 
     def _count_defects(self, request: Request) -> tuple[str, DataFrame]:
         if self.classified is None:
@@ -101,34 +93,55 @@ class Analyst:
         return "classified_defects", usual_remediations(_narrowed(self.classified, request), request.dimensions)
 
 
+def _label(dimension: str) -> Column:
+    """A breakdown's values as text. The labels of periods sort in time order."""
+    match dimension:
+        case "booking_month":
+            return month_label(F.col(dimension))
+        case "booking_week":
+            return utc_date(F.col(dimension)).cast("string")
+    return F.col(dimension).cast("string")
+
+
+def _sort_key(request: Request) -> Column:
+    """What figures are ordered by before their labels, ascending."""
+    if request.descending is None and _PERIODS & set(request.dimensions):
+        return F.lit(0.0)
+    # An item's measures stay together, unless it is the measures themselves that are being ranked.
+    ranked = F.col("first_measure" if request.dimensions else "value")
+    return ranked if request.descending is False else -ranked
+
+
 def _columns_needed(request: Request) -> set[str]:
     return {*request.dimensions, *request.codes, *(["booking_date"] if request.years else [])}
 
 
-def _mart_outputs(mart: Mart, request: Request) -> dict[str, str] | None:
+def _mart_outputs(mart: Mart, request: Request) -> dict[str, Column] | None:
     """How a mart gives the requested measures, if it can without averaging averages."""
     if not _columns_needed(request) <= set(mart.keys):
         return None
     if request.measures == ["bookings"]:
-        return {"bookings": "coalesce(sum(bookings), 0)"}
+        return {"bookings": F.zeroifnull(F.sum("bookings"))}
     fixed = {*request.dimensions, *(column for column, codes in request.codes.items() if len(codes) == 1)}
     # Whether a booking is electronic follows from its channel, so that key splits no row.
     one_row_per_item = set(mart.keys) - {"is_electronic"} <= fixed
     held = {replace(measure, places=None): column for column, measure in mart.measures.items()}
     if one_row_per_item and all(BOOKING_MEASURES[name] in held for name in request.measures):
-        return {name: f"max({held[BOOKING_MEASURES[name]]})" for name in request.measures}
+        return {name: F.max(held[BOOKING_MEASURES[name]]) for name in request.measures}
     return None
 
 
 def _narrowed(rows: DataFrame, request: Request) -> DataFrame:
-    conditions = [f"{dimension} IS NOT NULL" for dimension in request.dimensions]
-    conditions += [one_of(column, codes) for column, codes in request.codes.items()]
+    conditions = [F.col(dimension).isNotNull() for dimension in request.dimensions]
+    conditions += [F.col(column).isin(codes) for column, codes in request.codes.items()]
     if request.years:
-        conditions.append(f"year(booking_date) IN ({', '.join(map(str, request.years))})")
-    return rows.where(" AND ".join(conditions) or "true")
+        conditions.append(F.year("booking_date").isin(request.years))
+    return rows.where(all_of(conditions))
 
 
-def run_answer_analyst_question(spark: SparkSession, data_dir: str, questions: Sequence[str] = SAVED_QUESTIONS) -> DataFrame:
+def run_answer_analyst_question(
+    spark: SparkSession, data_dir: str, questions: Sequence[str] = SAVED_QUESTIONS
+) -> DataFrame:
     """Answer plain-language questions about booking volume and quality; by default, the saved ones."""
     clean = read_clean(spark, data_dir)
     marts = {mart.name: mart.build(clean) for mart in MARTS}

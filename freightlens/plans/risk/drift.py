@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freightlens.operators.aggregate import stack, summarise
 from freightlens.operators.ranking import running_totals
@@ -19,38 +20,37 @@ def feature_drift(history: DataFrame, requests: DataFrame) -> DataFrame:
     Categories get the total variation distance and numbers the Kolmogorov-Smirnov distance. Both are
     read off one table of value counts, so neither side is ever sorted row by row.
     """
-    both = stack(
-        history.selectExpr(*RISK_FEATURES, "true AS in_history"),
-        requests.selectExpr(*RISK_FEATURES, "false AS in_history"),
-    )
+    both = stack(history.withColumn("in_history", F.lit(True)), requests.withColumn("in_history", F.lit(False)))
     counts = stack(_value_counts(both, CATEGORIES, "category"), _value_counts(both, NUMBERS, "number"))
-
-    def gap(reach: str) -> str:
-        return f"abs(try_divide(seen{reach}, seen_in_all) - try_divide(asked{reach}, asked_in_all))"
-
     measured = summarise(
         running_totals(counts, ["feature"], ["category", "number"], ["seen", "asked"]),
         ["feature"],
-        seen="sum(seen)",
-        asked="sum(asked)",
-        total_variation=f"sum({gap('')}) / 2",
-        kolmogorov_smirnov=f"max({gap('_so_far')})",
-        unseen="sum(IF(seen = 0, asked, 0))",
+        seen=F.sum("seen"),
+        asked=F.sum("asked"),
+        total_variation=F.sum(_gap_in_shares("seen", "asked")) / 2,
+        kolmogorov_smirnov=F.max(_gap_in_shares("seen_so_far", "asked_so_far")),
+        unseen=F.sum(F.when(F.col("seen") == 0, F.col("asked"))),
     )
-    kinds = [(name, name in CATEGORIES) for name in RISK_FEATURES]
-    features = literal_rows(history.sparkSession, kinds, {"feature": "string", "is_category": "boolean"})
-    return features.join(measured, "feature", "left").selectExpr(
+    features = literal_rows(history.sparkSession, [(name,) for name in RISK_FEATURES], {"feature": "string"})
+    is_category = F.col("feature").isin(*CATEGORIES)
+    # A sum of many shares can overshoot 1 in its last bit.
+    total_variation = F.when(F.col("total_variation") > 1, 1.0).otherwise(F.col("total_variation"))
+    return features.join(measured, "feature", "left").select(
         "feature",
-        "coalesce(seen, 0) AS history_values",
-        "coalesce(asked, 0) AS request_values",
-        "IF(is_category, IF(total_variation > 1, 1D, total_variation), kolmogorov_smirnov) AS distance",
-        "IF(is_category, coalesce(unseen, 0), NULL) AS unseen_values",
+        F.zeroifnull("seen").alias("history_values"),
+        F.zeroifnull("asked").alias("request_values"),
+        F.when(is_category, total_variation).otherwise(F.col("kolmogorov_smirnov")).alias("distance"),
+        F.when(is_category, F.zeroifnull("unseen")).alias("unseen_values"),
     )
 
 
 def _value_counts(both: DataFrame, features: Sequence[str], value: str) -> DataFrame:
-    values = both.unpivot(["in_history"], list(features), "feature", value).where(f"{value} IS NOT NULL")
-    return summarise(values, ["feature", value], seen="count_if(in_history)", asked="count_if(NOT in_history)")
+    values = both.unpivot(["in_history"], list(features), "feature", value).dropna(subset=[value])
+    return summarise(values, ["feature", value], seen=F.count_if("in_history"), asked=F.count_if(~F.col("in_history")))
+
+
+def _gap_in_shares(seen: str, asked: str) -> Column:
+    return F.abs(F.try_divide(seen, "seen_in_all") - F.try_divide(asked, "asked_in_all"))
 
 
 def run_request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """What is learned about the features before any model: their vocabularies and their scales."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from freightlens.functions.text import named, one_of, quote
 from freightlens.operators.aggregate import summarise
 from freightlens.plans.layers.clean import read_clean
 from freightlens.plans.risk.features import CATEGORIES, LABEL, NUMBERS, request_records, risk_features, with_defaults
@@ -18,6 +19,11 @@ from freightlens.sources.inputs import read_input
 # More than this many means that free text has got into one of them.
 MAX_TERMS = 200_000
 
+STANDARDISED = tuple(f"z_{name}" for name in NUMBERS)
+
+# Saved pipelines hold their column logic as SQL. This spells each category as in ``Term.name``.
+_TERM_NAMES = {feature: f"coalesce(concat('{feature}=', {feature}), '{feature}')" for feature in CATEGORIES}
+
 
 class Term(NamedTuple):
     """One value of one category feature, with how often it occurred and how often it needed correction."""
@@ -42,15 +48,17 @@ class Scale(NamedTuple):
 
 @dataclass(frozen=True)
 class Encoding:
+    """The terms and scales of a set of labelled rows, and the pipeline stages that apply them to any others."""
+
     terms: list[Term]
     scales: dict[str, Scale]
 
     @classmethod
-    def fit(cls, features: DataFrame) -> "Encoding":
+    def fit(cls, features: DataFrame) -> Self:
         """Learn from labelled feature rows. Categories and numbers are read side by side, once each."""
         values = features.unpivot([LABEL], list(CATEGORIES), "feature", "category")
-        vocabulary = summarise(values, ["feature", "category"], rows="count(*)", positives=f"sum({LABEL})")
-        moments = summarise(features, [], **{name: _moments(name) for name in NUMBERS})
+        vocabulary = summarise(values, ["feature", "category"], rows=F.count("*"), positives=F.sum(LABEL))
+        moments = summarise(features, [], **{name: _scale_of(F.col(name).cast("double")) for name in NUMBERS})
         terms, (scales,) = concurrently(
             features.sparkSession, lambda rows: rows.collect(), [vocabulary.limit(MAX_TERMS + 1), moments]
         )
@@ -65,36 +73,35 @@ class Encoding:
         return [term for term in self.terms if term.feature == feature]
 
     @property
-    def class_sizes(self) -> dict[int, int]:
-        terms = self.terms_of(CATEGORIES[0])
-        positives = sum(term.positives for term in terms)
-        return {0: sum(term.rows for term in terms) - positives, 1: positives}
+    def rows(self) -> int:
+        return sum(term.rows for term in self.terms_of(CATEGORIES[0]))
 
     @property
-    def standardised(self) -> dict[str, str]:
-        """An expression per number feature, named ``z_<feature>``."""
-        return {f"z_{name}": f"({name} - {mean!r}D) / {deviation!r}D" for name, (mean, deviation) in self.scales.items()}
+    def class_sizes(self) -> dict[int, int]:
+        positives = sum(term.positives for term in self.terms_of(CATEGORIES[0]))
+        return {0: self.rows - positives, 1: positives}
 
-    @property
-    def active_terms(self) -> str:
+    def active_terms(self) -> Column:
         """An array of the names of a row's terms. A value that was never seen has none."""
-        names = []
-        for feature in CATEGORIES:
-            values = [term.category for term in self.terms_of(feature)]
-            texts = [value for value in values if value is not None]
-            seen = f"coalesce({one_of(feature, texts) if texts else f'{feature} <> {feature}'}, {None in values})"
-            names.append(f"IF({seen}, {_term_name(feature)}, NULL)")
-        return f"array_compact(array({', '.join(names)}))"
+        names = {feature: F.expr(sql) for feature, sql in _TERM_NAMES.items()}
+        seen = {feature: [term.name for term in self.terms_of(feature)] for feature in names}
+        return F.array_compact(F.array(*(F.when(name.isin(seen[feature]), name) for feature, name in names.items())))
+
+    def standardiser(self) -> SQLTransformer:
+        """A stage that adds ``z_<feature>`` for each number feature."""
+        return adding(
+            f"({name} - {scale.mean!r}D) / {scale.deviation!r}D AS z_{name}" for name, scale in self.scales.items()
+        )
 
     def for_linear_model(self) -> PipelineModel:
         """Stages that build ``features``: an indicator per term, then the standardised numbers."""
-        all_terms = f"array({', '.join(map(_term_name, CATEGORIES))})"
         vocabulary = [term.name for term in self.terms]
         return PipelineModel(
             [
-                _adding({"terms": all_terms, **self.standardised}),
+                adding([f"array({', '.join(_TERM_NAMES.values())}) AS terms"]),
                 CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="indicators"),
-                VectorAssembler(inputCols=["indicators", *self.standardised], outputCol="features"),
+                self.standardiser(),
+                VectorAssembler(inputCols=["indicators", *STANDARDISED], outputCol="features"),
             ]
         )
 
@@ -105,33 +112,43 @@ class Encoding:
         eleven columns to search instead of hundreds of indicators. Rates are pulled towards the overall
         one by ``prior_rows`` imagined rows, so that rare codes look ordinary, and unseen ones entirely so.
         """
-        overall = self.class_sizes[1] / sum(self.class_sizes.values())
-        rates = {}
-        for feature in CATEGORIES:
-            entries = ", ".join(
-                f"{quote(term.name)}, {(term.positives + prior_rows * overall) / (term.rows + prior_rows)!r}D"
-                for term in self.terms_of(feature)
-            )
-            rates[f"{feature}_rate"] = f"coalesce(map({entries})[{_term_name(feature)}], {overall!r}D)"
-        return PipelineModel([_adding(rates), VectorAssembler(inputCols=[*rates, *NUMBERS], outputCol="features")])
+        overall = self.class_sizes[1] / self.rows
 
+        def rate_lookup(feature: str) -> str:
+            seen = [(term.positives + prior_rows * overall) / (term.rows + prior_rows) for term in self.terms_of(feature)]
+            return f"array({', '.join(f'{rate!r}D' for rate in [*seen, overall])})[int({feature}_index)]"
 
-def _moments(number: str) -> str:
-    constant = f"min({number}) = max({number})"
-    mean = f"coalesce(IF({constant}, double(min({number})), avg({number})), 0D)"
-    return f"struct({mean}, IF(NOT {constant}, stddev_pop({number}), 1D))"
+        indexer = StringIndexerModel.from_arrays_of_labels(
+            [[term.name for term in self.terms_of(feature)] for feature in CATEGORIES],
+            inputCols=[f"{feature}_term" for feature in CATEGORIES],
+            outputCols=[f"{feature}_index" for feature in CATEGORIES],
+            handleInvalid="keep",
+        )
+        return PipelineModel(
+            [
+                adding(f"{name} AS {feature}_term" for feature, name in _TERM_NAMES.items()),
+                indexer,
+                adding(f"{rate_lookup(feature)} AS {feature}_rate" for feature in CATEGORIES),
+                VectorAssembler(inputCols=[*(f"{name}_rate" for name in CATEGORIES), *NUMBERS], outputCol="features"),
+            ]
+        )
 
 
-def _term_name(feature: str) -> str:
-    return f"coalesce(concat('{feature}=', {feature}), '{feature}')"
+def adding(columns: Iterable[str]) -> SQLTransformer:
+    """A pipeline stage that adds columns given as SQL."""
+    return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
 
 
-def _adding(columns: dict[str, str]) -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, {', '.join(named(columns))} FROM __THIS__")
+def _scale_of(number: Column) -> Column:
+    # Floating-point error would give a constant feature a tiny deviation, and dividing by it would blow up.
+    varies = F.min(number) < F.max(number)
+    mean = F.when(varies, F.avg(number)).otherwise(F.zeroifnull(F.min(number)))
+    return F.struct(mean, F.when(varies, F.stddev_pop(number)).otherwise(1.0))
 
 
 def run_encode_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode what-if bookings with the vocabularies and scales of the booking history."""
     encoding = Encoding.fit(risk_features(read_clean(spark, data_dir)))
     records = with_defaults(request_records(read_input(spark, data_dir, "score_requests")))
-    return records.selectExpr("request_id", "record_no", *named({"active_terms": encoding.active_terms, **encoding.standardised}))
+    encoded = encoding.standardiser().transform(records).withColumn("active_terms", encoding.active_terms())
+    return encoded.select("request_id", "record_no", "active_terms", *STANDARDISED)

@@ -1,12 +1,12 @@
 """What the logistic risk model relies on: the effect of each term, and the worth of each feature."""
 
-import math
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from freightlens.functions.columns import named
 from freightlens.functions.random import draw
-from freightlens.operators.ranking import with_places
+from freightlens.operators.ranking import top_rows, with_places
 from freightlens.plans.layers.clean import read_clean
 from freightlens.plans.risk.encoding import Encoding
 from freightlens.plans.risk.features import LABEL, NUMBERS, SEED, risk_features
@@ -14,56 +14,65 @@ from freightlens.plans.risk.metrics import ranking_metrics
 from freightlens.plans.risk.models import fit_logistic, with_risk
 from freightlens.plans.risk.training import split_history
 from freightlens.schemas import RISK_FEATURES
-from freightlens.session import literal_rows
+from freightlens.session import cut_lineage, literal_rows
 
 _UNCHANGED = "none"
 
+# Rankings settle long before the coefficients of rare terms do, so these are fitted more tightly.
+_COEFFICIENT_TOLERANCE = 1e-6
+
 
 def coefficients(features: DataFrame) -> DataFrame:
-    """Fit on all given rows and list each term's coefficient. A number's is per standard deviation."""
+    """Fit on all given rows and list each term's coefficient. A number's is per standard deviation.
+
+    Unless the rows hold both outcomes there is no best fit, and the coefficients are null.
+    """
     encoding = Encoding.fit(features)
-    model = fit_logistic(features, encoding).pipeline.stages[-1]
-    rows = sum(encoding.class_sizes.values())
     terms = [(term.feature, term.category, term.rows) for term in encoding.terms]
-    terms += [(name, None, rows) for name in (*NUMBERS, "intercept")]
-    values = [*model.coefficients.toArray().tolist(), model.intercept]
+    terms += [(name, None, encoding.rows) for name in (*NUMBERS, "intercept")]
+    values = [None] * len(terms)
+    if all(encoding.class_sizes.values()):
+        model = fit_logistic(features, encoding, tolerance=_COEFFICIENT_TOLERANCE).pipeline.stages[-1]
+        values = [*model.coefficients.toArray().tolist(), model.intercept]
     return literal_rows(
         features.sparkSession,
-        [(*term, value, math.exp(value)) for term, value in zip(terms, values, strict=True)],
-        {"feature": "string", "category": "string", "term_rows": "bigint", "coefficient": "double", "odds_ratio": "double"},
-    )
+        [(*term, value) for term, value in zip(terms, values, strict=True)],
+        {"feature": "string", "category": "string", "term_rows": "bigint", "coefficient": "double"},
+    ).withColumn("odds_ratio", F.exp("coefficient"))
 
 
 def permutation_importance(pipeline: PipelineModel, test: DataFrame) -> DataFrame:
-    """How much ROC AUC the model loses when one feature's values are dealt out anew among the test rows.
+    """How much ROC AUC the model loses when one feature's values are dealt out anew among the test rows."""
+    aucs = cut_lineage(ranking_metrics(with_risk(pipeline, permuted_variants(test)), ["feature"]))
+    unchanged = F.col("feature") == _UNCHANGED
+    drops = (
+        aucs.where(~unchanged)
+        .withColumn("baseline_auc", aucs.where(unchanged).select("roc_auc").scalar())
+        .selectExpr("feature", "baseline_auc", "baseline_auc - roc_auc AS auc_drop")
+    )
+    return top_rows(drops, len(RISK_FEATURES), [F.desc("auc_drop"), "feature"])
 
-    Numbering the rows in two unrelated pseudo-random orders and joining equal numbers gives each row a
-    donor: a true permutation of the whole set, made without gathering it. All variants are then scored
-    and ranked in one pass.
+
+def permuted_variants(test: DataFrame) -> DataFrame:
+    """The rows once unchanged, and once per ``feature`` with that feature taken from a donor row.
+
+    Numbering the rows in two unrelated pseudo-random orders and joining equal numbers gives each row its
+    donor: a true permutation of the whole set, made without gathering it.
     """
 
     def dealt(name: str, seed: int) -> DataFrame:
-        rows = test.selectExpr(f"struct(*) AS {name}", f"{draw('record_id', seed)} AS draw", "record_id")
+        rows = test.select(F.struct("*").alias(name), draw("record_id", seed=seed).alias("draw"), "record_id")
         return with_places(rows, ["draw", "record_id"], kind="bigint").select(name, "place")
 
-    shuffled = ", ".join(f"'{name}'" for name in (_UNCHANGED, *RISK_FEATURES))
-    variants = (
+    features = {
+        name: F.when(F.col("feature") == name, F.col(f"donor.{name}")).otherwise(F.col(f"own.{name}"))
+        for name in RISK_FEATURES
+    }
+    return (
         dealt("own", SEED + 1)
         .join(dealt("donor", SEED + 2), "place")
-        .selectExpr("*", f"explode(array({shuffled})) AS feature")
-        .selectExpr(
-            "feature",
-            f"own.{LABEL}",
-            *(f"IF(feature = '{name}', donor.{name}, own.{name}) AS {name}" for name in RISK_FEATURES),
-        )
-    )
-    # One row per feature from here on.
-    return (
-        ranking_metrics(with_risk(pipeline, variants), ["feature"])
-        .selectExpr("*", f"max(IF(feature = '{_UNCHANGED}', roc_auc, NULL)) OVER () AS baseline_auc")
-        .where(f"feature <> '{_UNCHANGED}'")
-        .selectExpr("feature", "baseline_auc", "baseline_auc - roc_auc AS auc_drop")
-        .selectExpr("*", "row_number() OVER (ORDER BY auc_drop DESC, feature) AS place")
+        .withColumn("feature", F.explode(F.lit([_UNCHANGED, *RISK_FEATURES])))
+        .select("feature", f"own.{LABEL}", *named(features))
     )
 
 

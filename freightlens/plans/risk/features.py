@@ -2,8 +2,10 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freightlens.operators.keyed import first_per_key
 from freightlens.operators.sampling import StratifiedHoldout
@@ -32,22 +34,25 @@ REQUEST_DEFAULTS = {
     "is_international": 1,
 }
 
-# The select list that takes clean bookings to features. A null category stays, as a value of its own.
-FEATURE_COLUMNS = (*CATEGORIES, *(f"coalesce(cast({name} AS {RISK_FEATURES[name]}), 0) AS {name}" for name in NUMBERS))
+
+def feature_columns() -> list[Column]:
+    """The features of a clean booking. An unknown number is 0; an unknown category is a value of its own."""
+    numbers = [F.zeroifnull(F.col(name).cast(RISK_FEATURES[name])).alias(name) for name in NUMBERS]
+    return [*map(F.col, CATEGORIES), *numbers]
 
 
 def risk_features(clean: DataFrame) -> DataFrame:
     """The features and the label of every record whose outcome is known."""
-    return clean.where("first_time_right IS NOT NULL").selectExpr(
-        "record_id", *FEATURE_COLUMNS, f"int(NOT first_time_right) AS {LABEL}"
-    )
+    label = (~F.col("first_time_right")).cast("int").alias(LABEL)
+    return clean.where("first_time_right IS NOT NULL").select("record_id", *feature_columns(), label)
 
 
 def request_records(requests: DataFrame) -> DataFrame:
     """One row per what-if booking, numbered within its request. A retried request counts once."""
-    once = first_per_key(requests, ["request_id"], ["requested_at"])
-    return once.selectExpr("request_id", "posexplode(records) AS (position, record)").selectExpr(
-        "request_id", "position + 1 AS record_no", "record.*"
+    return (
+        first_per_key(requests, ["request_id"], ["requested_at"])
+        .select("request_id", F.posexplode("records").alias("position", "record"))
+        .select("request_id", (F.col("position") + 1).alias("record_no"), "record.*")
     )
 
 
@@ -56,9 +61,10 @@ def with_defaults(records: DataFrame) -> DataFrame:
     return records.fillna(REQUEST_DEFAULTS)
 
 
-def balancing_weight(class_sizes: Mapping[int, int]) -> str:
+def balancing_weight(class_sizes: Mapping[int, int]) -> Column:
     """The row weight under which both classes weigh the same in total, and rows weigh 1 on average."""
-    return f"{sum(class_sizes.values())}D / (2 * IF({LABEL} = 1, {class_sizes.get(1, 0)}L, {class_sizes.get(0, 0)}L))"
+    own_class = F.when(F.col(LABEL) == 1, float(class_sizes.get(1, 0))).otherwise(float(class_sizes.get(0, 0)))
+    return F.try_divide(F.lit(sum(class_sizes.values()) / 2), own_class)
 
 
 @dataclass(frozen=True)
@@ -70,11 +76,11 @@ class Split:
     test_sizes: dict[int, int]
 
     @classmethod
-    def of(cls, features: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> "Split":
+    def of(cls, features: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> Self:
         """Hold out exactly ``test_share`` of each class, the same rows on every run."""
         holdout = StratifiedHoldout.fit(features, LABEL, "record_id", test_share, seed)
         return cls(
-            features.selectExpr("*", f"IF({holdout.is_held_out}, 'test', 'train') AS split"),
+            features.withColumn("split", F.when(holdout.is_held_out, "test").otherwise("train")),
             {label: stratum.rows - stratum.held_out for label, stratum in holdout.strata.items()},
             {label: stratum.held_out for label, stratum in holdout.strata.items()},
         )
@@ -92,8 +98,9 @@ class Split:
         return sum(self.train_sizes.values()) + sum(self.test_sizes.values())
 
     @property
-    def positive_rate(self) -> float:
-        return (self.train_sizes.get(1, 0) + self.test_sizes.get(1, 0)) / self.labelled_rows
+    def positive_rate(self) -> float | None:
+        positives = self.train_sizes.get(1, 0) + self.test_sizes.get(1, 0)
+        return positives / self.labelled_rows if self.labelled_rows else None
 
 
 def run_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,5 +111,5 @@ def run_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the labelled bookings 75/25 within each class, and weigh the train rows to balance the classes."""
     split = Split.of(risk_features(read_clean(spark, data_dir)))
-    weight = f"IF(split = 'train', {balancing_weight(split.train_sizes)}, NULL)"
-    return split.rows.selectExpr("record_id", LABEL, "split", f"{weight} AS class_weight")
+    weight = F.when(F.col("split") == "train", balancing_weight(split.train_sizes))
+    return split.rows.select("record_id", LABEL, "split", weight.alias("class_weight"))

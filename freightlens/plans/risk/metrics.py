@@ -6,96 +6,110 @@ The functions take rows with a ``risk`` and a ``needs_correction`` of 1 or 0, an
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightlens.functions.columns import rows_of
 from freightlens.functions.exact import steps_reached
-from freightlens.functions.text import named
 from freightlens.operators.aggregate import summarise
 from freightlens.operators.ranking import running_totals
 from freightlens.sources.inputs import read_input
 
 # A booking goes to the pre-check queue from this risk on.
-IS_FLAGGED = "risk >= 0.5D"
+PRECHECK_RISK = 0.5
 
-_POSITIVE = "needs_correction = 1"
 _BY_VERSION = ("model_version",)
+_SCORES = ("precision", "recall", "f1")
+
+
+def is_flagged() -> Column:
+    """Whether ``risk`` calls for a pre-check."""
+    return F.col("risk") >= PRECHECK_RISK
+
+
+def _is_positive() -> Column:
+    return F.col("needs_correction") == 1
 
 
 def judged_predictions(log: DataFrame, *extra: str) -> DataFrame:
     """Each logged prediction once, if both its risk and its outcome are known."""
-    columns = ("prediction_id", "model_version", "logged_risk AS risk", "needs_correction", *extra)
-    return log.where("logged_risk IS NOT NULL AND needs_correction IS NOT NULL").selectExpr(*columns).distinct()
+    columns = ("prediction_id", "model_version", F.col("logged_risk").alias("risk"), "needs_correction", *extra)
+    return log.where("logged_risk IS NOT NULL AND needs_correction IS NOT NULL").select(*columns).distinct()
 
 
 def ranking_metrics(predictions: DataFrame, keys: Sequence[str] = _BY_VERSION) -> DataFrame:
     """Exact ROC AUC, with ties counting half, and average precision as a step sum. Risks are not binned."""
-    levels = summarise(predictions, [*keys, "risk"], pos=f"count_if({_POSITIVE})", neg=f"count_if(NOT {_POSITIVE})")
+    levels = summarise(predictions, [*keys, "risk"], pos=F.count_if(_is_positive()), neg=F.count_if(~_is_positive()))
+    pos, neg, pos_so_far, neg_so_far = map(F.col, ("pos", "neg", "pos_so_far", "neg_so_far"))
     # Pair counts outgrow 64 bits at a few billion predictions.
-    half_pairs_won = "cast(pos AS decimal(18, 0)) * cast(2 * (neg_in_all - neg_so_far) + neg AS decimal(18, 0))"
+    half_pairs_won = pos.cast("decimal(17, 0)") * (2 * (F.col("neg_in_all") - neg_so_far) + neg)
+    precision = pos_so_far / (pos_so_far + neg_so_far)
     return summarise(
         running_totals(levels, keys, [F.desc("risk")], ["pos", "neg"]),
         keys,
-        predictions="sum(pos + neg)",
-        positives="sum(pos)",
-        roc_auc=f"try_divide(double(sum({half_pairs_won})), 2D * sum(pos) * sum(neg))",
-        average_precision="try_divide(sum(pos * (pos_so_far / (pos_so_far + neg_so_far))), sum(pos))",
+        predictions=F.sum(pos + neg),
+        positives=F.sum(pos),
+        roc_auc=F.try_divide(F.sum(half_pairs_won).cast("double"), 2.0 * F.sum(pos) * F.sum(neg)),
+        average_precision=F.try_divide(F.sum(pos * precision), F.sum(pos)),
     )
 
 
 def confusion_matrix(predictions: DataFrame, keys: Sequence[str] = _BY_VERSION) -> DataFrame:
     """True and false negatives and positives at the pre-check threshold."""
+    flagged, positive = is_flagged(), _is_positive()
     return summarise(
         predictions,
         keys,
-        predictions="count(*)",
-        tn=f"count_if(NOT {IS_FLAGGED} AND NOT {_POSITIVE})",
-        fp=f"count_if({IS_FLAGGED} AND NOT {_POSITIVE})",
-        fn=f"count_if(NOT {IS_FLAGGED} AND {_POSITIVE})",
-        tp=f"count_if({IS_FLAGGED} AND {_POSITIVE})",
-    ).selectExpr("*", "try_divide(fn + tp, predictions) AS positive_rate")
+        predictions=F.count("*"),
+        tn=F.count_if(~flagged & ~positive),
+        fp=F.count_if(flagged & ~positive),
+        fn=F.count_if(~flagged & positive),
+        tp=F.count_if(flagged & positive),
+        positive_rate=F.avg(positive.cast("int")),
+    )
 
 
 def classification_report(confusion: DataFrame, keys: Sequence[str] = _BY_VERSION) -> DataFrame:
     """Precision, recall and F1 per class with accuracy and averages, from confusion counts. 0 / 0 is 0."""
+    tn, fp, fn, tp = map(F.col, ("tn", "fp", "fn", "tp"))
+    classes = {"0": _class_scores(tn, wrongly_taken=fn, missed=fp), "1": _class_scores(tp, wrongly_taken=fp, missed=fn)}
+    both, total = classes.values(), tn + fp + fn + tp
+    overall = {
+        "accuracy": {"precision": F.lit(None), "recall": F.lit(None), "f1": _ratio(tn + tp, total)},
+        "macro avg": {score: sum(each[score] for each in both) / 2 for score in _SCORES},
+        "weighted avg": {score: _ratio(sum(each[score] * each["support"] for each in both), total) for score in _SCORES},
+    }
+    entries = classes | {name: scores | {"support": total} for name, scores in overall.items()}
+    return confusion.select(*keys, rows_of({"entry": F.lit(name)} | figures for name, figures in entries.items()))
 
-    def ratio(numerator: str, denominator: str) -> str:
-        return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
-
-    per_class = {}
-    for label, (right, wrongly_taken, missed) in enumerate([("tn", "fn", "fp"), ("tp", "fp", "fn")]):
-        per_class[f"precision_{label}"] = ratio(right, f"{right} + {wrongly_taken}")
-        per_class[f"recall_{label}"] = ratio(right, f"{right} + {missed}")
-        per_class[f"f1_{label}"] = ratio(f"2 * {right}", f"2 * {right} + {wrongly_taken} + {missed}")
-        per_class[f"support_{label}"] = f"{right} + {missed}"
-
-    scores, total = ("precision", "recall", "f1"), "support_0 + support_1"
-    entries = {
-        "0": [*(f"{score}_0" for score in scores), "support_0"],
-        "1": [*(f"{score}_1" for score in scores), "support_1"],
-        "accuracy": ["NULL", "NULL", ratio("tn + tp", total), total],
-        "macro avg": [*(f"({score}_0 + {score}_1) / 2" for score in scores), total],
-        "weighted avg": [*(ratio(f"{score}_0 * support_0 + {score}_1 * support_1", total) for score in scores), total],
+
+def _class_scores(right: Column, wrongly_taken: Column, missed: Column) -> dict[str, Column]:
+    return {
+        "precision": _ratio(right, right + wrongly_taken),
+        "recall": _ratio(right, right + missed),
+        "f1": _ratio(2 * right, 2 * right + wrongly_taken + missed),
+        "support": right + missed,
     }
-    cells = ", ".join(f"'{entry}', {', '.join(values)}" for entry, values in entries.items())
-    return confusion.selectExpr("*", *named(per_class)).selectExpr(
-        *keys, f"stack({len(entries)}, {cells}) AS (entry, precision, recall, f1, support)"
-    )
+
+
+def _ratio(numerator: Column, denominator: Column) -> Column:
+    return F.zeroifnull(F.try_divide(numerator, denominator))
 
 
 def threshold_sweep(predictions: DataFrame, keys: Sequence[str] = _BY_VERSION) -> DataFrame:
     """Workload and catch at each threshold from 0% to 100%, read off a histogram of whole percents."""
-    percent = F.expr(f"int(greatest(-1, least(100, {steps_reached('risk', 100)}))) AS percent")
-    histogram = summarise(predictions, [*keys, percent], n="count(*)", pos=f"count_if({_POSITIVE})")
-    flagged, caught = (f"sum(IF(percent >= threshold_pct, {count}, 0))" for count in ("n", "pos"))
+    percent = _risk_step(100, last=100).alias("percent")
+    histogram = summarise(predictions, [*keys, percent], rows=F.count("*"), pos=F.count_if(_is_positive()))
+    reached = F.col("percent") >= F.col("threshold_pct")
+    flagged, caught = (F.sum(F.when(reached, F.col(count)).otherwise(0)) for count in ("rows", "pos"))
     return summarise(
-        histogram.selectExpr("*", "explode(sequence(0, 100)) AS threshold_pct"),
+        histogram.withColumn("threshold_pct", F.explode(F.sequence(F.lit(0), F.lit(100)))),
         [*keys, "threshold_pct"],
         flagged=flagged,
         caught=caught,
-        flagged_share=f"{flagged} / sum(n)",
-        precision=f"try_divide({caught}, {flagged})",
-        recall=f"try_divide({caught}, sum(pos))",
+        flagged_share=flagged / F.sum("rows"),
+        precision=F.try_divide(caught, flagged),
+        recall=F.try_divide(caught, F.sum("pos")),
     )
 
 
@@ -103,14 +117,19 @@ def calibration(predictions: DataFrame, keys: Sequence[str] = _BY_VERSION) -> Da
     """Predicted against observed correction rates in ten bins of risk."""
     return summarise(
         predictions,
-        [*keys, F.expr(f"int(greatest(0, least(9, {steps_reached('risk', 10)}))) AS risk_bin")],
-        predictions="count(*)",
-        mean_risk="avg(risk)",
-        observed_rate="avg(needs_correction)",
-        mean_squared_gap="avg(pow(risk - needs_correction, 2))",
+        [*keys, _risk_step(10, last=9).alias("risk_bin")],
+        predictions=F.count("*"),
+        mean_risk=F.avg("risk"),
+        observed_rate=F.avg("needs_correction"),
+        mean_squared_gap=F.avg((F.col("risk") - F.col("needs_correction")) ** 2),
     )
 
 
+def _risk_step(steps: int, last: int) -> Column:
+    """Which of ``steps`` equal steps from 0 to 1 the risk has reached, from 0 to ``last``."""
+    return F.greatest(F.least(steps_reached(F.col("risk"), steps), F.lit(last)), F.lit(0)).cast("int")
+
+
 def _logged(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     return judged_predictions(read_input(spark, data_dir, "prediction_log"), *extra)
 

@@ -1,21 +1,26 @@
 """The two risk models. Each is fitted as a pipeline that takes plain feature columns to a probability."""
 
+import logging
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from freightlens.plans.risk.encoding import Encoding
+from freightlens.plans.risk.encoding import Encoding, adding
 from freightlens.plans.risk.features import LABEL, SEED, balancing_weight
-from freightlens.plans.risk.metrics import IS_FLAGGED
-from freightlens.session import scratch_folder
+from freightlens.plans.risk.metrics import is_flagged
+from freightlens.session import cut_lineage, scratch_folder
+
+_LOG = logging.getLogger(__name__)
 
 # Below this many rows a task costs more to schedule than it saves.
-_ROWS_PER_TASK = 25_000
+_ROWS_PER_TASK = 30_000
 
 
 @dataclass(frozen=True)
@@ -29,22 +34,36 @@ class Fitted:
 type Learner = Callable[[DataFrame, Encoding], Fitted]
 
 
-def fit_logistic(train: DataFrame, encoding: Encoding, c: float = 1.0, max_iterations: int = 1000) -> Fitted:
+def fit_logistic(
+    train: DataFrame, encoding: Encoding, c: float = 1.0, max_iterations: int = 1000, tolerance: float = 1e-4
+) -> Fitted:
     """Logistic regression in which both classes weigh the same.
 
     It minimises ``c`` times the weighted log loss plus half the squared coefficients. Spark averages the
     loss over the weights instead of summing it, which the penalty's strength makes up for.
     """
-    sizes = _class_sizes(encoding)
-    rows = sum(sizes.values())
-    prepare = encoding.for_linear_model()
+    parameters = {
+        "model": "logistic",
+        "c": c,
+        "class_weight": "balanced",
+        "max_iterations": max_iterations,
+        "tolerance": tolerance,
+    }
+    if not all(encoding.class_sizes.values()):
+        return _one_outcome_model(encoding, parameters)
     learner = LogisticRegression(
-        labelCol=LABEL, weightCol="weight", regParam=1 / (c * rows), standardization=False, maxIter=max_iterations
+        labelCol=LABEL,
+        weightCol="weight",
+        regParam=1 / (c * encoding.rows),
+        standardization=False,
+        maxIter=max_iterations,
+        tol=tolerance,
     )
-    model = learner.fit(prepare.transform(_spread(train, rows)).selectExpr("*", f"{balancing_weight(sizes)} AS weight"))
-    parameters = {"model": "logistic", "c": c, "class_weight": "balanced", "max_iterations": max_iterations}
-    parameters["iterations"] = model.summary.totalIterations
-    return Fitted(PipelineModel([*prepare.stages, _without_summary(model, train.sparkSession)]), parameters)
+    prepare = encoding.for_linear_model()
+    examples = _examples(train, prepare, encoding.rows)
+    model = learner.fit(examples.withColumn("weight", balancing_weight(encoding.class_sizes)))
+    pipeline = PipelineModel([*prepare.stages, _without_summary(model, train.sparkSession)])
+    return Fitted(pipeline, parameters | {"iterations": model.summary.totalIterations})
 
 
 def fit_boosted(
@@ -56,9 +75,10 @@ def fit_boosted(
     it lowers the loss by under 0.03%, or by no more than its leaves would gain from fitting noise.
     That is judged on the training rows themselves, so none has to be kept out of the fit.
     """
-    rows = sum(_class_sizes(encoding).values())
-    prepare = encoding.for_trees()
-    least_gain = max(3e-4, 4 * learning_rate * 2**max_depth / rows)
+    parameters = {"model": "boosted", "max_trees": max_trees, "learning_rate": learning_rate, "max_depth": max_depth}
+    if not all(encoding.class_sizes.values()):
+        return _one_outcome_model(encoding, parameters)
+    least_gain = max(3e-4, 4 * learning_rate * 2**max_depth / encoding.rows)
     learner = GBTClassifier(
         labelCol=LABEL,
         maxIter=max_trees,
@@ -69,22 +89,40 @@ def fit_boosted(
         validationTol=least_gain,
         seed=SEED,
     )
-    encoded = prepare.transform(_spread(train, rows))
-    model = learner.fit(encoded.selectExpr(LABEL, "features", "explode(array(false, true)) AS is_monitor"))
-    parameters = {"model": "boosted", "max_trees": max_trees, "learning_rate": learning_rate, "max_depth": max_depth}
-    return Fitted(PipelineModel([*prepare.stages, model]), parameters | {"least_gain": least_gain, "trees": model.getNumTrees})
+    prepare = encoding.for_trees()
+    examples = _examples(train, prepare, encoding.rows)
+    model = learner.fit(examples.withColumn("is_monitor", F.explode(F.lit([False, True]))))
+    pipeline = PipelineModel([*prepare.stages, model])
+    return Fitted(pipeline, parameters | {"least_gain": least_gain, "trees": model.getNumTrees})
 
 
 def with_risk(pipeline: PipelineModel, features: DataFrame) -> DataFrame:
     """Add ``risk``, the probability of needing correction, and ``flagged``. This needs no shuffle."""
     scored = pipeline.transform(features).select(*features.columns, vector_to_array("probability")[1].alias("risk"))
-    return scored.selectExpr("*", f"{IS_FLAGGED} AS flagged")
+    return scored.withColumn("flagged", is_flagged())
 
 
-def _class_sizes(encoding: Encoding) -> dict[int, int]:
-    if not all(encoding.class_sizes.values()):
-        raise ValueError("A risk model needs both bookings that were right first time and bookings that were not.")
-    return encoding.class_sizes
+def _examples(train: DataFrame, prepare: PipelineModel, rows: int) -> DataFrame:
+    """Labels and feature vectors, stored for the many passes of a fit.
+
+    Their tasks then need not carry the plan that made the vectors, which halves the time of a pass, and
+    a lost executor's share is simply read again. An input of few files is first spread over idle cores.
+    """
+    tasks = min(train.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / _ROWS_PER_TASK))
+    if train.rdd.getNumPartitions() < tasks:
+        train = train.repartition(tasks, "record_id").sortWithinPartitions("record_id")
+    return cut_lineage(prepare.transform(train).select(LABEL, "features"))
+
+
+def _one_outcome_model(encoding: Encoding, parameters: dict) -> Fitted:
+    """Where the history shows only one outcome, every booking is expected to have it."""
+    _LOG.warning("The training rows do not hold both outcomes, so every booking gets the same risk.")
+    risk = int(encoding.class_sizes[1] > 0)
+    stages = [
+        adding([f"{1 - risk}D AS chance_right", f"{risk}D AS chance_wrong"]),
+        VectorAssembler(inputCols=["chance_right", "chance_wrong"], outputCol="probability"),
+    ]
+    return Fitted(PipelineModel(stages), parameters | {"constant_risk": risk})
 
 
 def _without_summary(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
@@ -92,9 +130,3 @@ def _without_summary(model: LogisticRegressionModel, spark: SparkSession) -> Log
     folder = scratch_folder(spark, "model")
     model.save(folder)
     return LogisticRegressionModel.load(folder)
-
-
-def _spread(train: DataFrame, rows: int) -> DataFrame:
-    """Fitting passes over the rows many times, so an input of few files is worth spreading over idle cores."""
-    tasks = min(train.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / _ROWS_PER_TASK))
-    return train.repartition(tasks) if train.rdd.getNumPartitions() < tasks else train

@@ -4,7 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from freightlens.plans.layers.clean import read_clean
-from freightlens.plans.risk.features import FEATURE_COLUMNS, request_records, with_defaults
+from freightlens.plans.risk.features import feature_columns, request_records, with_defaults
 from freightlens.plans.risk.models import with_risk
 from freightlens.plans.risk.training import load_champion
 from freightlens.schemas import RISK_FEATURES
@@ -15,7 +15,7 @@ from freightlens.sources.warehouse import Warehouse
 
 def score_bookings(pipeline: PipelineModel, clean: DataFrame, key: str = "record_id") -> DataFrame:
     """The risk of each clean booking, batch or streaming. No outcome field is read."""
-    features = clean.selectExpr(key, "booking_id", *FEATURE_COLUMNS)
+    features = clean.select(key, "booking_id", *feature_columns())
     return with_risk(pipeline, features).select(key, "booking_id", "channel", "risk", "flagged")
 
 

@@ -1,6 +1,7 @@
 """Training a risk model, judging it on held-out bookings, and registering it."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -39,7 +40,7 @@ class Evaluation:
     classes: list[Row]
 
     @classmethod
-    def of(cls, fitted: Fitted, split: Split) -> "Evaluation":
+    def of(cls, fitted: Fitted, split: Split) -> Self:
         scored = cut_lineage(with_risk(fitted.pipeline, split.test).select("risk", LABEL))
         confusion = confusion_matrix(scored, [])
         summaries = [ranking_metrics(scored, []), confusion, classification_report(confusion, [])]

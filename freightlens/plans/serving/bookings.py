@@ -4,14 +4,15 @@ Beside the serving fields, each row records how it got there: whether its id cam
 contents (``seeded``), which job wrote it last (``written_by``), and from which delivered record.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.functions.text import all_matches, quote
-from freightlens.operators.keyed import rows_to_insert, upsert
+from freightlens.functions.columns import all_matches, any_of, first_match, named
+from freightlens.operators.keyed import first_per_key, rows_to_insert, upsert
 from freightlens.operators.ranking import top_rows
 from freightlens.plans.layers.clean import latest_records, read_clean
 from freightlens.schemas import SERVING_FIELDS
+from freightlens.session import cut_lineage
 from freightlens.sources.inputs import read_input
 from freightlens.sources.tables import Table
 from freightlens.sources.warehouse import Warehouse
@@ -23,22 +24,25 @@ RECENT_BOOKINGS = 5_000
 _ZERO_IF_UNKNOWN = ("weight_kg", "capacity_utilization", "lead_time_days", "amendment_count")
 
 
-def serving_rows(clean: DataFrame, *extra: str) -> DataFrame:
-    """Clean bookings in the shape the application reads, followed by any ``extra`` expressions."""
-    fields = [f"coalesce({name}, 0) AS {name}" if name in _ZERO_IF_UNKNOWN else name for name in SERVING_FIELDS]
-    return clean.selectExpr(*fields, *extra)
+def serving_rows(clean: DataFrame, *extra: str | Column) -> DataFrame:
+    """Clean bookings in the shape the application reads, followed by any ``extra`` columns."""
+    return clean.select(*SERVING_FIELDS, *extra).fillna(0, _ZERO_IF_UNKNOWN)
 
 
 def store_rows(clean: DataFrame, job: str) -> DataFrame:
     """Clean bookings as ``job`` would write them into the store."""
-    return serving_rows(clean, "false AS seeded", f"{quote(job)} AS written_by", "ingest_ts", "record_id")
+    return serving_rows(clean, F.lit(False).alias("seeded"), F.lit(job).alias("written_by"), "ingest_ts", "record_id")
 
 
 def open_store(data_dir: str, warehouse: Warehouse) -> Table:
     """The warehouse's store. On first use it starts as a copy of the input table ``booking_store``."""
-    initial = read_input(warehouse.spark, data_dir, "booking_store").selectExpr(
-        "*", "true AS seeded", "'seed' AS written_by", "timestamp(NULL) AS ingest_ts", "bigint(NULL) AS record_id"
-    )
+    origin = {
+        "seeded": F.lit(True),
+        "written_by": F.lit("seed"),
+        "ingest_ts": F.lit(None).cast("timestamp"),
+        "record_id": F.lit(None).cast("bigint"),
+    }
+    initial = read_input(warehouse.spark, data_dir, "booking_store").withColumns(origin)
     return warehouse.table("serving", STORE_TABLE).create_if_absent(initial)
 
 
@@ -55,31 +59,28 @@ def most_recent(bookings: DataFrame, count: int = RECENT_BOOKINGS) -> DataFrame:
 def load_recent(clean: DataFrame, store: Table, count: int = RECENT_BOOKINGS) -> None:
     """Append those of the most recent bookings that are not stored yet. Stored rows are not touched."""
     recent = most_recent(store_rows(clean, "load"), count)
-    # Narrowing the store to the few ids on offer spares shuffling all of its keys.
-    taken = store.read().join(recent.select("booking_id"), "booking_id", "left_semi")
-    store.append(rows_to_insert(taken, recent, ["booking_id"], ["place"]).drop("place"))
+    incoming = cut_lineage(first_per_key(recent, ["booking_id"], ["place"]).drop("place"))
+    store.append(rows_to_insert(store.read(), incoming, ["booking_id"]))
 
 
 def merge_latest(clean: DataFrame, store: Table) -> None:
     """Make every booking's row that of its latest record. Bookings that are only stored stay."""
-    incoming = store_rows(clean, "merge")
-    store.replace(upsert(store.read(), incoming, ["booking_id"], newest_by=["ingest_ts", "record_id"], preserve=["seeded"]))
+    incoming, load_order = store_rows(clean, "merge"), ["ingest_ts", "record_id"]
+    store.replace(upsert(store.read(), incoming, ["booking_id"], newest_by=load_order, preserve=["seeded"]))
 
 
 def reconcile(clean: DataFrame, stored: DataFrame) -> DataFrame:
     """The booking ids on which the store and the latest records disagree, and how."""
-    wanted = serving_rows(latest_records(clean)).alias("wanted")
-    differs = {name: f"NOT (wanted.{name} <=> stored.{name})" for name in SERVING_FIELDS}
-    in_both = "wanted.booking_id = stored.booking_id"
-    return (
-        wanted.join(stored.alias("stored"), F.expr(in_both), "full")
-        .where(" OR ".join(differs.values()))
-        .selectExpr(
-            "coalesce(wanted.booking_id, stored.booking_id) AS booking_id",
-            f"CASE WHEN {in_both} THEN 'stale' WHEN stored.booking_id IS NULL THEN 'missing' ELSE 'orphaned' END AS status",
-            f"IF({in_both}, {all_matches(differs)}, array()) AS differing_columns",
-        )
-    )
+    wanted_id, stored_id = F.col("wanted.booking_id"), F.col("stored.booking_id")
+    differs = {name: ~F.equal_null(f"wanted.{name}", f"stored.{name}") for name in SERVING_FIELDS}
+    findings = {
+        "booking_id": F.coalesce(wanted_id, stored_id),
+        "status": first_match({"missing": stored_id.isNull(), "orphaned": wanted_id.isNull()}, otherwise="stale"),
+        "differing_columns": F.when(wanted_id == stored_id, all_matches(differs)).otherwise(F.array()),
+    }
+    wanted = serving_rows(latest_records(clean))
+    both = wanted.alias("wanted").join(stored.alias("stored"), wanted_id == stored_id, "full")
+    return both.where(any_of(differs.values())).select(*named(findings))
 
 
 def run_latest_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +99,8 @@ def run_merge_booking_amendments(spark: SparkSession, data_dir: str, output_dir:
     """Upsert the whole history into the serving table, so that amendments replace stale entries."""
     store = open_store(data_dir, Warehouse(spark, output_dir))
     merge_latest(read_clean(spark, data_dir), store)
-    action = "CASE WHEN NOT seeded THEN 'inserted' WHEN written_by = 'seed' THEN 'kept' ELSE 'updated' END"
-    return store.read().selectExpr(*SERVING_FIELDS, f"{action} AS action")
+    action = first_match({"inserted": ~F.col("seeded"), "kept": F.col("written_by") == "seed"}, otherwise="updated")
+    return store.read().select(*SERVING_FIELDS, action.alias("action"))
 
 
 def run_reconcile_booking_store(spark: SparkSession, data_dir: str) -> DataFrame:

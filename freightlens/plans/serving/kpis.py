@@ -1,8 +1,9 @@
 """The keyed snapshot of headline figures that the application shows, one row per metric."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from freightlens.functions.text import one_of
+from freightlens.functions.columns import first_match
 from freightlens.operators.keyed import upsert
 from freightlens.plans.layers.clean import read_clean
 from freightlens.plans.reporting.headlines import HEADLINES, kpi_snapshot
@@ -19,7 +20,7 @@ def open_snapshot(data_dir: str, warehouse: Warehouse) -> Table:
 
 def refresh_snapshot(clean: DataFrame, snapshot: Table) -> None:
     """Store the current headline figures with the time of this run. Other metrics stay as they are."""
-    current = kpi_snapshot(clean).selectExpr("*", "current_timestamp() AS updated_at", "false AS seeded")
+    current = kpi_snapshot(clean).withColumns({"updated_at": F.current_timestamp(), "seeded": F.lit(False)})
     snapshot.replace(upsert(snapshot.read(), current, ["metric"], preserve=["seeded"]))
 
 
@@ -27,5 +28,5 @@ def run_upsert_kpi_snapshot(spark: SparkSession, data_dir: str, output_dir: str
     """Recompute the five headline figures and upsert them into the snapshot table."""
     snapshot = open_snapshot(data_dir, Warehouse(spark, output_dir))
     refresh_snapshot(read_clean(spark, data_dir), snapshot)
-    action = f"CASE WHEN NOT {one_of('metric', HEADLINES)} THEN 'kept' WHEN seeded THEN 'updated' ELSE 'inserted' END"
-    return snapshot.read().selectExpr("metric", "value", "updated_at", f"{action} AS action")
+    action = first_match({"kept": ~F.col("metric").isin(*HEADLINES), "updated": F.col("seeded")}, otherwise="inserted")
+    return snapshot.read().select("metric", "value", "updated_at", action.alias("action"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from freightlens.functions import measures as m
 from freightlens.operators.aggregate import stack, summarise
 from freightlens.operators.ranking import top_rows, with_places
+from freightlens.session import cut_lineage
 from freightlens.sources.inputs import read_input
 from freightlens.sources.warehouse import Warehouse
 
@@ -29,12 +30,16 @@ def readback(bookings: DataFrame, kpis: DataFrame) -> DataFrame:
     return numbered.select("section", "place", *_DETAILS)
 
 
+def as_text(report: DataFrame) -> DataFrame:
+    """The report in reading order, one line per row with the details it has."""
+    details = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in _DETAILS]
+    line = F.concat_ws("  ", F.format_string("%-8s%3d", "section", "place"), *details)
+    return report.orderBy("section", "place").select(line.alias("line"))
+
+
 def run_serving_readback_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the serving tables as the application does, and publish what comes back as a text report."""
-    report = readback(read_input(spark, data_dir, "booking_store"), read_input(spark, data_dir, "kpi_store"))
-    details = ", ".join(f"concat('{name}=', string({name}))" for name in _DETAILS)
-    lines = report.orderBy("section", "place").selectExpr(
-        f"concat_ws('  ', format_string('%-8s%3d', section, place), {details}) AS line"
-    )
-    Warehouse(spark, output_dir).export("serving_readback").publish(lines.write.text)
+    bookings, kpis = (read_input(spark, data_dir, name) for name in ("booking_store", "kpi_store"))
+    report = cut_lineage(readback(bookings, kpis))
+    Warehouse(spark, output_dir).export("serving_readback").publish(as_text(report).write.text)
     return report

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.functions import measures as m
-from freightlens.functions.bookings import LEAD_BUCKET, MODE_UNIT_NAME, SIZE_IN_MODE_UNIT
+from freightlens.functions.bookings import MODE_UNITS, lead_bucket, size_in_mode_unit
+from freightlens.functions.columns import by_code
 from freightlens.functions.times import utc_date
 from freightlens.operators.aggregate import summarise
 from freightlens.plans.layers.clean import latest_records, read_clean
@@ -14,14 +15,14 @@ from freightlens.plans.layers.marts import VOLUME_DAILY_BY_MODE
 def utilization_and_lead_by_mode(clean: DataFrame) -> DataFrame:
     """Lead time, capacity use and size per mode, with every booking weighing the same."""
     return summarise(
-        clean.where("mode IS NOT NULL"),
+        clean.where("mode IS NOT NULL").withColumn("units", size_in_mode_unit()),
         ["mode"],
         bookings=m.BOOKINGS,
         avg_lead_time_days=m.LEAD_TIME,
         avg_capacity_utilization=m.UTILIZATION,
         overbooked=m.Count("capacity_utilization > 1"),
-        unit=MODE_UNIT_NAME,
-        total_units=m.Total(SIZE_IN_MODE_UNIT),
+        unit=by_code(F.col("mode"), MODE_UNITS),
+        total_units=m.Total("units"),
     )
 
 
@@ -30,8 +31,8 @@ def typical_day_by_mode(daily_mart: DataFrame) -> DataFrame:
     return summarise(
         daily_mart.where("mode IS NOT NULL AND booking_date IS NOT NULL"),
         ["mode"],
-        days="count(*)",
-        bookings="sum(bookings)",
+        days=F.count("*"),
+        bookings=F.sum("bookings"),
         mean_daily_utilization=m.Mean("avg_capacity_utilization", places=4),
         mean_daily_lead_time_days=m.Mean("avg_lead_time_days", places=2),
     )
@@ -43,27 +44,28 @@ def departure_capacity_load(clean: DataFrame) -> DataFrame:
     Only a booking's latest record takes space, and only if it is not cancelled. The bookings of a
     departure share one allotment, so it is their greatest, not their sum.
     """
-    dated = clean.selectExpr("*", f"{utc_date('departure_ts')} AS departure_date")
     keys = ["lane", "mode", "departure_date"]
-    live = latest_records(dated).where("cancelled IS NOT TRUE").dropna(subset=keys)
+    dated = clean.withColumn("departure_date", utc_date(F.col("departure_ts")))
+    available, booked, allotment = F.col("available_capacity"), F.col("booked"), F.col("allotment")
     return summarise(
-        live,
+        latest_records(dated).where("cancelled IS NOT TRUE").dropna(subset=keys),
         keys,
         bookings=m.BOOKINGS,
-        booked=m.Total("coalesce(booked_capacity, 0D)"),
-        allotment="max(IF(available_capacity > 0, available_capacity, NULL))",
-    ).selectExpr("*", "booked / allotment AS utilization", "booked > allotment AS overbooked")
+        booked=m.Total("coalesce(booked_capacity, 0)"),
+        allotment=F.max(F.when(available > 0, available)),
+    ).withColumns({"utilization": booked / allotment, "overbooked": booked > allotment})
 
 
 def fallout_by_lead_bucket(clean: DataFrame) -> DataFrame:
     """Cancellations, no-shows and the space they had taken, by mode, lead time and booking quality."""
+    lost = F.when(F.col("cancelled") | F.col("no_show"), F.col("booked_capacity"))
     return summarise(
-        clean,
-        ["mode", F.expr(f"{LEAD_BUCKET} AS lead_bucket"), "first_time_right"],
+        clean.withColumns({"lead_bucket": lead_bucket(), "lost": F.zeroifnull(lost)}),
+        ["mode", "lead_bucket", "first_time_right"],
         bookings=m.BOOKINGS,
         cancel_rate=m.CANCEL_RATE,
         no_show_rate=m.NO_SHOW_RATE,
-        lost_capacity=m.Total("coalesce(IF(cancelled OR no_show, booked_capacity, NULL), 0D)"),
+        lost_capacity=m.Total("lost"),
     )
 
 

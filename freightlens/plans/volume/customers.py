@@ -1,6 +1,6 @@
 """How much of the volume rests on how few customers, overall and per lane."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freightlens.functions import measures as m
@@ -16,8 +16,8 @@ def customer_concentration(clean: DataFrame) -> DataFrame:
         ["customer_id"],
         bookings=m.BOOKINGS,
         total_weight_kg=m.WEIGHT.rounded(1),
-        lanes="count(DISTINCT origin_hub, destination_hub)",
-        customers="1L",
+        lanes=F.count_distinct("origin_hub", "destination_hub"),
+        customers=F.lit(1),
     )
     return running_totals(customers, [], [F.desc("bookings"), "customer_id"], ["customers", "bookings"]).selectExpr(
         "customer_id",
@@ -36,22 +36,22 @@ def lane_customer_dependence(clean: DataFrame) -> DataFrame:
     Customers with equally many bookings are handled as one tier. A lane with n bookings has fewer
     than sqrt(2n) tiers, so the running sum stays small even on a lane that everybody uses.
     """
-    pairs = summarise(clean.where("customer_id IS NOT NULL AND lane IS NOT NULL"), ["lane", "customer_id"], size=m.BOOKINGS)
-    tiers = summarise(pairs, ["lane", "size"], members="count(*)", first_member="min(customer_id)").selectExpr(
-        "*",
-        "sum(size * members) OVER (PARTITION BY lane) AS total",
-        "sum(size * members) OVER (PARTITION BY lane ORDER BY size DESC) - size * members AS in_larger_tiers",
-    )
-    needed_from_tier = "least(members, (greatest(total - 2 * in_larger_tiers, 0) + 2 * size - 1) div (2 * size))"
+    pairs = summarise(clean.dropna(subset=["lane", "customer_id"]), ["lane", "customer_id"], size=m.BOOKINGS)
+    tiers = summarise(pairs, ["lane", "size"], members=F.count("*"), first_member=F.min("customer_id"))
+
+    size, members, total, lane = F.col("size"), F.col("members"), F.col("total"), Window.partitionBy("lane")
+    in_tier = size * members
+    in_larger_tiers = F.sum(in_tier).over(lane.orderBy(size.desc())) - in_tier
+    short_of_half = F.greatest(total / 2 - F.col("in_larger_tiers"), F.lit(0))
     return summarise(
-        tiers,
+        tiers.withColumns({"total": F.sum(in_tier).over(lane), "in_larger_tiers": in_larger_tiers}),
         ["lane"],
-        bookings="max(total)",
-        customers="sum(members)",
-        top_customer_id="max_by(first_member, size)",
-        top_share="max(size / total)",
-        concentration_index="sum(members * pow(size / total, 2))",
-        customers_for_half=f"sum({needed_from_tier})",
+        bookings=F.max(total),
+        customers=F.sum(members),
+        top_customer_id=F.max_by("first_member", size),
+        top_share=F.max(size / total),
+        concentration_index=F.sum(members * (size / total) ** 2),
+        customers_for_half=F.sum(F.least(members, F.ceil(short_of_half / size))),
     )
 
 

@@ -7,10 +7,10 @@ The forecast for a day is the product of three things learned from the days befo
 * the weekday's share of the week.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from freightlens.functions.bookings import MODE_UNITS
-from freightlens.functions.text import one_of, quote
 from freightlens.operators.aggregate import summarise
 from freightlens.plans.layers.clean import read_clean
 from freightlens.plans.volume.seasons import daily_bookings
@@ -24,46 +24,57 @@ _YEAR = 364
 # Added to both sides of the seasonal ratio; it pulls the ratio towards 1 where bookings are few.
 _PRIOR_BOOKINGS = 20
 
+# A day with many times the bookings of a busy one, as after a flood of resends, is no pattern to learn from.
+_BUSY_QUANTILE = 0.95
+_SPIKE_FACTOR = 3
+
 
 def forecast_daily_volume(daily: DataFrame) -> DataFrame:
     """Actual and forecast bookings for each mode on the last 28 dates. Actuals never feed the forecast."""
-    mode = "PARTITION BY mode"
-    around_a_year_ago = f"ORDER BY day RANGE BETWEEN {_YEAR + HORIZON // 2} PRECEDING AND {_YEAR - HORIZON // 2 + 1} PRECEDING"
-    level_a_year_ago = f"IF(day BETWEEN {-_YEAR - HORIZON} AND {-_YEAR - 1}, history, NULL)"
-    season = f"""
-        IF(count({level_a_year_ago}) OVER ({mode}) = {HORIZON},
-           (sum(history) OVER ({mode} {around_a_year_ago}) + {_PRIOR_BOOKINGS})
-               / (sum({level_a_year_ago}) OVER ({mode}) + {_PRIOR_BOOKINGS}),
-           1D)"""
-    level = f"avg(IF(day >= {-HORIZON}, history, NULL)) OVER ({mode})"
-    weekday = f"try_divide(avg(history) OVER ({mode}, pmod(day, 7)), avg(history) OVER ({mode}))"
-    forecast = f"coalesce({level}, 0D) * {season} * coalesce({weekday}, 1D)"
+    day, history, mode = F.col("day"), F.col("history"), Window.partitionBy("mode")
+    level = F.avg(F.when(day >= -HORIZON, history)).over(mode)
+    same_weekday = Window.partitionBy("mode", F.weekday("booking_date"))
+    weekday = F.try_divide(F.avg(history).over(same_weekday), F.avg(history).over(mode))
     return (
-        _recent_calendar(daily)
-        .selectExpr("day", "booking_date", "mode", "actual_bookings", f"{forecast} AS forecast_bookings")
-        .where("day >= 0")
-        .drop("day")
+        _with_history(_recent_calendar(daily))
+        .withColumn("forecast_bookings", F.zeroifnull(level) * _season() * F.coalesce(weekday, F.lit(1.0)))
+        .where(day >= 0)
+        .select("booking_date", "mode", "actual_bookings", "forecast_bookings")
     )
 
 
+def _season() -> Column:
+    """The seasonal factor; 1 unless the history reaches back more than a year."""
+    mode = Window.partitionBy("mode")
+    around_a_year_ago = mode.orderBy("day").rangeBetween(-_YEAR - HORIZON // 2, -_YEAR + HORIZON // 2 - 1)
+    level_a_year_ago = F.when(F.col("day") < -_YEAR, F.col("history"))
+    moved_to = F.sum("history").over(around_a_year_ago) + _PRIOR_BOOKINGS
+    moved_from = F.sum(level_a_year_ago).over(mode) + _PRIOR_BOOKINGS
+    return F.when(F.count(level_a_year_ago).over(mode) == HORIZON, moved_to / moved_from).otherwise(1.0)
+
+
 def _recent_calendar(daily: DataFrame) -> DataFrame:
     """Each mode on each of the 420 dates the forecast needs. ``day`` counts from the start of the horizon."""
-    usable = f"booking_date IS NOT NULL AND {one_of('mode', MODE_UNITS)}"
-    daily = cut_lineage(daily.where(usable).select("booking_date", "mode", "bookings"))
-    span = summarise(daily, [], first_date="min(booking_date)", last_date="max(booking_date)").dropna()
+    counts = cut_lineage(daily.where(F.col("mode").isin(*MODE_UNITS)).select("booking_date", "mode", "bookings"))
     return (
-        span.selectExpr("*", f"explode(array({', '.join(map(quote, MODE_UNITS))})) AS mode")
-        .selectExpr("*", f"explode(sequence({-_YEAR - HORIZON}, {HORIZON - 1})) AS day")
-        .selectExpr("*", f"date_add(last_date, day - {HORIZON - 1}) AS booking_date")
-        .join(daily, ["booking_date", "mode"], "left")
-        .selectExpr(
-            "*",
-            "coalesce(bookings, 0) AS actual_bookings",
-            "IF(day < 0 AND booking_date >= first_date, coalesce(bookings, 0), NULL) AS history",
-        )
+        summarise(counts, [], first_date=F.min("booking_date"), last_date=F.max("booking_date"))
+        .dropna()
+        .withColumn("mode", F.explode(F.lit(list(MODE_UNITS))))
+        .withColumn("day", F.explode(F.sequence(F.lit(-_YEAR - HORIZON), F.lit(HORIZON - 1))))
+        .withColumn("booking_date", F.date_add("last_date", F.col("day") - (HORIZON - 1)))
+        .join(counts, ["booking_date", "mode"], "left")
+        .withColumn("actual_bookings", F.zeroifnull("bookings"))
     )
 
 
+def _with_history(calendar: DataFrame) -> DataFrame:
+    """Add ``history``: the counts to learn from, null on all other dates."""
+    on_record = (F.col("day") < 0) & (F.col("booking_date") >= F.col("first_date"))
+    count = F.col("actual_bookings")
+    busy_day = F.percentile(F.when(on_record & (count > 0), count), _BUSY_QUANTILE).over(Window.partitionBy("mode"))
+    return calendar.withColumn("history", F.when(on_record, F.least(count, _SPIKE_FACTOR * busy_day)))
+
+
 def run_forecast_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast four weeks of daily bookings per mode, beside what was really booked."""
     return forecast_daily_volume(daily_bookings(read_clean(spark, data_dir)))

@@ -20,7 +20,8 @@ def top_lanes_by_mode(lane_mart: DataFrame, count: int = 15, by: str = "bookings
 
 def lanes_across_modes(lane_mart: DataFrame) -> DataFrame:
     """Bookings and weight per lane. Weights are the mart's rounded ones added up, so they tally with it."""
-    return summarise(lane_mart, ["lane"], bookings="sum(bookings)", total_weight_kg=Total("total_weight_kg", places=0))
+    weight = Total("total_weight_kg", places=0)
+    return summarise(lane_mart, ["lane"], bookings=F.sum("bookings"), total_weight_kg=weight)
 
 
 def busiest_lanes(lane_mart: DataFrame, count: int = 10) -> DataFrame:
@@ -33,7 +34,7 @@ def lane_volume_ranking(lane_mart: DataFrame) -> DataFrame:
     lanes = lanes_across_modes(lane_mart.where("lane IS NOT NULL")).withColumnRenamed("bookings", "total_bookings")
     for name, measure in {"place_by_bookings": "total_bookings", "place_by_weight": "total_weight_kg"}.items():
         lanes = with_places(lanes, [F.desc_nulls_last(measure), "lane"], name=name)
-    return lanes.selectExpr("*", "place_by_bookings <= 10 AS top_ten")
+    return lanes.withColumn("top_ten", F.col("place_by_bookings") <= 10)
 
 
 def run_top_lanes_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:

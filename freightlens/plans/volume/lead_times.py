@@ -1,6 +1,7 @@
 """How early bookings arrive, beyond the average."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freightlens.operators.aggregate import summarise
 from freightlens.operators.ranking import running_totals
@@ -12,7 +13,7 @@ PERCENTILES = (10, 50, 90, 99)
 
 def lead_time_mix(velocity_mart: DataFrame) -> DataFrame:
     """Bookings per lead-time bucket over all weeks."""
-    return summarise(velocity_mart, ["lead_bucket"], bookings="sum(bookings)")
+    return summarise(velocity_mart, ["lead_bucket"], bookings=F.sum("bookings"))
 
 
 def lead_time_percentiles(clean: DataFrame) -> DataFrame:
@@ -20,14 +21,18 @@ def lead_time_percentiles(clean: DataFrame) -> DataFrame:
 
     They are read off a cumulative histogram, so no task has to hold the values of a hub.
     """
-    group = ["origin_hub", "mode"]
-    histogram = summarise(clean.where("lead_time_days IS NOT NULL"), [*group, "lead_time_days"], n="count(*)")
+    group, days = ["origin_hub", "mode"], F.col("lead_time_days")
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(F.col("rows_so_far") * 100 >= F.col("rows_in_all") * percent, days))
+
+    histogram = summarise(clean.where(days.isNotNull()), [*group, days], rows=F.count("*"))
     return summarise(
-        running_totals(histogram, group, ["lead_time_days"], ["n"]),
+        running_totals(histogram, group, [days], ["rows"]),
         group,
-        bookings="sum(n)",
-        **{f"p{p}_days": f"min(IF(n_so_far * 100 >= n_in_all * {p}, lead_time_days, NULL))" for p in PERCENTILES},
-        same_day_share="sum(IF(lead_time_days < 1, n, 0)) / sum(n)",
+        bookings=F.sum("rows"),
+        **{f"p{percent}_days": percentile(percent) for percent in PERCENTILES},
+        same_day_share=F.sum(F.when(days < 1, F.col("rows")).otherwise(0)) / F.sum("rows"),
     )
 
 

@@ -1,6 +1,7 @@
 """The hubs as a network whose links are the lanes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freightlens.operators.aggregate import summarise
 from freightlens.operators.pagerank import pagerank
@@ -14,12 +15,12 @@ def hub_importance(clean: DataFrame, hubs: DataFrame) -> DataFrame:
     nodes = hubs.selectExpr("hub_code AS node")
     moves = clean.where("origin_hub <> destination_hub").selectExpr("origin_hub AS source", "destination_hub AS target")
     lanes = cut_lineage(
-        summarise(moves, ["source", "target"], weight="count(*)")
+        summarise(moves, ["source", "target"], weight=F.count("*"))
         .join(nodes.toDF("source"), "source", "left_semi")
         .join(nodes.toDF("target"), "target", "left_semi")
     )
     ends = lanes.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (hub_code, outbound, inbound)")
-    traffic = summarise(ends, ["hub_code"], outbound="sum(outbound)", inbound="sum(inbound)")
+    traffic = summarise(ends, ["hub_code"], outbound=F.sum("outbound"), inbound=F.sum("inbound"))
     importance = pagerank(nodes, lanes).withColumnRenamed("node", "hub_code")
     return hubs.join(traffic, "hub_code", "left").fillna(0, ["outbound", "inbound"]).join(importance, "hub_code")
 

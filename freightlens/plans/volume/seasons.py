@@ -1,17 +1,15 @@
 """Volume over the calendar: months, growth and seasonal patterns."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freightlens.functions import measures as m
+from freightlens.functions.columns import rows_of
 from freightlens.functions.times import month_start, utc_date
 from freightlens.operators.aggregate import summarise
 from freightlens.plans.layers.clean import read_clean
 from freightlens.session import cut_lineage
 
-# Every date lies in one slot of each cycle. Weekdays count from Monday.
-_SLOTS = "stack(2, 'weekday', weekday(booking_date) + 1, 'month', month(booking_date)) AS (cycle, slot)"
-
 
 def daily_bookings(clean: DataFrame) -> DataFrame:
     """Bookings per date and mode. The stored daily mart serves wherever these are asked for."""
@@ -20,33 +18,29 @@ def daily_bookings(clean: DataFrame) -> DataFrame:
 
 def monthly_volume_by_mode(daily: DataFrame) -> DataFrame:
     """Daily bookings added up per month and mode."""
-    month = F.expr(f"{month_start('booking_date')} AS booking_month")
-    return summarise(daily, [month, "mode"], bookings="sum(bookings)")
+    month = month_start(F.col("booking_date")).alias("booking_month")
+    return summarise(daily, [month, "mode"], bookings=F.sum("bookings"))
 
 
 def monthly_growth_by_mode(daily: DataFrame) -> DataFrame:
     """Monthly bookings against those one and twelve calendar months earlier. A month without any counts as 0."""
 
-    def earlier(months: int) -> str:
-        frame = f"PARTITION BY mode ORDER BY month_number RANGE BETWEEN {months} PRECEDING AND {months} PRECEDING"
-        return f"coalesce(sum(bookings) OVER ({frame}), 0)"
+    def earlier(months: int) -> Column:
+        that_month = Window.partitionBy("mode").orderBy("month_number").rangeBetween(-months, -months)
+        return F.zeroifnull(F.sum("bookings").over(that_month))
+
+    def growth_on(base: str) -> Column:
+        return F.try_divide(F.col("bookings") - F.col(base), base)
 
-    first_day = utc_date("booking_month")
+    first_day = utc_date(F.col("booking_month"))
     return (
-        monthly_volume_by_mode(daily.where("booking_date IS NOT NULL"))
-        .selectExpr("*", f"year({first_day}) * 12 + month({first_day}) AS month_number")
-        .selectExpr(
-            "booking_month",
-            "mode",
-            "bookings",
-            f"{earlier(1)} AS previous_month_bookings",
-            f"{earlier(12)} AS year_ago_bookings",
-        )
-        .selectExpr(
-            "*",
-            "try_divide(bookings - previous_month_bookings, previous_month_bookings) AS month_growth",
-            "try_divide(bookings - year_ago_bookings, year_ago_bookings) AS year_growth",
-        )
+        monthly_volume_by_mode(daily)
+        .withColumn("month_number", F.year(first_day) * 12 + F.month(first_day))
+        .withColumns({"previous_month_bookings": earlier(1), "year_ago_bookings": earlier(12)})
+        .withColumn("month_growth", growth_on("previous_month_bookings"))
+        .withColumn("year_growth", growth_on("year_ago_bookings"))
+        .where("booking_month IS NOT NULL")
+        .drop("month_number")
     )
 
 
@@ -55,22 +49,30 @@ def volume_seasonality(daily: DataFrame) -> DataFrame:
 
     The calendar runs from the first to the last booking of any mode, and days without bookings count.
     """
-    daily = cut_lineage(daily.select("booking_date", "mode", "bookings").dropna())
-    span = summarise(daily, [], dates="sequence(min(booking_date), max(booking_date))")
-    calendar = span.selectExpr("explode(dates) AS booking_date").selectExpr(_SLOTS)
-    slot_sizes = summarise(calendar, ["cycle", "slot"], calendar_days="int(count(*))")
-    all_slots = summarise(slot_sizes, [], slots="collect_list(struct(cycle, slot, calendar_days))").scalar()
-
-    booked = summarise(daily.selectExpr("mode", "bookings", _SLOTS), ["mode", "cycle", "slot"], bookings="sum(bookings)")
-    grid = daily.select("mode").distinct().withColumn("slots", all_slots).selectExpr("mode", "inline(slots)")
-    cycle = "OVER (PARTITION BY mode, cycle)"
+    counts = cut_lineage(daily.select("booking_date", "mode", "bookings")).dropna()
+    span = summarise(counts, [], dates=F.sequence(F.min("booking_date"), F.max("booking_date")))
+    calendar = _with_slots(span.select(F.explode("dates").alias("booking_date")))
+    slots = summarise(calendar, ["cycle", "slot"], calendar_days=F.count("*").cast("int"))
+    # At most seven weekdays and twelve months.
+    all_slots = slots.agg(F.collect_list(F.struct("*"))).scalar()
+
+    grid = counts.select("mode").distinct().withColumn("slots", all_slots).select("mode", F.inline("slots"))
+    booked = summarise(_with_slots(counts), ["mode", "cycle", "slot"], bookings=F.sum("bookings"))
+    cycle = Window.partitionBy("mode", "cycle")
+    average_day = F.sum("bookings").over(cycle) / F.sum("calendar_days").over(cycle)
     return (
         grid.join(booked, ["mode", "cycle", "slot"], "left")
         .fillna(0, ["bookings"])
-        .selectExpr("*", f"bookings / calendar_days * sum(calendar_days) {cycle} / sum(bookings) {cycle} AS seasonal_index")
+        .withColumn("seasonal_index", F.col("bookings") / F.col("calendar_days") / average_day)
     )
 
 
+def _with_slots(dates: DataFrame) -> DataFrame:
+    """Each row twice: with its weekday, counted from Monday, and with its month of the year."""
+    slots = {"weekday": F.weekday("booking_date") + 1, "month": F.month("booking_date")}
+    return dates.select("*", rows_of({"cycle": F.lit(cycle), "slot": slot} for cycle, slot in slots.items()))
+
+
 def run_monthly_volume_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count bookings per month and transport mode."""
     return monthly_volume_by_mode(daily_bookings(read_clean(spark, data_dir)))

@@ -1,17 +1,21 @@
 """Estimates from mergeable sketches, for questions whose exact answer would shuffle most of the table."""
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.functions.text import named
+from freightlens.functions.columns import rows_of
 from freightlens.operators.aggregate import summarise
 from freightlens.plans.layers.clean import read_clean
 
 SHIPMENT_SIZES = ("weight_kg", "volume_m3", "lead_time_days")
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# The grains of a cube over lane and mode, in the order of their grouping ids.
+_GRAINS = ["lane+mode", "lane", "mode", "total"]
+
 # 2^14 HyperLogLog registers: a standard error of 0.8% in at most 16 kB.
 _REGISTER_BITS = 14
 
@@ -28,31 +32,25 @@ def approx_customer_reach(clean: DataFrame) -> DataFrame:
     Bookings are sketched once, at the finest grain. The coarser grains are unions of those sketches.
     """
     # Ids are hashed first because the sketch would skip an empty one.
-    customer = "IF(customer_id IS NULL, NULL, xxhash64(customer_id))"
-    finest = summarise(clean, ["lane", "mode"], bookings="count(*)", sketch=f"hll_sketch_agg({customer}, {_REGISTER_BITS})")
-    outputs = {
-        "grain": "element_at(array('lane+mode', 'lane', 'mode', 'total'), int(grouping_id()) + 1)",
-        "bookings": "sum(bookings)",
-        "approx_customers": "hll_sketch_estimate(hll_union_agg(sketch))",
-    }
-    grains = finest.cube("lane", "mode").agg(*map(F.expr, named(outputs)))
+    customer = F.when(F.col("customer_id").isNotNull(), F.xxhash64("customer_id"))
+    finest = summarise(clean, ["lane", "mode"], rows=F.count("*"), sketch=F.hll_sketch_agg(customer, _REGISTER_BITS))
+    grains = finest.cube("lane", "mode").agg(
+        F.lit(_GRAINS)[F.grouping_id()].alias("grain"),
+        F.sum("rows").alias("bookings"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_customers"),
+    )
     return grains.select("grain", "lane", "mode", "bookings", "approx_customers")
 
 
 def approx_shipment_quantiles(clean: DataFrame) -> DataFrame:
     """Estimated median and tails of weight, cubic volume and lead time per month and mode."""
-    levels = f"array({', '.join(f'{level}D' for level in QUANTILES.values())})"
-    sizes = ", ".join(
-        f"struct('{size}' AS measure, count({size}) AS n, percentile_approx({size}, {levels}, {_QUANTILE_ACCURACY}) AS q)"
+    keys, levels = ["booking_month", "mode"], list(QUANTILES.values())
+    sizes = rows_of(
+        {"measure": F.lit(size), "n": F.count(size), "values": F.percentile_approx(size, levels, _QUANTILE_ACCURACY)}
         for size in SHIPMENT_SIZES
     )
-    keys = ["booking_month", "mode"]
-    return (
-        summarise(clean, keys, sizes=f"array({sizes})")
-        .selectExpr(*keys, "inline(sizes)")
-        .where("n > 0")
-        .selectExpr(*keys, "measure", "n", *(f"q[{position}] AS {name}" for position, name in enumerate(QUANTILES)))
-    )
+    quantiles = [F.col("values")[position].alias(name) for position, name in enumerate(QUANTILES)]
+    return clean.groupBy(*keys).agg(sizes).where("n > 0").select(*keys, "measure", "n", *quantiles)
 
 
 def approx_heavy_shipper_lanes(clean: DataFrame, share: float = 0.001) -> DataFrame:
@@ -62,24 +60,28 @@ def approx_heavy_shipper_lanes(clean: DataFrame, share: float = 0.001) -> DataFr
     With k = 14 / share that is a quarter of the threshold, so keeping the estimates that reach the
     threshold misses no heavy pair. Only sketches are shuffled, never pairs.
     """
-    tracked = math.ceil(14 / share)
-    pairs = clean.where("customer_id IS NOT NULL AND lane IS NOT NULL").selectExpr(
-        # The length makes the joined text unambiguous whatever characters the two parts hold.
-        "concat(lpad(string(length(customer_id)), 10, '0'), customer_id, lane) AS pair",
-        f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group",
+    tracked = F.lit(math.ceil(14 / share))
+    # The sketch takes plain text. A leading length keeps the two parts apart whatever characters they hold.
+    pair = F.concat(F.length("customer_id").cast("string"), F.lit(":"), "customer_id", "lane")
+    partial = summarise(
+        clean.dropna(subset=["customer_id", "lane"]).withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS),
+        ["merge_group"],
+        rows=F.count("*"),
+        sketch=F.call_function("approx_top_k_accumulate", pair, tracked),
+    )
+    combined = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    estimates = (
+        summarise(partial, [], total_bookings=F.sum("rows"), sketch=combined)
+        .where("total_bookings > 0")
+        .select("total_bookings", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)))
     )
-    partial = summarise(pairs, ["merge_group"], rows="count(*)", sketch=f"approx_top_k_accumulate(pair, {tracked})")
-    merged = summarise(partial, [], total_bookings="sum(rows)", sketch=f"approx_top_k_combine(sketch, {tracked})")
-    return (
-        merged.where("total_bookings > 0")
-        .selectExpr("total_bookings", f"inline(approx_top_k_estimate(sketch, {tracked}))")
-        .where(f"count >= total_bookings * {share}BD")
-        .selectExpr(
-            "substr(item, 11, int(left(item, 10))) AS customer_id",
-            "substr(item, 11 + int(left(item, 10))) AS lane",
-            "count AS approx_bookings",
-            "total_bookings",
-        )
+    pieces = F.split("item", ":", 2)
+    length, text = pieces[0].cast("int"), pieces[1]
+    return estimates.where(F.col("count") >= F.col("total_bookings") * Decimal(str(share))).select(
+        F.left(text, length).alias("customer_id"),
+        F.substr(text, length + 1).alias("lane"),
+        F.col("count").alias("approx_bookings"),
+        "total_bookings",
     )
 
 

@@ -1,4 +1,4 @@
-"""Session helpers: the shared scratch folder, lineage cuts and concurrent writes."""
+"""Session helpers: the shared scratch folder, lineage cuts and concurrent actions."""
 
 import json
 import tempfile
@@ -20,6 +20,7 @@ def build_session(app_name: str = "freightlens") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
 
@@ -30,14 +31,14 @@ def shared_folder(spark: SparkSession) -> str:
     It is the session's ``spark.checkpoint.dir``. Only a single-machine session may leave that unset.
     """
     context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        folder = tempfile.mkdtemp(prefix="freightlens-")
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None:
-            if context.master.split("[")[0] != "local":
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-            folder = tempfile.mkdtemp(prefix="freightlens-")
         context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -54,7 +55,8 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Write ``rows`` as Parquet to the shared folder and read them back.
 
-    Unlike a checkpoint, the result has a true size for planning joins, and can be read in parts.
+    Unlike a checkpoint, the result can be read in parts, and it has a true size, by which Spark
+    chooses between broadcasting it and a shuffle join.
     """
     folder = scratch_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder, partitionBy=list(partition_by) or None)

@@ -18,8 +18,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
-    def create(self) -> None:
-        self._files.mkdirs(self._location)
+    def names(self) -> list[str]:
+        """What the folder holds; nothing if it does not exist."""
+        entries = self._files.listStatus(self._location) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._entry(name))

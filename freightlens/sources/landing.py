@@ -4,14 +4,27 @@ A delivery is a single file, or a folder ``delivery=<name>.parts`` whose part fi
 parallel. Either way its lines are credited to the delivery's name.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cache
 
-from freightlens.functions.json_objects import parse_object, typed_value
-from freightlens.functions.text import named, quote
-from freightlens.schemas import BOOKING_FIELDS, ddl
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from freightlens.functions.columns import computed_once
+from freightlens.functions.json_objects import finite, parse_record
+from freightlens.schemas import BOOKING_FIELDS
 from freightlens.sources.files import Folder
+from freightlens.sources.inputs import read_input
+from freightlens.sources.warehouse import Warehouse
+
+_DELIVERY = "delivery"
+_PARTS = ".parts"
 
-IS_BLANK = f"line_text RLIKE {quote(r'^[ \t]*+\z')}"
+
+def land_waiting_lines(data_dir: str, warehouse: Warehouse) -> str:
+    """Turn the input table ``landing_lines`` into files in the warehouse's landing folder, and return that."""
+    folder = warehouse.path("bronze", "landing")
+    lay_out_deliveries(read_input(warehouse.spark, data_dir, "landing_lines"), folder)
+    return folder
 
 
 def lay_out_deliveries(lines: DataFrame, folder: str) -> None:
@@ -19,15 +32,15 @@ def lay_out_deliveries(lines: DataFrame, folder: str) -> None:
     spark = lines.sparkSession
     if Folder(spark, folder).exists():
         present = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-        lines = lines.join(present.selectExpr(f"{_delivery_name()} AS file_name"), "file_name", "left_anti")
+        lines = lines.join(present.select(_delivery_name().alias("file_name")), "file_name", "left_anti")
     (
-        lines.selectExpr("concat(url_encode(file_name), '.parts') AS delivery", "line_id", "line_text")
+        lines.select(F.concat(F.url_encode("file_name"), F.lit(_PARTS)).alias(_DELIVERY), "line_id", "line_text")
         # Rebalancing gathers small deliveries and splits a very large one over several tasks.
-        .hint("rebalance", "delivery")
-        .sortWithinPartitions("delivery", "line_id")
+        .hint("rebalance", _DELIVERY)
+        .sortWithinPartitions(_DELIVERY, "line_id")
         .drop("line_id")
         .write.mode("append")
-        .partitionBy("delivery")
+        .partitionBy(_DELIVERY)
         .text(folder)
     )
 
@@ -46,26 +59,32 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _credited(reader.text(folder))
 
 
+def is_blank_line() -> Column:
+    """Whether ``line_text`` holds nothing but spaces and tabs."""
+    return F.ltrim("line_text", F.lit(" \t")) == ""
+
+
 def parse_bookings(lines: DataFrame) -> DataFrame:
-    """Add the booking fields of each ``line_text``, and ``is_object``: whether it is one JSON object.
-
-    Values are first taken as text and then typed one by one, so that a quoted number is still a
-    number and one unfit value does not cost the rest of the line.
-    """
-    as_text = f"struct<{ddl(dict.fromkeys(BOOKING_FIELDS, 'string'))}>"
-    fields = {name: typed_value(f"_booking.{name}", kind) for name, kind in BOOKING_FIELDS.items()}
-    return lines.selectExpr("*", f"{parse_object('line_text', as_text)} AS _booking").selectExpr(
-        *lines.columns, "_booking IS NOT NULL AS is_object", *named(fields)
-    )
+    """Add the booking fields of each ``line_text``, and ``is_object``: whether it is one JSON object."""
+    record, fields = _booking_columns()
+    return lines.withColumn("_record", record).withColumns(fields).drop("_record")
+
+
+@cache
+def _booking_columns() -> tuple[Column, dict[str, Column]]:
+    record = F.col("_record")
+    fields = {name: finite(record[name]) if kind == "double" else record[name] for name, kind in BOOKING_FIELDS.items()}
+    return computed_once(parse_record(F.col("line_text"), BOOKING_FIELDS)), {"is_object": record.isNotNull(), **fields}
 
 
 def _credited(text: DataFrame) -> DataFrame:
-    return text.selectExpr("value AS line_text", f"{_delivery_name()} AS source_file")
+    return text.select(F.col("value").alias("line_text"), _delivery_name().alias("source_file"))
 
 
-def _delivery_name() -> str:
-    folder = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-    encoded = f"substr({folder}, {len('delivery=') + 1}, length({folder}) - {len('delivery=.parts')})"
+def _delivery_name() -> Column:
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    opening = f"{_DELIVERY}="
+    encoded = F.substring(folder, len(opening) + 1, F.length(folder) - len(opening + _PARTS))
     # The name is escaped three times: on laying it out, as a partition value, and as part of a URI.
-    decoded = f"url_decode(url_decode(url_decode({encoded})))"
-    return f"IF({folder} LIKE 'delivery=%.parts', {decoded}, _metadata.file_name)"
+    decoded = F.url_decode(F.url_decode(F.url_decode(encoded)))
+    return F.when(folder.startswith(opening) & folder.endswith(_PARTS), decoded).otherwise(F.col("_metadata.file_name"))

@@ -14,7 +14,7 @@ class ModelRegistry:
 
     def __init__(self, warehouse: Warehouse, name: str):
         self.spark = warehouse.spark
-        self._versions = VersionedFolder(warehouse.spark, warehouse.path("ml", name))
+        self._versions = VersionedFolder(warehouse.spark, warehouse.path("models", name))
 
     def register(self, model: PipelineModel, notes: dict, report: str = "") -> int:
         """Save a model as the next version, and return its number."""
@@ -31,13 +31,13 @@ class ModelRegistry:
         return self._versions.current().number or None
 
     def load(self, version: int) -> PipelineModel:
-        return PipelineModel.load(f"{self._folder(version)}/model")
+        return PipelineModel.load(f"{self._versions.folder(version)}/model")
 
     def notes(self, version: int) -> dict:
         return self._versions.version(version).notes
 
     def report(self, version: int) -> str:
-        return Folder(self.spark, self._folder(version)).read_text(_REPORT)
+        return Folder(self.spark, self._versions.folder(version)).read_text(_REPORT)
 
     def point(self, alias: str, version: int) -> None:
         """Move an alias, to promote a version or to go back to an earlier one."""
@@ -51,6 +51,3 @@ class ModelRegistry:
 
     def _alias(self, alias: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self._versions.path}/aliases/{alias}")
-
-    def _folder(self, version: int) -> str:
-        return self._versions.locations(self._versions.version(version))[0]

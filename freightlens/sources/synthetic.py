@@ -8,12 +8,13 @@ import datetime
 import math
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from freightlens.functions.bookings import SIZE_IN_MODE_UNIT
+from freightlens.functions.bookings import size_in_mode_unit
+from freightlens.functions.columns import by_code
 from freightlens.functions.random import poisson, standard_normal, uniform, weighted_choice
-from freightlens.functions.text import by_code, named, quote
-from freightlens.functions.times import SECONDS_PER_DAY, format_utc
+from freightlens.functions.times import SECONDS_PER_DAY, format_utc, utc_midnight
 from freightlens.schemas import BOOKING_FIELDS
 
 FIRST_DAY = datetime.date(2025, 1, 1)
@@ -24,7 +25,13 @@ CUSTOMERS = 220
 # Mode: share of bookings, and the range of allotments in the mode's unit.
 MODES = {"AIR": (0.30, 5000, 20000), "OCEAN": (0.20, 20, 60), "ROAD": (0.50, 8, 13.6)}
 # Channel: share of bookings, and the chance that a simple booking is right first time.
-CHANNELS = {"API": (0.34, 0.965), "EDI": (0.28, 0.955), "PORTAL": (0.14, 0.91), "EMAIL": (0.16, 0.76), "FAX_OCR": (0.08, 0.64)}
+CHANNELS = {
+    "API": (0.34, 0.965),
+    "EDI": (0.28, 0.955),
+    "PORTAL": (0.14, 0.91),
+    "EMAIL": (0.16, 0.76),
+    "FAX_OCR": (0.08, 0.64),
+}
 # Customer type: share of bookings.
 CUSTOMER_TYPES = {"SPARE_PARTS": 0.40, "SAMPLES": 0.18, "PRODUCTION": 0.27, "HEALTHCARE": 0.15}
 # Hub: share of lane ends, and country.
@@ -48,9 +55,9 @@ HUBS = {
 # Service levels, all equally likely but for healthcare's leaning to the controlled one.
 SERVICE_CODES = ("EXP-09", "EXP-12", "STD-EOD", "ECON-48", "HEALTH-CTRL", "SAME-DAY")
 # Flag: the chance that a failed booking has it. Customs papers matter only across a border.
-FLAG_CHANCES = {"missing_address": 0.35, "missing_customs_doc": 0.40, "wrong_weight": 0.30, "missing_service_code": 0.25}
+FLAG_CHANCES = {"missing_address": 0.35, "missing_customs_doc": 0.4, "wrong_weight": 0.3, "missing_service_code": 0.25}
 
-# What a clerk writes about a failed booking. The first condition that holds picks the wordings.
+# What a clerk writes about a failed booking. The first of these columns that is true picks the wordings.
 CLERK_NOTES = {
     "missing_customs_doc": (
         "Broker is still waiting for the invoice.",
@@ -72,30 +79,30 @@ CLERK_NOTES = {
         "The service asked for is not sold on this lane.",
         "Two different service levels are named.",
     ),
-    "NOT first_time_right": (
+    "failed": (
         "Looks like a duplicate of this morning's order.",
         "Goods will be ready only after the cut-off.",
         "Batteries inside, but no hazmat form.",
     ),
 }
 
-# Gives the expression of a uniform value that is independent for each purpose named.
-type Dice = Callable[[str], str]
+# Gives a uniform value that is independent for each purpose named.
+type Dice = Callable[[str], Column]
 
 
 def generate_bookings(spark: SparkSession, rows: int, seed: int = 1, partitions: int | None = None) -> DataFrame:
     """``rows`` raw bookings, each with a ``record_id``. No shuffle is needed."""
 
-    def dice(purpose: str) -> str:
-        return uniform(f"id, {quote(purpose)}", seed)
+    def dice(purpose: str) -> Column:
+        return uniform("record_id", F.lit(purpose), seed=seed)
 
-    # Each expression may use the names defined before it.
-    columns = _parties(dice) | _timing(dice) | _cargo(dice) | _outcome(dice)
-    bookings = spark.range(0, rows, numPartitions=partitions).selectExpr("id", *named(columns))
-    return bookings.selectExpr("id AS record_id", *(f"cast({name} AS {kind}) AS {name}" for name, kind in BOOKING_FIELDS.items()))
+    bookings = spark.range(0, rows, numPartitions=partitions).toDF("record_id")
+    for step in (_with_parties, _with_timing, _with_cargo, _with_defects, _with_fallout):
+        bookings = step(bookings, dice)
+    return bookings.select("record_id", *(F.col(name).cast(kind) for name, kind in BOOKING_FIELDS.items()))
 
 
-def _parties(dice: Dice) -> dict[str, str]:
+def _with_parties(bookings: DataFrame, dice: Dice) -> DataFrame:
     """Who books what through which channel. A few customers and lanes dominate."""
     customers = {f"CUST-{rank:04d}": (rank + 3) ** -0.85 for rank in range(CUSTOMERS)}
     # A lane that would end where it starts is redirected to any hub, so a few such lanes remain.
@@ -104,35 +111,44 @@ def _parties(dice: Dice) -> dict[str, str]:
         for origin, (start, _) in HUBS.items()
         for destination, (end, _) in HUBS.items()
     }
-    any_service = weighted_choice(dice("service"), dict.fromkeys(SERVICE_CODES, 1))
-    return {
-        "booking_id": "format_string('BK-%012d', id)",
+    lane = weighted_choice(dice("lane"), lanes)
+    drawn = {
+        "booking_id": F.format_string("BK-%012d", "record_id"),
         "mode": weighted_choice(dice("mode"), _entry(MODES, 0)),
         "channel": weighted_choice(dice("channel"), _entry(CHANNELS, 0)),
         "customer_id": weighted_choice(dice("customer"), customers),
         "customer_type": weighted_choice(dice("customer type"), CUSTOMER_TYPES),
-        "lane": weighted_choice(dice("lane"), lanes),
-        "origin_hub": "split_part(lane, '-', 1)",
-        "destination_hub": "split_part(lane, '-', 2)",
-        "origin_country": _lookup("origin_hub", _entry(HUBS, 1)),
-        "destination_country": _lookup("destination_hub", _entry(HUBS, 1)),
-        "is_international": "origin_country <> destination_country",
-        "service_code": f"IF(customer_type = 'HEALTHCARE' AND {dice('controlled')} < 0.6, 'HEALTH-CTRL', {any_service})",
+        "origin_hub": F.substring_index(lane, "-", 1),
+        "destination_hub": F.substring_index(lane, "-", -1),
+    }
+    origin, destination = (by_code(F.col(hub), _entry(HUBS, 1)) for hub in ("origin_hub", "destination_hub"))
+    controlled = (F.col("customer_type") == "HEALTHCARE") & (dice("controlled") < 0.6)
+    any_service = weighted_choice(dice("service"), dict.fromkeys(SERVICE_CODES, 1))
+    following = {
+        "origin_country": origin,
+        "destination_country": destination,
+        "is_international": origin != destination,
+        "service_code": F.when(controlled, "HEALTH-CTRL").otherwise(any_service),
     }
+    return bookings.withColumns(drawn).withColumns(following)
 
 
-def _timing(dice: Dice) -> dict[str, str]:
+def _with_timing(bookings: DataFrame, dice: Dice) -> DataFrame:
     """Bookings come between 06:00 and 20:00, most on weekdays in late autumn, a few days before departure."""
-    days = [FIRST_DAY + datetime.timedelta(offset) for offset in range(DAYS)]
-    day = weighted_choice(dice("day"), {day.isoformat(): _busyness(day) for day in days})
-    return {
-        "booked_at": f"unix_date(date({day})) * {SECONDS_PER_DAY}L + floor(3600 * (6 + 14 * {dice('hour')}))",
+    busyness = {offset: _busyness(FIRST_DAY + datetime.timedelta(offset)) for offset in range(DAYS)}
+    midnight = utc_midnight(F.date_add(F.lit(FIRST_DAY), weighted_choice(dice("day"), busyness)))
+    booked_at, notice = F.col("booked_at"), F.col("notice")
+    drawn = {
+        "booked_at": F.unix_seconds(midnight) + F.floor(3600 * (6 + 14 * dice("hour"))),
         # The sum of two exponential waits is gamma distributed with shape 2.
-        "notice": f"least(45D, -2.6 * ln({dice('first wait')} * {dice('second wait')}))",
-        "booking_ts": format_utc("timestamp_seconds(booked_at)"),
-        "departure_ts": format_utc(f"timestamp_seconds(booked_at + floor(notice * {SECONDS_PER_DAY}))"),
-        "lead_time_days": "round(notice, 2)",
+        "notice": _clipped(-2.6 * F.ln(dice("first wait") * dice("second wait")), 0, 45),
     }
+    following = {
+        "booking_ts": format_utc(F.timestamp_seconds(booked_at)),
+        "departure_ts": format_utc(F.timestamp_seconds(booked_at + F.floor(notice * SECONDS_PER_DAY))),
+        "lead_time_days": F.round(notice, 2),
+    }
+    return bookings.withColumns(drawn).withColumns(following)
 
 
 def _busyness(day: datetime.date) -> float:
@@ -140,44 +156,62 @@ def _busyness(day: datetime.date) -> float:
     return season if day.isoweekday() <= 5 else 0.35 * season
 
 
-def _cargo(dice: Dice) -> dict[str, str]:
+def _with_cargo(bookings: DataFrame, dice: Dice) -> DataFrame:
     """Log-normal weights, their size in each mode's unit, and an allotment to book against."""
-    least, most = (_lookup("mode", _entry(MODES, position)) for position in (1, 2))
-    return {
-        "weight_kg": f"round(least(2500D, greatest(0.2D, exp(2.4 + {standard_normal(dice('size'), dice('angle'))}))), 2)",
-        "volume_m3": f"round(weight_kg / (80 + 240 * {dice('density')}), 4)",
-        "teu": "IF(mode = 'OCEAN', round(volume_m3 / 33, 4), 0D)",
-        "ldm": "IF(mode = 'ROAD', round(volume_m3 / 1.76, 3), 0D)",
-        "chargeable_kg": "IF(mode = 'AIR', round(greatest(weight_kg, volume_m3 * 167), 2), 0D)",
-        "booked_capacity": SIZE_IN_MODE_UNIT,
-        "available_capacity": f"round({least} + ({most} - {least}) * {dice('allotment')}, 4)",
+    mode, weight, volume = F.col("mode"), F.col("weight_kg"), F.col("volume_m3")
+    least, most = (by_code(mode, _entry(MODES, position)) for position in (1, 2))
+    any_weight = F.exp(2.4 + standard_normal(dice("size"), dice("angle")))
+    units = {
+        "teu": F.when(mode == "OCEAN", F.round(volume / 33, 4)).otherwise(0.0),
+        "ldm": F.when(mode == "ROAD", F.round(volume / 1.76, 3)).otherwise(0.0),
+        "chargeable_kg": F.when(mode == "AIR", F.round(F.greatest(weight, volume * 167), 2)).otherwise(0.0),
     }
+    return (
+        bookings.withColumn("weight_kg", F.round(_clipped(any_weight, 0.2, 2500), 2))
+        .withColumn("volume_m3", F.round(weight / (80 + 240 * dice("density")), 4))
+        .withColumns(units)
+        .withColumn("booked_capacity", size_in_mode_unit())
+        .withColumn("available_capacity", F.round(least + (most - least) * dice("allotment"), 4))
+    )
 
 
-def _outcome(dice: Dice) -> dict[str, str]:
-    """Manual channels and demanding shipments fail more often, and failures bring changes and fallout."""
-    hurdles = "0.06 * int(is_international) + 0.04 * int(customer_type = 'HEALTHCARE') + 0.03 * int(mode = 'AIR')"
-    flags = {flag: f"NOT first_time_right AND {dice(flag)} < {chance}" for flag, chance in FLAG_CHANCES.items()}
-    flags["missing_customs_doc"] += " AND is_international"
-    notes = " ".join(
-        f"WHEN {condition} THEN {weighted_choice(dice('wording'), dict.fromkeys(wordings, 1))}"
-        for condition, wordings in CLERK_NOTES.items()
+def _with_defects(bookings: DataFrame, dice: Dice) -> DataFrame:
+    """Manual channels and demanding shipments fail more often. Only failed bookings have flags and notes."""
+    hurdles = (
+        _extra(0.06, F.col("is_international"))
+        + _extra(0.04, F.col("customer_type") == "HEALTHCARE")
+        + _extra(0.03, F.col("mode") == "AIR")
+    )
+    flags = {flag: F.col("failed") & (dice(flag) < chance) for flag, chance in FLAG_CHANCES.items()}
+    flags["missing_customs_doc"] &= F.col("is_international")
+    notes = [
+        F.when(F.col(flag), weighted_choice(dice("wording"), dict.fromkeys(wordings, 1)))
+        for flag, wordings in CLERK_NOTES.items()
+    ]
+    return (
+        bookings.withColumn("failed", dice("right") >= by_code(F.col("channel"), _entry(CHANNELS, 1)) - hurdles)
+        .withColumns({"first_time_right": ~F.col("failed"), **flags})
+        .withColumn("defect_reason", F.coalesce(*notes, F.lit("")))
     )
-    return {
-        "first_time_right": f"{dice('right')} < {_lookup('channel', _entry(CHANNELS, 1))} - ({hurdles})",
-        **flags,
-        "usual_changes": "IF(first_time_right, 0.05D, 1.4D) + IF(channel IN ('EMAIL', 'FAX_OCR'), 0.3D, 0D)",
-        "amendment_count": poisson(dice("changes"), "usual_changes"),
-        "cancelled": f"{dice('cancel')} < 0.015 + IF(first_time_right, 0, 0.05) + IF(notice > 20, 0.02, 0)",
-        "no_show": f"NOT cancelled AND {dice('no-show')} < 0.008 + IF(first_time_right, 0, 0.03)",
-        "defect_reason": f"CASE {notes} ELSE '' END",
-    }
 
 
-def _entry(table: Mapping[str, tuple], position: int) -> dict:
-    return {code: entries[position] for code, entries in table.items()}
+def _with_fallout(bookings: DataFrame, dice: Dice) -> DataFrame:
+    """Failed bookings are changed, withdrawn and left undelivered more often than others."""
+    failed, changes = F.col("failed"), dice("changes")
+    usual_changes = F.when(failed, poisson(changes, 1.4)).otherwise(poisson(changes, 0.05))
+    retyped = F.when(F.col("channel").isin("EMAIL", "FAX_OCR"), poisson(dice("retyping"), 0.3)).otherwise(0)
+    cancelled = dice("cancel") < 0.015 + _extra(0.05, failed) + _extra(0.02, F.col("notice") > 20)
+    no_show = ~cancelled & (dice("no-show") < 0.008 + _extra(0.03, failed))
+    return bookings.withColumns({"amendment_count": usual_changes + retyped, "cancelled": cancelled, "no_show": no_show})
+
+
+def _extra(amount: float, condition: Column) -> Column:
+    return F.when(condition, amount).otherwise(0.0)
 
 
-def _lookup(column: str, values: Mapping[str, str | float]) -> str:
-    literals = {code: quote(value) if isinstance(value, str) else f"{value}D" for code, value in values.items()}
-    return by_code(column, literals)
+def _clipped(value: Column, least: float, most: float) -> Column:
+    return F.least(F.greatest(value, F.lit(least)), F.lit(most))
+
+
+def _entry(table: Mapping[str, tuple], position: int) -> dict:
+    return {code: entries[position] for code, entries in table.items()}

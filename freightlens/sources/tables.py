@@ -10,6 +10,7 @@ import json
 import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -62,6 +63,10 @@ class VersionedFolder:
     def locations(self, version: Version) -> list[str]:
         return [f"{self.path}/{folder}" for folder in version.folders]
 
+    def folder(self, number: int | None = None) -> str:
+        """Where a version, by default the current one, was written."""
+        return self.locations(self._published(number))[-1]
+
     def includes(self, step: Step) -> bool:
         """Whether this step or a later one of the same job has been published."""
         last = self.current().positions.get(step.job)
@@ -94,6 +99,12 @@ class VersionedFolder:
         earlier = {path for number in range(1, current.number) for path in self.locations(self.version(number))}
         return sorted(earlier - set(self.locations(current)))
 
+    def _published(self, number: int | None = None) -> Version:
+        version = self.version(number) if number else self.current()
+        if not version.number:
+            raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
+        return version
+
 
 class Table(VersionedFolder):
     """A Parquet table. A DataFrame read from it stays on the version that was current at the time."""
@@ -105,28 +116,26 @@ class Table(VersionedFolder):
         """Only the rows that the newest version added."""
         return self._read(slice(-1, None))
 
-    def replace(self, rows: DataFrame, step: Step | None = None, notes: Callable[[], dict] = dict) -> "Table":
+    def replace(self, rows: DataFrame, step: Step | None = None, notes: Callable[[], dict] = dict) -> Self:
         """Make ``rows`` the table's contents. ``notes`` is called once they are written."""
         self.publish(lambda folder: _write_parquet(rows, folder) | notes(), step=step)
         return self
 
-    def append(self, rows: DataFrame, step: Step | None = None) -> "Table":
+    def append(self, rows: DataFrame, step: Step | None = None) -> Self:
         """Add rows without touching the earlier ones."""
         self.publish(lambda folder: _write_parquet(rows, folder), keep_earlier=True, step=step)
         return self
 
-    def create_if_absent(self, rows: DataFrame) -> "Table":
+    def create_if_absent(self, rows: DataFrame) -> Self:
         return self if self.exists() else self.replace(rows)
 
-    def compact(self) -> "Table":
+    def compact(self) -> Self:
         """Rewrite many small appends as evenly sized files."""
         notes = self.current().notes
         return self.replace(self.read().hint("rebalance"), notes=lambda: notes)
 
     def _read(self, folders: slice) -> DataFrame:
-        version = self.current()
-        if not version.number:
-            raise FileNotFoundError(f"The table at {self.path} has not been written yet.")
+        version = self._published()
         schema = StructType.fromJson(version.notes["schema"])
         return self.spark.read.schema(schema).parquet(*self.locations(version)[folders])
 

@@ -1,9 +1,11 @@
 """The output location: one folder per layer, one subfolder per table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
 
-from freightlens.functions.text import quote
 from freightlens.session import scratch_folder
+from freightlens.sources.files import Folder
 from freightlens.sources.tables import Table, VersionedFolder
 
 LAYERS = {
@@ -11,9 +13,11 @@ LAYERS = {
     "silver": "Typed bookings that passed the quality rules.",
     "gold": "Volume and quality marts, dashboards and classified defects.",
     "serving": "Keyed tables for the operational application.",
-    "ml": "Models and their scores.",
+    "ml": "Scores, queues and classifier answers.",
 }
 
+_EXPORTS = "exports"
+
 
 class Warehouse:
     """Everything the jobs write, under one root.
@@ -34,26 +38,31 @@ class Warehouse:
 
     def export(self, name: str) -> VersionedFolder:
         """Files meant for people and other systems: JSON, CSV and text reports."""
-        return VersionedFolder(self.spark, self.path("exports", name))
+        return VersionedFolder(self.spark, self.path(_EXPORTS, name))
 
     def stream_checkpoint(self, name: str) -> str:
         return self.path("_checkpoints", name)
 
-    def expose(self, layer: str, name: str, query: str, comment: str) -> DataFrame:
-        """Point the catalog view ``<layer>.<name>`` at a query, creating the layer's namespace if absent."""
+    def superseded(self) -> list[str]:
+        """The folders of tables and exports that later versions have replaced, for a retention job to expire."""
+        layers = [Folder(self.spark, f"{self.root}/{layer}") for layer in (*LAYERS, _EXPORTS)]
+        outputs = [VersionedFolder(self.spark, f"{layer.path}/{name}") for layer in layers for name in layer.names()]
+        return [folder for output in outputs for folder in output.superseded()]
+
+    def expose(self, layer: str, name: str, folder: str, comment: str, columns: Sequence[str] = ("*",)) -> str:
+        """Point the catalog view ``<layer>.<name>`` at a Parquet folder, and return the view's name.
+
+        The layer's namespace is created if it is absent.
+        """
         self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {layer} COMMENT {quote(LAYERS[layer])} LOCATION {quote(f'{self.root}/{layer}')}"
+            f"CREATE DATABASE IF NOT EXISTS {layer} COMMENT :comment LOCATION :location",
+            {"comment": LAYERS[layer], "location": f"{self.root}/{layer}"},
         )
-        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} COMMENT {quote(comment)} AS {query}")
-        return self.spark.table(f"{layer}.{name}")
+        query = f"SELECT {', '.join(columns)} FROM parquet.`{folder.replace('`', '``')}`"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} COMMENT :comment AS {query}", {"comment": comment})
+        return f"{layer}.{name}"
 
-    def expose_table(self, layer: str, name: str) -> DataFrame:
+    def expose_table(self, layer: str, name: str) -> str:
         """Make the current version of a fully refreshed table available to SQL users under its own name."""
         table = self.table(layer, name)
-        return self.expose(layer, name, scan(table), table.current().notes.get("comment", ""))
-
-
-def scan(source: Table | str) -> str:
-    """SQL that reads a Parquet folder, or the current version of a fully refreshed table."""
-    (folder,) = source.locations(source.current()) if isinstance(source, Table) else [source]
-    return f"SELECT * FROM parquet.`{folder.replace('`', '``')}`"
+        return self.expose(layer, name, table.folder(), table.current().notes.get("comment", ""))

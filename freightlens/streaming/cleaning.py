@@ -1,68 +1,66 @@
 """Cleaning bookings as they arrive: quality rules with running counts, and dropping resent copies."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from freightlens.functions.times import month_label, parse_utc
 from freightlens.operators.aggregate import summarise
 from freightlens.operators.expectations import survives
-from freightlens.plans.layers.clean import NON_NEGATIVE_WEIGHT, PROVENANCE, RULES, VALID_TIMESTAMPS, conform
+from freightlens.operators.keyed import rows_to_insert
+from freightlens.plans.layers.clean import NON_NEGATIVE_WEIGHT, PROVENANCE, RULES, VALID_TIMESTAMPS, admit, typed
 from freightlens.schemas import BOOKING_FIELDS
+from freightlens.session import stage
 from freightlens.sources.inputs import stream_input
 from freightlens.sources.tables import Step, Table
 from freightlens.sources.warehouse import Warehouse
-from freightlens.streaming.runner import drain_to_files, drain_to_table
-
-_FILE_COUNTS = {
-    "rows_in": "count(*)",
-    "dropped": f"count_if(({survives(RULES)}) IS NOT TRUE)",
-    "rows_written": f"count_if({survives(RULES)})",
-    "bad_timestamps": f"count_if({VALID_TIMESTAMPS.broken})",
-    "negative_weights": f"count_if({NON_NEGATIVE_WEIGHT.broken})",
-}
+from freightlens.streaming.runner import drain_to_table
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STREAMED_TABLE = "bookings_streamed"
 
 
 def clean_and_count(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append a raw stream to a clean table, and return the rule counts of each source file so far."""
-    clean = warehouse.table("silver", "bookings_streamed")
+    clean = warehouse.table("silver", STREAMED_TABLE)
+    file_counts = {
+        "rows_in": F.count("*"),
+        "dropped": F.count("*") - F.count_if(survives(RULES)),
+        "rows_written": F.count_if(survives(RULES)),
+        "bad_timestamps": F.count_if(VALID_TIMESTAMPS.broken),
+        "negative_weights": F.count_if(NON_NEGATIVE_WEIGHT.broken),
+    }
 
     def apply_batch(batch: DataFrame, counts: Table, step: Step) -> None:
-        clean.append(conform(batch).drop(*PROVENANCE), step)
-        running = summarise(batch, ["source_file"], **_FILE_COUNTS)
+        clean.append(admit(batch).drop(*PROVENANCE), step)
+        running = summarise(batch, ["source_file"], **file_counts)
         if counts.exists():
             both = counts.read().unionByName(running)
-            running = summarise(both, ["source_file"], **{name: f"sum({name})" for name in _FILE_COUNTS})
+            running = summarise(both, ["source_file"], **{name: F.sum(name) for name in file_counts})
         counts.replace(running, step)
 
-    return drain_to_table(raw, warehouse, "silver", "rule_counts_by_file", apply_batch)
+    return drain_to_table(typed(raw), warehouse, "silver", "rule_counts_by_file", apply_batch)
 
 
 def drop_resends(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append each version of a booking to a table the first time it is seen, and return the table.
 
-    A copy may come any time later, so the stream never forgets. To keep that affordable it remembers
-    a SHA-256 digest of the thirty fields rather than the fields, on disk rather than on the heap.
+    A copy may come any time later, so nothing can ever be forgotten. Stream state would grow without
+    bound on the executors and send all copies of a record to one task. Instead the table is its own
+    memory, and each batch folds its copies together before they are shuffled.
     """
-    # Adding zero turns a negative zero into the zero it equals.
-    by_value = [f"{name} + 0D AS {name}" if kind == "double" else name for name, kind in BOOKING_FIELDS.items()]
-    digest = f"unhex(sha2(to_json(struct({', '.join(by_value)})), 256)) AS _digest"
-    records = raw.where(survives(RULES)).selectExpr(*BOOKING_FIELDS, digest)
-    with _state_on_disk(raw.sparkSession):
-        return drain_to_files(records.dropDuplicates(["_digest"]).drop("_digest"), warehouse, "silver", "booking_versions")
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    chosen = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.set(_STATE_STORE, chosen)
+    records = raw.where(survives(RULES)).select(*BOOKING_FIELDS)
+    versions = drain_to_table(records, warehouse, "silver", "booking_versions", _append_new_versions)
+    return versions.select(*BOOKING_FIELDS)
+
+
+def _append_new_versions(batch: DataFrame, versions: Table, step: Step) -> None:
+    """Copies share their booking month. Files are sorted by it, so a batch reads only the months it holds."""
+    month = F.coalesce(month_label(parse_utc(F.col("booking_ts"))), F.lit("unreadable"))
+    records = batch.distinct().withColumn("month", month)
+    if versions.exists():
+        records = stage(records)
+        months = [row.month for row in records.select("month").distinct().collect()]
+        records = rows_to_insert(versions.read().where(F.col("month").isin(months)), records, list(BOOKING_FIELDS))
+    versions.append(records.sortWithinPartitions("month"), step)
 
 
 def run_stream_expectation_counts(

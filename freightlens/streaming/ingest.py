@@ -1,12 +1,12 @@
 """The bronze layer: every landed line, once, with the file it came in and the time it was loaded."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freightlens.operators.ranking import with_places
 from freightlens.schemas import BOOKING_FIELDS
 from freightlens.session import stage
-from freightlens.sources.inputs import read_input
-from freightlens.sources.landing import IS_BLANK, lay_out_deliveries, parse_bookings, stream_lines
+from freightlens.sources.landing import is_blank_line, land_waiting_lines, parse_bookings, stream_lines
 from freightlens.sources.warehouse import Warehouse
 from freightlens.streaming.runner import drain_to_files
 
@@ -16,11 +16,11 @@ BRONZE_COMMENT = "Every line that senders delivered, with its file and load time
 
 def bronze_rows(lines: DataFrame) -> DataFrame:
     """One row per line that is not blank. A malformed line keeps its text in ``corrupt_record``."""
-    return parse_bookings(lines.where(f"NOT {IS_BLANK}")).selectExpr(
+    return parse_bookings(lines.where(~is_blank_line())).select(
         *BOOKING_FIELDS,
-        "IF(is_object, NULL, line_text) AS corrupt_record",
+        F.when(~F.col("is_object"), F.col("line_text")).alias("corrupt_record"),
         "source_file",
-        "current_timestamp() AS ingest_ts",
+        F.current_timestamp().alias("ingest_ts"),
     )
 
 
@@ -43,16 +43,9 @@ def booking_history(bronze: DataFrame) -> DataFrame:
     )
 
 
-def land_input_lines(data_dir: str, warehouse: Warehouse) -> str:
-    """Turn the table of waiting lines into files in the warehouse's landing folder, and return that folder."""
-    landing_dir = warehouse.path("bronze", "landing")
-    lay_out_deliveries(read_input(warehouse.spark, data_dir, "landing_lines"), landing_dir)
-    return landing_dir
-
-
 def run_ingest_landing_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Land the waiting JSON files and stream them into the bronze table, each file once."""
     warehouse = Warehouse(spark, output_dir)
-    return ingest_landing(land_input_lines(data_dir, warehouse), warehouse, files_per_batch)
+    return ingest_landing(land_waiting_lines(data_dir, warehouse), warehouse, files_per_batch)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.functions import measures as m
+from freightlens.functions.columns import named
 from freightlens.functions.times import utc_midnight
 from freightlens.operators.aggregate import parts_of, summarise, summed_parts, values_from_parts
 from freightlens.operators.keyed import upsert
@@ -41,16 +42,16 @@ def follow_channel_quality(clean: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep each channel's quality current for a seven-day period starting at every UTC midnight.
 
     Bookings are summed per day first. Only those daily rows, not the bookings, are then copied into
-    the seven periods that cover them.
+    the seven periods that cover them. Bookings without a date lie in none.
     """
 
     def apply_batch(days: DataFrame, table: Table, _: Step) -> None:
-        period = F.window(F.expr(utc_midnight("booking_date")), "7 days", "1 day")
+        period = F.window(utc_midnight(F.col("booking_date")), "7 days", "1 day")
         periods = summarise(days, [period, "channel"], **summed_parts(_CHANNEL_QUALITY))
-        bounds = ("window.start AS period_start", "window.end AS period_end")
-        table.replace(periods.selectExpr(*bounds, "channel", *values_from_parts(_CHANNEL_QUALITY)))
+        bounds = {"period_start": F.col("window.start"), "period_end": F.col("window.end")}
+        table.replace(periods.select(*named(bounds), "channel", *named(values_from_parts(_CHANNEL_QUALITY))))
 
-    days = summarise(clean.where("booking_ts IS NOT NULL"), ["booking_date", "channel"], **parts_of(_CHANNEL_QUALITY))
+    days = summarise(clean, ["booking_date", "channel"], **parts_of(_CHANNEL_QUALITY))
     return drain_to_table(days, warehouse, "gold", "channel_quality_periods", apply_batch, output_mode="complete")
 
 

@@ -1,16 +1,19 @@
 """Feeding the keyed booking table from the booking stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freightlens.operators.keyed import upsert
 from freightlens.plans.layers.clean import conform, earliest_records
 from freightlens.plans.serving.bookings import STORE_TABLE, open_store, store_rows, with_inserted_flag
-from freightlens.session import cut_lineage
+from freightlens.session import stage
 from freightlens.sources.inputs import stream_input
 from freightlens.sources.tables import Step, Table
 from freightlens.sources.warehouse import Warehouse
 from freightlens.streaming.runner import drain_to_table
 
+_JOB = "stream"
+
 
 def insert_first_arrivals(arrivals: DataFrame, store: Table, step: Step) -> None:
     """Add the earliest record of every booking in a batch that the store lacks.
@@ -21,17 +24,17 @@ def insert_first_arrivals(arrivals: DataFrame, store: Table, step: Step) -> None
     """
     if store.includes(step):
         return
-    stored = store.read()
-    held = stored.selectExpr("booking_id", "written_by AS held_by", "struct(ingest_ts, record_id) AS held_arrival")
-    first = cut_lineage(
-        earliest_records(arrivals)
-        .join(held, "booking_id", "left")
-        .where("held_by IS NULL OR (held_by = 'stream' AND struct(ingest_ts, record_id) < held_arrival)")
-    )
-    if first.where("held_by IS NOT NULL").isEmpty():
-        store.append(first.select(*stored.columns), step)
+    stored, offered = store.read(), stage(earliest_records(arrivals))
+    arrival = F.struct("ingest_ts", "record_id")
+    overtaken = (F.col("written_by") == _JOB) & (F.col("offered_arrival") < arrival)
+    # A small batch is broadcast, so that the store is only scanned.
+    held = stored.join(offered.select("booking_id", arrival.alias("offered_arrival")), "booking_id")
+    conflicts = stage(held.select("booking_id", overtaken.alias("overtaken")))
+    accepted = offered.join(conflicts.where("NOT overtaken"), "booking_id", "left_anti")
+    if conflicts.where("overtaken").isEmpty():
+        store.append(accepted, step)
     else:
-        store.replace(upsert(stored, first, ["booking_id"]), step)
+        store.replace(upsert(stored, accepted, ["booking_id"]), step)
 
 
 def run_stream_booking_store(
@@ -40,5 +43,5 @@ def run_stream_booking_store(
     """Insert each booking into the serving table when it first arrives, and ignore its later copies."""
     warehouse = Warehouse(spark, output_dir)
     open_store(data_dir, warehouse)
-    arrivals = store_rows(conform(stream_input(spark, data_dir, "raw_bookings", files_per_batch)), "stream")
+    arrivals = store_rows(conform(stream_input(spark, data_dir, "raw_bookings", files_per_batch)), _JOB)
     return with_inserted_flag(drain_to_table(arrivals, warehouse, "serving", STORE_TABLE, insert_first_arrivals))
