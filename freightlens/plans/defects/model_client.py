@@ -88,4 +88,5 @@ def ask_model(prompts: DataFrame, model: Callable[[str], str], tasks: int, calls
             for batch in batches:
                 yield batch[["defect_reason"]].assign(classification=list(pool.map(model, batch["prompt"])))
 
-    return prompts.repartition(tasks, "defect_reason").mapInPandas(answer, "defect_reason string, classification string")
+    shares = prompts.repartition(tasks, "defect_reason")
+    return shares.mapInPandas(answer, "defect_reason string, classification string")

@@ -115,7 +115,8 @@ class Encoding:
         overall = self.class_sizes[1] / self.rows
 
         def rate_lookup(feature: str) -> str:
-            seen = [(term.positives + prior_rows * overall) / (term.rows + prior_rows) for term in self.terms_of(feature)]
+            terms = self.terms_of(feature)
+            seen = [(term.positives + prior_rows * overall) / (term.rows + prior_rows) for term in terms]
             return f"array({', '.join(f'{rate!r}D' for rate in [*seen, overall])})[int({feature}_index)]"
 
         indexer = StringIndexerModel.from_arrays_of_labels(

@@ -76,8 +76,8 @@ def classification_report(confusion: DataFrame, keys: Sequence[str] = _BY_VERSIO
     both, total = classes.values(), tn + fp + fn + tp
     overall = {
         "accuracy": {"precision": F.lit(None), "recall": F.lit(None), "f1": _ratio(tn + tp, total)},
-        "macro avg": {score: sum(each[score] for each in both) / 2 for score in _SCORES},
-        "weighted avg": {score: _ratio(sum(each[score] * each["support"] for each in both), total) for score in _SCORES},
+        "macro avg": {name: sum(each[name] for each in both) / 2 for name in _SCORES},
+        "weighted avg": {name: _ratio(sum(each[name] * each["support"] for each in both), total) for name in _SCORES},
     }
     entries = classes | {name: scores | {"support": total} for name, scores in overall.items()}
     return confusion.select(*keys, rows_of({"entry": F.lit(name)} | figures for name, figures in entries.items()))

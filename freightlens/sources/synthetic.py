@@ -197,12 +197,12 @@ def _with_defects(bookings: DataFrame, dice: Dice) -> DataFrame:
 
 def _with_fallout(bookings: DataFrame, dice: Dice) -> DataFrame:
     """Failed bookings are changed, withdrawn and left undelivered more often than others."""
-    failed, changes = F.col("failed"), dice("changes")
-    usual_changes = F.when(failed, poisson(changes, 1.4)).otherwise(poisson(changes, 0.05))
+    failed = F.col("failed")
+    changes = F.when(failed, poisson(dice("changes"), 1.4)).otherwise(poisson(dice("changes"), 0.05))
     retyped = F.when(F.col("channel").isin("EMAIL", "FAX_OCR"), poisson(dice("retyping"), 0.3)).otherwise(0)
     cancelled = dice("cancel") < 0.015 + _extra(0.05, failed) + _extra(0.02, F.col("notice") > 20)
     no_show = ~cancelled & (dice("no-show") < 0.008 + _extra(0.03, failed))
-    return bookings.withColumns({"amendment_count": usual_changes + retyped, "cancelled": cancelled, "no_show": no_show})
+    return bookings.withColumns({"amendment_count": changes + retyped, "cancelled": cancelled, "no_show": no_show})
 
 
 def _extra(amount: float, condition: Column) -> Column:

@@ -1,10 +1,14 @@
 import os
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
+from freightlens.schemas import INPUT_TABLES
+from freightlens.sources.files import Folder
 from freightlens.sources.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
+from tests.support import add_input_file
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +19,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         # Far from UTC and with daylight saving, so that any reliance on the session's zone shows.
         .config("spark.sql.session.timeZone", "America/St_Johns")
@@ -37,6 +43,34 @@ def odd_dir(tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """Input tables without any rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in INPUT_TABLES:
+        add_input_file(folder, name, [])
+    return str(folder)
+
+
+@pytest.fixture
+def stop_before(monkeypatch):
+    """Makes the job in its block stop just before the given version of a table would be published."""
+    publish = Folder.add_text
+
+    @contextmanager
+    def stopping(table, version=1):
+        def publish_or_stop(folder, name, text):
+            if folder.path.endswith(f"/{table}/_versions") and name == f"{version}.json":
+                raise InterruptedError("stopped by the test")
+            publish(folder, name, text)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Folder, "add_text", publish_or_stop)
+            yield
+
+    return stopping
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

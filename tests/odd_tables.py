@@ -74,80 +74,124 @@ _REPLIES = [
     None,
 ]
 
-_BROKEN_LINES = ["", " \t ", "id;mode", "{}", "[]", "7", '{"booking_id": "BK-cut', '{"booking_id": "BK-1"} and more', '{"Booking_ID": 1}']
+_BROKEN_LINES = [
+    "",
+    " \t ",
+    "id;mode",
+    "{}",
+    "[]",
+    "7",
+    '{"booking_id": "BK-cut',
+    '{"booking_id": "BK-1"} and more',
+    '{"Booking_ID": 1}',
+]
+_ODD_KEYS = [
+    {},
+    {},
+    {"weight_kg": "12 kg"},
+    {"lead_time_days": "2.5", "cancelled": "true"},
+    {"extra": {"mode": "x"}, "a:b": [""]},
+]
+_FILE_NAMES = ["plain.jsonl", "with space+plus%20.jsonl", "_hidden", ".dot", "süd/a=b*:.json", ""]
+_MOMENTS = [utc(2024, 12, 31, 23, 59, 59), utc(2025, 1, 1), utc(2025, 1, 2), utc(2025, 2, 2), utc(2025, 7, 1)]
 
 
-def write_odd_tables(folder):
-    rng = random.Random(5)
+class Picker(random.Random):
+    """Draws field values from the pools; about one in twelve is null."""
 
-    def value(name, kind):
-        if rng.random() < 0.08:
+    def value(self, name, kind):
+        if self.random() < 0.08:
             return None
-        if kind == "timestamp":
-            return moment()
-        return rng.choice(_POOLS.get(name) or {"double": _AMOUNTS, "boolean": [True, False], "int": [0, 1]}[kind])
+        by_kind = {"double": _AMOUNTS, "boolean": [True, False], "int": [0, 1], "timestamp": _MOMENTS}
+        return self.choice(_POOLS[name] if name in _POOLS and kind != "timestamp" else by_kind[kind])
+
+    def row(self, fields):
+        return {name: self.value(name, kind) for name, kind in fields.items()}
 
-    def row(fields):
-        return {name: value(name, kind) for name, kind in fields.items()}
+    def moment(self):
+        return self.choice(_MOMENTS)
 
-    def moment():
-        return rng.choice([utc(2024, 12, 31, 23, 59, 59), utc(2025, 1, 1), utc(2025, 1, 2), utc(2025, 2, 2), utc(2025, 7, 1)])
+    def with_copies(self, rows):
+        return rows + self.sample(rows, len(rows) // 5)
 
-    def with_copies(rows):
-        return rows + rng.sample(rows, len(rows) // 5)
 
-    def write(name, rows):
-        rows = rng.sample(rows, len(rows))
+def write_odd_tables(folder):
+    """Write every input table as three files with their rows in no order."""
+    pick = Picker(5)
+    histories = (raw_bookings, landing_lines, defect_replies, score_requests, prediction_log)
+    for build in (*histories, booking_store, kpi_store, hubs):
+        rows = build(pick)
+        rows = pick.sample(rows, len(rows))
         for part in range(3):
-            add_input_file(folder, name, rows[part::3])
-
-    bookings = with_copies([row(BOOKING_FIELDS) for _ in range(500)])
-    write(
-        "raw_bookings",
-        [
-            booking | {"record_id": number, "source_file": rng.choice(["a.jsonl", "b.jsonl", ""]), "ingest_ts": moment()}
-            for number, booking in enumerate(bookings, -50)
-        ],
-    )
+            add_input_file(folder, build.__name__, rows[part::3])
+    return str(folder)
+
+
+def raw_bookings(pick):
+    bookings = pick.with_copies([pick.row(BOOKING_FIELDS) for _ in range(500)])
+    files = ["a.jsonl", "b.jsonl", ""]
+    return [
+        booking | {"record_id": number, "source_file": pick.choice(files), "ingest_ts": pick.moment()}
+        for number, booking in enumerate(bookings, -50)
+    ]
 
-    odd_keys = [{}, {}, {"weight_kg": "12 kg"}, {"lead_time_days": "2.5", "cancelled": "true"}, {"extra": {"mode": "x"}, "a:b": [""]}]
-    lines = with_copies([json.dumps(row(BOOKING_FIELDS) | rng.choice(odd_keys)) for _ in range(120)] + _BROKEN_LINES * 2)
-    files = ["plain.jsonl", "with space+plus%20.jsonl", "_hidden", ".dot", "süd/a=b*:.json", ""]
-    write(
-        "landing_lines",
-        [
-            {"line_id": number, "file_name": rng.choice(files), "landed_at": moment(), "line_text": line}
-            for number, line in enumerate(lines)
-        ],
-    )
 
+def landing_lines(pick):
+    objects = [json.dumps(pick.row(BOOKING_FIELDS) | pick.choice(_ODD_KEYS)) for _ in range(120)]
+    return [
+        {"line_id": number, "file_name": pick.choice(_FILE_NAMES), "landed_at": pick.moment(), "line_text": line}
+        for number, line in enumerate(pick.with_copies(objects + _BROKEN_LINES * 2))
+    ]
+
+
+def defect_replies(pick):
     asked = [(text, reply) for text in DEFECT_TEXTS[:4] + ["only asked"] for reply in _REPLIES]
     asked += [(DEFECT_TEXTS[4], reply) for reply in _REPLIES[5:]]
     replies = [
-        row(dict.fromkeys(["channel", "mode", "lane"], "string"))
-        | {"reply_id": number, "booking_id": f"BK-{rng.randrange(300)}", "replied_at": moment()}
+        pick.row(dict.fromkeys(["channel", "mode", "lane"], "string"))
+        | {"reply_id": number, "booking_id": f"BK-{pick.randrange(300)}", "replied_at": pick.moment()}
         | {"defect_reason": text, "classification": reply}
         for number, (text, reply) in enumerate(asked)
     ]
-    write("defect_replies", with_copies(replies))
+    return pick.with_copies(replies)
 
-    lists = [None, [], [None], [{}]] + [[row(RISK_FEATURES) for _ in range(rng.randint(1, 4))] for _ in range(40)]
+
+def score_requests(pick):
+    lists = [None, [], [None], [{}]]
+    lists += [[pick.row(RISK_FEATURES) for _ in range(pick.randint(1, 4))] for _ in range(40)]
     lists.append([{"mode": "RAIL", "channel": "PIGEON", "weight_kg": 1e6}])
-    requests = [{"request_id": number, "requested_at": moment(), "records": each} for number, each in enumerate(lists)]
-    write("score_requests", with_copies(requests))
+    return pick.with_copies(
+        [{"request_id": number, "requested_at": pick.moment(), "records": each} for number, each in enumerate(lists)]
+    )
+
 
+def prediction_log(pick):
     risks = [None, 0.0, 0.07, 0.1, 0.29, 0.3, 0.4999, 0.5, 0.57, 0.58, 0.7, 0.9, 1.0]
     outcomes = {"1": [0, 0, 1, None], "2": [0, 1], "10": [0], "11": [1], "12": [None]}
     predictions = [
-        {"prediction_id": number, "model_version": version, "scored_at": utc(2025, 1, 1) + datetime.timedelta(number)}
-        | {"channel": value("channel", "string"), "logged_risk": rng.choice(risks), "needs_correction": rng.choice(outcomes[version])}
-        for number, version in enumerate(rng.choices(list(outcomes), k=300))
+        {
+            "prediction_id": number,
+            "model_version": version,
+            "scored_at": utc(2025, 1, 1) + datetime.timedelta(number),
+            "channel": pick.value("channel", "string"),
+            "logged_risk": pick.choice(risks),
+            "needs_correction": pick.choice(outcomes[version]),
+        }
+        for number, version in enumerate(pick.choices(list(outcomes), k=300))
     ]
-    write("prediction_log", with_copies(predictions))
+    return pick.with_copies(predictions)
 
-    write("booking_store", [row(SERVING_FIELDS) | {"booking_id": key} for key in ["", *(f"BK-{n}" for n in range(230, 290))]])
+
+def booking_store(pick):
+    ids = ["", *(f"BK-{number}" for number in range(230, 290))]
+    return [pick.row(SERVING_FIELDS) | {"booking_id": booking_id} for booking_id in ids]
+
+
+def kpi_store(pick):
     metrics = {"ftr_rate": 0.12345, "FTR_RATE": -2.00005, "retired": None, "no_show_rate": 0.5}
-    write("kpi_store", [{"metric": name, "value": number, "updated_at": moment()} for name, number in metrics.items()])
+    return [{"metric": name, "value": value, "updated_at": pick.moment()} for name, value in metrics.items()]
+
+
+def hubs(_):
     countries = {"AAA": "XA", "BBB": "XB", "CCC": "XA", "A-B": "XB", "IDLE": "XC"}
-    write("hubs", [{"hub_code": code, "country": country} for code, country in countries.items()])
-    return str(folder)
+    return [{"hub_code": code, "country": country} for code, country in countries.items()]

@@ -1,10 +1,12 @@
 """Building small inputs and comparing results."""
 
 import datetime
+import json
 import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -69,6 +71,17 @@ def records(*changes, first_id=1):
     ]
 
 
+def booking_line(**changes):
+    """A faultless booking as a line of JSON, changed as given."""
+    return json.dumps(FAULTLESS_BOOKING | changes)
+
+
+def land(folder, name, *lines):
+    """Drop a file into a landing folder."""
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    (Path(folder) / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+
+
 def arrow_table(name, rows):
     schema = pa.schema([(column, _ARROW_TYPES.get(kind, _RECORDS)) for column, kind in INPUT_TABLES[name].items()])
     return pa.Table.from_pylist(rows, schema)
@@ -134,7 +147,8 @@ def assert_same_rows(actual, expected):
     def order(row):
         values = [_in_utc(row[name]) for name in sorted(row)]
         exact = [repr(value) for value in values if not isinstance(value, float)]
-        return exact, [round(value, 6) for value in values if isinstance(value, float)], [value is None for value in values]
+        doubles = [round(value, 6) for value in values if isinstance(value, float)]
+        return exact, doubles, [value is None for value in values]
 
     for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order), strict=True):
         assert got.keys() == wanted.keys()
@@ -151,6 +165,12 @@ def assert_matches_sql(frame, data_dir, name):
     assert_same_rows(dicts(frame), expected.to_pylist())
 
 
+def pairwise_auc(risks, labels):
+    """ROC AUC by looking at every pair of a positive and a negative."""
+    risks, labels = np.asarray(risks), np.asarray(labels)
+    return float(np.mean([np.mean(np.sign(risk - risks[labels == 0])) for risk in risks[labels == 1]]) + 1) / 2
+
+
 def final_plan(frame):
     """The physical plan as it was run, after adaptive changes."""
     frame.collect()

@@ -5,14 +5,19 @@ import pytest
 from freightlens.jobs import all_jobs, sql_files
 from tests.support import assert_matches_sql
 
-JOBS_WITH_SQL = [name for name in all_jobs() if name in sql_files()]
 
+@pytest.fixture(scope="module", params=[name for name in all_jobs() if name in sql_files()])
+def job(request):
+    return request.param
 
-@pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_on_realistic_tables(spark, data_dir, name):
-    assert_matches_sql(all_jobs()[name](spark, data_dir), data_dir, name)
 
+def test_on_realistic_tables(spark, data_dir, job):
+    assert_matches_sql(all_jobs()[job](spark, data_dir), data_dir, job)
 
-@pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_on_odd_tables_in_many_partitions(spark, odd_dir, as_if_large, name):
-    assert_matches_sql(all_jobs()[name](spark, odd_dir), odd_dir, name)
+
+def test_on_odd_tables_in_many_partitions(spark, odd_dir, as_if_large, job):
+    assert_matches_sql(all_jobs()[job](spark, odd_dir), odd_dir, job)
+
+
+def test_on_empty_tables(spark, empty_dir, job):
+    assert_matches_sql(all_jobs()[job](spark, empty_dir), empty_dir, job)
