@@ -4,6 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightlens.schemas import INPUT_TABLES, ddl
 
+# A backlog is worked off in micro-batches of about this size, so a stop forfeits no more than that.
+BYTES_PER_BATCH = 2**39
+
+
+def batch_limit(files_per_batch: int | None) -> dict[str, int]:
+    """The file stream option that bounds a micro-batch: by files if a number is given, else by size."""
+    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table. Its files are listed now, so everything derived from it sees one state."""
@@ -12,8 +20,6 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table as a stream that delivers each of its files once."""
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(ddl(INPUT_TABLES[name])).options(**batch_limit(files_per_batch))
     # A file stream accepts a single file only if the path is a pattern, which the braces make it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -13,7 +13,7 @@ from freightlens.functions.columns import computed_once
 from freightlens.functions.json_objects import finite, parse_record
 from freightlens.schemas import BOOKING_FIELDS
 from freightlens.sources.files import Folder
-from freightlens.sources.inputs import read_input
+from freightlens.sources.inputs import batch_limit, read_input
 from freightlens.sources.warehouse import Warehouse
 
 _DELIVERY = "delivery"
@@ -53,9 +53,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The same as ``read_lines``, as a stream that delivers each file once."""
     # No file is too old to load, however long ago it was last modified.
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", **batch_limit(files_per_batch))
     return _credited(reader.text(folder))
 
 
@@ -87,4 +85,6 @@ def _delivery_name() -> Column:
     encoded = F.substring(folder, len(opening) + 1, F.length(folder) - len(opening + _PARTS))
     # The name is escaped three times: on laying it out, as a partition value, and as part of a URI.
     decoded = F.url_decode(F.url_decode(F.url_decode(encoded)))
-    return F.when(folder.startswith(opening) & folder.endswith(_PARTS), decoded).otherwise(F.col("_metadata.file_name"))
+    # A single file's name is escaped only as part of a URI, where a plus sign stands for itself.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return F.when(folder.startswith(opening) & folder.endswith(_PARTS), decoded).otherwise(file_name)
