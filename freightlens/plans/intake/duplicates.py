@@ -5,7 +5,7 @@ a clue: their weight or their departure time. A group is everything that chains
 
 Pairs are never listed. Bookings with the same clue are cut into runs wherever more than an hour
 passes between them, and each is tied to its run's anchor. Only a booking that lies in a run of each
-clue can join runs together, which is left to connected components.
+clue can join runs together, which is left to connected components over the anchors.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +15,7 @@ from freightlens.operators.aggregate import long_form, summarise
 from freightlens.operators.components import connected_components
 from freightlens.operators.skew import with_group_figures
 from freightlens.plans.layers.clean import earliest_records, read_clean
-from freightlens.session import cut_lineage, stage
+from freightlens.session import stage
 
 LINK_SECONDS = 3_600
 
@@ -28,10 +28,13 @@ def suspected_duplicate_groups(clean: DataFrame) -> DataFrame:
     """Every booking in a group of two or more, judged by its first record. A group is named by its least id."""
     sightings = _sightings(earliest_records(clean))
     in_runs = sightings.join(stage(_slots_in_runs(sightings)), _SLOT)
-    suspects = cut_lineage(in_runs.select(F.col("record_id").alias("node"), "anchor", "booking_id", "customer_id"))
-    members = suspects.drop("anchor").distinct().join(connected_components(suspects.select("node", "anchor")), "node")
+    # A booking lies in one run or in two, and in the second case it is an edge between their anchors.
+    suspects = stage(summarise(in_runs, ["booking_id", "customer_id"], node=F.min("anchor"), other=F.max("anchor")))
+    joined_runs = stage(connected_components(suspects.select("node", "other")))
+    members = suspects.join(joined_runs, "node", "left").withColumn("component", F.coalesce("component", "node"))
     figures = {"group_id": (F.min, F.col("booking_id")), "group_size": (F.sum, F.lit(1))}
-    return with_group_figures(members, ["component"], "node", **figures).select("booking_id", "customer_id", *figures)
+    groups = with_group_figures(members, ["component"], "booking_id", **figures)
+    return groups.select("booking_id", "customer_id", *figures)
 
 
 def _sightings(bookings: DataFrame) -> DataFrame:

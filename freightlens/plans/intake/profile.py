@@ -7,10 +7,10 @@ from freightlens.functions import measures as m
 from freightlens.functions.bookings import has_defect_text
 from freightlens.functions.columns import rows_of
 from freightlens.functions.exact import rounded_ratio
-from freightlens.operators.aggregate import long_form, stack, summarise
+from freightlens.operators.aggregate import long_form, parts_of, stack, summarise, summed_parts, values_from_parts
 from freightlens.plans.layers.clean import typed
 from freightlens.schemas import BOOKING_FIELDS
-from freightlens.session import literal_rows
+from freightlens.session import cut_lineage, literal_rows
 from freightlens.sources.inputs import read_input
 
 _OVERALL = {
@@ -24,32 +24,40 @@ _OVERALL = {
 
 
 def dataset_summary(raw: DataFrame) -> DataFrame:
-    """Size, date range, quality rates, channel mix and mode counts as one row per measure and item."""
-    figures = stack(_overall_figures(raw), _channel_figures(raw), _mode_figures(raw))
+    """Size, date range, quality rates, channel mix and mode counts as one row per measure and item.
+
+    One pass condenses the records per channel and mode, and every figure is added up from those cells.
+    """
+    records = typed(raw).withColumn("has_defect_text", has_defect_text())
+    span = {"first_booking": F.min("booking_ts"), "last_booking": F.max("booking_ts")}
+    cells = cut_lineage(summarise(records, ["channel", "mode"], size=F.count("*"), **parts_of(_OVERALL), **span))
+    figures = stack(_overall_figures(cells), _channel_figures(cells), _mode_figures(cells))
     return figures.select("measure", "item", "value", "moment")
 
 
-def _overall_figures(raw: DataFrame) -> DataFrame:
-    moments = {"first_booking": F.min("booking_ts"), "last_booking": F.max("booking_ts")}
-    figures = summarise(typed(raw).withColumn("has_defect_text", has_defect_text()), [], **_OVERALL, **moments)
-    rows = [{"measure": F.lit(name), "value": F.col(name).cast("double"), "moment": F.lit(None)} for name in _OVERALL]
-    rows += [{"measure": F.lit(name), "value": F.lit(None), "moment": F.col(name)} for name in moments]
-    return figures.select(F.lit("all").alias("item"), rows_of(rows))
+def _overall_figures(cells: DataFrame) -> DataFrame:
+    span = {"first_booking": F.min("first_booking"), "last_booking": F.max("last_booking")}
+    values = values_from_parts(_OVERALL)
+    rows = [{"measure": F.lit(name), "value": values[name].cast("double"), "moment": F.lit(None)} for name in values]
+    rows += [{"measure": F.lit(name), "value": F.lit(None), "moment": F.col(name)} for name in span]
+    return summarise(cells, [], **summed_parts(_OVERALL), **span).select(F.lit("all").alias("item"), rows_of(rows))
 
 
-def _channel_figures(raw: DataFrame) -> DataFrame:
-    with_channel = raw.where("channel IS NOT NULL").withColumnRenamed("channel", "item")
-    channels = (
-        summarise(with_channel, ["item"], rows=m.BOOKINGS, channel_ftr_rate=_OVERALL["ftr_rate"])
-        .withColumn("total", summarise(with_channel, [], rows=m.BOOKINGS).scalar())
-        .withColumn("channel_share", rounded_ratio(F.col("rows"), F.col("total"), 3))
-    )
-    return long_form(channels, ["item"], ["channel_ftr_rate", "channel_share"], "measure", "value")
+def _channel_figures(cells: DataFrame) -> DataFrame:
+    with_channel = cells.where("channel IS NOT NULL").withColumnRenamed("channel", "item")
+    rate = {"ftr_rate": _OVERALL["ftr_rate"]}
+    figures = {
+        "channel_ftr_rate": values_from_parts(rate)["ftr_rate"],
+        "channel_share": rounded_ratio(F.col("size"), F.col("total"), 3),
+    }
+    channels = summarise(with_channel, ["item"], size=F.sum("size"), **summed_parts(rate))
+    channels = channels.withColumn("total", with_channel.agg(F.sum("size")).scalar()).withColumns(figures)
+    return long_form(channels, ["item"], list(figures), "measure", "value")
 
 
-def _mode_figures(raw: DataFrame) -> DataFrame:
-    with_mode = raw.where("mode IS NOT NULL").withColumnRenamed("mode", "item")
-    return summarise(with_mode, ["item"], measure=F.lit("mode_rows"), value=F.count("*").cast("double"))
+def _mode_figures(cells: DataFrame) -> DataFrame:
+    with_mode = cells.where("mode IS NOT NULL").withColumnRenamed("mode", "item")
+    return summarise(with_mode, ["item"], measure=F.lit("mode_rows"), value=F.sum("size").cast("double"))
 
 
 def field_profile(raw: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.functions.times import utc_date, utc_midnight
@@ -10,11 +10,12 @@ from freightlens.operators.aggregate import parts_of, stack, summarise, summed_p
 from freightlens.operators.keyed import without_keys_of
 from freightlens.plans.layers.clean import read_clean
 from freightlens.plans.layers.marts import LANE_CONCENTRATION
-from freightlens.session import stage
+from freightlens.session import cut_lineage
 from freightlens.sources.tables import Step
 from freightlens.sources.warehouse import Warehouse
 
 _JOB = "lane_loads"
+_LOAD = "load_quarter"
 _GROUP = ("origin_hub", "destination_hub", "mode")
 _PAIR = (*_GROUP, "customer_id")
 _ADDITIVE = {name: measure for name, measure in LANE_CONCENTRATION.measures.items() if measure.additive}
@@ -24,8 +25,8 @@ class IncrementalLaneMart:
     """The lane mart as three tables that each load brings forward.
 
     ``totals`` holds the additive parts of every mart row. Distinct customers do not add up, so
-    ``customers`` remembers who has been seen on which lane, and a load counts only the newcomers.
-    ``history`` gains the mart rows that each load changed.
+    ``customers`` remembers the load in which each was first seen on a lane, and a load counts only its
+    newcomers. ``history`` gains the mart rows that each load changed.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -33,15 +34,21 @@ class IncrementalLaneMart:
         self.totals = warehouse.table("gold", "lane_totals")
         self.history = warehouse.table("gold", "lane_history")
         self._measures = values_from_parts(_ADDITIVE)
+        self._sums = {
+            _LOAD: F.max(_LOAD),
+            "new_bookings": F.zeroifnull(F.sum("new_bookings")),
+            "distinct_customers": F.zeroifnull(F.sum("distinct_customers")),
+            **summed_parts(_ADDITIVE),
+        }
 
     def current(self) -> DataFrame:
         """The mart after the last load."""
-        return self._finished(self.totals.read()).drop("load_quarter", "new_bookings")
+        return self._finished(self.totals.read()).drop(_LOAD, "new_bookings")
 
     def apply_load(self, clean: DataFrame, load: datetime.date) -> None:
         """Merge one load, named by its first date. Loads come oldest first, and a repeated one is ignored."""
         if not self.history.includes(Step(_JOB, load.toordinal())):
-            self._merge(_condensed(clean, F.lit(load)), load)
+            self._apply(clean.withColumn(_LOAD, F.lit(load)))
 
     def apply_quarters(self, clean: DataFrame) -> None:
         """Apply each calendar quarter of ``ingest_ts`` after the last completed one as a load.
@@ -51,42 +58,39 @@ class IncrementalLaneMart:
         if done := self.history.current().positions.get(_JOB):
             next_quarter = F.add_months(F.lit(datetime.date.fromordinal(done)), 3)
             clean = clean.where(F.col("ingest_ts") >= utc_midnight(next_quarter))
-        pairs = _condensed(clean, F.trunc(utc_date(F.col("ingest_ts")), "quarter"))
-        for (load,) in sorted(pairs.select("load_quarter").distinct().collect()):
-            self._merge(pairs.where(F.col("load_quarter") == load), load)
-        if not self.history.exists():
-            self.history.replace(self._finished(self._merged_totals(pairs, pairs)))
-
-    def _merge(self, pairs: DataFrame, load: datetime.date) -> None:
-        """Each table skips a load it already has, so a merge that stopped halfway is finished by repeating it."""
-        step = Step(_JOB, load.toordinal())
-        newcomers = pairs.where("customer_id IS NOT NULL").select(*_PAIR)
+        self._apply(clean.withColumn(_LOAD, F.trunc(utc_date(F.col("ingest_ts")), "quarter")))
+
+    def _apply(self, bookings: DataFrame) -> None:
+        """Condense the waiting loads together, however many they are, and merge them one after the other.
+
+        A table skips a load it already has, so a run that stopped halfway is finished by repeating it.
+        """
+        added = cut_lineage(summarise(bookings, [_LOAD, *_GROUP], new_bookings=F.count("*"), **parts_of(_ADDITIVE)))
+        loads = sorted(load for (load,) in added.select(_LOAD).distinct().collect())
+        if not loads and self.history.exists():
+            return
+        self._remember_customers(bookings)
+        newcomers = self.customers.read().where(F.col(_LOAD).isin(loads))
+        changes = stack(added, cut_lineage(summarise(newcomers, [_LOAD, *_GROUP], distinct_customers=F.count("*"))))
+        for load in loads:
+            step = Step(_JOB, load.toordinal())
+            self.totals.replace(self._merged(changes.where(F.col(_LOAD) == load)), step)
+            self.history.append(self._finished(self.totals.read().where("new_bookings > 0")), step)
+        if not loads:
+            self.history.replace(self._finished(self._merged(changes)))
+
+    def _remember_customers(self, bookings: DataFrame) -> None:
+        first_seen = summarise(bookings.where("customer_id IS NOT NULL"), _PAIR, **{_LOAD: F.min(_LOAD)})
         if self.customers.exists():
-            newcomers = without_keys_of(newcomers, self.customers.read(), _PAIR)
-        self.customers.append(newcomers, step)
-        self.totals.replace(self._merged_totals(pairs, self.customers.read_last_write()), step)
-        self.history.append(self._finished(self.totals.read().where("new_bookings > 0")), step)
+            first_seen = without_keys_of(first_seen, self.customers.read(), _PAIR)
+        self.customers.append(first_seen)
 
-    def _merged_totals(self, pairs: DataFrame, newcomers: DataFrame) -> DataFrame:
+    def _merged(self, changes: DataFrame) -> DataFrame:
         stored = [self.totals.read().drop("new_bookings")] if self.totals.exists() else []
-        return summarise(
-            stack(pairs, newcomers.select(*_GROUP, F.lit(1).alias("distinct_customers")), *stored),
-            _GROUP,
-            load_quarter=F.max("load_quarter"),
-            new_bookings=F.zeroifnull(F.sum("new_bookings")),
-            distinct_customers=F.zeroifnull(F.sum("distinct_customers")),
-            **summed_parts(_ADDITIVE),
-        )
+        return summarise(stack(changes, *stored), _GROUP, **self._sums)
 
     def _finished(self, totals: DataFrame) -> DataFrame:
-        rows = totals.withColumns(self._measures)
-        return rows.select("load_quarter", *_GROUP, "new_bookings", *LANE_CONCENTRATION.measures)
-
-
-def _condensed(clean: DataFrame, load: Column) -> DataFrame:
-    """One row per load, lane and customer, filed by load. This is the only pass over the bookings."""
-    pairs = summarise(clean, [load.alias("load_quarter"), *_PAIR], new_bookings=F.count("*"), **parts_of(_ADDITIVE))
-    return stage(pairs, "load_quarter")
+        return totals.withColumns(self._measures).select(_LOAD, *_GROUP, "new_bookings", *LANE_CONCENTRATION.measures)
 
 
 def run_incremental_lane_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

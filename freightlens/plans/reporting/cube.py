@@ -1,13 +1,14 @@
 """The headline measures at every level of drill-down."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.functions import measures as m
 from freightlens.functions.columns import named
-from freightlens.operators.aggregate import parts_of, summarise, summed_parts, values_from_parts
+from freightlens.operators.aggregate import parts_of, stack, summarise, summed_parts, values_from_parts
 from freightlens.plans.layers.clean import read_clean
 
 DIMENSIONS = ("booking_month", "mode", "channel", "customer_type")
@@ -25,18 +26,45 @@ _MEASURES = {
 def metric_cube(clean: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """One row per value combination of every subset of the dimensions, which ``grain`` names.
 
-    Bookings are condensed to one row per customer and finest cell before the cube multiplies them.
-    Coarser levels add up parts, never finished rates, so every booking weighs the same everywhere.
+    Bookings are condensed to the finest cells before those are copied to the coarser levels. Every
+    level adds up parts, never finished rates, so each booking weighs the same everywhere.
     """
-    cells = summarise(clean, [*dimensions, "customer_id"], **parts_of(_MEASURES))
-    present = F.concat_ws("+", *(F.when(F.grouping(dimension) == 0, dimension) for dimension in dimensions))
-    outputs = {
-        "grain": F.when(present == "", "total").otherwise(present),
-        "customers": m.CUSTOMERS.aggregate,
+    cells = _at_every_level(summarise(clean, dimensions, **parts_of(_MEASURES)), dimensions)
+    totals = summarise(
+        stack(cells, _customer_counts(clean, dimensions)),
+        ["level", *dimensions],
+        customers=F.zeroifnull(F.sum("customers")),
         **summed_parts(_MEASURES),
-    }
+    )
+    grain = F.lit(["+".join(level) or "total" for level in _levels(dimensions)])[F.col("level")]
     bookings, *rates = named(values_from_parts(_MEASURES))
-    return cells.cube(*dimensions).agg(*named(outputs)).select("grain", *dimensions, bookings, "customers", *rates)
+    return totals.select(grain.alias("grain"), *dimensions, bookings, "customers", *rates)
+
+
+def _customer_counts(clean: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Exact distinct customers at every level.
+
+    A distinct count inside ``cube`` would shuffle each customer's cells once per level. Here they are
+    brought together first, at most one row per finest cell however much the customer books. The
+    copies for all levels are then made, folded and counted without leaving the task.
+    """
+    visits = clean.where("customer_id IS NOT NULL").select("customer_id", *dimensions).distinct()
+    folded = _at_every_level(visits.repartition("customer_id"), dimensions).distinct()
+    return summarise(folded, ["level", *dimensions], customers=F.count("*"))
+
+
+def _levels(dimensions: Sequence[str]) -> list[tuple[str, ...]]:
+    return [level for size in range(len(dimensions) + 1) for level in combinations(dimensions, size)]
+
+
+def _at_every_level(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Each row once per numbered ``level``, with null for the dimensions that the level leaves out."""
+    levels = dict(enumerate(_levels(dimensions)))
+    kept = {
+        name: F.when(F.col("level").isin([number for number in levels if name in levels[number]]), F.col(name))
+        for name in dimensions
+    }
+    return rows.withColumn("level", F.explode(F.lit(list(levels)))).withColumns(kept)
 
 
 def run_metric_cube(spark: SparkSession, data_dir: str) -> DataFrame:
