@@ -1,6 +1,6 @@
 """What is learned about the features before any model: their vocabularies and their scales."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from freightlens.operators.aggregate import summarise
 from freightlens.plans.layers.clean import read_clean
 from freightlens.plans.risk.features import CATEGORIES, LABEL, NUMBERS, request_records, risk_features, with_defaults
-from freightlens.session import concurrently
+from freightlens.session import concurrently, stage
 from freightlens.sources.inputs import read_input
 
 # The categories are code lists, and every code becomes part of the model that each task receives.
@@ -46,9 +46,40 @@ class Scale(NamedTuple):
     deviation: float
 
 
+def fit_scales(features: DataFrame) -> dict[str, Scale]:
+    """The scale of each number feature, from one pass."""
+    moments = summarise(features, [], **{name: _scale_of(F.col(name).cast("double")) for name in NUMBERS}).first()
+    return {name: Scale(*moments[name]) for name in NUMBERS}
+
+
+def standardiser(scales: Mapping[str, Scale]) -> SQLTransformer:
+    """A pipeline stage that adds ``z_<feature>`` for each number feature."""
+    return adding(f"({name} - {scale.mean!r}D) / {scale.deviation!r}D AS z_{name}" for name, scale in scales.items())
+
+
+def vocabulary(features: DataFrame) -> DataFrame:
+    """The terms of labelled feature rows, one row each."""
+    values = features.unpivot([LABEL], list(CATEGORIES), "feature", "category")
+    return summarise(values, ["feature", "category"], rows=F.count("*"), positives=F.sum(LABEL))
+
+
+def encode_requests(records: DataFrame, history: DataFrame) -> DataFrame:
+    """Add the standardised numbers and ``active_terms``, which names the values that history has seen.
+
+    The vocabulary stays a table, so it may be of any size. Spark broadcasts it only while it is small.
+    """
+    terms = stage(vocabulary(history).withColumn("name", F.concat_ws("=", "feature", "category")))
+    encoded = standardiser(fit_scales(history)).transform(records)
+    for feature in CATEGORIES:
+        seen = terms.where(F.col("feature") == feature).select("category", "name").toDF(feature, f"{feature}_term")
+        encoded = encoded.join(seen, feature, "left")
+    active_terms = F.array_compact(F.array(*(f"{feature}_term" for feature in CATEGORIES)))
+    return encoded.select(*records.columns, active_terms.alias("active_terms"), *STANDARDISED)
+
+
 @dataclass(frozen=True)
 class Encoding:
-    """The terms and scales of a set of labelled rows, and the pipeline stages that apply them to any others."""
+    """The terms and scales of a set of labelled rows, and the pipeline stages that feed them to a model."""
 
     terms: list[Term]
     scales: dict[str, Scale]
@@ -56,18 +87,7 @@ class Encoding:
     @classmethod
     def fit(cls, features: DataFrame) -> Self:
         """Learn from labelled feature rows. Categories and numbers are read side by side, once each."""
-        values = features.unpivot([LABEL], list(CATEGORIES), "feature", "category")
-        vocabulary = summarise(values, ["feature", "category"], rows=F.count("*"), positives=F.sum(LABEL))
-        moments = summarise(features, [], **{name: _scale_of(F.col(name).cast("double")) for name in NUMBERS})
-        terms, (scales,) = concurrently(
-            features.sparkSession, lambda rows: rows.collect(), [vocabulary.limit(MAX_TERMS + 1), moments]
-        )
-        if len(terms) > MAX_TERMS:
-            raise ValueError(f"The category features hold more than {MAX_TERMS:,} different values.")
-        return cls(
-            sorted((Term(*term) for term in terms), key=lambda term: term.name),
-            {name: Scale(*scales[name]) for name in NUMBERS},
-        )
+        return cls(*concurrently(features.sparkSession, lambda fit: fit(features), [_fit_terms, fit_scales]))
 
     def terms_of(self, feature: str) -> list[Term]:
         return [term for term in self.terms if term.feature == feature]
@@ -81,26 +101,14 @@ class Encoding:
         positives = sum(term.positives for term in self.terms_of(CATEGORIES[0]))
         return {0: self.rows - positives, 1: positives}
 
-    def active_terms(self) -> Column:
-        """An array of the names of a row's terms. A value that was never seen has none."""
-        names = {feature: F.expr(sql) for feature, sql in _TERM_NAMES.items()}
-        seen = {feature: [term.name for term in self.terms_of(feature)] for feature in names}
-        return F.array_compact(F.array(*(F.when(name.isin(seen[feature]), name) for feature, name in names.items())))
-
-    def standardiser(self) -> SQLTransformer:
-        """A stage that adds ``z_<feature>`` for each number feature."""
-        return adding(
-            f"({name} - {scale.mean!r}D) / {scale.deviation!r}D AS z_{name}" for name, scale in self.scales.items()
-        )
-
     def for_linear_model(self) -> PipelineModel:
         """Stages that build ``features``: an indicator per term, then the standardised numbers."""
-        vocabulary = [term.name for term in self.terms]
+        names = [term.name for term in self.terms]
         return PipelineModel(
             [
                 adding([f"array({', '.join(_TERM_NAMES.values())}) AS terms"]),
-                CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="indicators"),
-                self.standardiser(),
+                CountVectorizerModel.from_vocabulary(names, inputCol="terms", outputCol="indicators"),
+                standardiser(self.scales),
                 VectorAssembler(inputCols=["indicators", *STANDARDISED], outputCol="features"),
             ]
         )
@@ -114,10 +122,12 @@ class Encoding:
         """
         overall = self.class_sizes[1] / self.rows
 
+        def rate(term: Term) -> float:
+            return (term.positives + prior_rows * overall) / (term.rows + prior_rows)
+
         def rate_lookup(feature: str) -> str:
-            terms = self.terms_of(feature)
-            seen = [(term.positives + prior_rows * overall) / (term.rows + prior_rows) for term in terms]
-            return f"array({', '.join(f'{rate!r}D' for rate in [*seen, overall])})[int({feature}_index)]"
+            rates = ", ".join(f"{rate(term)!r}D" for term in self.terms_of(feature))
+            return f"coalesce(get(array({rates}), int({feature}_index)), {overall!r}D)"
 
         indexer = StringIndexerModel.from_arrays_of_labels(
             [[term.name for term in self.terms_of(feature)] for feature in CATEGORIES],
@@ -140,6 +150,13 @@ def adding(columns: Iterable[str]) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
 
 
+def _fit_terms(features: DataFrame) -> list[Term]:
+    terms = vocabulary(features).limit(MAX_TERMS + 1).collect()
+    if len(terms) > MAX_TERMS:
+        raise ValueError(f"The category features hold more than {MAX_TERMS:,} different values.")
+    return sorted((Term(*term) for term in terms), key=lambda term: term.name)
+
+
 def _scale_of(number: Column) -> Column:
     # Floating-point error would give a constant feature a tiny deviation, and dividing by it would blow up.
     varies = F.min(number) < F.max(number)
@@ -149,7 +166,6 @@ def _scale_of(number: Column) -> Column:
 
 def run_encode_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode what-if bookings with the vocabularies and scales of the booking history."""
-    encoding = Encoding.fit(risk_features(read_clean(spark, data_dir)))
     records = with_defaults(request_records(read_input(spark, data_dir, "score_requests")))
-    encoded = encoding.standardiser().transform(records).withColumn("active_terms", encoding.active_terms())
+    encoded = encode_requests(records, risk_features(read_clean(spark, data_dir)))
     return encoded.select("request_id", "record_no", "active_terms", *STANDARDISED)

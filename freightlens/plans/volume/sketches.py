@@ -70,11 +70,10 @@ def approx_heavy_shipper_lanes(clean: DataFrame, share: float = 0.001) -> DataFr
         sketch=F.call_function("approx_top_k_accumulate", pair, tracked),
     )
     combined = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-    estimates = (
-        summarise(partial, [], total_bookings=F.sum("rows"), sketch=combined)
-        .where("total_bookings > 0")
-        .select("total_bookings", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)))
-    )
+    # Spark cannot combine no sketches at all. Under a constant key, empty input gives no row to combine.
+    whole = summarise(partial, [F.lit("all")], total_bookings=F.sum("rows"), sketch=combined)
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)
+    estimates = whole.select("total_bookings", F.inline(frequent))
     pieces = F.split("item", ":", 2)
     length, text = pieces[0].cast("int"), pieces[1]
     return estimates.where(F.col("count") >= F.col("total_bookings") * Decimal(str(share))).select(
