@@ -10,6 +10,7 @@ from freightlens.jobs import all_jobs
 from freightlens.plans.intake.exports import SHARDS, write_shards
 from freightlens.plans.intake.profile import dataset_summary
 from freightlens.plans.layers.refresh import refresh_all_layers
+from freightlens.plans.reporting.application import PANELS
 from freightlens.plans.reporting.questions import Analyst
 from freightlens.plans.risk.scoring import what_if
 from freightlens.plans.risk.training import load_champion
@@ -45,6 +46,11 @@ def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return dataset_summary(read_input(spark, args.data, "raw_bookings"))
 
 
+def _panel(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show one of the application's panels from a refreshed warehouse."""
+    return PANELS[args.panel](Warehouse(spark, args.output))
+
+
 def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer a question from a refreshed warehouse."""
     return Analyst.over(Warehouse(spark, args.output)).answer(args.question).drop("question").orderBy("place")
@@ -81,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help=f"{_FOLDERS['--output']} (default: a new scratch folder)")
     command("refresh", _refresh, "--landing", "--output")
     command("history", _history, "--landing", "--output", "--data")
+    command("panel", _panel, "--output").add_argument("panel", choices=PANELS)
     command("ask", _ask, "--output").add_argument("question")
     command("what-if", _what_if, "--data", "--output").add_argument("fields", nargs="*", metavar="feature=value")
     generate = command("generate", _generate, "--landing")

@@ -14,6 +14,7 @@ from freightlens.functions.bookings import lead_bucket
 from freightlens.operators.aggregate import Measures, summarise
 from freightlens.plans.layers.clean import read_clean
 from freightlens.session import concurrently
+from freightlens.sources.tables import Table
 from freightlens.sources.warehouse import Warehouse
 
 
@@ -31,10 +32,12 @@ class Mart:
         keys = [self.derived[key]().alias(key) if key in self.derived else key for key in self.keys]
         return summarise(clean, keys, **self.measures)
 
+    def table(self, warehouse: Warehouse) -> Table:
+        return warehouse.table("gold", self.name)
+
     def refresh(self, clean: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Replace the stored mart and return it."""
-        table = warehouse.table("gold", self.name)
-        return table.replace(self.build(clean), notes=lambda: {"comment": self.comment}).read()
+        return self.table(warehouse).replace(self.build(clean), notes=lambda: {"comment": self.comment}).read()
 
 
 VOLUME_DAILY_BY_MODE = Mart(

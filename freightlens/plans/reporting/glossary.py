@@ -22,11 +22,13 @@ BOOKING_MEASURES = {
 }
 DEFECT_COUNT = "defect_count"
 
+_ELECTRONIC_CHANNELS = r"(automated|electronic) channels( (api|edi)( or| and)? (api|edi))?"
+
 # Patterns are matched as whole words against lower-case text without punctuation. Each uses up
 # its words, so the longer of two overlapping phrases stands first.
 _MEASURE_WORDS = {
     r"first time right|right first time|ftr": ["ftr_rate"],
-    r"(automated|electronic) channels( (api|edi)( or| and)? (api|edi))?|automation|electronically": ["automation_share"],
+    rf"{_ELECTRONIC_CHANNELS}|automation|electronically": ["automation_share"],
     r"completeness( defects?)?": list(m.DEFECT_RATES),
     r"defects per booking": ["avg_defects_per_booking"],
     r"amendments?|amended": ["amendment_rate"],

@@ -45,8 +45,7 @@ class Analyst:
     @classmethod
     def over(cls, warehouse: Warehouse) -> Self:
         """An analyst for the tables that a warehouse holds."""
-        tables = {mart.name: warehouse.table("gold", mart.name) for mart in MARTS}
-        marts = {name: table.read() for name, table in tables.items() if table.exists()}
+        marts = {mart.name: mart.table(warehouse).read() for mart in MARTS if mart.table(warehouse).exists()}
         return cls(warehouse.table("silver", CLEAN_TABLE).read(), marts, read_classification(warehouse))
 
     def answer(self, *questions: str) -> DataFrame:
