@@ -55,7 +55,8 @@ READINGS = {
 
 def read(spark, texts):
     lines = spark.createDataFrame(pa.table({"line": list(texts)}))
-    return {row["line"]: row["record"] for row in dicts(lines.withColumn("record", parse_record(F.col("line"), FIELDS)))}
+    parsed = lines.withColumn("record", parse_record(F.col("line"), FIELDS))
+    return {row["line"]: row["record"] for row in dicts(parsed)}
 
 
 def test_only_one_complete_object_is_read(spark):

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from freightlens.functions.times import format_utc, month_label, month_start, parse_utc, utc_date, week_start
 from tests.support import dicts
 
-REAL = ["2024-02-29 23:59:59", "2025-03-09 02:30:00", "2024-12-30 00:00:00", "1969-12-31 23:59:59", "1582-10-10 12:00:00"]
+REAL = [
+    "2024-02-29 23:59:59",
+    "2025-03-09 02:30:00",
+    "2024-12-30 00:00:00",
+    "1969-12-31 23:59:59",
+    "1582-10-10 12:00:00",
+]
 
 UNREADABLE = [
     None,

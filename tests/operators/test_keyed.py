@@ -39,7 +39,8 @@ def test_the_newest_incoming_row_replaces_the_stored_one_with_its_nulls(spark):
 
 
 def test_preserved_columns_keep_their_stored_value(spark):
-    merged = upsert(table(spark, STORED), table(spark, [("a", "new", 7), ("c", "new", 7)]), ["key"], preserve=["sequence"])
+    incoming = table(spark, [("a", "new", 7), ("c", "new", 7)])
+    merged = upsert(table(spark, STORED), incoming, ["key"], preserve=["sequence"])
     assert set(merged.where("value = 'new'").collect()) == {("a", "new", 0), ("c", "new", 7)}
 
 

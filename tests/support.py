@@ -121,19 +121,23 @@ def duck(data_dir, sql):
 
 
 def sql_rows(data_dir, name):
-    """The rows of one of the library's SQL statements."""
-    return duck(data_dir, plain_sql(name)).to_pylist()
+    """The rows of one of the library's SQL statements, with times in UTC."""
+    return _rows_in_utc(duck(data_dir, plain_sql(name)))
 
 
 def dicts(frame):
     """A DataFrame's rows, with times in UTC."""
-    return [{name: _in_utc(value) for name, value in row.items()} for row in frame.toArrow().to_pylist()]
+    return _rows_in_utc(frame.toArrow())
 
 
 def column(frame, name, order_by="record_id"):
     return [row[name] for row in dicts(frame.orderBy(order_by))]
 
 
+def _rows_in_utc(table):
+    return [{name: _in_utc(value) for name, value in row.items()} for row in table.to_pylist()]
+
+
 def _in_utc(value):
     if not isinstance(value, datetime.datetime):
         return value
@@ -171,6 +175,12 @@ def pairwise_auc(risks, labels):
     return float(np.mean([np.mean(np.sign(risk - risks[labels == 0])) for risk in risks[labels == 1]]) + 1) / 2
 
 
+def channel_baseline_auc(train, test):
+    """ROC AUC of ranking the rows of one pandas table by their channel's failure rate in another."""
+    rates = train.groupby("channel").needs_correction.mean()
+    return pairwise_auc(test.channel.map(rates).fillna(train.needs_correction.mean()), test.needs_correction)
+
+
 def final_plan(frame):
     """The physical plan as it was run, after adaptive changes."""
     frame.collect()

@@ -7,9 +7,11 @@ from freightlens.session import concurrently, literal_rows, shared_folder, stage
 from tests.support import dicts
 
 
-def test_scratch_data_goes_to_the_folder_the_session_names(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(type(spark.conf), "get", lambda _, key, default=None: {"spark.checkpoint.dir": str(tmp_path)}[key])
-    assert shared_folder(spark) == str(tmp_path)
+def test_scratch_data_goes_to_the_folder_the_session_names():
+    chosen = []
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///scratch"})
+    assert [shared_folder(session)] == chosen == ["hdfs:///scratch"]
 
 
 def test_staged_rows_lie_in_the_shared_folder(spark):
