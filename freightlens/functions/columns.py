@@ -38,6 +38,11 @@ def by_code(code: Column, values: Mapping[str, Column | str | float]) -> Column:
     return F.coalesce(*(F.when(code == listed, value) for listed, value in values.items()))
 
 
+def clipped(value: Column, least: float, most: float) -> Column:
+    """A value that is never null, held between two bounds."""
+    return F.least(F.greatest(value, F.lit(least)), F.lit(most))
+
+
 def rows_of(records: Iterable[Mapping[str, Column]]) -> Column:
     """A generator that yields one row per record. All records must have the same fields."""
     return F.inline(F.array(*(F.struct(*named(record)) for record in records)))

@@ -41,6 +41,12 @@ def values_from_parts(measures: Measures) -> dict[str, Column]:
     }
 
 
+def roll_up(cells: DataFrame, keys: Sequence[str], measures: Measures, **others: Column) -> DataFrame:
+    """The finished measures per key combination, from rows of their parts, and any other aggregates."""
+    totals = summarise(cells, keys, **summed_parts(measures), **others)
+    return totals.select(*keys, *named(values_from_parts(measures)), *others)
+
+
 def long_form(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str, value: str) -> DataFrame:
     """Unpivot numeric columns to one row each, as doubles. Null values keep their row."""
     doubles = [F.col(column).cast("double").alias(column) for column in columns]

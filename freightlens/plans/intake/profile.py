@@ -7,7 +7,7 @@ from freightlens.functions import measures as m
 from freightlens.functions.bookings import has_defect_text
 from freightlens.functions.columns import rows_of
 from freightlens.functions.exact import rounded_ratio
-from freightlens.operators.aggregate import long_form, parts_of, stack, summarise, summed_parts, values_from_parts
+from freightlens.operators.aggregate import long_form, parts_of, roll_up, stack, summarise
 from freightlens.plans.layers.clean import typed
 from freightlens.schemas import BOOKING_FIELDS
 from freightlens.session import cut_lineage, literal_rows
@@ -37,21 +37,19 @@ def dataset_summary(raw: DataFrame) -> DataFrame:
 
 def _overall_figures(cells: DataFrame) -> DataFrame:
     span = {"first_booking": F.min("first_booking"), "last_booking": F.max("last_booking")}
-    values = values_from_parts(_OVERALL)
-    rows = [{"measure": F.lit(name), "value": values[name].cast("double"), "moment": F.lit(None)} for name in values]
+    rows = [{"measure": F.lit(name), "value": F.col(name).cast("double"), "moment": F.lit(None)} for name in _OVERALL]
     rows += [{"measure": F.lit(name), "value": F.lit(None), "moment": F.col(name)} for name in span]
-    return summarise(cells, [], **summed_parts(_OVERALL), **span).select(F.lit("all").alias("item"), rows_of(rows))
+    return roll_up(cells, [], _OVERALL, **span).select(F.lit("all").alias("item"), rows_of(rows))
 
 
 def _channel_figures(cells: DataFrame) -> DataFrame:
     with_channel = cells.where("channel IS NOT NULL").withColumnRenamed("channel", "item")
-    rate = {"ftr_rate": _OVERALL["ftr_rate"]}
-    figures = {
-        "channel_ftr_rate": values_from_parts(rate)["ftr_rate"],
-        "channel_share": rounded_ratio(F.col("size"), F.col("total"), 3),
-    }
-    channels = summarise(with_channel, ["item"], size=F.sum("size"), **summed_parts(rate))
-    channels = channels.withColumn("total", with_channel.agg(F.sum("size")).scalar()).withColumns(figures)
+    figures = {"channel_ftr_rate": F.col("ftr_rate"), "channel_share": rounded_ratio(F.col("size"), F.col("total"), 3)}
+    channels = (
+        roll_up(with_channel, ["item"], {"ftr_rate": _OVERALL["ftr_rate"]}, size=F.sum("size"))
+        .withColumn("total", with_channel.agg(F.sum("size")).scalar())
+        .withColumns(figures)
+    )
     return long_form(channels, ["item"], list(figures), "measure", "value")
 
 

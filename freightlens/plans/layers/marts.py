@@ -114,7 +114,10 @@ MARTS = VOLUME_MARTS + QUALITY_MARTS
 
 
 def refresh_marts(clean: DataFrame, warehouse: Warehouse, marts: Sequence[Mart] = MARTS) -> dict[str, DataFrame]:
-    """Rebuild marts side by side from one state of the clean bookings. Each reads only its own columns."""
+    """Rebuild marts side by side from one state of the clean bookings.
+
+    Each reads only its own columns, which costs less than one wide aggregate shared by all of them.
+    """
     stored = concurrently(warehouse.spark, lambda mart: mart.refresh(clean, warehouse), marts)
     return {mart.name: rows for mart, rows in zip(marts, stored, strict=True)}
 

@@ -8,7 +8,7 @@ from freightlens.operators.aggregate import long_form, summarise
 from freightlens.operators.ranking import with_places
 from freightlens.plans.layers.clean import read_clean
 from freightlens.plans.layers.marts import COMPLETENESS_BREAKDOWN
-from freightlens.session import cut_lineage
+from freightlens.session import cut_lineage, stage
 
 
 def ftr_by_channel(clean: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def _with_benchmarks(cells: DataFrame) -> DataFrame:
     segment = ("mode", "is_international")
     failure_share = F.try_divide(F.sum("electronic_failed"), F.sum("electronic"))
     by_segment = summarise(cells, segment, segment=F.struct(*segment), benchmark=failure_share).drop(*segment)
-    matched = cells.join(by_segment, F.struct(*segment) == F.col("segment"))
+    matched = cells.join(stage(by_segment), F.struct(*segment) == F.col("segment"))
     return matched.withColumn("benchmark", F.coalesce("benchmark", cells.agg(failure_share).scalar()))
 
 

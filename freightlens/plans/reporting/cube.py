@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.functions import measures as m
-from freightlens.functions.columns import named
-from freightlens.operators.aggregate import parts_of, stack, summarise, summed_parts, values_from_parts
+from freightlens.operators.aggregate import parts_of, roll_up, stack, summarise
 from freightlens.plans.layers.clean import read_clean
 
 DIMENSIONS = ("booking_month", "mode", "channel", "customer_type")
@@ -30,14 +29,10 @@ def metric_cube(clean: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> Dat
     level adds up parts, never finished rates, so each booking weighs the same everywhere.
     """
     cells = _at_every_level(summarise(clean, dimensions, **parts_of(_MEASURES)), dimensions)
-    totals = summarise(
-        stack(cells, _customer_counts(clean, dimensions)),
-        ["level", *dimensions],
-        customers=F.zeroifnull(F.sum("customers")),
-        **summed_parts(_MEASURES),
-    )
+    both = stack(cells, _customer_counts(clean, dimensions))
+    totals = roll_up(both, ["level", *dimensions], _MEASURES, customers=F.zeroifnull(F.sum("customers")))
     grain = F.lit(["+".join(level) or "total" for level in _levels(dimensions)])[F.col("level")]
-    bookings, *rates = named(values_from_parts(_MEASURES))
+    bookings, *rates = _MEASURES
     return totals.select(grain.alias("grain"), *dimensions, bookings, "customers", *rates)
 
 

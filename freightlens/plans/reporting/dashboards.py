@@ -10,23 +10,24 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.functions import measures as m
 from freightlens.functions.times import month_label
 from freightlens.operators.aggregate import long_form, stack, summarise
 from freightlens.plans.defects.replies import category_totals, read_flat_replies
 from freightlens.plans.layers.clean import read_clean
 from freightlens.plans.layers.marts import QUALITY_MARTS, VOLUME_MARTS, refresh_marts
-from freightlens.plans.reporting.headlines import kpi_summary
+from freightlens.plans.reporting.headlines import KPI_SUMMARY, VOLUME_SUMMARY
 from freightlens.plans.volume.lanes import busiest_lanes
 from freightlens.plans.volume.lead_times import lead_time_mix
 from freightlens.plans.volume.seasons import monthly_volume_by_mode
-from freightlens.session import cut_lineage
 from freightlens.sources.warehouse import Warehouse
 
 type Datasets = Mapping[str, DataFrame]
 
 LANES_SHOWN = 12
 
+QUALITY_SOURCES = (KPI_SUMMARY, *QUALITY_MARTS)
+VOLUME_SOURCES = (VOLUME_SUMMARY, *VOLUME_MARTS)
+
 # The published datasets, each with the column that tells its rows apart. A summary has only one row.
 _QUALITY_ITEMS = {
     "summary": None,
@@ -38,10 +39,10 @@ _QUALITY_ITEMS = {
 _VOLUME_ITEMS = {"summary": None, "lanes": "lane", "velocity": "lead_bucket", "mode_month": "booking_month"}
 
 
-def quality_datasets(clean: DataFrame, marts: Datasets, classified: DataFrame) -> Datasets:
+def quality_datasets(marts: Datasets, classified: DataFrame) -> Datasets:
     """The quality dashboard's datasets. ``classified`` has a ``defect_category`` per defect."""
     return {
-        "summary": kpi_summary(clean).select("ftr_rate", "automation_share", "amendment_rate", "no_show_rate"),
+        "summary": marts["kpi_summary"].select("ftr_rate", "automation_share", "amendment_rate", "no_show_rate"),
         "by_channel": marts["quality_by_channel"],
         "trend": marts["quality_monthly_trend"].select("booking_month", "ftr_rate", "electronic_share", "no_show_rate"),
         "completeness": marts["completeness_breakdown"].drop("bookings"),
@@ -49,11 +50,10 @@ def quality_datasets(clean: DataFrame, marts: Datasets, classified: DataFrame) -
     }
 
 
-def volume_datasets(clean: DataFrame, marts: Datasets) -> Datasets:
+def volume_datasets(marts: Datasets) -> Datasets:
     """The volume dashboard's datasets."""
-    totals = {"bookings": m.BOOKINGS, "total_weight_kg": m.WEIGHT.rounded(0), "avg_lead_time": m.LEAD_TIME.rounded(2)}
     return {
-        "summary": summarise(clean, [], **totals),
+        "summary": marts["volume_summary"],
         "by_mode_day": marts["volume_daily_by_mode"],
         "lanes": busiest_lanes(marts["lane_concentration"], LANES_SHOWN),
         "velocity": lead_time_mix(marts["booking_velocity"]),
@@ -118,17 +118,17 @@ def _numbers_as_rows(dataset: DataFrame) -> DataFrame:
 
 def run_refresh_quality_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the quality marts and publish the quality dashboard, one row per figure."""
-    warehouse, clean = Warehouse(spark, output_dir), read_clean(spark, data_dir)
-    marts = refresh_marts(clean, warehouse, QUALITY_MARTS)
-    datasets = quality_datasets(clean, marts, read_flat_replies(spark, data_dir))
+    warehouse = Warehouse(spark, output_dir)
+    marts = refresh_marts(read_clean(spark, data_dir), warehouse, QUALITY_SOURCES)
+    datasets = quality_datasets(marts, read_flat_replies(spark, data_dir))
     figures = stack(*map(_numbers_as_rows, _labelled(datasets, _QUALITY_ITEMS)))
     return warehouse.table("gold", "quality_dashboard").replace(figures).read()
 
 
 def run_refresh_volume_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the volume marts and publish the volume dashboard, with the daily mart as a view beside it."""
-    warehouse, clean = Warehouse(spark, output_dir), read_clean(spark, data_dir)
-    datasets = volume_datasets(clean, refresh_marts(clean, warehouse, VOLUME_MARTS))
+    warehouse = Warehouse(spark, output_dir)
+    datasets = volume_datasets(refresh_marts(read_clean(spark, data_dir), warehouse, VOLUME_SOURCES))
     rows = stack(*_labelled(datasets, _VOLUME_ITEMS)).select("dataset", "item", "mode", *datasets["summary"].columns)
     dashboard = warehouse.table("gold", "volume_dashboard").replace(rows)
     warehouse.expose_table("gold", "volume_daily_by_mode")
@@ -137,15 +137,15 @@ def run_refresh_volume_dashboard(spark: SparkSession, data_dir: str, output_dir:
 
 def run_dashboard_widgets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh all marts and publish the points of every counter and chart on the two dashboards."""
-    warehouse, clean = Warehouse(spark, output_dir), read_clean(spark, data_dir)
-    marts = refresh_marts(clean, warehouse)
+    warehouse = Warehouse(spark, output_dir)
+    marts = refresh_marts(read_clean(spark, data_dir), warehouse, QUALITY_SOURCES + VOLUME_SOURCES)
     dashboards = {
-        "quality": (QUALITY_WIDGETS, quality_datasets(clean, marts, read_flat_replies(spark, data_dir))),
-        "volume": (VOLUME_WIDGETS, volume_datasets(clean, marts)),
+        "quality": (QUALITY_WIDGETS, quality_datasets(marts, read_flat_replies(spark, data_dir))),
+        "volume": (VOLUME_WIDGETS, volume_datasets(marts)),
     }
-    points = []
-    for name, (widgets, datasets) in dashboards.items():
-        # Three counters read the summary; it should cost one scan of the bookings, not three.
-        datasets = {**datasets, "summary": cut_lineage(datasets["summary"])}
-        points += [widget.points(datasets).select(F.lit(name).alias("dashboard"), "*") for widget in widgets]
+    points = [
+        widget.points(datasets).select(F.lit(name).alias("dashboard"), "*")
+        for name, (widgets, datasets) in dashboards.items()
+        for widget in widgets
+    ]
     return warehouse.table("gold", "dashboard_widgets").replace(stack(*points)).read()

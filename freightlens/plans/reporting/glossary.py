@@ -4,6 +4,7 @@ import re
 from dataclasses import dataclass, field
 
 from freightlens.functions import measures as m
+from freightlens.functions.bookings import MODE_UNITS
 
 BOOKING_MEASURES = {
     "bookings": m.BOOKINGS,
@@ -19,6 +20,7 @@ BOOKING_MEASURES = {
     "no_show_rate": m.NO_SHOW_RATE,
     "avg_defects_per_booking": m.DEFECTS_PER_BOOKING,
     **m.DEFECT_RATES,
+    **{f"total_{unit}": m.Total(unit) for unit in MODE_UNITS.values()},
 }
 DEFECT_COUNT = "defect_count"
 
@@ -36,7 +38,10 @@ _MEASURE_WORDS = {
     r"no shows?": ["no_show_rate"],
     r"lead times?(?! buckets?)|velocity": ["avg_lead_time_days"],
     r"(capacity )?utili[sz]ation|capacity use": ["avg_capacity_utilization"],
-    r"cubic (volume|metres|meters)": ["total_volume_m3"],
+    r"(?<!average )(?<!mean )cubic (volume|metres|meters)": ["total_volume_m3"],
+    r"(?<!average )(?<!mean )teu": ["total_teu"],
+    r"(?<!average )(?<!mean )(ldm|loading (metres|meters))": ["total_ldm"],
+    r"(?<!average )(?<!mean )chargeable (kg|weight)": ["total_chargeable_kg"],
     r"(?<!average )(?<!mean )weight": ["total_weight_kg"],
     r"(how many|number of|distinct) (customers|shippers)": ["distinct_customers"],
     r"(?<!average )(?<!mean )(volume|(how many|number of)(?=( \w+){0,3} bookings))": ["bookings"],
@@ -65,7 +70,10 @@ _CODES = {
     "customer_type": ("SPARE_PARTS", "SAMPLES", "PRODUCTION", "HEALTHCARE"),
 }
 
-_GREATEST_FIRST = r"top|highest|most( common| frequent)?|busiest|largest|longest"
+# A lane is named by its two hub codes, in capitals.
+_LANE = re.compile(r"\b[A-Z]{3}-[A-Z]{3}\b")
+
+_GREATEST_FIRST = r"top|highest|most( common| frequent)?|busiest|largest|longest|high value"
 _LEAST_FIRST = r"bottom|lowest|least( common| frequent)?|fewest|smallest|shortest"
 
 _FILLER = frozenset(
@@ -107,7 +115,9 @@ def understand(question: str) -> Request:
     A word that is not there could change the meaning, as "not" or "last" would, so it is an error
     rather than something to skip.
     """
-    words, request = _Words(question), Request()
+    words, request = _Words(_LANE.sub("", question)), Request()
+    if lanes := _LANE.findall(question):
+        request.codes["lane"] = lanes
     request.measures = [name for pattern, names in _MEASURE_WORDS.items() if words.take(pattern) for name in names]
     request.dimensions = [name for pattern, name in _DIMENSION_WORDS.items() if words.take(pattern)]
     for column, codes in _CODES.items():

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from freightlens.functions import measures as m
 from freightlens.operators.aggregate import long_form, summarise
 from freightlens.plans.layers.clean import read_clean
+from freightlens.plans.layers.marts import Mart
 
 HEADLINES = {
     "ftr_rate": m.FTR_RATE,
@@ -15,7 +16,20 @@ HEADLINES = {
     "avg_lead_time_days": m.LEAD_TIME,
 }
 
-_FOR_DISPLAY = {name: measure.rounded(4 if isinstance(measure, m.Share) else 2) for name, measure in HEADLINES.items()}
+KPI_SUMMARY = Mart(
+    "kpi_summary",
+    "The booking count and the headline figures, rounded for display.",
+    (),
+    {"bookings": m.BOOKINGS}
+    | {name: measure.rounded(4 if isinstance(measure, m.Share) else 2) for name, measure in HEADLINES.items()},
+)
+
+VOLUME_SUMMARY = Mart(
+    "volume_summary",
+    "How much was booked in all, and how early.",
+    (),
+    {"bookings": m.BOOKINGS, "total_weight_kg": m.WEIGHT.rounded(0), "avg_lead_time": m.LEAD_TIME.rounded(2)},
+)
 
 
 def percent_text(share: Column) -> Column:
@@ -26,8 +40,7 @@ def percent_text(share: Column) -> Column:
 
 def kpi_summary(clean: DataFrame) -> DataFrame:
     """One row for display: the booking count, shares to four places and lead time to two."""
-    figures = summarise(clean, [], bookings=m.BOOKINGS, **_FOR_DISPLAY)
-    return figures.withColumn("ftr_percent", percent_text(F.col("ftr_rate")))
+    return KPI_SUMMARY.build(clean).withColumn("ftr_percent", percent_text(F.col("ftr_rate")))
 
 
 def kpi_snapshot(clean: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.functions.columns import rows_of
+from freightlens.functions.columns import clipped, rows_of
 from freightlens.functions.exact import steps_reached
 from freightlens.operators.aggregate import summarise
 from freightlens.operators.ranking import running_totals
@@ -98,7 +98,7 @@ def _ratio(numerator: Column, denominator: Column) -> Column:
 
 def threshold_sweep(predictions: DataFrame, keys: Sequence[str] = _BY_VERSION) -> DataFrame:
     """Workload and catch at each threshold from 0% to 100%, read off a histogram of whole percents."""
-    percent = _risk_step(100, last=100).alias("percent")
+    percent = _risk_step(100, first=-1, last=100).alias("percent")
     histogram = summarise(predictions, [*keys, percent], rows=F.count("*"), pos=F.count_if(_is_positive()))
     reached = F.col("percent") >= F.col("threshold_pct")
     flagged, caught = (F.sum(F.when(reached, F.col(count)).otherwise(0)) for count in ("rows", "pos"))
@@ -117,7 +117,7 @@ def calibration(predictions: DataFrame, keys: Sequence[str] = _BY_VERSION) -> Da
     """Predicted against observed correction rates in ten bins of risk."""
     return summarise(
         predictions,
-        [*keys, _risk_step(10, last=9).alias("risk_bin")],
+        [*keys, _risk_step(10, first=0, last=9).alias("risk_bin")],
         predictions=F.count("*"),
         mean_risk=F.avg("risk"),
         observed_rate=F.avg("needs_correction"),
@@ -125,9 +125,9 @@ def calibration(predictions: DataFrame, keys: Sequence[str] = _BY_VERSION) -> Da
     )
 
 
-def _risk_step(steps: int, last: int) -> Column:
-    """Which of ``steps`` equal steps from 0 to 1 the risk has reached, from 0 to ``last``."""
-    return F.greatest(F.least(steps_reached(F.col("risk"), steps), F.lit(last)), F.lit(0)).cast("int")
+def _risk_step(steps: int, first: int, last: int) -> Column:
+    """Which of ``steps`` equal steps from 0 to 1 the risk has reached, held between ``first`` and ``last``."""
+    return clipped(steps_reached(F.col("risk"), steps), first, last).cast("int")
 
 
 def _logged(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:

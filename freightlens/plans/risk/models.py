@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from freightlens.plans.risk.encoding import Encoding, adding
 from freightlens.plans.risk.features import LABEL, SEED, balancing_weight
 from freightlens.plans.risk.metrics import is_flagged
-from freightlens.session import cut_lineage, scratch_folder
+from freightlens.session import cut_lineage, shared_folder
+from freightlens.sources.files import Folder
 
 _LOG = logging.getLogger(__name__)
 
@@ -127,6 +128,6 @@ def _one_outcome_model(encoding: Encoding, parameters: dict) -> Fitted:
 
 def _without_summary(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
     """A fresh model's training summary holds the session, which cannot always be sent to tasks. Saving drops it."""
-    folder = scratch_folder(spark, "model")
-    model.save(folder)
-    return LogisticRegressionModel.load(folder)
+    with Folder(spark, shared_folder(spark)).temporary() as folder:
+        model.save(f"{folder}/model")
+        return LogisticRegressionModel.load(f"{folder}/model")

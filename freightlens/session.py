@@ -3,26 +3,35 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.schemas import ddl
+from freightlens.sources.files import Folder
+
+# What the jobs run best with. Their results depend on none of these.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Iterations and micro-batches repeat their plans, so generated code is worth keeping and sharing.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+}
 
 
 def build_session(app_name: str = "freightlens") -> SparkSession:
     """Start a session for the command line. Master, memory and parallelism come from spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,7 +67,17 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     Unlike a checkpoint, the result can be read in parts, and it has a true size, by which Spark
     chooses between broadcasting it and a shuffle join.
     """
-    folder = scratch_folder(rows.sparkSession, "stage")
+    return _written(rows, scratch_folder(rows.sparkSession, "stage"), partition_by)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``stage``, but only for the length of a block, so that a stream's batches leave nothing behind."""
+    with Folder(rows.sparkSession, shared_folder(rows.sparkSession)).temporary() as folder:
+        yield _written(rows, f"{folder}/rows")
+
+
+def _written(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -1,6 +1,8 @@
 """Small files and listings on whichever file system Spark itself uses for a path."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,5 +46,15 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._entry(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job.")
 
+    @contextmanager
+    def temporary(self) -> Iterator[str]:
+        """The path of a new subfolder that is removed again when the block ends."""
+        name = f"temporary-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._entry(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._files.delete(self._entry(name), True)
+
     def _entry(self, name: str):
         return self._hadoop_path(self._location, name)

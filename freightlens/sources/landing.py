@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from freightlens.functions.columns import computed_once
 from freightlens.functions.json_objects import finite, parse_record
 from freightlens.schemas import BOOKING_FIELDS
+from freightlens.session import stage
 from freightlens.sources.files import Folder
 from freightlens.sources.inputs import batch_limit, read_input
 from freightlens.sources.warehouse import Warehouse
@@ -32,7 +33,8 @@ def lay_out_deliveries(lines: DataFrame, folder: str) -> None:
     spark = lines.sparkSession
     if Folder(spark, folder).exists():
         present = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-        lines = lines.join(present.select(_delivery_name().alias("file_name")), "file_name", "left_anti")
+        names = stage(present.select(_delivery_name().alias("file_name")).distinct())
+        lines = lines.join(names, "file_name", "left_anti")
     (
         lines.select(F.concat(F.url_encode("file_name"), F.lit(_PARTS)).alias(_DELIVERY), "line_id", "line_text")
         # Rebalancing gathers small deliveries and splits a very large one over several tasks.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.functions.bookings import size_in_mode_unit
-from freightlens.functions.columns import by_code
+from freightlens.functions.columns import by_code, clipped
 from freightlens.functions.random import poisson, standard_normal, uniform, weighted_choice
 from freightlens.functions.times import SECONDS_PER_DAY, format_utc, utc_midnight
 from freightlens.schemas import BOOKING_FIELDS
@@ -141,7 +141,7 @@ def _with_timing(bookings: DataFrame, dice: Dice) -> DataFrame:
     drawn = {
         "booked_at": F.unix_seconds(midnight) + F.floor(3600 * (6 + 14 * dice("hour"))),
         # The sum of two exponential waits is gamma distributed with shape 2.
-        "notice": _clipped(-2.6 * F.ln(dice("first wait") * dice("second wait")), 0, 45),
+        "notice": clipped(-2.6 * F.ln(dice("first wait") * dice("second wait")), 0, 45),
     }
     following = {
         "booking_ts": format_utc(F.timestamp_seconds(booked_at)),
@@ -167,7 +167,7 @@ def _with_cargo(bookings: DataFrame, dice: Dice) -> DataFrame:
         "chargeable_kg": F.when(mode == "AIR", F.round(F.greatest(weight, volume * 167), 2)).otherwise(0.0),
     }
     return (
-        bookings.withColumn("weight_kg", F.round(_clipped(any_weight, 0.2, 2500), 2))
+        bookings.withColumn("weight_kg", F.round(clipped(any_weight, 0.2, 2500), 2))
         .withColumn("volume_m3", F.round(weight / (80 + 240 * dice("density")), 4))
         .withColumns(units)
         .withColumn("booked_capacity", size_in_mode_unit())
@@ -209,9 +209,5 @@ def _extra(amount: float, condition: Column) -> Column:
     return F.when(condition, amount).otherwise(0.0)
 
 
-def _clipped(value: Column, least: float, most: float) -> Column:
-    return F.least(F.greatest(value, F.lit(least)), F.lit(most))
-
-
 def _entry(table: Mapping[str, tuple], position: int) -> dict:
     return {code: entries[position] for code, entries in table.items()}

@@ -9,7 +9,7 @@ from freightlens.operators.expectations import survives
 from freightlens.operators.keyed import rows_to_insert
 from freightlens.plans.layers.clean import NON_NEGATIVE_WEIGHT, PROVENANCE, RULES, VALID_TIMESTAMPS, admit, typed
 from freightlens.schemas import BOOKING_FIELDS
-from freightlens.session import stage
+from freightlens.session import staged
 from freightlens.sources.inputs import stream_input
 from freightlens.sources.tables import Step, Table
 from freightlens.sources.warehouse import Warehouse
@@ -56,11 +56,13 @@ def _append_new_versions(batch: DataFrame, versions: Table, step: Step) -> None:
     """Copies share their booking month. Files are sorted by it, so a batch reads only the months it holds."""
     month = F.coalesce(month_label(parse_utc(F.col("booking_ts"))), F.lit("unreadable"))
     records = batch.distinct().withColumn("month", month)
-    if versions.exists():
-        records = stage(records)
-        months = [row.month for row in records.select("month").distinct().collect()]
-        records = rows_to_insert(versions.read().where(F.col("month").isin(months)), records, list(BOOKING_FIELDS))
-    versions.append(records.sortWithinPartitions("month"), step)
+    if not versions.exists():
+        versions.append(records.sortWithinPartitions("month"), step)
+        return
+    with staged(records) as offered:
+        months = [row.month for row in offered.select("month").distinct().collect()]
+        new = rows_to_insert(versions.read().where(F.col("month").isin(months)), offered, list(BOOKING_FIELDS))
+        versions.append(new.sortWithinPartitions("month"), step)
 
 
 def run_stream_expectation_counts(

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.functions import measures as m
-from freightlens.functions.columns import named
 from freightlens.functions.times import utc_midnight
-from freightlens.operators.aggregate import parts_of, summarise, summed_parts, values_from_parts
+from freightlens.operators.aggregate import parts_of, roll_up, summarise
 from freightlens.operators.keyed import upsert
 from freightlens.plans.layers.clean import conform
 from freightlens.plans.layers.marts import VOLUME_DAILY_BY_MODE
@@ -46,10 +45,9 @@ def follow_channel_quality(clean: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
 
     def apply_batch(days: DataFrame, table: Table, _: Step) -> None:
-        period = F.window(utc_midnight(F.col("booking_date")), "7 days", "1 day")
-        periods = summarise(days, [period, "channel"], **summed_parts(_CHANNEL_QUALITY))
-        bounds = {"period_start": F.col("window.start"), "period_end": F.col("window.end")}
-        table.replace(periods.select(*named(bounds), "channel", *named(values_from_parts(_CHANNEL_QUALITY))))
+        periods = days.withColumn("period", F.window(utc_midnight(F.col("booking_date")), "7 days", "1 day"))
+        bounded = periods.withColumns({"period_start": F.col("period.start"), "period_end": F.col("period.end")})
+        table.replace(roll_up(bounded, ["period_start", "period_end", "channel"], _CHANNEL_QUALITY))
 
     days = summarise(clean, ["booking_date", "channel"], **parts_of(_CHANNEL_QUALITY))
     return drain_to_table(days, warehouse, "gold", "channel_quality_periods", apply_batch, output_mode="complete")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from freightlens.operators.keyed import upsert
 from freightlens.plans.layers.clean import conform, earliest_records
 from freightlens.plans.serving.bookings import STORE_TABLE, open_store, store_rows, with_inserted_flag
-from freightlens.session import stage
+from freightlens.session import staged
 from freightlens.sources.inputs import stream_input
 from freightlens.sources.tables import Step, Table
 from freightlens.sources.warehouse import Warehouse
@@ -24,17 +24,21 @@ def insert_first_arrivals(arrivals: DataFrame, store: Table, step: Step) -> None
     """
     if store.includes(step):
         return
-    stored, offered = store.read(), stage(earliest_records(arrivals))
+    stored = store.read()
+    with staged(earliest_records(arrivals)) as offered, staged(_conflicts(stored, offered)) as conflicts:
+        accepted = offered.join(conflicts.where("NOT overtaken"), "booking_id", "left_anti")
+        if conflicts.where("overtaken").isEmpty():
+            store.append(accepted, step)
+        else:
+            store.replace(upsert(stored, accepted, ["booking_id"]), step)
+
+
+def _conflicts(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """The offered ids that are stored already. A small batch is broadcast, so that the store is only scanned."""
     arrival = F.struct("ingest_ts", "record_id")
     overtaken = (F.col("written_by") == _JOB) & (F.col("offered_arrival") < arrival)
-    # A small batch is broadcast, so that the store is only scanned.
     held = stored.join(offered.select("booking_id", arrival.alias("offered_arrival")), "booking_id")
-    conflicts = stage(held.select("booking_id", overtaken.alias("overtaken")))
-    accepted = offered.join(conflicts.where("NOT overtaken"), "booking_id", "left_anti")
-    if conflicts.where("overtaken").isEmpty():
-        store.append(accepted, step)
-    else:
-        store.replace(upsert(stored, accepted, ["booking_id"]), step)
+    return held.select("booking_id", overtaken.alias("overtaken"))
 
 
 def run_stream_booking_store(
