@@ -40,13 +40,14 @@ def sample_defects(defects: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
 
 
 def publish_classification(classified: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the classification table, and return the view that shows its answers as plain columns."""
+    """Replace the classification table and the view that shows its answers as plain columns; return its rows."""
     kept = classified.drop(*_ANSWER).columns
     table = warehouse.table("gold", _TABLE)
     table.replace(classified.select(*kept, F.struct(*_ANSWER).alias("classification")))
     comment = "Each defect reason with its category and a remediation."
-    view = warehouse.expose("gold", f"{_TABLE}_flat", table.folder(), comment, [*kept, "classification.*"])
-    return warehouse.spark.table(view)
+    flat = [*kept, "classification.*"]
+    warehouse.expose("gold", f"{_TABLE}_flat", table.folder(), comment, flat)
+    return table.read().select(*flat)
 
 
 def read_classification(warehouse: Warehouse) -> DataFrame | None:

@@ -7,8 +7,10 @@ WITH categorised AS (
             WHEN text LIKE '%hazmat%' THEN 'HAZMAT'
             WHEN text LIKE '%duplicate%' THEN 'DUPLICATE'
             WHEN text LIKE '%pickup window%' OR text LIKE '%cut-off%' THEN 'SCHEDULING'
-            WHEN text LIKE '%customs%' OR text LIKE '%invoice%' OR text LIKE '%hs code%' OR text LIKE '%eori%' THEN 'CUSTOMS'
-            WHEN text LIKE '%address%' OR text LIKE '%street%' OR text LIKE '%postal%' OR text LIKE '%consignee%' THEN 'ADDRESS'
+            WHEN text LIKE '%customs%' OR text LIKE '%invoice%' OR text LIKE '%hs code%' OR text LIKE '%eori%'
+                THEN 'CUSTOMS'
+            WHEN text LIKE '%address%' OR text LIKE '%street%' OR text LIKE '%postal%' OR text LIKE '%consignee%'
+                THEN 'ADDRESS'
             WHEN text LIKE '%weight%' OR text LIKE '%dimension%' OR text LIKE '%volumetric%' THEN 'WEIGHT_DIMS'
             WHEN text LIKE '%service%' THEN 'SERVICE_CODE'
             ELSE 'OTHER'

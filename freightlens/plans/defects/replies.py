@@ -97,8 +97,9 @@ def reply_flag_agreement(flat_replies: DataFrame, clean: DataFrame) -> DataFrame
 
 def run_flatten_defect_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expose the stored replies as a view with category and remediation as columns."""
-    read_flat_replies(spark, data_dir).drop("classification", "replied_at").createOrReplaceTempView(FLAT_REPLIES_VIEW)
-    return spark.table(FLAT_REPLIES_VIEW)
+    flat = read_flat_replies(spark, data_dir).drop("classification", "replied_at")
+    flat.createOrReplaceTempView(FLAT_REPLIES_VIEW)
+    return flat
 
 
 def run_defect_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 -- uses: clean_bookings
 WITH counts AS (
     SELECT
-        count(*) FILTER (origin_hub IS DISTINCT FROM o.hub_code OR destination_hub IS DISTINCT FROM d.hub_code) AS unknown_hub,
+        count(*) FILTER (
+            origin_hub IS DISTINCT FROM o.hub_code OR destination_hub IS DISTINCT FROM d.hub_code
+        ) AS unknown_hub,
         count(*) FILTER (origin_country <> o.country OR destination_country <> d.country) AS wrong_country,
         count(*) FILTER (is_international = (origin_country = destination_country)) AS wrong_international,
         count(*) FILTER (
@@ -11,7 +13,9 @@ WITH counts AS (
         count(*) FILTER (
             abs(
                 booked_capacity::DECIMAL(18, 6)
-                - (CASE mode WHEN 'OCEAN' THEN teu WHEN 'ROAD' THEN ldm WHEN 'AIR' THEN chargeable_kg END)::DECIMAL(18, 6)
+                - (
+                    CASE mode WHEN 'OCEAN' THEN teu WHEN 'ROAD' THEN ldm WHEN 'AIR' THEN chargeable_kg END
+                )::DECIMAL(18, 6)
             ) > 0.01
         ) AS wrong_capacity_unit,
         count(*) FILTER (

@@ -117,8 +117,9 @@ def run_conform_bookings(spark: SparkSession, data_dir: str, output_dir: str | N
 def run_tag_clean_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the clean table with comments and tags, and show how well each tagged column is filled."""
     warehouse = Warehouse(spark, output_dir)
-    rebuild_silver(read_input(spark, data_dir, "raw_bookings"), warehouse)
-    return tag_coverage(spark.table(warehouse.expose_table("silver", CLEAN_TABLE)))
+    table = rebuild_silver(read_input(spark, data_dir, "raw_bookings"), warehouse)
+    warehouse.expose_table("silver", CLEAN_TABLE)
+    return tag_coverage(spark.read.parquet(table.folder()))
 
 
 def run_expectation_report(spark: SparkSession, data_dir: str) -> DataFrame:

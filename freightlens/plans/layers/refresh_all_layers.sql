@@ -14,7 +14,8 @@ WITH bronze AS (
 ), silver AS (
     SELECT * FROM bronze WHERE booking_id IS NOT NULL
 )
-SELECT 'bronze_bookings' AS table_name, 'bronze' AS layer, count(*) AS row_count, count(booking_id) AS bookings FROM bronze
+SELECT 'bronze_bookings' AS table_name, 'bronze' AS layer, count(*) AS row_count, count(booking_id) AS bookings
+FROM bronze
 UNION ALL SELECT 'bookings_clean', 'silver', count(*), count(*) FROM silver
 UNION ALL SELECT 'volume_daily_by_mode', 'gold', count(DISTINCT (booked::DATE, mode)), count(*) FROM silver
 UNION ALL SELECT 'lane_concentration', 'gold', count(DISTINCT (ends, mode)), count(*) FROM silver

@@ -11,4 +11,6 @@ FROM clean_bookings
 WHERE lane IS NOT NULL AND booking_date IS NOT NULL
 WINDOW
     recent AS (PARTITION BY lane ORDER BY booking_date RANGE BETWEEN INTERVAL 27 DAYS PRECEDING AND CURRENT ROW),
-    earlier AS (PARTITION BY lane ORDER BY booking_date RANGE BETWEEN INTERVAL 55 DAYS PRECEDING AND INTERVAL 28 DAYS PRECEDING)
+    earlier AS (
+        PARTITION BY lane ORDER BY booking_date RANGE BETWEEN INTERVAL 55 DAYS PRECEDING AND INTERVAL 28 DAYS PRECEDING
+    )

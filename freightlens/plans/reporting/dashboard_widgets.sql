@@ -3,7 +3,8 @@
 WITH figures AS (
     SELECT 'quality' AS dashboard, dataset, measure, item, NULL AS mode, value FROM refresh_quality_dashboard
     UNION ALL SELECT 'volume', dataset, measure, item, mode, value
-    FROM refresh_volume_dashboard UNPIVOT INCLUDE NULLS (value FOR measure IN (bookings, total_weight_kg, avg_lead_time))
+    FROM refresh_volume_dashboard
+    UNPIVOT INCLUDE NULLS (value FOR measure IN (bookings, total_weight_kg, avg_lead_time))
 ), widgets (widget, dataset, measure) AS (
     VALUES
         ('Right first time', 'summary', 'ftr_rate'),

@@ -18,5 +18,6 @@ UNION ALL SELECT model_version, 'macro avg', avg("precision"), avg(recall), avg(
     FROM classes GROUP BY model_version
 UNION ALL SELECT
         model_version, 'weighted avg',
-        weighted_avg("precision", support), weighted_avg(recall, support), weighted_avg(f1, support), sum(support)::BIGINT
+        weighted_avg("precision", support), weighted_avg(recall, support), weighted_avg(f1, support),
+        sum(support)::BIGINT
     FROM classes GROUP BY model_version

@@ -1,7 +1,11 @@
 -- The four reads of the application.
 SELECT section, place::INT AS place, metric, channel, n, value, booking_id, mode, lane, first_time_right
 FROM (
-    SELECT 'kpi' AS section, row_number() OVER (ORDER BY metric) AS place, metric, round(value::DECIMAL(38, 12), 4)::DOUBLE AS value
+    SELECT
+        'kpi' AS section,
+        row_number() OVER (ORDER BY metric) AS place,
+        metric,
+        round(value::DECIMAL(38, 12), 4)::DOUBLE AS value
     FROM kpi_store
     UNION ALL BY NAME
     SELECT 'total' AS section, 1 AS place, count(*) AS n FROM booking_store

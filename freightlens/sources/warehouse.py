@@ -1,5 +1,6 @@
 """The output location: one folder per layer, one subfolder per table."""
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,9 @@ LAYERS = {
 
 _EXPORTS = "exports"
 
+# Spark replaces a view by dropping and creating it, which fails if two threads do so at once.
+_CATALOG_LOCK = threading.Lock()
+
 
 class Warehouse:
     """Everything the jobs write, under one root.
@@ -54,12 +58,11 @@ class Warehouse:
 
         The layer's namespace is created if it is absent.
         """
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {layer} COMMENT :comment LOCATION :location",
-            {"comment": LAYERS[layer], "location": f"{self.root}/{layer}"},
-        )
+        namespace = {"comment": LAYERS[layer], "location": f"{self.root}/{layer}"}
         query = f"SELECT {', '.join(columns)} FROM parquet.`{folder.replace('`', '``')}`"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} COMMENT :comment AS {query}", {"comment": comment})
+        with _CATALOG_LOCK:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} COMMENT :comment LOCATION :location", namespace)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} COMMENT :comment AS {query}", {"comment": comment})
         return f"{layer}.{name}"
 
     def expose_table(self, layer: str, name: str) -> str:

@@ -5,24 +5,24 @@ import pytest
 from pyspark.sql import SparkSession
 
 from freightlens.schemas import INPUT_TABLES
+from freightlens.session import SESSION_SETTINGS
 from freightlens.sources.files import Folder
 from freightlens.sources.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
-from tests.support import add_input_file
+from tests.support import AS_IF_LARGE, add_input_file
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        # As on a cluster, a failed task is tried again.
+        SparkSession.builder.master("local[*, 2]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         # Test jobs end before the JVM's optimising compiler would pay for itself.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         # Far from UTC and with daylight saving, so that any reliance on the session's zone shows.
         .config("spark.sql.session.timeZone", "America/St_Johns")
@@ -95,5 +95,4 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings):
-    """Keeps small data in many partitions and out of broadcasts, as large data would be."""
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings(AS_IF_LARGE)

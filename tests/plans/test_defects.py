@@ -17,7 +17,7 @@ from freightlens.plans.defects.classify import (
 )
 from freightlens.plans.defects.hosted import HostedModel, configured_model, run_classify_defects_hosted
 from freightlens.plans.defects.learned import learned_classifier, run_learn_defect_classifier
-from freightlens.plans.defects.replies import read_flat_replies
+from freightlens.plans.defects.replies import FLAT_REPLIES_VIEW, read_flat_replies, run_flatten_defect_replies
 from freightlens.session import literal_rows
 from tests.odd_tables import DEFECT_TEXTS
 from tests.support import add_input_file, assert_matches_sql, clean_frame, column, dicts, read_rows, records, sql_rows
@@ -52,6 +52,11 @@ def test_the_classification_is_a_table_with_a_flat_view(spark, odd_dir, warehous
         assert_matches_sql(published, odd_dir, "classify_defects_by_keyword")
 
 
+def test_the_parsed_replies_are_a_view(spark, odd_dir):
+    run_flatten_defect_replies(spark, odd_dir)
+    assert_matches_sql(spark.table(FLAT_REPLIES_VIEW), odd_dir, "flatten_defect_replies")
+
+
 def test_the_classifier_is_asked_once_about_each_text_without_a_usable_reply(spark, odd_dir, warehouse):
     classifier = CountingClassifier()
     for _ in range(2):

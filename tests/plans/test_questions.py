@@ -54,6 +54,11 @@ MEANINGS = {
         "clean_bookings",
         "SELECT 'all', avg(no_show::INT) FROM given WHERE channel IN ('API', 'EMAIL')",
     ),
+    "What is the total TEU on AAA-BBB?": (
+        "bookings_clean",
+        "clean_bookings",
+        "SELECT 'all', sum(teu) FROM given WHERE lane = 'AAA-BBB'",
+    ),
     "Which 2 customers have the lowest cancellation rate?": (
         "bookings_clean",
         "clean_bookings",

@@ -24,6 +24,9 @@ _ARROW_TYPES = {
 }
 _RECORDS = pa.list_(pa.struct([(name, _ARROW_TYPES[kind]) for name, kind in RISK_FEATURES.items()]))
 
+# Settings that keep small data in many partitions and out of broadcasts, as large data would be.
+AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 FAULTLESS_BOOKING = {
     "booking_id": "BK-1",
     "booking_ts": "2025-03-05 10:00:00",

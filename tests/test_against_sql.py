@@ -1,23 +1,29 @@
 """Every job that has a plain SQL statement must give the same rows as that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from freightlens.jobs import all_jobs, sql_files
-from tests.support import assert_matches_sql
-
-
-@pytest.fixture(scope="module", params=[name for name in all_jobs() if name in sql_files()])
-def job(request):
-    return request.param
+from tests.support import AS_IF_LARGE, assert_matches_sql
 
 
-def test_on_realistic_tables(spark, data_dir, job):
-    assert_matches_sql(all_jobs()[job](spark, data_dir), data_dir, job)
+@pytest.fixture(scope="module", params=["data_dir", "odd_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The comparison of each selected job on one set of tables. Such small jobs are best run side by side."""
+    folder, session = request.getfixturevalue(request.param), spark.newSession()
+    if request.param == "odd_dir":
+        for key, value in AS_IF_LARGE.items():
+            session.conf.set(key, value)
 
+    def compare(job):
+        assert_matches_sql(all_jobs()[job](session, folder), folder, job)
 
-def test_on_odd_tables_in_many_partitions(spark, odd_dir, as_if_large, job):
-    assert_matches_sql(all_jobs()[job](spark, odd_dir), odd_dir, job)
+    selected = {test.callspec.params["job"] for test in request.session.items if test.module is request.module}
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {job: pool.submit(compare, job) for job in sorted(selected)}
 
 
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(all_jobs()[job](spark, empty_dir), empty_dir, job)
+@pytest.mark.parametrize("job", [name for name in all_jobs() if name in sql_files()])
+def test_a_job_gives_the_rows_of_its_statement(comparisons, job):
+    comparisons[job].result()

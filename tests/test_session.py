@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from freightlens.session import concurrently, literal_rows, shared_folder, stage
+from freightlens.session import concurrently, literal_rows, shared_folder, stage, staged
 from tests.support import dicts
 
 
@@ -15,9 +15,19 @@ def test_scratch_data_goes_to_the_folder_the_session_names():
 
 
 def test_staged_rows_lie_in_the_shared_folder(spark):
-    staged = stage(spark.range(5))
-    assert sorted(row.id for row in staged.collect()) == [0, 1, 2, 3, 4]
-    assert all(Path(shared_folder(spark)).name in file for file in staged.inputFiles())
+    rows = stage(spark.range(5))
+    assert sorted(row.id for row in rows.collect()) == [0, 1, 2, 3, 4]
+    assert all(Path(shared_folder(spark)).name in file for file in rows.inputFiles())
+
+
+def test_rows_staged_for_a_block_are_removed_and_nothing_else_is(spark):
+    kept = stage(spark.range(2))
+    with pytest.raises(InterruptedError), staged(spark.range(3)) as rows:
+        files = [Path(file.removeprefix("file:")) for file in rows.inputFiles()]
+        assert rows.count() == 3 and all(file.exists() for file in files)
+        raise InterruptedError
+    assert not any(file.exists() for file in files)
+    assert kept.count() == 2
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
