@@ -29,6 +29,27 @@ def most_common_defect(completeness_mart: DataFrame, channel: str) -> DataFrame:
     return rank_completeness_defects(completeness_mart.where(F.col("channel") == channel)).where("place = 1")
 
 
+def channel_quality_alerts(clean: DataFrame) -> DataFrame:
+    """A control chart per channel: each day's failures against what the 28 days before would predict.
+
+    ``z_score`` is the excess in binomial standard deviations, and null if those days show only one
+    outcome or none. A day is an ``alert`` from three deviations and five failures on; with fewer, a
+    quiet channel would raise one by chance too often.
+    """
+    keys = ["channel", "booking_date"]
+    days = summarise(clean.where("first_time_right IS NOT NULL"), keys, judged=m.BOOKINGS, failures=m.FAILURES)
+    before = Window.partitionBy("channel").orderBy("day").rangeBetween(-28, -1)
+    judged, failures, usual = F.col("judged"), F.col("failures"), F.col("usual_failure_rate")
+    return (
+        days.withColumn("day", F.unix_date("booking_date"))
+        .withColumn("usual_failure_rate", F.sum(failures).over(before) / F.sum(judged).over(before))
+        .withColumn("z_score", F.try_divide(failures - judged * usual, F.sqrt(judged * usual * (1 - usual))))
+        .withColumn("alert", F.coalesce((F.col("z_score") >= 3) & (failures >= 5), F.lit(False)))
+        .where("day IS NOT NULL")
+        .drop("day")
+    )
+
+
 def automation_uplift(clean: DataFrame) -> DataFrame:
     """Per customer, the failures among their manual bookings and those to expect were they electronic.
 
@@ -80,6 +101,11 @@ def run_rank_completeness_defects(spark: SparkSession, data_dir: str) -> DataFra
     return rank_completeness_defects(COMPLETENESS_BREAKDOWN.build(read_clean(spark, data_dir)))
 
 
+def run_channel_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark the days on which a channel failed far more often than it usually does."""
+    return channel_quality_alerts(read_clean(spark, data_dir))
+
+
 def run_automation_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each customer's corrections if their manual bookings came electronically."""
     return automation_uplift(read_clean(spark, data_dir))

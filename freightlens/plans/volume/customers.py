@@ -1,4 +1,4 @@
-"""How much of the volume rests on how few customers, overall and per lane."""
+"""How much of the volume rests on how few customers, overall and per lane, and whether they stay."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -55,6 +55,25 @@ def lane_customer_dependence(clean: DataFrame) -> DataFrame:
     )
 
 
+def customer_retention(clean: DataFrame) -> DataFrame:
+    """Per month of first booking: how many of those customers book in each later month, and how much.
+
+    Bookings are first counted per customer and month, so the largest customer has one row a month.
+    A month in which nobody of a cohort books has no row.
+    """
+    keys = ["customer_id", "booking_month"]
+    months = summarise(clean.where("customer_id IS NOT NULL"), keys, bookings=m.BOOKINGS)
+    months = months.withColumn("first_month", F.min("booking_month").over(Window.partitionBy("customer_id")))
+    cohorts = summarise(
+        months.where("booking_month IS NOT NULL"),
+        ["first_month", "booking_month"],
+        customers=F.count("*"),
+        bookings=F.sum("bookings"),
+    )
+    cohort_size = F.max("customers").over(Window.partitionBy("first_month"))
+    return cohorts.withColumn("retention", F.col("customers") / cohort_size)
+
+
 def run_customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all customers by bookings with cumulative share, to show how few carry most of the volume."""
     return customer_concentration(read_clean(spark, data_dir))
@@ -63,3 +82,8 @@ def run_customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_lane_customer_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much each lane depends on a few customers."""
     return lane_customer_dependence(read_clean(spark, data_dir))
+
+
+def run_customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each month's new customers through the months after, to tell lasting growth from churn."""
+    return customer_retention(read_clean(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Rankings of trade lanes, read from the lane mart."""
+"""Rankings and balances of trade lanes, read from the lane mart."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +37,23 @@ def lane_volume_ranking(lane_mart: DataFrame) -> DataFrame:
     return lanes.withColumn("top_ten", F.col("place_by_bookings") <= 10)
 
 
+def lane_imbalance(lane_mart: DataFrame) -> DataFrame:
+    """Bookings each way between two hubs, per mode. The hubs are named in code point order.
+
+    ``imbalance`` runs from -1, if all traffic goes to the first hub, to 1, if all of it leaves from there.
+    """
+    ends, bookings = ("origin_hub", "destination_hub"), F.col("bookings")
+    leaves_first = F.col("origin_hub") < F.col("destination_hub")
+    outward, back = (F.sum(F.when(way, bookings).otherwise(0)) for way in (leaves_first, ~leaves_first))
+    return summarise(
+        lane_mart.where("origin_hub <> destination_hub"),
+        [F.least(*ends).alias("first_hub"), F.greatest(*ends).alias("second_hub"), "mode"],
+        outward_bookings=outward,
+        return_bookings=back,
+        imbalance=(outward - back) / (outward + back),
+    )
+
+
 def run_top_lanes_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fifteen busiest lane and mode combinations."""
     return top_lanes_by_mode(LANE_CONCENTRATION.build(read_clean(spark, data_dir)))
@@ -50,3 +67,8 @@ def run_busiest_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_lane_volume_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all lanes by bookings and by weight, to find the high-value ones."""
     return lane_volume_ranking(LANE_CONCENTRATION.build(read_clean(spark, data_dir)))
+
+
+def run_lane_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the two directions of every hub pair, to show where equipment returns empty."""
+    return lane_imbalance(LANE_CONCENTRATION.build(read_clean(spark, data_dir)))

@@ -61,7 +61,7 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 def is_blank_line() -> Column:
     """Whether ``line_text`` holds nothing but spaces and tabs."""
-    return F.ltrim("line_text", F.lit(" \t")) == ""
+    return F.col("line_text").rlike(r"^[ \t]*+\z")
 
 
 def parse_bookings(lines: DataFrame) -> DataFrame:

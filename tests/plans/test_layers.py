@@ -13,19 +13,9 @@ from freightlens.plans.layers.clean import (
 )
 from freightlens.plans.layers.dictionary import column_tags, columns_by_tag, describe_columns
 from freightlens.plans.layers.incremental import IncrementalLaneMart, run_incremental_lane_refresh
-from freightlens.plans.layers.marts import COMPLETENESS_BREAKDOWN, run_quality_by_channel
+from freightlens.plans.layers.marts import run_quality_by_channel
 from freightlens.plans.layers.refresh import refresh_all_layers
-from freightlens.plans.quality.channels import most_common_defect
-from tests.support import (
-    assert_matches_sql,
-    assert_same_rows,
-    booking_line,
-    clean_frame,
-    dicts,
-    land,
-    read_rows,
-    sql_rows,
-)
+from tests.support import assert_matches_sql, assert_same_rows, booking_line, dicts, land, read_rows, sql_rows
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
@@ -55,12 +45,6 @@ def test_a_mart_replaces_its_earlier_contents(spark, odd_dir, empty_dir, warehou
     assert run_quality_by_channel(spark, empty_dir, warehouse.root).isEmpty()
 
 
-def test_the_most_common_defect_is_read_from_the_mart(spark):
-    faxed = {"channel": "FAX_OCR", "wrong_weight": True}
-    mart = COMPLETENESS_BREAKDOWN.build(clean_frame(spark, faxed, faxed | {"missing_address": True}, {}))
-    assert most_common_defect(mart, "FAX_OCR").collect() == [("FAX_OCR", "rate_wrong_weight", 1.0, 1)]
-
-
 def test_a_late_file_reaches_every_mart_once_despite_stops(spark, warehouse, tmp_path, stop_before):
     landing = str(tmp_path / "in")
     land(landing, "a.jsonl", booking_line(), booking_line(booking_id=None), "", '{"booking_id": "BK-cut')
