@@ -1,4 +1,4 @@
-"""Training a risk model, judging it on held-out bookings, and registering it."""
+"""Training a risk model, evaluating it on held-out bookings, and registering it."""
 
 from dataclasses import dataclass
 from typing import Self
@@ -78,7 +78,7 @@ def split_history(spark: SparkSession, data_dir: str) -> Split:
 
 
 def train_and_register(split: Split, learner: Learner, registry: ModelRegistry) -> PipelineModel:
-    """Fit encoding and model on the train rows, judge them on the test rows, and save a new version."""
+    """Fit encoding and model on the train rows, evaluate them on the test rows, and save a new version."""
     fitted = learner(split.train, Encoding.fit(split.train))
     evaluation = Evaluation.of(fitted, split)
     notes = {"input_schema": RISK_FEATURES, "parameters": fitted.parameters, "metrics": evaluation.figures}
@@ -106,13 +106,13 @@ def _scored_history(pipeline: PipelineModel, split: Split) -> DataFrame:
 
 
 def run_train_risk_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train, judge and register the balanced logistic model as champion, and score the labelled bookings."""
+    """Train, evaluate and register the balanced logistic model as champion, and score the labelled bookings."""
     split = split_history(spark, data_dir)
     return _scored_history(train_champion(split, ModelRegistry(Warehouse(spark, output_dir), MODEL_NAME)), split)
 
 
 def run_train_risk_boosted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train, judge and register the boosted-tree model as a challenger, and score the labelled bookings."""
+    """Train, evaluate and register the boosted-tree model as a challenger, and score the labelled bookings."""
     split = split_history(spark, data_dir)
     registry = ModelRegistry(Warehouse(spark, output_dir), MODEL_NAME)
     return _scored_history(train_and_register(split, fit_boosted, registry), split)

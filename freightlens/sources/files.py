@@ -36,14 +36,22 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
-        """Add a new file that appears complete or not at all. An existing file is never replaced."""
-        draft = self._entry(f".draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.has(name) or not self._files.rename(draft, self._entry(name)):
+        with self.adding(name) as draft:
+            stream = self._files.create(self._hadoop_path(draft), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+
+    @contextmanager
+    def adding(self, name: str) -> Iterator[str]:
+        """A hidden path to write a file or folder to, which then appears under ``name``, complete or not at all.
+
+        What exists under that name is never replaced.
+        """
+        draft = f".draft-{uuid.uuid4().hex}"
+        yield f"{self.path}/{draft}"
+        if self.has(name) or not self._files.rename(self._entry(draft), self._entry(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job.")
 
     @contextmanager

@@ -4,6 +4,7 @@ A delivery is a single file, or a folder ``delivery=<name>.parts`` whose part fi
 parallel. Either way its lines are credited to the delivery's name.
 """
 
+import uuid
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,22 +30,24 @@ def land_waiting_lines(data_dir: str, warehouse: Warehouse) -> str:
 
 
 def lay_out_deliveries(lines: DataFrame, folder: str) -> None:
-    """Write a table of lines into a landing folder, one delivery per ``file_name`` not yet there."""
-    spark = lines.sparkSession
-    if Folder(spark, folder).exists():
-        present = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    """Write a table of lines into a landing folder, one delivery per ``file_name`` not yet there.
+
+    The new deliveries appear together in one subfolder, so a stop cannot leave one of them half landed.
+    """
+    landing = Folder(lines.sparkSession, folder)
+    if landing.exists():
+        present = lines.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
         names = stage(present.select(_delivery_name().alias("file_name")).distinct())
         lines = lines.join(names, "file_name", "left_anti")
-    (
+    deliveries = (
         lines.select(F.concat(F.url_encode("file_name"), F.lit(_PARTS)).alias(_DELIVERY), "line_id", "line_text")
         # Rebalancing gathers small deliveries and splits a very large one over several tasks.
         .hint("rebalance", _DELIVERY)
         .sortWithinPartitions(_DELIVERY, "line_id")
         .drop("line_id")
-        .write.mode("append")
-        .partitionBy(_DELIVERY)
-        .text(folder)
     )
+    with landing.adding(f"landed-{uuid.uuid4().hex}") as draft:
+        deliveries.write.partitionBy(_DELIVERY).text(draft)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

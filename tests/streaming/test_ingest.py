@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from freightlens.schemas import BOOKING_FIELDS
@@ -44,12 +45,15 @@ def read_line(line):
     return row | {"corrupt_record": corrupt, "source_file": line["file_name"]}
 
 
+def assert_holds_every_line(bronze, folder):
+    lines = [line for line in read_rows(folder, "landing_lines") if line["line_text"].strip(" \t")]
+    assert_same_rows(dicts(bronze.where("ingest_ts IS NOT NULL").drop("ingest_ts")), list(map(read_line, lines)))
+
+
 @pytest.mark.parametrize(("tables", "files_per_batch"), [("data_dir", None), ("odd_dir", 4), ("empty_dir", None)])
 def test_bronze_holds_every_line_that_is_not_blank(spark, request, tables, files_per_batch):
     folder = request.getfixturevalue(tables)
-    bronze = run_ingest_landing_stream(spark, folder, files_per_batch=files_per_batch)
-    lines = [line for line in read_rows(folder, "landing_lines") if line["line_text"].strip(" \t")]
-    assert_same_rows(dicts(bronze.where("ingest_ts IS NOT NULL").drop("ingest_ts")), list(map(read_line, lines)))
+    assert_holds_every_line(run_ingest_landing_stream(spark, folder, files_per_batch=files_per_batch), folder)
 
 
 def test_a_number_beyond_any_double_is_null(warehouse, tmp_path):
@@ -75,6 +79,17 @@ def test_waiting_lines_are_landed_once(spark, warehouse, tmp_path):
         assert run_ingest_landing_stream(spark, str(tmp_path), warehouse.root).count() == number
 
 
+def test_a_stop_while_landing_leaves_no_half_delivery(spark, odd_dir, warehouse, monkeypatch):
+    def write_one_line_and_stop(_, folder):
+        land(Path(folder) / "delivery=plain.jsonl.parts", "part-0.txt", booking_line())
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DataFrameWriter, "text", write_one_line_and_stop)
+        run_ingest_landing_stream(spark, odd_dir, warehouse.root)
+    assert_holds_every_line(run_ingest_landing_stream(spark, odd_dir, warehouse.root), odd_dir)
+
+
 def test_a_stop_in_the_middle_of_a_batch_neither_loses_nor_doubles_a_line(spark, warehouse, tmp_path):
     landing = str(tmp_path / "in")
     for number in range(4):
