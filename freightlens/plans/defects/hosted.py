@@ -18,6 +18,7 @@ from freightlens.plans.defects.classify import (
     ask_in_instalments,
     defective_bookings,
     publish_classification,
+    sample_defects,
     with_answers,
 )
 from freightlens.plans.defects.model_client import ChatEndpoint, ask_model
@@ -91,10 +92,16 @@ def classify_with_model(defects: DataFrame, model: HostedModel | DryRun, reply_l
 
 
 def run_classify_defects_hosted(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: HostedModel | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: HostedModel | None = None,
+    sample_size: int | None = None,
 ) -> DataFrame:
     """Send the defect reasons to a hosted language model and publish its categories and remediations."""
     warehouse = Warehouse(spark, output_dir)
     defects = defective_bookings(read_clean(spark, data_dir))
+    if sample_size is not None:
+        defects = sample_defects(defects, sample_size)
     classified = classify_with_model(defects, model or configured_model(spark), warehouse.table("ml", "model_replies"))
     return publish_classification(classified, warehouse)

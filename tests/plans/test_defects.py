@@ -93,6 +93,11 @@ def test_without_an_endpoint_the_rows_say_that_it_was_a_dry_run(spark, odd_dir):
     assert_matches_sql(classified.drop("answered_by"), odd_dir, "classify_defects_by_keyword")
 
 
+def test_a_trial_pays_only_for_its_sample(spark, odd_dir, warehouse):
+    assert run_classify_defects_hosted(spark, odd_dir, warehouse.root, sample_size=3).count() == 3
+    assert warehouse.table("ml", "model_replies").read().count() <= 3
+
+
 def test_the_session_settings_choose_the_model(spark):
     session = spark.newSession()
     for setting, value in {"url": "https://models.invalid/chat", "name": "small", "tasks": "3"}.items():

@@ -14,7 +14,16 @@ from freightlens.sources.landing import parse_bookings
 from freightlens.sources.models import ModelRegistry
 from freightlens.sources.warehouse import Warehouse
 from freightlens.streaming.scoring import run_stream_risk_scoring
-from tests.support import assert_same_rows, channel_baseline_auc, clean_frame, column, dicts, pairwise_auc, read_rows
+from tests.support import (
+    assert_same_rows,
+    channel_baseline_auc,
+    clean_frame,
+    column,
+    dicts,
+    pairwise_auc,
+    read_rows,
+    sql_rows,
+)
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +73,12 @@ def test_requests_are_scored_once_with_defaults_for_omitted_fields(spark, odd_di
     assert_same_rows(dicts(scored.where("risk BETWEEN 0 AND 1").drop("risk", "flagged")), expected)
 
 
-def test_manual_channels_are_riskier(spark, champion):
+def test_requests_through_manual_channels_are_riskier(spark, data_dir, trained, champion):
+    risks = dict(run_score_what_if_requests(spark, data_dir, trained.root).groupBy("channel").avg("risk").collect())
+    assert risks["API"] < risks["EMAIL"] < risks["FAX_OCR"]
+
+
+def test_an_imagined_booking_takes_defaults_for_what_is_not_given(spark, champion):
     api, email, fax = (what_if(spark, champion, channel=name).first() for name in ("API", "EMAIL", "FAX_OCR"))
     assert api.risk < email.risk < fax.risk
     assert what_if(spark, champion, weight_kg="12").first() == fax
@@ -72,6 +86,14 @@ def test_manual_channels_are_riskier(spark, champion):
         what_if(spark, champion, colour="red")
 
 
+def test_newly_landed_bookings_are_ranked_about_as_well_as_by_channel_or_better(spark, data_dir, champion):
+    landed = conform(parse_bookings(read_input(spark, data_dir, "landing_lines")))
+    outcomes = landed.selectExpr("line_id", f"int(NOT first_time_right) AS {LABEL}").dropna()
+    scores = pd.DataFrame(dicts(score_bookings(champion, landed, key="line_id").join(outcomes, "line_id")))
+    history = pd.DataFrame(sql_rows(data_dir, "risk_features"))
+    assert pairwise_auc(scores.risk, scores[LABEL]) > channel_baseline_auc(history, scores) - 0.02
+
+
 def test_a_stopped_stream_scores_and_queues_each_booking_once(spark, odd_dir, trained, champion, stop_before):
     with stop_before("precheck_queue", version=2):
         run_stream_risk_scoring(spark, odd_dir, trained.root, files_per_batch=1)

@@ -1,5 +1,8 @@
 """The command line from invented bookings to an answer, as the README shows it."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from freightlens import cli
@@ -32,10 +35,12 @@ def shown(capsys, *arguments):
     return [dict(zip(header, row, strict=True)) for row in rows]
 
 
-def test_every_job_is_listed_with_its_purpose(capsys):
+def test_every_job_is_listed_and_documented_with_its_purpose(capsys):
     cli.main(["jobs"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
-    assert listed == {name: job.__doc__ for name, job in all_jobs().items()}
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    documented = dict(re.findall(r"### \[(\w+)\].*\n\n(.*)", guide))
+    assert listed == documented == {name: job.__doc__ for name, job in all_jobs().items()}
 
 
 def test_a_job_a_panel_and_a_question_see_the_same_bookings(capsys, folders):
