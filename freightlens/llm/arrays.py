@@ -21,9 +21,11 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]
     return (texts[rows] for rows in slices_by_weight(byte_lengths(texts), limit))
 
 
-def batch_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold about ``limit`` bytes in their ``text`` column."""
-    return (batch[rows] for batch in batches for rows in slices_by_weight(byte_lengths(batch["text"]), limit))
+def batch_slices(
+    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold about ``limit`` bytes in one column."""
+    return (batch[rows] for batch in batches for rows in slices_by_weight(byte_lengths(batch[column]), limit))
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:
@@ -91,3 +93,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
     values = (values ^ (values >> 27)) * 0x94D049BB133111EB
     return values ^ (values >> 31)
+
+
+def concatenated(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The bytes of all texts in a row, and where each text starts and the last one ends."""
+    return b"".join(texts.cast(pa.binary()).to_pylist()), offsets_of(byte_lengths(texts))
+
+
+def cut_at(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The pieces of ``data`` between ascending offsets."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

@@ -16,17 +16,14 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.llm.arrays import batch_slices, from_lists, offsets_of, to_lists
 from freightlens.llm.frames import id_and_text, most_frequent, shuffle_partitions
+from freightlens.llm.pretokenise import pattern_words
 from freightlens.session import stage
 
-# The usual word pattern of byte-level vocabularies. Merges never cross its matches.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _SLICE_BYTES = 2**22
 _MAX_WORD_BYTES = 2**31
 
@@ -36,17 +33,16 @@ class Vocabulary:
     """The pieces of a trained byte-level BPE, each with its rank, which is also its token id."""
 
     ranks: dict[bytes, int]
-    pattern: str = SPLIT_PATTERN
 
     def __post_init__(self):
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a rank for each of the 256 bytes.")
 
     @classmethod
-    def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> Self:
+    def from_file(cls, path: str) -> Self:
         """Read a ``.tiktoken`` file: a piece in base64 and its rank on each line."""
         lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
-        return cls({base64.b64decode(piece): int(rank) for piece, rank in lines}, pattern)
+        return cls({base64.b64decode(piece): int(rank) for piece, rank in lines})
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, max_broadcast_bytes: int = 2**27) -> DataFrame:
@@ -56,12 +52,12 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, max_broadcast_bytes: in
     pairs of equal rank the leftmost merges first. Other columns are ignored. The result does not depend
     on ``max_broadcast_bytes``.
     """
-    texts, pattern = id_and_text(documents), vocabulary.pattern
+    texts = id_and_text(documents)
     known = texts.sparkSession.sparkContext.broadcast(_recurring_words(texts, vocabulary, max_broadcast_bytes))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batch_slices(batches, _SLICE_BYTES):
-            yield pa.record_batch({"doc_id": batch["doc_id"], **_stretches(_split(batch, pattern), known.value)})
+            yield pa.record_batch({"doc_id": batch["doc_id"], **_stretches(pattern_words(batch["text"]), known.value)})
 
     def followed_by(stretch: Column, word: Column) -> Column:
         return F.when(word.isNull(), stretch).otherwise(F.concat(stretch, word_ids(word, vocabulary)))
@@ -108,7 +104,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
     """Ranks by piece in hexadecimal. Spark searches a map from end to end, so this is an array of tiny maps."""
-    buckets = [{} for _ in range(len(vocabulary.ranks) // 4)]
+    buckets = [{} for _ in range(len(vocabulary.ranks) // 2)]
     for piece, rank in vocabulary.ranks.items():
         key = piece.hex().upper()
         buckets[zlib.crc32(key.encode()) % len(buckets)][key] = rank
@@ -133,18 +129,12 @@ def _merged(pieces: Column, pair: Column) -> Column:
     return F.split(F.replace(F.trim(joined), F.lit("  "), gap), " ")
 
 
-def _split(batch: pa.RecordBatch, pattern: str) -> pa.ListArray:
-    words_of = regex.compile(pattern).findall
-    return pa.array([words_of(text) for text in batch["text"].to_pylist()], pa.list_(pa.binary()))
-
-
 def _recurring_words(texts: DataFrame, vocabulary: Vocabulary, max_bytes: int) -> pa.Table:
     """The most frequent words of the corpus with their ids, in at most ``max_bytes``."""
-    pattern = vocabulary.pattern
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batch_slices(batches, _SLICE_BYTES):
-            yield pa.record_batch(_split(batch, pattern).flatten().value_counts().flatten(), ["word", "count"])
+            yield pa.record_batch(pattern_words(batch["text"]).flatten().value_counts().flatten(), ["word", "count"])
 
     counts = texts.select("text").mapInArrow(count_words, "word binary, count long")
     recurring = stage(counts.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1"))

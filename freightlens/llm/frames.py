@@ -1,13 +1,18 @@
 """DataFrame idioms that the corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Tables of a few fixed-width columns are broadcast up to this many rows, which is about 64 MB.
 MAX_BROADCAST_ROWS = 2**20
 
+_VALUES_PER_PIECE, _PIECES_ADDED_AT_ONCE = 2**14, 256
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -51,3 +56,29 @@ def most_frequent(counts: DataFrame, weight: Column, limit: int) -> DataFrame:
         if total > limit:
             return counts.where(level > cut)
     return counts
+
+
+def sum_over_tasks(
+    rows: DataFrame, partial_sum: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
+) -> np.ndarray:
+    """The sum of the vectors that tasks make of their rows. They are added piecewise, in a tree."""
+
+    def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vector = partial_sum(batches).astype(np.float32).ravel()
+        for start in range(0, size, _VALUES_PER_PIECE):
+            yield pa.record_batch({"start": [start], "piece": [vector[start : start + _VALUES_PER_PIECE].tobytes()]})
+
+    def add(pieces: pa.Table) -> pa.Table:
+        total = np.sum([np.frombuffer(piece, np.float32) for piece in pieces["piece"].to_pylist()], 0, np.float64)
+        return pieces[:1].set_column(1, "piece", [[total.astype(np.float32).tobytes()]])
+
+    sums = rows.mapInArrow(in_pieces, "start long, piece binary").withColumn("group", F.spark_partition_id())
+    groups = rows.rdd.getNumPartitions()
+    while groups > 1:
+        groups = ceil(groups / _PIECES_ADDED_AT_ONCE)
+        regrouped = sums.withColumn("group", F.col("group") % groups).groupBy("start", "group")
+        sums = regrouped.applyInArrow(add, "start long, piece binary, group int")
+    total = np.zeros(size)
+    for start, piece, _ in sums.collect():
+        total[start : start + _VALUES_PER_PIECE] += np.frombuffer(piece, np.float32)
+    return total

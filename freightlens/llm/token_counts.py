@@ -5,26 +5,33 @@ find the misses. One copy of each missing text is encoded, and its count is appe
 """
 
 import hashlib
+import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from importlib import metadata
 from pathlib import Path
 from typing import Self
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from freightlens.llm.arrays import batch_slices
+from freightlens.llm.arrays import batch_slices, offsets_of, text_slices
 from freightlens.llm.frames import broadcast_if_few, id_and_text, join_on, whole_text
+from freightlens.llm.pretokenise import spaced_chunks
 from freightlens.session import stage
 from freightlens.sources.tables import Table
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 # The libraries keep over a hundred bytes for each token of a batch.
-_SLICE_BYTES = 2**18
+_LIBRARY_SLICE_BYTES = 2**17
+_REMEMBERED_BYTES = 2**24
+
+Counter = Callable[[pa.Array], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -45,15 +52,16 @@ class TokenizerFile:
         release = f"{self.library} {metadata.version(self.library)}\n"
         return hashlib.sha256(release.encode() + self.content).hexdigest()
 
-    def counter(self) -> Callable[[list[str]], list[int]]:
+    def counter(self) -> Counter:
         """Counts tokens without begin, end or padding tokens and without truncation."""
         if self.library == "sentencepiece":
             processor = SentencePieceProcessor(model_proto=self.content)
-            return lambda texts: [len(ids) for ids in processor.encode(texts, num_threads=1)]
+            return _by_text(lambda texts: processor.encode(texts, num_threads=1))
         tokenizer = Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda texts: [len(ids) for ids in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        counter = _by_text(lambda texts: tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        return _by_chunk(counter) if _splits_at_blanks(tokenizer) else counter
 
 
 def count_tokens(
@@ -88,8 +96,47 @@ def count_tokens(
 
 def _encoded(texts: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, but the library would start a thread for each core of the machine.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         counter = tokenizer.counter()
-        for batch in batch_slices(batches, _SLICE_BYTES):
-            yield pa.record_batch({"digest": batch["digest"], "n_tokens": counter(batch["text"].to_pylist())})
+        for batch in batch_slices(batches):
+            yield pa.record_batch({"digest": batch["digest"], "n_tokens": counter(batch["text"])})
 
     return texts.select("digest", "text").mapInArrow(count, "digest binary, n_tokens long")
+
+
+def _by_text(encode: Callable[[list[str]], list]) -> Counter:
+    def count(texts: pa.Array) -> np.ndarray:
+        parts = text_slices(texts, _LIBRARY_SLICE_BYTES)
+        return np.array([len(ids) for part in parts for ids in encode(part.to_pylist())], np.int64)
+
+    return count
+
+
+def _splits_at_blanks(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer is certain to treat the ``spaced_chunks`` of a text as it would treat each alone."""
+    split, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    by_pattern = isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space
+    across_blanks = any(token.lstrip or token.rstrip or " " in token.content for token in added)
+    return by_pattern and tokenizer.normalizer is None and not across_blanks
+
+
+def _by_chunk(count_whole: Counter) -> Counter:
+    """Add up the counts of a text's chunks. The library is asked only for those that the task has not met."""
+    known, known_bytes = {}, 0
+
+    def count(texts: pa.Array) -> np.ndarray:
+        nonlocal known, known_bytes
+        if known_bytes > _REMEMBERED_BYTES:
+            known, known_bytes = {}, 0
+        chunks = spaced_chunks(texts)
+        coded = chunks.flatten().dictionary_encode()
+        counts = np.array([known.get(chunk, -1) for chunk in coded.dictionary.to_numpy(False)], np.int64)
+        new = np.flatnonzero(counts < 0)
+        new_chunks = coded.dictionary.take(new)
+        counts[new] = count_whole(new_chunks)
+        known.update(zip(new_chunks.to_numpy(False), counts[new].tolist(), strict=True))
+        known_bytes += new_chunks.nbytes
+        return np.diff(offsets_of(counts[coded.indices.to_numpy()])[chunks.offsets.to_numpy()])
+
+    return count
