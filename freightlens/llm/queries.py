@@ -8,8 +8,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.llm import bpe, secret_scan, threshold_search, token_counts, url_rules
-from freightlens.llm.frames import read_table
+from freightlens.llm import (
+    bpe,
+    decontamination,
+    jaccard_join,
+    secret_scan,
+    suffix_dedup,
+    threshold_search,
+    token_counts,
+    url_rules,
+)
+from freightlens.llm.frames import join_on, read_table, whole_text
 from freightlens.session import literal_rows, scratch_folder
 
 CONTEXT_TOKENS = 1024
@@ -39,6 +48,17 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much goes when strings of 50 bytes that earlier documents hold are cut, and what stays."""
+    return suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents"), min_length=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the listed rules, and else by rules mined from the labels.
 
@@ -53,6 +73,19 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_rules.judge_urls(pages, listed, mined)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it leaks benchmark items, which ones, and its greatest overlap with one of them."""
+    documents, row = read_table(spark, data_dir, "documents"), ["doc_id", "text_hash"]
+    leaks = decontamination.find_leaks(documents, read_table(spark, data_dir, "benchmark")).groupBy(*row)
+    leaks = leaks.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("overlap").alias("overlap"))
+    return join_on(documents.select("doc_id", F.xxhash64(whole_text()).alias("text_hash")), leaks, row, "left").select(
+        "doc_id",
+        F.isnotnull("item_ids").alias("contaminated"),
+        F.coalesce("overlap", F.lit(0.0)).alias("overlap"),
+        F.concat_ws(",", F.col("item_ids").cast("array<string>")).alias("items"),
+    )
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product in steps of 1/256."""
     vector = threshold_search.quantise(F.col("embedding"), 256)
@@ -78,6 +111,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of five-word shingles, and its group at a Jaccard similarity of 0.75 or more."""
+    return jaccard_join.similar_groups(read_table(spark, data_dir, "documents"))
+
+
 def document_token_counts(
     spark: SparkSession, data_dir: str, cache_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
