@@ -95,6 +95,23 @@ def similar_groups(
     return nodes.join(components, "node", "left").select("doc_id", "n_shingles", component_id)
 
 
+def one_per_group(documents: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that have the least id of their group or no id at all.
+
+    Of rows that share such an id, the one with the least hash stays.
+    """
+    ids = groups.where("doc_id IS NOT NULL").groupBy("doc_id")
+    ids = ids.agg(F.count("*").alias("rows"), F.expr("min(component_id) = doc_id AS leads"))
+    exceptions = stage(ids.where("rows > 1 OR NOT leads"))
+    kept = documents.join(broadcast_if_few(exceptions.select("doc_id")), "doc_id", "left_anti")
+    repeated = exceptions.where("leads").select("doc_id")
+    if not repeated.isEmpty():
+        rows = documents.join(broadcast_if_few(repeated), "doc_id", "left_semi").select(F.struct("*").alias("row"))
+        first = rows.groupBy("row.doc_id").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+        kept = kept.union(first.select("row.*"))
+    return kept.select(*(f"`{name}`" for name in documents.columns))
+
+
 def _shares_at_least(share: Fraction) -> Column:
     """Whether other texts hold at least this share of a text's shingles."""
     return (F.col("n_shingles") - F.col("n_own")) * share.denominator >= F.col("n_shingles") * share.numerator

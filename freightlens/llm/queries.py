@@ -10,18 +10,23 @@ from pyspark.sql import functions as F
 
 from freightlens.llm import (
     bpe,
+    compression_quality,
     decontamination,
     jaccard_join,
     secret_scan,
     suffix_dedup,
     threshold_search,
     token_counts,
+    toxicity,
     url_rules,
 )
 from freightlens.llm.frames import join_on, read_table, whole_text
+from freightlens.llm.labelled import held_out
 from freightlens.session import literal_rows, scratch_folder
 
 CONTEXT_TOKENS = 1024
+QUALITY_THRESHOLD = 0.7
+TOXICITY_THRESHOLD = 0.3
 
 # Host, path and verdict of the URL rules that are kept by hand.
 LISTED_URL_RULES = [
@@ -37,6 +42,11 @@ def multilingual_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.from_file(_tokenizer_path("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> compression_quality.QualityModel:
+    labels = _training_labels(spark, data_dir, "quality")
+    return compression_quality.train(read_table(spark, data_dir, "documents"), labels)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of the ids and the decoded bytes."""
     vocabulary = multilingual_vocabulary(tokenizer_dir)
@@ -116,6 +126,19 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.similar_groups(read_table(spark, data_dir, "documents"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being good text, by a model that has not seen the held-out labels."""
+    score = quality_model(spark, data_dir).score("text")
+    return _predictions(read_table(spark, data_dir, "documents"), score, QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, by a model that has not seen the held-out labels."""
+    documents = read_table(spark, data_dir, "documents")
+    model = toxicity.train(documents, _training_labels(spark, data_dir, "toxic"))
+    return _predictions(documents, model.score("text"), TOXICITY_THRESHOLD)
+
+
 def document_token_counts(
     spark: SparkSession, data_dir: str, cache_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -129,5 +152,15 @@ def document_token_counts(
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
+    return labels.where(~held_out(F.col("doc_id")))
+
+
+def _predictions(documents: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
 def _tokenizer_path(name: str, tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
