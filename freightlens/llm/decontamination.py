@@ -19,9 +19,17 @@ from pyspark.sql import functions as F
 from freightlens.llm.arrays import offsets_of
 from freightlens.llm.frames import broadcast_if_few, join_on, whole_text
 from freightlens.llm.latent_space import Passages, fit_space, inverse_frequencies, term_slices, terms_of, unpacked
-from freightlens.session import stage
+from freightlens.schemas import ddl
+from freightlens.session import literal_rows, stage
 
-_LEAKS = "doc_id long, text_hash long, item_id long, cosine double, overlap double, answer_found boolean"
+_LEAKS = {
+    "doc_id": "long",
+    "text_hash": "long",
+    "item_id": "long",
+    "overlap": "double",
+    "answer_found": "boolean",
+    "cosine": "double",
+}
 
 
 @dataclass(frozen=True)
@@ -55,11 +63,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, retrieval: Retrieval
     """
     retrieval = retrieval or Retrieval()
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit("")
-    items = benchmark.select(F.col("item_id").cast("long"), terms_of("text").alias("terms"), terms_of(answer).alias("answer"))
-    items = stage(items).where("item_id IS NOT NULL AND length(terms) > 0").distinct()
+    items = [F.col("item_id").cast("long"), terms_of("text").alias("terms"), terms_of(answer).alias("answer")]
+    items = stage(benchmark.select(items)).where("item_id IS NOT NULL AND length(terms) > 0").distinct()
     blocks = ceil((items.agg(F.sum(F.length("terms"))).first()[0] or 0) / 4 / retrieval.block_words)
 
-    found = [documents.sparkSession.createDataFrame([], _LEAKS)]
+    found = [literal_rows(documents.sparkSession, [], _LEAKS)]
     if blocks:
         identity = [F.col("doc_id").cast("long"), F.xxhash64(whole_text()).alias("text_hash")]
         corpus = stage(documents.select(*identity, terms_of("text").alias("terms")))
@@ -111,11 +119,11 @@ def _search(corpus: DataFrame, block: pa.Table, idf: np.ndarray, retrieval: Retr
                 if leak and leak > best.get((row, item.id), (0,))[:2]:
                     best[row, item.id] = (*leak, round(min(float(cosines[passage, target]), 1.0), 3))
             if best:
-                rows, item_ids, overlaps, answered, closeness = zip(*(key + leak for key, leak in best.items()))
-                columns = [*batch.take(list(rows)).columns[:2], *map(pa.array, (item_ids, closeness, overlaps, answered))]
-                yield pa.record_batch(columns, ["doc_id", "text_hash", "item_id", "cosine", "overlap", "answer_found"])
+                rows, *found = map(pa.array, zip(*(key + leak for key, leak in best.items()), strict=True))
+                leaking = [batch[name].take(rows) for name in ("doc_id", "text_hash")]
+                yield pa.record_batch([*leaking, *found], list(_LEAKS))
 
-    return corpus.mapInArrow(search, _LEAKS)
+    return corpus.mapInArrow(search, ddl(_LEAKS))
 
 
 class _Item:

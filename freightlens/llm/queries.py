@@ -37,6 +37,33 @@ LISTED_URL_RULES = [
     ("net", "/fr/", "block"),
 ]
 
+# DuckDB statements that give the same results by comparing every pair.
+LISTED_URL_RULES_SQL = f"""
+WITH rules(domain, prefix, verdict) AS (VALUES {", ".join(map(str, LISTED_URL_RULES))}),
+urls AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages)
+SELECT page_id, host, path, arg_max(domain || prefix, length(domain || prefix)) AS rule
+FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+GROUP BY ALL
+"""
+
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+pairs AS (
+    SELECT query.vec_id AS query_id, other.vec_id, list_inner_product(query.vector, other.vector)::BIGINT AS score
+    FROM vectors AS query JOIN vectors AS other ON query.vec_id % 50 = 0 AND query.vec_id <> other.vec_id)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM pairs
+QUALIFY rank <= 5
+"""
+
 
 def multilingual_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.from_file(_tokenizer_path("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
