@@ -28,10 +28,11 @@ _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 _LOWER_HEX = re.compile(r"[0-9a-f]{32,}")
 
 # A run may go on over indented lines, whose breaks are escaped if it stands in a JSON string.
-_ENCODED_RUN = re.compile(r"[\w+/-]{16,}+(?:(?:\.|(?:\r?\n|(?:\\r)?\\n)[ \t]*+)[\w+/-]++)*+={0,2}", re.ASCII)
+_LINE_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*+"
+_ENCODED_RUN = re.compile(rf"[\w+/-](?<!\\[nrt])[\w+/-]{{15,}}+(?:(?:\.|{_LINE_BREAK})[\w+/-]++)*+=?=?", re.ASCII)
 _ENCODED_LINE = re.compile(r"\\[rn]|([\w+/-]+)=*", re.ASCII)
 _ANY_HEX = re.compile(r"(?:[0-9A-Fa-f]{2}){32,}")
-_TOKEN = re.compile(r"(?<![\w-])(?=(e[\w-]{15,}+)\.[\w-]++\.([\w-]++))", re.ASCII)
+_TOKEN = re.compile(r"(?:(?<![\w-])|(?<=\\n))(?=(e[\w-]{15,}+)\.[\w-]++\.([\w-]++))", re.ASCII)
 # In base64, a DER sequence begins with M and an OpenSSH key with these letters.
 _KEY_OPENINGS = ("M", "b3BlbnNzaC1rZXktdjE")
 

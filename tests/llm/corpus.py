@@ -11,7 +11,7 @@ WORDS = ["".join(parts) for length in (1, 2, 3, 4) for parts in product(_SYLLABL
 _ZIPF = list(accumulate(1 / rank for rank in range(3, len(WORDS) + 3)))
 
 # Names that the operators use for their own working columns.
-CLASHING = ("tag", "ids", "score", "label", "count", "digest", "bucket", "terms", "row", "masked", "host", "key", "rule")
+CLASHING = "tag ids score label count digest bucket terms row masked host key rule".split()
 
 
 def prose(seed, words=80):

@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from freightlens.llm.decontamination import Retrieval, find_leaks, subsequence_share, without_leaks
 from freightlens.llm.latent_space import Passages, fit_space, inverse_frequencies, terms_of, unpacked
@@ -23,7 +24,7 @@ def buried(text, seed):
 @pytest.mark.parametrize("retrieval", [Retrieval(), Retrieval(block_words=3_000)])
 def test_every_planted_item_is_found_and_no_clean_document(spark, retrieval):
     rewrites = [str, lambda text: text.upper().replace(" ", "!! — "), lambda text: edited(text, 1, len(text) // 90)]
-    planted = [(1_000 * way + item, item, rewrite(text)) for item, text in ITEMS for way, rewrite in enumerate(rewrites)]
+    planted = [(1_000 * way + item, item, reword(text)) for item, text in ITEMS for way, reword in enumerate(rewrites)]
     clean = [prose(f"clean {seed}", 300) for seed in range(300)]
     clean += [buried(" ".join(sorted(text.split())), item) for item, text in ITEMS[30:45]]
     clean += [buried(" ".join(text.split()[:5]), item) for item, text in ITEMS[30:45]]
@@ -35,7 +36,7 @@ def test_every_planted_item_is_found_and_no_clean_document(spark, retrieval):
 def test_a_loose_paraphrase_counts_only_beside_its_answer(spark):
     question = random.Random(1).sample(WORDS[2_000:], 20)
     loose = " ".join(word if place % 3 else "other" for place, word in enumerate(question))
-    item = table(spark, [(1, " ".join(question), "Forty-two")], item_id=pa.int64(), text=pa.string(), answer=pa.string())
+    item = benchmark(spark, [(1, " ".join(question))]).withColumn("answer", F.lit("Forty-two"))
     rows = [(1, f"{loose}: forty two."), (2, f"{loose}: forty one."), *((seed, prose(seed)) for seed in range(3, 99))]
     assert tuples(find_leaks(documents(spark, rows), item), "doc_id", "answer_found") == [(1, True)]
 

@@ -8,6 +8,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from freightlens.llm import queries
+from freightlens.llm.frames import read_table
 from freightlens.llm.pretokenise import SPLIT_PATTERN
 from tests.llm import test_jaccard_join, test_secret_scan, test_suffix_dedup
 from tests.llm.corpus import in_order, tokenizer_path, tuples
@@ -39,7 +40,10 @@ def test_repeated_passages(spark, data_dir, rows):
 
 @pytest.mark.parametrize(
     "query, statement",
-    [(queries.nearest_embeddings, queries.NEAREST_EMBEDDINGS_SQL), (queries.url_verdicts, queries.LISTED_URL_RULES_SQL)],
+    [
+        (queries.nearest_embeddings, queries.NEAREST_EMBEDDINGS_SQL),
+        (queries.url_verdicts, queries.LISTED_URL_RULES_SQL),
+    ],
     ids=["nearest_embeddings", "url_verdicts"],
 )
 def test_a_query_agrees_with_its_statement(spark, data_dir, query, statement):
@@ -81,7 +85,7 @@ def test_held_out_accuracy(spark, data_dir, rows, query, label, threshold, accur
 
 def test_held_out_labels_change_no_score(spark, data_dir, tmp_path):
     flipped = "IF(crc32(string(doc_id)) % 4 = 2, 1 - quality, quality) AS quality"
-    spark.read.parquet(f"{data_dir}/labels.parquet").selectExpr("doc_id", flipped).write.save(f"{tmp_path}/labels.parquet")
+    read_table(spark, data_dir, "labels").selectExpr("doc_id", flipped).write.save(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{data_dir}/documents.parquet")
     assert tuples(queries.quality_scores(spark, str(tmp_path))) == tuples(queries.quality_scores(spark, data_dir))
 

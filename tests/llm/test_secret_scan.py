@@ -12,7 +12,8 @@ from tests.llm.corpus import documents, prose, tuples
 
 def der(tag, *contents):
     content = b"".join(contents)
-    return bytes([tag]) + (bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2)) + content
+    length = bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2)
+    return bytes([tag]) + length + content
 
 
 def noise(size):
@@ -72,7 +73,8 @@ def test_keys_and_tokens_are_confirmed_by_their_structure(spark):
         ("signed_token", token({"alg": "HS256"}, 32)),
         ("signed_token", token({"typ": "JWT", "alg": "RS256"}, 256)),
     ]
-    frames = [("", ""), ("😀 (", ") more"), ("-----BEGIN KEY-----\n", "\n-----END KEY-----"), ("k" * 20 + "\\n", "\nend")]
+    frames = [("", ""), ("😀 (", ") more"), ("-----BEGIN KEY-----\n", "\n-----END KEY-----")]
+    frames += [('"-----BEGIN KEY-----\\n', '\\n-----END KEY-----"'), ("k" * 20 + "\\n", "\nend")]
     cases = [(kind, before, secret, after) for kind, secret in secrets for before, after in frames]
     assert scanned(spark, [before + secret + after for _, before, secret, after in cases]) == [
         [(kind, len(before), len(before + secret))] for kind, before, secret, _ in cases
@@ -82,12 +84,13 @@ def test_keys_and_tokens_are_confirmed_by_their_structure(spark):
 def test_look_alikes_are_not_reported(spark):
     public_key, wrong_inner_length = der(0x30, ALGORITHM, der(3, noise(33))), RSA[:8] + b"\x41" + RSA[9:]
     texts = [*map(in_lines, [public_key, RSA[:-9], wrong_inner_length, OPENSSH[:-9], b"\x30" + noise(200)])]
-    texts += [token({"alg": "HS256"}, 20), token({"alg": "none"}, 64), token({"typ": "JWT"}, 32), "example-subdomain.a.b"]
+    texts += [token({"alg": "HS256"}, 20), token({"alg": "none"}, 64), token({"typ": "JWT"}, 32)]
+    texts += ["example-subdomain.of.it"]
     assert scanned(spark, texts) == [[]] * len(texts)
 
 
 def test_masking_covers_overlapping_spans_once_and_keeps_the_rest(spark):
-    rows = [(1, f'é token = "{"ab" * 20}" and\n{in_lines(RSA)}\nend'), (2, "clean"), (2, "clean"), (3, ""), (None, None)]
+    rows = [(1, f'é token = "{"ab" * 20}" and\n{in_lines(RSA)}\nend'), (2, "fine"), (2, "fine"), (3, ""), (None, None)]
     masked = documents(spark, rows).select("doc_id", mask_secrets("text"))
     assert tuples(masked) == [(1, 'é [SECRET]" and\n[SECRET]\nend'), *rows[1:]]
     assert scanned(spark, []) == []

@@ -18,8 +18,8 @@ def counted(spark, rows, folder, name=BYTE_LEVEL, **options):
 
 @pytest.mark.parametrize("name", [BYTE_LEVEL, "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_counts_are_those_of_the_library(spark, tmp_path, name):
-    texts = [None, "", " ", "a  b \n\n c\xa0 d ", "it 's it's", "x <|endoftext|> y<|endoftext|>", "😀 漢 é", prose(1, 40_000)]
-    rows = [*enumerate(texts), (None, "no id"), (20, "twice"), (20, "twice"), (21, "twice")]
+    texts = [None, "", " ", "a  b \n\n c\xa0 d ", "it 's it's", "x <|endoftext|> y<|endoftext|>", "😀 漢 é"]
+    rows = [*enumerate(texts), (10, prose(1, 40_000)), (None, "no id"), (20, "twice"), (20, "twice"), (21, "twice")]
     whole = [text or "" for _, text in rows]
     if name.endswith(".json"):
         ids = Tokenizer.from_file(tokenizer_path(name)).encode_batch(whole, add_special_tokens=False)
