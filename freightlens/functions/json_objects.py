@@ -19,11 +19,15 @@ def parse_object(text: Column, kind: str) -> Column:
 
     ``from_json`` alone stops at the first closing brace and accepts whatever follows, so the text is
     parsed inside an envelope that only closes properly if the text is complete and nothing trails it.
+    A text with a square bracket could close that envelope by itself. So its value must also be followed
+    directly by its own digest, which no text can hold.
     """
+    seal = F.sha2(text, 256)
+    followed_by_seal = F.get_json_object(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "$[1]") == seal
 
     def content(envelope: Column) -> Column:
         intact = envelope["closed"] & envelope["broken"].isNull() & (F.size(envelope["items"]) == 2)
-        return F.when(intact, envelope["items"][0])
+        return F.when(intact & (~text.contains("]") | followed_by_seal), envelope["items"][0])
 
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(',null],"closed":true}'))
     return _apply(content, F.from_json(wrapped, f"items array<{kind}>, closed boolean, broken string", _STRICT))

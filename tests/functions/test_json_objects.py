@@ -32,6 +32,9 @@ NOT_ONE_OBJECT = [
     '{"text": "bad \\x escape"}',
     '{"ignored": "bad \\x escape"}',
     '{"ignored": [1, 2}',
+    '{"text": "a"},{}],"z":[1',
+    '{"text": "a"}],"items":[{"text": "b"}',
+    '{"text": "a"},null],"closed":true}',
 ]
 
 READINGS = {
