@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from freightlens.functions.columns import by_code, first_match
 from freightlens.functions.exact import rounded_quotient
+from freightlens.schemas import BOOKING_FIELDS
 
 # Channels through which a booking arrives without anyone keying it in.
 ELECTRONIC_CHANNELS = ("API", "EDI")
@@ -56,3 +57,14 @@ def has_defect_text() -> Column:
     """Whether a reason is noted. Faultless bookings carry an empty one; white space counts as a reason."""
     reason = F.col("defect_reason")
     return reason.isNotNull() & (reason != "")
+
+
+def content_digest() -> Column:
+    """A SHA-256 of all booking fields of a raw record. Text counts exactly, numbers by value, null as null."""
+
+    def spelled(name: str, kind: str) -> Column:
+        # Adding zero turns a negative zero into a plain one.
+        text = (F.col(name) + 0.0 if kind == "double" else F.col(name)).cast("string")
+        return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+
+    return F.unhex(F.sha2(F.concat(*(spelled(name, kind) for name, kind in BOOKING_FIELDS.items())), 256))

@@ -4,6 +4,8 @@ Beside the serving fields, each row records how it got there: whether its id cam
 contents (``seeded``), which job wrote it last (``written_by``), and from which delivered record.
 """
 
+from typing import Self
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from freightlens.operators.ranking import top_rows
 from freightlens.plans.layers.clean import latest_records, read_clean
 from freightlens.schemas import SERVING_FIELDS
 from freightlens.session import cut_lineage
-from freightlens.sources.inputs import read_input
-from freightlens.sources.tables import Table
+from freightlens.sources.inputs import input_or_empty, read_input
+from freightlens.sources.tables import Step, Table
 from freightlens.sources.warehouse import Warehouse
 
 STORE_TABLE = "booking_store"
@@ -23,6 +25,52 @@ RECENT_BOOKINGS = 5_000
 # The application shows these as numbers and expects 0 where they are unknown.
 _ZERO_IF_UNKNOWN = ("weight_kg", "capacity_utilization", "lead_time_days", "amendment_count")
 
+_ROW_KEY = ["booking_id", "ingest_ts", "record_id"]
+
+
+class BookingStore(Table):
+    """A table whose rows can be corrected without rewriting it.
+
+    An append may list earlier rows that it retires, and readers leave those out. Once the retired rows
+    exceed ``max_retired_share`` of the table, it is rewritten without them, so the cost per row stays fixed.
+    """
+
+    def __init__(self, warehouse: Warehouse, max_retired_share: float = 0.1):
+        super().__init__(warehouse.spark, warehouse.path("serving", STORE_TABLE))
+        self._max_retired_share = max_retired_share
+
+    def read(self) -> DataFrame:
+        written, retired = self._written_and_retired()
+        return written if retired is None else written.join(retired, _ROW_KEY, "left_anti").select(written.columns)
+
+    def append(self, rows: DataFrame, step: Step | None = None, retiring: DataFrame | None = None) -> Self:
+        """Add rows, sorted by id so that lookups can skip files, and retire others in the same version."""
+        earlier = self.current().notes.get("retired", [])
+        corrects = retiring is not None and not retiring.isEmpty()
+
+        def write(folder: str) -> dict:
+            rows.sortWithinPartitions("booking_id").write.parquet(folder)
+            own = [f"{folder.rpartition('/')[2]}/_retired/rows"] if corrects else []
+            for name in own:
+                retiring.select(_ROW_KEY).write.parquet(f"{self.path}/{name}")
+            return {"schema": rows.schema.jsonValue(), "retired": earlier + own}
+
+        self.publish(write, keep_earlier=True, step=step)
+        if corrects:
+            written, retired = self._written_and_retired()
+            if retired.count() > self._max_retired_share * written.count():
+                self.compact()
+        return self
+
+    def compact(self) -> Self:
+        """Rewrite the table without its retired rows, with one range of ids to a file."""
+        return self.replace(self.read().orderBy("booking_id"))
+
+    def _written_and_retired(self) -> tuple[DataFrame, DataFrame | None]:
+        version = self._published()
+        folders = [f"{self.path}/{name}" for name in version.notes.get("retired", [])]
+        return self._read(version, slice(None)), self.spark.read.parquet(*folders) if folders else None
+
 
 def serving_rows(clean: DataFrame, *extra: str | Column) -> DataFrame:
     """Clean bookings in the shape the application reads, followed by any ``extra`` columns."""
@@ -34,16 +82,15 @@ def store_rows(clean: DataFrame, job: str) -> DataFrame:
     return serving_rows(clean, F.lit(False).alias("seeded"), F.lit(job).alias("written_by"), "ingest_ts", "record_id")
 
 
-def open_store(data_dir: str, warehouse: Warehouse) -> Table:
-    """The warehouse's store. On first use it starts as a copy of the input table ``booking_store``."""
-    origin = {
-        "seeded": F.lit(True),
-        "written_by": F.lit("seed"),
-        "ingest_ts": F.lit(None).cast("timestamp"),
-        "record_id": F.lit(None).cast("bigint"),
-    }
-    initial = read_input(warehouse.spark, data_dir, "booking_store").withColumns(origin)
-    return warehouse.table("serving", STORE_TABLE).create_if_absent(initial)
+def open_store(data_dir: str | None, warehouse: Warehouse) -> BookingStore:
+    """The warehouse's store. On first use it starts as a copy of the input table ``booking_store``, or empty."""
+    origin = {"seeded": F.lit(True), "written_by": F.lit("seed"), **_no_record()}
+    initial = input_or_empty(warehouse.spark, data_dir, "booking_store").withColumns(origin)
+    return BookingStore(warehouse).create_if_absent(initial)
+
+
+def _no_record() -> dict[str, Column]:
+    return {"ingest_ts": F.lit(None).cast("timestamp"), "record_id": F.lit(None).cast("bigint")}
 
 
 def with_inserted_flag(stored: DataFrame) -> DataFrame:
@@ -52,18 +99,20 @@ def with_inserted_flag(stored: DataFrame) -> DataFrame:
 
 
 def most_recent(bookings: DataFrame, count: int = RECENT_BOOKINGS) -> DataFrame:
-    """The records that were booked last, numbered in ``place``."""
-    return top_rows(bookings, count, [F.desc_nulls_last("booking_ts"), "record_id"])
+    """The records that were booked last, numbered in ``place``. Ties go by record id, then by the stored values."""
+    ties = map(F.asc_nulls_last, ("record_id", *SERVING_FIELDS))
+    return top_rows(bookings, count, [F.desc_nulls_last("booking_ts"), *ties])
 
 
-def load_recent(clean: DataFrame, store: Table, count: int = RECENT_BOOKINGS) -> None:
+def load_recent(clean: DataFrame, store: BookingStore, count: int = RECENT_BOOKINGS) -> None:
     """Append those of the most recent bookings that are not stored yet. Stored rows are not touched."""
-    recent = most_recent(store_rows(clean, "load"), count)
+    lacking = {name: value for name, value in _no_record().items() if name not in clean.columns}
+    recent = most_recent(store_rows(clean.withColumns(lacking), "load"), count)
     incoming = cut_lineage(first_per_key(recent, ["booking_id"], ["place"]).drop("place"))
     store.append(rows_to_insert(store.read(), incoming, ["booking_id"]))
 
 
-def merge_latest(clean: DataFrame, store: Table) -> None:
+def merge_latest(clean: DataFrame, store: BookingStore) -> None:
     """Make every booking's row that of its latest record. Bookings that are only stored stay."""
     incoming, load_order = store_rows(clean, "merge"), ["ingest_ts", "record_id"]
     store.replace(upsert(store.read(), incoming, ["booking_id"], newest_by=load_order, preserve=["seeded"]))

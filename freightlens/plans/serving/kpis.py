@@ -7,14 +7,14 @@ from freightlens.functions.columns import first_match
 from freightlens.operators.keyed import upsert
 from freightlens.plans.layers.clean import read_clean
 from freightlens.plans.reporting.headlines import HEADLINES, kpi_snapshot
-from freightlens.sources.inputs import read_input
+from freightlens.sources.inputs import input_or_empty
 from freightlens.sources.tables import Table
 from freightlens.sources.warehouse import Warehouse
 
 
-def open_snapshot(data_dir: str, warehouse: Warehouse) -> Table:
-    """The warehouse's snapshot. On first use it starts as a copy of the input table ``kpi_store``."""
-    initial = read_input(warehouse.spark, data_dir, "kpi_store").selectExpr("*", "true AS seeded")
+def open_snapshot(data_dir: str | None, warehouse: Warehouse) -> Table:
+    """The warehouse's snapshot. On first use it starts as a copy of the input table ``kpi_store``, or empty."""
+    initial = input_or_empty(warehouse.spark, data_dir, "kpi_store").selectExpr("*", "true AS seeded")
     return warehouse.table("serving", "kpi_store").create_if_absent(initial)
 
 

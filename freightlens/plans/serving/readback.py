@@ -33,13 +33,18 @@ def readback(bookings: DataFrame, kpis: DataFrame) -> DataFrame:
 def as_text(report: DataFrame) -> DataFrame:
     """The report in reading order, one line per row with the details it has."""
     details = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in _DETAILS]
-    line = F.concat_ws("  ", F.format_string("%-8s%3d", "section", "place"), *details)
+    line = F.concat_ws("  ", F.format_string("%-10s%3d", "section", "place"), *details)
     return report.orderBy("section", "place").select(line.alias("line"))
 
 
+def publish_readback(report: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the text report, and return the rows that it shows."""
+    report = cut_lineage(report)
+    warehouse.export("serving_readback").publish(as_text(report).write.text)
+    return report
+
+
 def run_serving_readback_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the serving tables as the application does, and publish what comes back as a text report."""
     bookings, kpis = (read_input(spark, data_dir, name) for name in ("booking_store", "kpi_store"))
-    report = cut_lineage(readback(bookings, kpis))
-    Warehouse(spark, output_dir).export("serving_readback").publish(as_text(report).write.text)
-    return report
+    return publish_readback(readback(bookings, kpis), Warehouse(spark, output_dir))

@@ -1,16 +1,22 @@
 """The input tables: ``<data_dir>/<name>.parquet``, each a single file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from freightlens.schemas import INPUT_TABLES, ddl
+from freightlens.session import literal_rows
 
 # A backlog is worked off in micro-batches of about this size, so a stop forfeits no more than that.
 BYTES_PER_BATCH = 2**39
 
 
-def batch_limit(files_per_batch: int | None) -> dict[str, int]:
-    """The file stream option that bounds a micro-batch: by files if a number is given, else by size."""
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that delivers every file once, in micro-batches bounded by files if a number is given, else by size.
+
+    By default Spark skips a file that was modified a week before the newest one seen, as a backfill often is.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    return spark.readStream.options(maxFileAge="36500d", **limit)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,8 +24,13 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
+def input_or_empty(spark: SparkSession, data_dir: str | None, name: str) -> DataFrame:
+    """An input table, or without a folder one that has its columns and no rows."""
+    return read_input(spark, data_dir, name) if data_dir else literal_rows(spark, [], INPUT_TABLES[name])
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table as a stream that delivers each of its files once."""
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[name])).options(**batch_limit(files_per_batch))
+    reader = file_stream(spark, files_per_batch).schema(ddl(INPUT_TABLES[name]))
     # A file stream accepts a single file only if the path is a pattern, which the braces make it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

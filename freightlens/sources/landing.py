@@ -15,7 +15,7 @@ from freightlens.functions.json_objects import finite, parse_record
 from freightlens.schemas import BOOKING_FIELDS
 from freightlens.session import stage
 from freightlens.sources.files import Folder
-from freightlens.sources.inputs import batch_limit, read_input
+from freightlens.sources.inputs import file_stream, read_input
 from freightlens.sources.warehouse import Warehouse
 
 _DELIVERY = "delivery"
@@ -57,9 +57,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The same as ``read_lines``, as a stream that delivers each file once."""
-    # No file is too old to load, however long ago it was last modified.
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", **batch_limit(files_per_batch))
-    return _credited(reader.text(folder))
+    return _credited(file_stream(spark, files_per_batch).text(folder, recursiveFileLookup=True))
 
 
 def is_blank_line() -> Column:

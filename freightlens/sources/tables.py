@@ -110,11 +110,11 @@ class Table(VersionedFolder):
     """A Parquet table. A DataFrame read from it stays on the version that was current at the time."""
 
     def read(self) -> DataFrame:
-        return self._read(slice(None))
+        return self._read(self._published(), slice(None))
 
     def read_last_write(self) -> DataFrame:
         """Only the rows that the newest version added."""
-        return self._read(slice(-1, None))
+        return self._read(self._published(), slice(-1, None))
 
     def replace(self, rows: DataFrame, step: Step | None = None, notes: Callable[[], dict] = dict) -> Self:
         """Make ``rows`` the table's contents. ``notes`` is called once they are written."""
@@ -134,8 +134,7 @@ class Table(VersionedFolder):
         notes = self.current().notes
         return self.replace(self.read().hint("rebalance"), notes=lambda: notes)
 
-    def _read(self, folders: slice) -> DataFrame:
-        version = self._published()
+    def _read(self, version: Version, folders: slice) -> DataFrame:
         schema = StructType.fromJson(version.notes["schema"])
         return self.spark.read.schema(schema).parquet(*self.locations(version)[folders])
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightlens.functions.bookings import content_digest
 from freightlens.functions.times import month_label, parse_utc
 from freightlens.operators.aggregate import summarise
 from freightlens.operators.expectations import survives
@@ -52,17 +53,21 @@ def drop_resends(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     return versions.select(*BOOKING_FIELDS)
 
 
+def unseen_versions(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """The offered records that are not stored. Only stored digests are read, and only in the months on offer."""
+    months = [row.month for row in offered.select("month").distinct().collect()]
+    return rows_to_insert(stored.where(F.col("month").isin(months)), offered, ["digest"])
+
+
 def _append_new_versions(batch: DataFrame, versions: Table, step: Step) -> None:
-    """Copies share their booking month. Files are sorted by it, so a batch reads only the months it holds."""
+    """Copies share their booking month. Files are sorted by it, so that a lookup can skip the other months."""
     month = F.coalesce(month_label(parse_utc(F.col("booking_ts"))), F.lit("unreadable"))
-    records = batch.distinct().withColumn("month", month)
+    records = batch.distinct().withColumns({"month": month, "digest": content_digest()})
     if not versions.exists():
         versions.append(records.sortWithinPartitions("month"), step)
         return
     with staged(records) as offered:
-        months = [row.month for row in offered.select("month").distinct().collect()]
-        new = rows_to_insert(versions.read().where(F.col("month").isin(months)), offered, list(BOOKING_FIELDS))
-        versions.append(new.sortWithinPartitions("month"), step)
+        versions.append(unseen_versions(versions.read(), offered).sortWithinPartitions("month"), step)
 
 
 def run_stream_expectation_counts(

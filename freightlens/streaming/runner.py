@@ -16,22 +16,33 @@ def drain_to_files(stream: DataFrame, warehouse: Warehouse, layer: str, name: st
     return warehouse.spark.read.schema(stream.schema).parquet(folder)
 
 
-def drain_to_table(
+def drain_batches(
     stream: DataFrame,
     warehouse: Warehouse,
-    layer: str,
     name: str,
-    apply_batch: Callable[[DataFrame, Table, Step], None],
+    apply_batch: Callable[[DataFrame, Step], None],
     output_mode: str = "append",
-) -> DataFrame:
-    """Apply each micro-batch to a table, and return the table.
+) -> None:
+    """Apply each micro-batch of the stream called ``name``.
 
     After a stop, the batch in flight comes again with the same ``Step``, by which tables recognise
     and skip the writes that had already succeeded.
     """
-    table = warehouse.table(layer, name)
-    writer = stream.writeStream.foreachBatch(lambda batch, number: apply_batch(batch, table, Step(name, number)))
+    writer = stream.writeStream.foreachBatch(lambda batch, number: apply_batch(batch, Step(name, number)))
     _drain(writer.outputMode(output_mode), warehouse.stream_checkpoint(name))
+
+
+def drain_to_table(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    layer: str,
+    name: str,
+    apply_batch: Callable[[DataFrame, Table, Step], None],
+    output_mode: str = "append",
+) -> DataFrame:
+    """Apply each micro-batch to a table, and return the table."""
+    table = warehouse.table(layer, name)
+    drain_batches(stream, warehouse, name, lambda batch, step: apply_batch(batch, table, step), output_mode)
     if not table.exists():
         apply_batch(warehouse.spark.createDataFrame([], stream.schema), table, Step(name, -1))
     return table.read()

@@ -3,42 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.operators.keyed import upsert
 from freightlens.plans.layers.clean import conform, earliest_records
-from freightlens.plans.serving.bookings import STORE_TABLE, open_store, store_rows, with_inserted_flag
+from freightlens.plans.serving.bookings import STORE_TABLE, BookingStore, open_store, store_rows, with_inserted_flag
 from freightlens.session import staged
 from freightlens.sources.inputs import stream_input
-from freightlens.sources.tables import Step, Table
+from freightlens.sources.tables import Step
 from freightlens.sources.warehouse import Warehouse
-from freightlens.streaming.runner import drain_to_table
+from freightlens.streaming.runner import drain_batches
 
 _JOB = "stream"
 
 
-def insert_first_arrivals(arrivals: DataFrame, store: Table, step: Step) -> None:
+def insert_first_arrivals(arrivals: DataFrame, store: BookingStore, step: Step) -> None:
     """Add the earliest record of every booking in a batch that the store lacks.
 
-    Files normally come in load order, and a batch is then a plain append. If a file turns up out of
-    order with an earlier record than one this stream inserted, that record takes its place, so the
-    table does not depend on how files were batched.
+    If a file turns up out of order with an earlier record than one this stream inserted, that record
+    takes its place, so the table does not depend on how files were batched. Either way, a batch writes
+    only its own rows.
     """
     if store.includes(step):
         return
-    stored = store.read()
-    with staged(earliest_records(arrivals)) as offered, staged(_conflicts(stored, offered)) as conflicts:
+    with staged(earliest_records(arrivals)) as offered, staged(_conflicts(store.read(), offered)) as conflicts:
         accepted = offered.join(conflicts.where("NOT overtaken"), "booking_id", "left_anti")
-        if conflicts.where("overtaken").isEmpty():
-            store.append(accepted, step)
-        else:
-            store.replace(upsert(stored, accepted, ["booking_id"]), step)
+        store.append(accepted, step, retiring=conflicts.where("overtaken"))
 
 
 def _conflicts(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """The offered ids that are stored already. A small batch is broadcast, so that the store is only scanned."""
+    """The stored rows of the offered ids.
+
+    Only key columns are read, from the files that the batch's ids can lie in. A small batch is broadcast, so
+    that the store is not shuffled.
+    """
+    lowest, highest = offered.agg(F.min("booking_id"), F.max("booking_id")).first()
+    nearby = stored.where(F.col("booking_id").between(lowest, highest))
     arrival = F.struct("ingest_ts", "record_id")
     overtaken = (F.col("written_by") == _JOB) & (F.col("offered_arrival") < arrival)
-    held = stored.join(offered.select("booking_id", arrival.alias("offered_arrival")), "booking_id")
-    return held.select("booking_id", overtaken.alias("overtaken"))
+    held = nearby.join(offered.select("booking_id", arrival.alias("offered_arrival")), "booking_id")
+    return held.select("booking_id", "ingest_ts", "record_id", overtaken.alias("overtaken"))
 
 
 def run_stream_booking_store(
@@ -46,6 +47,7 @@ def run_stream_booking_store(
 ) -> DataFrame:
     """Insert each booking into the serving table when it first arrives, and ignore its later copies."""
     warehouse = Warehouse(spark, output_dir)
-    open_store(data_dir, warehouse)
+    store = open_store(data_dir, warehouse)
     arrivals = store_rows(conform(stream_input(spark, data_dir, "raw_bookings", files_per_batch)), _JOB)
-    return with_inserted_flag(drain_to_table(arrivals, warehouse, "serving", STORE_TABLE, insert_first_arrivals))
+    drain_batches(arrivals, warehouse, STORE_TABLE, lambda batch, step: insert_first_arrivals(batch, store, step))
+    return with_inserted_flag(store.read())

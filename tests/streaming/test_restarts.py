@@ -1,12 +1,21 @@
 """Batching, arrival order and stops must not change what a stream leaves behind."""
 
+import os
+import time
+
 import pytest
 
 from freightlens.jobs import all_jobs
-from freightlens.streaming.cleaning import STREAMED_TABLE, run_stream_drop_resends, run_stream_expectation_counts
+from freightlens.plans.serving.bookings import BookingStore
+from freightlens.streaming.cleaning import (
+    STREAMED_TABLE,
+    run_stream_drop_resends,
+    run_stream_expectation_counts,
+    unseen_versions,
+)
 from freightlens.streaming.marts import run_stream_daily_volume
 from freightlens.streaming.serving import run_stream_booking_store
-from tests.support import add_input_file, assert_matches_sql, column, records, utc
+from tests.support import add_input_file, assert_matches_sql, booking_line, column, final_plan, records, utc
 
 TABLES = {
     "stream_expectation_counts": "rule_counts_by_file",
@@ -25,6 +34,25 @@ def test_small_batches_with_a_stop_give_the_result_of_one_batch(spark, odd_dir,
     assert_matches_sql(all_jobs()[name](spark, odd_dir, warehouse.root), odd_dir, name)
 
 
+@pytest.mark.parametrize("name", [*TABLES, "stream_risk_scoring"])
+def test_a_file_that_is_dated_a_year_back_is_still_read(spark, warehouse, tmp_path, name):
+    def deliver(number):
+        add_input_file(tmp_path, "raw_bookings", records({}, first_id=number))
+        add_input_file(tmp_path, "landing_lines", [{"line_id": number, "line_text": booking_line()}])
+
+    add_input_file(tmp_path, "booking_store", [])
+    deliver(1)
+    all_jobs()[name](spark, str(tmp_path), warehouse.root)
+    deliver(2)
+    for backfill in tmp_path.glob("*.parquet/part-001.parquet"):
+        os.utime(backfill, (time.time() - 365 * 86_400,) * 2)
+    result = all_jobs()[name](spark, str(tmp_path), warehouse.root)
+    if name in TABLES:
+        assert_matches_sql(result, tmp_path, name)
+    else:
+        assert column(result, "line_id", order_by="line_id") == [1, 2]
+
+
 def test_a_stop_between_cleaning_and_counting_doubles_no_clean_row(spark, odd_dir, warehouse, stop_before):
     with stop_before("rule_counts_by_file"):
         run_stream_expectation_counts(spark, odd_dir, warehouse.root, files_per_batch=2)
@@ -58,3 +86,25 @@ def test_files_in_load_order_only_ever_append_to_the_store(spark, warehouse, tmp
     store = run_stream_booking_store(spark, str(tmp_path), warehouse.root)
     assert column(store, "weight_kg", order_by="booking_id") == [1.0, 99.0, 0.0]
     assert warehouse.superseded() == []
+
+
+def test_earlier_records_correct_the_store_and_rewrite_it_only_once_they_are_many(spark, warehouse, tmp_path):
+    def deliver(bookings, day):
+        changes = ({"booking_id": f"BK-{n}", "ingest_ts": utc(2025, 3, day), "weight_kg": day} for n in range(bookings))
+        add_input_file(tmp_path, "raw_bookings", records(*changes, first_id=100 * day))
+        store = run_stream_booking_store(spark, str(tmp_path), warehouse.root)
+        assert_matches_sql(store, tmp_path, "stream_booking_store")
+
+    add_input_file(tmp_path, "booking_store", [])
+    for bookings, day in [(30, 9), (1, 8), (1, 7)]:
+        deliver(bookings, day)
+        assert (BookingStore(warehouse).read_last_write().count(), warehouse.superseded()) == (bookings, [])
+    deliver(5, 6)
+    assert BookingStore(warehouse).read_last_write().count() == 30
+
+
+def test_the_resend_check_reads_only_stored_digests(spark, odd_dir, warehouse):
+    run_stream_drop_resends(spark, odd_dir, warehouse.root)
+    stored = warehouse.table("silver", "booking_versions").read()
+    offered = spark.createDataFrame(stored.select("month", "digest").limit(2).toArrow())
+    assert "ReadSchema: struct<month:string,digest:binary>" in final_plan(unseen_versions(stored, offered))
