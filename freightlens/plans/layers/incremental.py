@@ -2,19 +2,18 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from freightlens.functions.columns import any_of
 from freightlens.functions.times import utc_date, utc_midnight
-from freightlens.operators.aggregate import parts_of, stack, summarise, summed_parts, values_from_parts
-from freightlens.operators.keyed import without_keys_of
+from freightlens.operators.aggregate import parts_of, stack, summarise, values_from_parts
+from freightlens.operators.keyed import first_per_key, without_keys_of
 from freightlens.plans.layers.clean import read_clean
 from freightlens.plans.layers.marts import LANE_CONCENTRATION
 from freightlens.session import cut_lineage
-from freightlens.sources.tables import Step
 from freightlens.sources.warehouse import Warehouse
 
-_JOB = "lane_loads"
 _LOAD = "load_quarter"
 _GROUP = ("origin_hub", "destination_hub", "mode")
 _PAIR = (*_GROUP, "customer_id")
@@ -22,75 +21,88 @@ _ADDITIVE = {name: measure for name, measure in LANE_CONCENTRATION.measures.item
 
 
 class IncrementalLaneMart:
-    """The lane mart as three tables that each load brings forward.
+    """The lane mart as four tables that each load brings forward.
 
-    ``totals`` holds the additive parts of every mart row. Distinct customers do not add up, so
-    ``customers`` remembers the load in which each was first seen on a lane, and a load counts only its
-    newcomers. ``history`` gains the mart rows that each load changed.
+    ``loads`` holds the additive parts of every load's mart rows. Distinct customers do not add up, so
+    ``customers`` remembers the load in which each was first seen on a lane. From those two follow
+    ``totals``, the mart itself, and ``history``, the mart rows as each load left them.
+
+    A load may be offered before it is complete. When it comes again with more bookings, its parts are
+    replaced and the history is restated. Offered again without more, it is ignored.
     """
 
     def __init__(self, warehouse: Warehouse):
+        self.loads = warehouse.table("gold", "lane_loads")
         self.customers = warehouse.table("gold", "lane_customers")
         self.totals = warehouse.table("gold", "lane_totals")
         self.history = warehouse.table("gold", "lane_history")
-        self._measures = values_from_parts(_ADDITIVE)
-        self._sums = {
-            _LOAD: F.max(_LOAD),
-            "new_bookings": F.zeroifnull(F.sum("new_bookings")),
-            "distinct_customers": F.zeroifnull(F.sum("distinct_customers")),
-            **summed_parts(_ADDITIVE),
-        }
 
     def current(self) -> DataFrame:
         """The mart after the last load."""
-        return self._finished(self.totals.read()).drop(_LOAD, "new_bookings")
+        return self.totals.read()
 
     def apply_load(self, clean: DataFrame, load: datetime.date) -> None:
-        """Merge one load, named by its first date. Loads come oldest first, and a repeated one is ignored."""
-        if not self.history.includes(Step(_JOB, load.toordinal())):
-            self._apply(clean.withColumn(_LOAD, F.lit(load)))
+        """Merge all bookings so far of one load, which is named by its first date."""
+        bookings = clean.withColumn(_LOAD, F.lit(load))
+        if loads := self._grown_loads(bookings):
+            self._apply(bookings, loads)
 
     def apply_quarters(self, clean: DataFrame) -> None:
-        """Apply each calendar quarter of ``ingest_ts`` after the last completed one as a load.
-
-        A quarter is applied once, so it should be offered only when it is over.
-        """
-        if done := self.history.current().positions.get(_JOB):
-            next_quarter = F.add_months(F.lit(datetime.date.fromordinal(done)), 3)
-            clean = clean.where(F.col("ingest_ts") >= utc_midnight(next_quarter))
-        self._apply(clean.withColumn(_LOAD, F.trunc(utc_date(F.col("ingest_ts")), "quarter")))
-
-    def _apply(self, bookings: DataFrame) -> None:
-        """Condense the waiting loads together, however many they are, and merge them one after the other.
-
-        A table skips a load it already has, so a run that stopped halfway is finished by repeating it.
-        """
-        added = cut_lineage(summarise(bookings, [_LOAD, *_GROUP], new_bookings=F.count("*"), **parts_of(_ADDITIVE)))
-        loads = sorted(load for (load,) in added.select(_LOAD).distinct().collect())
-        if not loads and self.history.exists():
-            return
+        """Apply each calendar quarter of ``ingest_ts`` as a load. Those that have not grown are only counted."""
+        bookings = clean.withColumn(_LOAD, F.trunc(utc_date(F.col("ingest_ts")), "quarter"))
+        loads, loaded = self._grown_loads(bookings), F.col("ingest_ts")
+        if loads or not self.history.exists():
+            days = map(F.lit, loads)
+            spans = ((loaded >= utc_midnight(day)) & (loaded < utc_midnight(F.add_months(day, 3))) for day in days)
+            self._apply(bookings.where(any_of(spans)), loads)
+
+    def _applied(self) -> dict[datetime.date, int]:
+        return dict(self.history.read().groupBy(_LOAD).sum("new_bookings").collect()) if self.history.exists() else {}
+
+    def _grown_loads(self, bookings: DataFrame) -> list[datetime.date]:
+        applied = self._applied()
+        return sorted(load for load, size in bookings.groupBy(_LOAD).count().collect() if size > applied.get(load, 0))
+
+    def _apply(self, bookings: DataFrame, loads: list[datetime.date]) -> None:
+        """The history is written last, and every write can be repeated, so a stopped run is simply run again."""
         self._remember_customers(bookings)
-        newcomers = self.customers.read().where(F.col(_LOAD).isin(loads))
-        changes = stack(added, cut_lineage(summarise(newcomers, [_LOAD, *_GROUP], distinct_customers=F.count("*"))))
-        for load in loads:
-            step = Step(_JOB, load.toordinal())
-            self.totals.replace(self._merged(changes.where(F.col(_LOAD) == load)), step)
-            self.history.append(self._finished(self.totals.read().where("new_bookings > 0")), step)
-        if not loads:
-            self.history.replace(self._finished(self._merged(changes)))
+        parts = summarise(bookings, [_LOAD, *_GROUP], new_bookings=F.count("*"), **parts_of(_ADDITIVE))
+        others = [self.loads.read().where(~F.col(_LOAD).isin(loads))] if self.loads.exists() else []
+        self.loads.replace(stack(parts, *others))
+
+        states = cut_lineage(self._states())
+        self.totals.replace(first_per_key(states, _GROUP, [F.desc(_LOAD)]).drop(_LOAD, "new_bookings"))
+        newest = max(self._applied(), default=None)
+        added = [load for load in loads if newest is None or load > newest]
+        if not added or added != loads:
+            self.history.replace(states.where(~F.col(_LOAD).isin(added)))
+        for load in added:
+            self.history.append(states.where(F.col(_LOAD) == load))
 
     def _remember_customers(self, bookings: DataFrame) -> None:
-        first_seen = summarise(bookings.where("customer_id IS NOT NULL"), _PAIR, **{_LOAD: F.min(_LOAD)})
+        seen = bookings.where("customer_id IS NOT NULL").select(*_PAIR, _LOAD)
         if self.customers.exists():
-            first_seen = without_keys_of(first_seen, self.customers.read(), _PAIR)
-        self.customers.append(first_seen)
-
-    def _merged(self, changes: DataFrame) -> DataFrame:
-        stored = [self.totals.read().drop("new_bookings")] if self.totals.exists() else []
-        return summarise(stack(changes, *stored), _GROUP, **self._sums)
-
-    def _finished(self, totals: DataFrame) -> DataFrame:
-        return totals.withColumns(self._measures).select(_LOAD, *_GROUP, "new_bookings", *LANE_CONCENTRATION.measures)
+            known = self.customers.read()
+            self.customers.append(without_keys_of(_first_seen(stack(seen, known)), known, [*_PAIR, _LOAD]))
+        else:
+            self.customers.append(_first_seen(seen))
+
+    def _states(self) -> DataFrame:
+        """Each mart row after each load that changed it."""
+        newcomers = summarise(_first_seen(self.customers.read()), [_LOAD, *_GROUP], distinct_customers=F.count("*"))
+        running = ["distinct_customers", *parts_of(_ADDITIVE)]
+        sums = {name: F.sum(name) for name in ("new_bookings", *running)}
+        so_far = Window.partitionBy(*_GROUP).orderBy(_LOAD)
+        return (
+            summarise(stack(self.loads.read(), newcomers).fillna(0, ["distinct_customers"]), [_LOAD, *_GROUP], **sums)
+            .withColumns({name: F.sum(name).over(so_far) for name in running})
+            .withColumns(values_from_parts(_ADDITIVE))
+            .select(_LOAD, *_GROUP, "new_bookings", *LANE_CONCENTRATION.measures)
+        )
+
+
+def _first_seen(sightings: DataFrame) -> DataFrame:
+    return summarise(sightings, _PAIR, **{_LOAD: F.min(_LOAD)})
 
 
 def run_incremental_lane_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

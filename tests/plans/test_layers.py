@@ -15,7 +15,18 @@ from freightlens.plans.layers.dictionary import column_tags, columns_by_tag, des
 from freightlens.plans.layers.incremental import IncrementalLaneMart, run_incremental_lane_refresh
 from freightlens.plans.layers.marts import run_quality_by_channel
 from freightlens.plans.layers.refresh import refresh_all_layers
-from tests.support import assert_matches_sql, assert_same_rows, booking_line, dicts, land, read_rows, sql_rows
+from tests.support import (
+    add_input_file,
+    assert_matches_sql,
+    assert_same_rows,
+    booking_line,
+    dicts,
+    land,
+    read_rows,
+    records,
+    sql_rows,
+    utc,
+)
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
@@ -81,3 +92,23 @@ def test_a_load_needs_no_earlier_bookings_and_is_applied_once(spark, odd_dir, wa
         for _ in range(2):
             mart.apply_load(clean.where(condition), load)
     assert_matches_sql(mart.history.read(), odd_dir, "incremental_lane_refresh")
+
+
+def test_a_quarter_that_arrives_in_parts_gives_the_history_of_one_run(spark, warehouse, tmp_path, stop_before):
+    def deliver(first_id, *loads):
+        changes = ({"ingest_ts": utc(*day), "customer_id": customer} for day, customer in loads)
+        add_input_file(tmp_path, "raw_bookings", records(*changes, first_id=first_id))
+
+    def refresh():
+        history = run_incremental_lane_refresh(spark, str(tmp_path), warehouse.root)
+        assert_matches_sql(history, tmp_path, "incremental_lane_refresh")
+        return tuple(IncrementalLaneMart(warehouse).current().select("bookings", "distinct_customers").first())
+
+    deliver(1, ((2025, 3, 1), "A"), ((2025, 3, 2), "A"))
+    assert refresh() == (2, 1)
+    deliver(3, ((2025, 3, 30), "B"), ((2025, 4, 1), "C"))
+    with stop_before("lane_history", version=3):
+        refresh()
+    assert refresh() == (4, 3)
+    deliver(5, ((2024, 12, 1), "C"))
+    assert refresh() == (5, 3)
