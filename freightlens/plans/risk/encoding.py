@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from freightlens.operators.aggregate import summarise
 from freightlens.plans.layers.clean import read_clean
 from freightlens.plans.risk.features import CATEGORIES, LABEL, NUMBERS, request_records, risk_features, with_defaults
-from freightlens.session import concurrently, stage
+from freightlens.session import concurrently, cut_lineage, stage
 from freightlens.sources.inputs import read_input
 
-# The categories are code lists, and every code becomes part of the model that each task receives.
-# More than this many means that free text has got into one of them.
-MAX_TERMS = 200_000
+# Every term becomes part of the model. This covers its objects and the optimiser's state for its coefficient.
+_BYTES_PER_TERM = 512
 
 STANDARDISED = tuple(f"z_{name}" for name in NUMBERS)
 
@@ -126,8 +125,8 @@ class Encoding:
             return (term.positives + prior_rows * overall) / (term.rows + prior_rows)
 
         def rate_lookup(feature: str) -> str:
-            rates = ", ".join(f"{rate(term)!r}D" for term in self.terms_of(feature))
-            return f"coalesce(get(array({rates}), int({feature}_index)), {overall!r}D)"
+            rates = f"from_json('{[rate(term) for term in self.terms_of(feature)]}', 'array<double>')"
+            return f"coalesce(get({rates}, int({feature}_index)), {overall!r}D)"
 
         indexer = StringIndexerModel.from_arrays_of_labels(
             [[term.name for term in self.terms_of(feature)] for feature in CATEGORIES],
@@ -150,11 +149,17 @@ def adding(columns: Iterable[str]) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
 
 
+def model_memory(spark: SparkSession) -> int:
+    """The bytes that a model may take: a quarter of the heap of the process that fits it."""
+    return spark._jvm.Runtime.getRuntime().maxMemory() // 4
+
+
 def _fit_terms(features: DataFrame) -> list[Term]:
-    terms = vocabulary(features).limit(MAX_TERMS + 1).collect()
-    if len(terms) > MAX_TERMS:
-        raise ValueError(f"The category features hold more than {MAX_TERMS:,} different values.")
-    return sorted((Term(*term) for term in terms), key=lambda term: term.name)
+    terms = cut_lineage(vocabulary(features))
+    (needed,) = terms.agg(F.zeroifnull(F.sum(_BYTES_PER_TERM + 4 * F.zeroifnull(F.length("category"))))).first()
+    if needed > model_memory(features.sparkSession):
+        raise ValueError(f"A model of these category values takes {needed:,} bytes; raise spark.driver.memory.")
+    return sorted((Term(*term) for term in terms.collect()), key=lambda term: term.name)
 
 
 def _scale_of(number: Column) -> Column:

@@ -10,7 +10,6 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression, Logisti
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from freightlens.plans.risk.encoding import Encoding, adding
 from freightlens.plans.risk.features import LABEL, SEED, balancing_weight
@@ -68,33 +67,37 @@ def fit_logistic(
 
 
 def fit_boosted(
-    train: DataFrame, encoding: Encoding, max_trees: int = 200, learning_rate: float = 0.08, max_depth: int = 6
+    train: DataFrame,
+    encoding: Encoding,
+    trees: int = 200,
+    learning_rate: float = 0.08,
+    max_depth: int = 6,
+    leaf_rows: int = 250,
 ) -> Fitted:
-    """Unweighted gradient-boosted trees.
+    """Unweighted gradient-boosted trees, always in their full number.
 
-    Every tree costs a pass over the data per level, so boosting ends once a tree no longer pays: when
-    it lowers the loss by under 0.03%, or by no more than its leaves would gain from fitting noise.
-    That is judged on the training rows themselves, so none has to be kept out of the fit.
+    Spark has no penalty on leaf values. Instead a leaf needs ``leaf_rows`` rows, so that it cannot fit noise.
     """
-    parameters = {"model": "boosted", "max_trees": max_trees, "learning_rate": learning_rate, "max_depth": max_depth}
+    parameters = {
+        "model": "boosted",
+        "trees": trees,
+        "learning_rate": learning_rate,
+        "max_depth": max_depth,
+        "leaf_rows": leaf_rows,
+    }
     if not all(encoding.class_sizes.values()):
         return _one_outcome_model(encoding, parameters)
-    least_gain = max(3e-4, 4 * learning_rate * 2**max_depth / encoding.rows)
     learner = GBTClassifier(
         labelCol=LABEL,
-        maxIter=max_trees,
+        maxIter=trees,
         stepSize=learning_rate,
         maxDepth=max_depth,
-        minInstancesPerNode=20,
-        validationIndicatorCol="is_monitor",
-        validationTol=least_gain,
+        minInstancesPerNode=leaf_rows,
         seed=SEED,
     )
     prepare = encoding.for_trees()
-    examples = _examples(train, prepare, encoding.rows)
-    model = learner.fit(examples.withColumn("is_monitor", F.explode(F.lit([False, True]))))
-    pipeline = PipelineModel([*prepare.stages, model])
-    return Fitted(pipeline, parameters | {"least_gain": least_gain, "trees": model.getNumTrees})
+    model = learner.fit(_examples(train, prepare, encoding.rows))
+    return Fitted(PipelineModel([*prepare.stages, model]), parameters)
 
 
 def with_risk(pipeline: PipelineModel, features: DataFrame) -> DataFrame:

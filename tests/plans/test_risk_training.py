@@ -1,6 +1,7 @@
 """The fitted models against held-out accuracy and against a fit worked out with numpy."""
 
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -15,8 +16,16 @@ from freightlens.plans.risk.explain import (
     run_risk_feature_importance,
     run_risk_model_coefficients,
 )
-from freightlens.plans.risk.features import CATEGORIES, LABEL, NUMBERS, Split, risk_features, run_stratified_split
-from freightlens.plans.risk.models import fit_logistic, with_risk
+from freightlens.plans.risk.features import (
+    CATEGORIES,
+    LABEL,
+    NUMBERS,
+    REQUEST_DEFAULTS,
+    Split,
+    risk_features,
+    run_stratified_split,
+)
+from freightlens.plans.risk.models import fit_boosted, fit_logistic, with_risk
 from freightlens.plans.risk.training import (
     CHAMPION,
     MODEL_NAME,
@@ -29,7 +38,16 @@ from freightlens.plans.risk.training import (
 from freightlens.schemas import RISK_FEATURES
 from freightlens.sources.files import Folder
 from freightlens.sources.models import ModelRegistry
-from tests.support import add_input_file, channel_baseline_auc, dicts, pairwise_auc, read_rows, records, sql_rows
+from tests.support import (
+    add_input_file,
+    channel_baseline_auc,
+    column,
+    dicts,
+    pairwise_auc,
+    read_rows,
+    records,
+    sql_rows,
+)
 
 TRAINING_JOBS = {"logistic": run_train_risk_logistic, "boosted": run_train_risk_boosted}
 
@@ -69,6 +87,7 @@ def test_a_model_ranks_held_out_bookings_at_least_as_well_as_their_channel(spark
     assert (notes["parameters"]["model"], notes["input_schema"]) == (model, RISK_FEATURES)
     assert all(text in registry.report(1) for text in (f"{auc:.4f}", "weighted avg", str(cells[True, 1])))
     assert registry.resolve(CHAMPION) == (1 if model == "logistic" else None)
+    assert model == "logistic" or registry.load(1).stages[-1].getNumTrees == 200
 
 
 @pytest.mark.parametrize("model", TRAINING_JOBS)
@@ -95,12 +114,22 @@ def test_a_history_without_both_outcomes_does_not_stop_training(spark, tmp_path,
     assert [row.risk for row in run_train_risk_logistic(spark, str(tmp_path)).collect()] == risks
 
 
-def test_free_text_in_a_category_is_refused(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_TERMS", 20)
-    with pytest.raises(ValueError, match="more than 20"):
+def test_a_vocabulary_is_refused_only_if_its_model_would_not_fit_in_memory(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(encoding, "model_memory", lambda _: 10_000)
+    with pytest.raises(ValueError, match="raise spark"):
         encoding.Encoding.fit(risk_features(read_clean(spark, odd_dir)))
 
 
+@pytest.mark.parametrize("learner", [partial(fit_logistic, max_iterations=3), partial(fit_boosted, trees=1)])
+def test_a_model_takes_over_200_000_terms(spark, learner):
+    fixed = {name: F.lit(value) for name, value in REQUEST_DEFAULTS.items()}
+    varied = {"service_code": "string(id)", "channel": "string(id % 2)", LABEL: "int(id % 2)", "record_id": "id"}
+    rows = spark.range(200_001).withColumns(fixed | {name: F.expr(sql) for name, sql in varied.items()})
+    terms = encoding.Encoding.fit(rows)
+    assert len(terms.terms_of("service_code")) == 200_001
+    assert column(with_risk(learner(rows, terms).pipeline, rows.limit(2)), "flagged") == [False, True]
+
+
 def test_both_models_are_judged_on_the_same_rows(spark, odd_dir, warehouse):
     report = run_risk_model_report(spark, odd_dir, warehouse.root).collect()
     labels = [row[LABEL] for row in sql_rows(odd_dir, "risk_features")]
