@@ -1,60 +1,53 @@
-"""Weighted PageRank over an aggregated edge list."""
+"""Weighted PageRank over an aggregated edge list, by distributed power iteration.
+
+Restarts and dead ends lead through one extra node that links to all others. A step then needs no total
+over the whole graph, so several steps make one job, with one checkpoint and one test for convergence.
+"""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.operators.aggregate import stack, summarise
 from freightlens.operators.skew import with_group_figures
-from freightlens.session import cut_lineage, literal_rows
+from freightlens.session import stage
+
+_STEPS_PER_JOB = 6
 
-# Up to this many nodes the link matrix takes at most 2 MB and is solved directly.
-DIRECT_SOLVE_NODES = 500
+# The extra node is the one without a name. It keeps part of its weight, or the iteration could swing for ever.
+_RESTART_KEEPS = 0.2
 
 
-def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    direct_solve_nodes: int = DIRECT_SOLVE_NODES,
-) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The ``importance`` of every ``node``; the values add up to 1.
 
-    ``nodes`` lists each name once. ``edges`` has one row per ``source`` and ``target`` among them, with
-    a positive ``weight``. A node without outgoing edges shares its importance with all nodes. Small
-    graphs are solved as one linear system; larger ones by distributed power iteration.
+    ``nodes`` lists each name once, and none is null. ``edges`` has one row per ``source`` and ``target`` among
+    them, with a positive ``weight``. A node without outgoing edges shares its importance with all nodes.
     """
     size = nodes.count()
-    if size <= direct_solve_nodes:
-        return _solve(nodes, edges, damping)
-    return _iterate(nodes, size, edges, damping, tolerance)
-
-
-def _solve(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    index = {node: position for position, (node,) in enumerate(sorted(nodes.collect()))}
-    flows = np.zeros((len(index), len(index)))
-    for edge in edges.collect():
-        flows[index[edge.target], index[edge.source]] = edge.weight
-    outgoing = flows.sum(axis=0)
-    shares = flows / np.where(outgoing > 0, outgoing, 1)
-    # Restarts and dead ends both feed all nodes alike, so they only scale the solution.
-    scores = np.linalg.solve(np.eye(len(index)) - damping * shares, np.ones(len(index)))
-    rows = zip(index, (scores / scores.sum()).tolist(), strict=True)
-    return literal_rows(nodes.sparkSession, rows, {"node": "string", "importance": "double"})
+    weights = nodes.select("node", F.lit(1 / max(size, 1)).alias("weight"))
+    shares = stage(_shares(nodes, max(size, 1), edges, damping))
+    change, total = 1.0, 1.0
+    while size and change > tolerance * total:
+        before = weights.selectExpr("node", "weight AS before")
+        for _ in range(_STEPS_PER_JOB - 1):
+            weights = summarise(_flows(weights, shares), ["node"], weight=F.sum("weight"))
+        both = stack(_flows(weights, shares), before)
+        weights = stage(summarise(both, ["node"], weight=F.sum("weight"), before=F.sum("before")))
+        change, total = weights.dropna(subset="node").selectExpr("sum(abs(weight - before))", "sum(weight)").first()
+    return weights.dropna(subset="node").select("node", (F.col("weight") / total).alias("importance"))
+
+
+def _shares(nodes: DataFrame, size: int, edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its weight that each ``source`` passes to each ``target``, the extra node included."""
+    weighed = with_group_figures(edges, ["source"], "target", outgoing=(F.sum, F.col("weight")))
+    along_edges = weighed.select("source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share"))
+    passed_on = stack(nodes.selectExpr("node AS source", "0D AS share"), along_edges)
+    to_restart = summarise(passed_on, ["source"], share=1 - F.sum("share"))
+    from_restart = nodes.select(F.col("node").alias("target"), F.lit((1 - _RESTART_KEEPS) / size).alias("share"))
+    kept = nodes.sparkSession.range(1).select(F.lit(_RESTART_KEEPS).alias("share"))
+    return stack(along_edges, to_restart, from_restart, kept).hint("rebalance")
 
 
-def _iterate(nodes: DataFrame, size: int, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    weighed = with_group_figures(edges, ["source"], "target", outgoing=(F.sum, F.col("weight")))
-    share = damping * F.col("weight") / F.col("outgoing")
-    shares = cut_lineage(weighed.select(F.col("source").alias("node"), "target", share.alias("share")))
-    ranks = nodes.withColumn("importance", F.lit(1 / size))
-    change = 1.0
-    while change > tolerance:
-        passed_on = shares.join(ranks, "node").selectExpr("target AS node", "share * importance AS flow")
-        held = ranks.selectExpr("node", "0D AS flow", "importance AS old")
-        received = cut_lineage(summarise(stack(passed_on, held), ["node"], flow=F.sum("flow"), old=F.sum("old")))
-        (passed_on_in_all,) = received.agg(F.sum("flow")).first()
-        ranks = received.select("node", (F.col("flow") + (1 - passed_on_in_all) / size).alias("importance"), "old")
-        (change,) = ranks.agg(F.sum(F.abs(F.col("importance") - F.col("old")))).first()
-    return ranks.drop("old")
+def _flows(weights: DataFrame, shares: DataFrame) -> DataFrame:
+    joined = shares.join(weights, F.col("source").eqNullSafe(F.col("node")))
+    return joined.selectExpr("target AS node", "share * weight AS weight")

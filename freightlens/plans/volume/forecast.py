@@ -1,13 +1,15 @@
 """A four-week forecast of daily bookings, tried out on the last four weeks on record.
 
-The forecast for a day is the product of three things learned from the days before the horizon:
+The forecast for a day is the product of three things learned from all days before the horizon:
 
-* the level, which is the mean of the last four weeks and so carries the trend;
-* the season, which is how volume moved from those same four weeks to around that day a year earlier;
-* the weekday's share of the week.
+* the level, which is the median of the last four weeks and so carries the trend;
+* the season, which is how volume moved from those same four weeks to around that week in each earlier year;
+* the weekday's mean share of its week.
+
+No count is clipped. A flood of resends moves neither a median of weeks nor, by much, a share of its own week.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freightlens.functions.bookings import MODE_UNITS
@@ -18,61 +20,54 @@ from freightlens.session import cut_lineage
 
 HORIZON = 28
 
-# A year in whole weeks, so that like weekdays are compared.
-_YEAR = 364
+_WEEKS = HORIZON // 7
+_WEEKS_PER_YEAR = 52
 
 # Added to both sides of the seasonal ratio; it pulls the ratio towards 1 where bookings are few.
-_PRIOR_BOOKINGS = 20
-
-# A day with many times the bookings of a busy one, as after a flood of resends, is no pattern to learn from.
-_BUSY_QUANTILE = 0.95
-_SPIKE_FACTOR = 3
+_PRIOR_DAILY_BOOKINGS = 1
 
 
 def forecast_daily_volume(daily: DataFrame) -> DataFrame:
     """Actual and forecast bookings for each mode on the last 28 dates. Actuals never feed the forecast."""
-    day, history, mode = F.col("day"), F.col("history"), Window.partitionBy("mode")
-    level = F.avg(F.when(day >= -HORIZON, history)).over(mode)
+    calendar = cut_lineage(_calendar(daily))
+    level = F.median(F.when(F.col("week") >= -_WEEKS, F.col("week_mean"))).over(Window.partitionBy("mode"))
     same_weekday = Window.partitionBy("mode", F.weekday("booking_date"))
-    weekday = F.try_divide(F.avg(history).over(same_weekday), F.avg(history).over(mode))
+    weekday = F.avg(F.try_divide("actual_bookings", "week_mean")).over(same_weekday)
     return (
-        _with_history(_recent_calendar(daily))
-        .withColumn("forecast_bookings", F.zeroifnull(level) * _season() * F.coalesce(weekday, F.lit(1.0)))
-        .where(day >= 0)
-        .select("booking_date", "mode", "actual_bookings", "forecast_bookings")
+        calendar.withColumns({"level": level, "weekday": weekday})
+        .where("week >= 0")
+        .join(_seasons(calendar), ["mode", "week"], "left")
+        .fillna({"level": 0.0, "weekday": 1.0, "season": 1.0})
+        .selectExpr("booking_date", "mode", "actual_bookings", "level * season * weekday AS forecast_bookings")
     )
 
 
-def _season() -> Column:
-    """The seasonal factor; 1 unless the history reaches back more than a year."""
-    mode = Window.partitionBy("mode")
-    around_a_year_ago = mode.orderBy("day").rangeBetween(-_YEAR - HORIZON // 2, -_YEAR + HORIZON // 2 - 1)
-    level_a_year_ago = F.when(F.col("day") < -_YEAR, F.col("history"))
-    moved_to = F.sum("history").over(around_a_year_ago) + _PRIOR_BOOKINGS
-    moved_from = F.sum(level_a_year_ago).over(mode) + _PRIOR_BOOKINGS
-    return F.when(F.count(level_a_year_ago).over(mode) == HORIZON, moved_to / moved_from).otherwise(1.0)
-
-
-def _recent_calendar(daily: DataFrame) -> DataFrame:
-    """Each mode on each of the 420 dates the forecast needs. ``day`` counts from the start of the horizon."""
+def _calendar(daily: DataFrame) -> DataFrame:
+    """Each mode on each date. ``week`` counts from the horizon, and only earlier weeks have a ``week_mean``."""
     counts = cut_lineage(daily.where(F.col("mode").isin(*MODE_UNITS)).select("booking_date", "mode", "bookings"))
+    history = F.when(F.col("week") < 0, F.col("actual_bookings"))
     return (
         summarise(counts, [], first_date=F.min("booking_date"), last_date=F.max("booking_date"))
-        .dropna()
+        .withColumn("horizon_start", F.date_sub("last_date", HORIZON - 1))
+        .withColumn("booking_date", F.explode(F.sequence(F.least("first_date", "horizon_start"), "last_date")))
         .withColumn("mode", F.explode(F.lit(list(MODE_UNITS))))
-        .withColumn("day", F.explode(F.sequence(F.lit(-_YEAR - HORIZON), F.lit(HORIZON - 1))))
-        .withColumn("booking_date", F.date_add("last_date", F.col("day") - (HORIZON - 1)))
         .join(counts, ["booking_date", "mode"], "left")
         .withColumn("actual_bookings", F.zeroifnull("bookings"))
+        .withColumn("week", F.floor(F.datediff("booking_date", "horizon_start") / 7))
+        .withColumn("week_mean", F.avg(history).over(Window.partitionBy("mode", "week")))
     )
 
 
-def _with_history(calendar: DataFrame) -> DataFrame:
-    """Add ``history``: the counts to learn from, null on all other dates."""
-    on_record = (F.col("day") < 0) & (F.col("booking_date") >= F.col("first_date"))
-    count = F.col("actual_bookings")
-    busy_day = F.percentile(F.when(on_record & (count > 0), count), _BUSY_QUANTILE).over(Window.partitionBy("mode"))
-    return calendar.withColumn("history", F.when(on_record, F.least(count, _SPIKE_FACTOR * busy_day)))
+def _seasons(calendar: DataFrame) -> DataFrame:
+    """The ``season`` of each mode and horizon week: the median over all years whose four base weeks are on record."""
+    year = F.round(F.col("week") / _WEEKS_PER_YEAR)
+    offset = F.col("week") - _WEEKS_PER_YEAR * year
+    base = F.when(offset.between(-_WEEKS, -1), F.col("week_mean"))
+    around_target = F.when(F.abs(offset - F.col("target")) <= 1, F.col("week_mean"))
+    ratio = (F.median(around_target) + _PRIOR_DAILY_BOOKINGS) / (F.median(base) + _PRIOR_DAILY_BOOKINGS)
+    targets = calendar.where(year < 0).withColumn("target", F.explode(F.lit(list(range(_WEEKS)))))
+    years = summarise(targets, ["mode", "target", year], ratio=F.when(F.count(base) == HORIZON, ratio))
+    return summarise(years, ["mode", F.col("target").alias("week")], season=F.median("ratio"))
 
 
 def run_forecast_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,15 +31,13 @@ def test_no_edges_give_no_components(spark):
     assert connected_components(literal_rows(spark, [], {"a": "string", "b": "string"})).collect() == []
 
 
-@pytest.mark.parametrize("direct_solve_nodes", [0, 10], ids=["iterated", "solved"])
-def test_pagerank_is_the_fixed_point_of_its_rule(spark, direct_solve_nodes):
+def test_pagerank_is_the_fixed_point_of_its_rule(spark):
     names = ["a", "b", "c", "dead end", "apart"]
     edges = [("a", "b", 3), ("a", "c", 1), ("b", "a", 1), ("b", "c", 1), ("b", "dead end", 8), ("c", "dead end", 2)]
     ranks = pagerank(
         literal_rows(spark, [(name,) for name in names], {"node": "string"}),
         literal_rows(spark, edges, {"source": "string", "target": "string", "weight": "bigint"}),
         tolerance=1e-6,
-        direct_solve_nodes=direct_solve_nodes,
     )
     flows = np.zeros((5, 5))
     for source, target, weight in edges:

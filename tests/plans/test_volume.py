@@ -124,3 +124,14 @@ def test_a_weekly_pattern_is_continued_whatever_the_horizon_really_holds(spark):
     week = [100, 110, 120, 110, 100, 30, 20]
     assert road_forecast(spark, week * 70 + [1] * HORIZON) == pytest.approx(week * 4)
     assert road_forecast(spark, week * 70 + [9_000] * HORIZON) == pytest.approx(week * 4)
+
+
+def test_the_first_day_on_record_moves_the_forecast_but_a_flood_of_resends_hardly_does(spark):
+    history = [100] * 700
+    assert road_forecast(spark, [200, *history[1:], *[1] * HORIZON])[0] > 100.5
+    assert road_forecast(spark, [*history[1:], 1_000_000, *[1] * HORIZON]) == pytest.approx([100] * HORIZON, rel=0.07)
+
+
+def test_a_peak_of_earlier_years_is_expected_again(spark):
+    year = [299] * HORIZON + [99] * (364 - HORIZON)
+    assert road_forecast(spark, year * 3 + [1] * HORIZON) == pytest.approx([297] * HORIZON)
