@@ -21,17 +21,18 @@ from freightlens.sources.warehouse import Warehouse
 type Classifier = Callable[[DataFrame], DataFrame]
 
 SAMPLE_SIZE = 500
-TEXTS_PER_INSTALMENT = 1_000_000
+# At 64 calls at once and a second per call, an instalment takes under three minutes.
+TEXTS_PER_INSTALMENT = 10_000
 
-_TABLE = "defect_classification"
+CLASSIFICATION_TABLE = "defect_classification"
 _SAMPLE_SEED = 7
 _DEFECT_FIELDS = ("record_id", "booking_id", "channel", "mode", "lane", "defect_reason")
 _ANSWER = ("defect_category", "remediation")
 
 
 def defective_bookings(clean: DataFrame) -> DataFrame:
-    """The records that carry a defect reason."""
-    return clean.where(has_defect_text()).select(*_DEFECT_FIELDS)
+    """The records that carry a defect reason. Those that came from landed files have no ``record_id``."""
+    return clean.where(has_defect_text()).select(*(name for name in _DEFECT_FIELDS if name in clean.columns))
 
 
 def sample_defects(defects: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
@@ -39,20 +40,20 @@ def sample_defects(defects: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     return fixed_size_sample(defects, "record_id", size, _SAMPLE_SEED)
 
 
-def publish_classification(classified: DataFrame, warehouse: Warehouse) -> DataFrame:
+def publish_classification(classified: DataFrame, warehouse: Warehouse, name: str = CLASSIFICATION_TABLE) -> DataFrame:
     """Replace the classification table and the view that shows its answers as plain columns; return its rows."""
     kept = classified.drop(*_ANSWER).columns
-    table = warehouse.table("gold", _TABLE)
+    table = warehouse.table("gold", name)
     table.replace(classified.select(*kept, F.struct(*_ANSWER).alias("classification")))
     comment = "Each defect reason with its category and a remediation."
     flat = [*kept, "classification.*"]
-    warehouse.expose("gold", f"{_TABLE}_flat", table.folder(), comment, flat)
+    warehouse.expose("gold", f"{name}_flat", table.folder(), comment, flat)
     return table.read().select(*flat)
 
 
 def read_classification(warehouse: Warehouse) -> DataFrame | None:
     """The classification last published in a warehouse, if any, with its answers as plain columns."""
-    table = warehouse.table("gold", _TABLE)
+    table = warehouse.table("gold", CLASSIFICATION_TABLE)
     return table.read().select("*", "classification.*").drop("classification") if table.exists() else None
 
 
@@ -94,7 +95,7 @@ def classify_reusing_replies(
     """Classify defects by the latest usable reply to their text, or else by ``classifier``.
 
     The classifier sees each remaining text once. Its answers are kept in ``answers``, so later runs
-    ask only about texts that are new.
+    ask only about texts that are new, or whose answer was none of the categories.
     """
 
     def ask(texts: DataFrame) -> DataFrame:
@@ -106,9 +107,10 @@ def classify_reusing_replies(
 
     unanswered = defects.select("defect_reason").distinct().join(replied, "defect_reason", "left_anti")
     if answers.exists():
-        unanswered = unanswered.join(answers.read(), "defect_reason", "left_anti")
+        unanswered = unanswered.join(answers.read().where(has_known_category()), "defect_reason", "left_anti")
     ask_in_instalments(unanswered, ask, answers, instalment_size)
-    return with_answers(defects, replied.unionByName(answers.read().join(replied, "defect_reason", "left_anti")))
+    best = first_per_key(answers.read(), ["defect_reason"], [has_known_category().desc_nulls_last(), *_ANSWER])
+    return with_answers(defects, replied.unionByName(best.join(replied, "defect_reason", "left_anti")))
 
 
 def defect_text_backlog(defects: DataFrame, flat_replies: DataFrame) -> DataFrame:

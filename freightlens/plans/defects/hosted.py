@@ -2,7 +2,7 @@
 
 The session settings ``spark.freightlens.model.url`` and ``spark.freightlens.model.name`` choose the
 model. Without them the job makes a dry run: nothing leaves the cluster, the keyword rule writes the
-replies, and every row says so in ``answered_by``.
+replies, every row says so in ``answered_by``, and the result goes to a table of its own.
 """
 
 import logging
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from freightlens.operators.keyed import first_per_key
 from freightlens.plans.defects.categories import has_known_category, keyword_classifier, prompt
 from freightlens.plans.defects.classify import (
+    CLASSIFICATION_TABLE,
     ask_in_instalments,
     defective_bookings,
     publish_classification,
@@ -103,5 +104,7 @@ def run_classify_defects_hosted(
     defects = defective_bookings(read_clean(spark, data_dir))
     if sample_size is not None:
         defects = sample_defects(defects, sample_size)
-    classified = classify_with_model(defects, model or configured_model(spark), warehouse.table("ml", "model_replies"))
-    return publish_classification(classified, warehouse)
+    model = model or configured_model(spark)
+    classified = classify_with_model(defects, model, warehouse.table("ml", "model_replies"))
+    table = f"{CLASSIFICATION_TABLE}_dry_run" if isinstance(model, DryRun) else CLASSIFICATION_TABLE
+    return publish_classification(classified, warehouse, table)

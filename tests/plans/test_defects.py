@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from freightlens.plans.defects.categories import CATEGORIES, PROMPT_OPENING, REMEDIATIONS, keyword_classifier
 from freightlens.plans.defects.classify import (
@@ -65,6 +66,20 @@ def test_the_classifier_is_asked_once_about_each_text_without_a_usable_reply(spa
     assert sorted(classifier.asked) == sorted(row["defect_reason"] for row in sql_rows(odd_dir, "defect_text_backlog"))
 
 
+@pytest.mark.parametrize("unusable", [None, "Sorry."])
+def test_an_unusable_answer_is_asked_for_again_until_it_is_usable(spark, warehouse, tmp_path, unusable):
+    def stumped(texts):
+        return keyword_classifier(texts).withColumn("defect_category", F.lit(unusable).cast("string"))
+
+    add_input_file(tmp_path, "raw_bookings", records({"defect_reason": "no invoice"}))
+    add_input_file(tmp_path, "defect_replies", [])
+    working = CountingClassifier()
+    for classifier, category in [(stumped, unusable), (working, "CUSTOMS"), (working, "CUSTOMS")]:
+        classified = run_classify_defects_cached(spark, str(tmp_path), warehouse.root, classifier)
+        assert column(classified, "defect_category") == [category]
+    assert working.asked == ["no invoice"]
+
+
 def test_a_stop_forfeits_only_the_instalment_in_flight(spark, empty_dir, warehouse, stop_before):
     texts = {f"note {number}" for number in range(30)}
     defects = defective_bookings(clean_frame(spark, *({"defect_reason": text} for text in texts)))
@@ -93,6 +108,13 @@ def test_without_an_endpoint_the_rows_say_that_it_was_a_dry_run(spark, odd_dir):
     assert_matches_sql(classified.drop("answered_by"), odd_dir, "classify_defects_by_keyword")
 
 
+def test_a_dry_run_leaves_real_answers_alone(spark, odd_dir, warehouse):
+    run_classify_defects_hosted(spark, odd_dir, warehouse.root, model_answering("HAZMAT"))
+    run_classify_defects_hosted(spark, odd_dir, warehouse.root)
+    for published in (read_classification(warehouse), spark.table("gold.defect_classification_flat")):
+        assert set(column(published, "answered_by")) == {"test-model"}
+
+
 def test_a_trial_pays_only_for_its_sample(spark, odd_dir, warehouse):
     assert run_classify_defects_hosted(spark, odd_dir, warehouse.root, sample_size=3).count() == 3
     assert warehouse.table("ml", "model_replies").read().count() <= 3
