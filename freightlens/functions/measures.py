@@ -101,7 +101,18 @@ class Distinct(Measure):
         return values
 
 
+class RowsPerValue(Distinct):
+    """The mean number of rows of the values that occur."""
+
+    def _parts_of(self, value: Column) -> dict[str, Column]:
+        return {**super()._parts_of(value), "known": F.count(value)}
+
+    def formula(self, values: Column, known: Column) -> Column:
+        return F.try_divide(known, values)
+
+
 BOOKINGS = Count("true")
+DAILY_BOOKINGS = RowsPerValue("booking_date")
 FAILURES = Count("NOT first_time_right")
 CUSTOMERS = Distinct("customer_id")
 

@@ -1,145 +1,221 @@
-"""The words analysts use for measures, breakdowns and codes, and what a question asks for in those terms."""
+"""The words analysts use for figures, breakdowns and conditions, and what each stands for."""
 
 import re
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from functools import cache
+from typing import Any, NamedTuple
 
 from freightlens.functions import measures as m
-from freightlens.functions.bookings import MODE_UNITS
-
-BOOKING_MEASURES = {
-    "bookings": m.BOOKINGS,
-    "distinct_customers": m.CUSTOMERS,
-    "total_weight_kg": m.WEIGHT,
-    "total_volume_m3": m.CUBIC_VOLUME,
-    "avg_lead_time_days": m.LEAD_TIME,
-    "avg_capacity_utilization": m.UTILIZATION,
-    "ftr_rate": m.FTR_RATE,
-    "automation_share": m.AUTOMATION_SHARE,
-    "amendment_rate": m.AMENDMENT_RATE,
-    "cancel_rate": m.CANCEL_RATE,
-    "no_show_rate": m.NO_SHOW_RATE,
-    "avg_defects_per_booking": m.DEFECTS_PER_BOOKING,
-    **m.DEFECT_RATES,
-    **{f"total_{unit}": m.Total(unit) for unit in MODE_UNITS.values()},
+from freightlens.functions.bookings import DEFECT_FLAGS
+
+
+class NotUnderstood(ValueError):
+    """A question that cannot be answered as it was asked."""
+
+
+class Term(NamedTuple):
+    """A phrase of a question: the kind of thing it names, its meaning, and its words."""
+
+    kind: str
+    meaning: Any
+    words: str
+
+
+class Condition(NamedTuple):
+    """An SQL test of one column. Several ``alternative`` ones of a column, such as codes, mean any of them."""
+
+    column: str
+    sql: str
+    alternative: bool = False
+
+
+DEFECT_CATEGORY, COMPLETENESS_DEFECT, DAY = "defect_category", "completeness_defect", "booking_date"
+PERIODS = {"booking_month", "booking_week", DAY}
+
+# Phrases are patterns for lower-case text, in which a blank also matches a hyphen or an underscore.
+_FTR = "first time right|right first time|ftr"
+_AMENDED, _OVERBOOKED = "amendment_count > 0", "capacity_utilization > 1"
+
+_FLAGS = {
+    _FTR: "first_time_right",
+    r"(automated|electronic)( channels?( (api|edi)( or| and)? (api|edi))?)?|electronically": "is_electronic",
+    r"manual( channels?)?|manually": "is_electronic = false",
+    "international": "is_international",
+    "domestic": "is_international = false",
+    "cancell?ed": "cancelled",
+    "no show": "no_show",
+    "amended": _AMENDED,
+    "overbooked": _OVERBOOKED,
+    "missing address(es)?": "missing_address",
+    "missing customs (documents?|docs?|papers)": "missing_customs_doc",
+    "wrong weights?": "wrong_weight",
+    "missing service codes?": "missing_service_code",
+}
+
+_MEASURES = {
+    "(booking )?volume": ("bookings", m.BOOKINGS),
+    "(average|mean) (daily (booking )?(volume|bookings)|(number of )?(volume|bookings) per day)": (
+        "avg_daily_bookings",
+        m.DAILY_BOOKINGS,
+    ),
+    f"({_FTR}) rates?|ftr(?! bookings)": ("ftr_rate", m.FTR_RATE),
+    "automation( share| rate)?|electronic share": ("automation_share", m.AUTOMATION_SHARE),
+    "amendment rates?": ("amendment_rate", m.AMENDMENT_RATE),
+    "(cancellation|cancel) rates?": ("cancel_rate", m.CANCEL_RATE),
+    "no show rates?": ("no_show_rate", m.NO_SHOW_RATE),
+    "overbooking rates?": ("overbooking_rate", m.Share(_OVERBOOKED)),
+    "cancellations": ("cancellations", m.Count("cancelled")),
+    "no shows": ("no_shows", m.Count("no_show")),
+    "amendments": ("amendments", m.Total("amendment_count")),
+    "defects per booking": ("avg_defects_per_booking", m.DEFECTS_PER_BOOKING),
 }
-DEFECT_COUNT = "defect_count"
-
-_ELECTRONIC_CHANNELS = r"(automated|electronic) channels( (api|edi)( or| and)? (api|edi))?"
-
-# Patterns are matched as whole words against lower-case text without punctuation. Each uses up
-# its words, so the longer of two overlapping phrases stands first.
-_MEASURE_WORDS = {
-    r"first time right|right first time|ftr": ["ftr_rate"],
-    rf"{_ELECTRONIC_CHANNELS}|automation|electronically": ["automation_share"],
-    r"completeness( defects?)?": list(m.DEFECT_RATES),
-    r"defects per booking": ["avg_defects_per_booking"],
-    r"amendments?|amended": ["amendment_rate"],
-    r"cancellations?|cancell?ed|cancel": ["cancel_rate"],
-    r"no shows?": ["no_show_rate"],
-    r"lead times?(?! buckets?)|velocity": ["avg_lead_time_days"],
-    r"(capacity )?utili[sz]ation|capacity use": ["avg_capacity_utilization"],
-    r"(?<!average )(?<!mean )cubic (volume|metres|meters)": ["total_volume_m3"],
-    r"(?<!average )(?<!mean )teu": ["total_teu"],
-    r"(?<!average )(?<!mean )(ldm|loading (metres|meters))": ["total_ldm"],
-    r"(?<!average )(?<!mean )chargeable (kg|weight)": ["total_chargeable_kg"],
-    r"(?<!average )(?<!mean )weight": ["total_weight_kg"],
-    r"(how many|number of|distinct) (customers|shippers)": ["distinct_customers"],
-    r"(?<!average )(?<!mean )(volume|(how many|number of)(?=( \w+){0,3} bookings))": ["bookings"],
+
+# Numbers of a booking, with the ways to aggregate them. The first is meant if the question names none.
+_QUANTITIES = {
+    "weight": ("weight_kg", ("total", "avg")),
+    "cubic (volume|metres|meters)": ("volume_m3", ("total", "avg")),
+    "teu": ("teu", ("total", "avg")),
+    "ldm|loading (metres|meters)": ("ldm", ("total", "avg")),
+    "chargeable (kg|weight)": ("chargeable_kg", ("total", "avg")),
+    "lead times?|velocity": ("lead_time_days", ("avg",)),
+    "(capacity )?utili[sz]ation|capacity use": ("capacity_utilization", ("avg",)),
 }
 
-_DIMENSION_WORDS = {
-    r"(genai )?defect categor(y|ies)": "defect_category",
-    r"lead time buckets?": "lead_bucket",
-    r"customer types?": "customer_type",
-    r"customers?|shippers?": "customer_id",
-    r"origins?( hubs?)?": "origin_hub",
-    r"destinations?( hubs?)?": "destination_hub",
-    r"service (codes?|levels?)": "service_code",
-    r"(trade )?lanes?": "lane",
-    r"channels?": "channel",
-    r"(transport )?modes?": "mode",
-    r"months?|monthly|over time": "booking_month",
-    r"weeks?|weekly": "booking_week",
-    r"day|daily": "booking_date",
+_DIMENSIONS = {
+    "(genai )?defect categor(y|ies)": DEFECT_CATEGORY,
+    "completeness( defects?)?": COMPLETENESS_DEFECT,
+    "lead time buckets?": "lead_bucket",
+    "customer types?": "customer_type",
+    "customers?|shippers?": "customer_id",
+    "origins?( hubs?)?": "origin_hub",
+    "destinations?( hubs?)?": "destination_hub",
+    "origin countr(y|ies)": "origin_country",
+    "destination countr(y|ies)": "destination_country",
+    "service (codes?|levels?)": "service_code",
+    "(trade )?lanes?": "lane",
+    "channels?": "channel",
+    "(transport )?modes?": "mode",
+    "months?|monthly|over time": "booking_month",
+    "weeks?|weekly": "booking_week",
+    "days?|daily": DAY,
 }
 
-# Codes that narrow a question when it names them.
 _CODES = {
     "channel": ("API", "EDI", "PORTAL", "EMAIL", "FAX_OCR"),
     "mode": ("AIR", "OCEAN", "ROAD"),
     "customer_type": ("SPARE_PARTS", "SAMPLES", "PRODUCTION", "HEALTHCARE"),
 }
 
-# A lane is named by its two hub codes, in capitals.
-_LANE = re.compile(r"\b[A-Z]{3}-[A-Z]{3}\b")
+# Codes that are known by their form and by the words around them.
+_IDENTIFIERS = {
+    r"(customer )?(?P<code>cust-\d+)": "customer_id",
+    r"(?P<code>bk-\d+)": "booking_id",
+    r"(lane )?(?P<code>[a-z]{3}-[a-z]{3})": "lane",
+    r"service code (?P<code>[a-z]+-[a-z\d]+)": "service_code",
+    r"from (origin )?hub (?P<code>[a-z]{3})": "origin_hub",
+    r"to (destination )?hub (?P<code>[a-z]{3})": "destination_hub",
+    r"from (origin )?country (?P<code>[a-z]{2})": "origin_country",
+    r"to (destination )?country (?P<code>[a-z]{2})": "destination_country",
+}
 
-_GREATEST_FIRST = r"top|highest|most( common| frequent)?|busiest|largest|longest|high value"
-_LEAST_FIRST = r"bottom|lowest|least( common| frequent)?|fewest|smallest|shortest"
+_MONTHS = "january february march april may june july august september october november december".split()
+_PERIOD = rf"((?P<month>{'|'.join(_MONTHS)}) )?(?<!top )(?<!bottom )(?<!the )(?P<year>(19|20)\d\d)"
+_BOUND = r"((?P<over>over|above|more than)|under|below|less than) (?P<bound>\d{1,12}(\.\d{1,12})?)"
+
+_PLAIN_WORDS = {
+    "aggregate": {
+        "total|sum of": "total",
+        "average|mean": "avg",
+        "how many|number of|count|distinct": "count",
+        "(share|percentage|proportion)( of (the |our |total |booking )*volume)?": "share",
+    },
+    "ranking": {
+        "top|highest|most( common| frequent)?|busiest|largest|longest|high value": "greatest",
+        "bottom|lowest|least( common| frequent)?|fewest|smallest|shortest": "least",
+        "rank": "all",
+    },
+    # Sort keys of single bookings, least first.
+    "order": {
+        "heaviest": "-weight_kg",
+        "lightest": "weight_kg",
+        "latest|newest|most recent": "-unix_seconds(booking_ts)",
+        "earliest|oldest": "unix_seconds(booking_ts)",
+    },
+    "measure": _MEASURES,
+    "quantity": _QUANTITIES,
+    "dimension": _DIMENSIONS,
+    "list": {"list": None},
+    "bookings": {"bookings?|records?": None},
+    "remediation": {"(top )?remediations?": None},
+    "rate": {"rates?": None},
+    "verb": {"is|are|was|were|came|comes?|arrived?|has|have|had": None},
+    "by": {"by|per|each|every": None},
+    "or": {"or": None},
+    "filler": {
+        "a|across|all|an|and|booked|did|do|does|for|freight|give|in|its|made|me|of|on|our|overall|s|show": None,
+        "the|that|their|there|through|trend|via|we|what|which|with|over days with bookings": None,
+    },
+}
 
-_FILLER = frozenset(
-    """a all an and are arrive average booked booking bookings by come did do does each every for freight give had has
-    have in is its list me mean of on or our overall per rate rates s share show the their there through total trend
-    via was we were what which with""".split()
-)
+COMPLETENESS_RATES = {flag: m.Share(flag) for flag in DEFECT_FLAGS}
+LATEST_FIRST = _PLAIN_WORDS["order"]["latest|newest|most recent"]
 
 
-@dataclass
-class Request:
-    """What a question asks for."""
+def terms_of(question: str) -> list[Term]:
+    """A question's phrases in order, each the longest that fits. Case, spacing and punctuation do not count.
 
-    measures: list[str] = field(default_factory=list)
-    dimensions: list[str] = field(default_factory=list)
-    codes: dict[str, list[str]] = field(default_factory=dict)
-    years: list[int] = field(default_factory=list)
-    descending: bool | None = None
-    limit: int | None = None
-    with_remediation: bool = False
+    An unknown word could change the meaning, as "last" or "except" would, so it is refused rather than skipped.
+    """
+    text = " ".join(re.sub(r"""[?!:;()/'"]|[.,](?!\d)""", " ", question.lower()).split())
+    terms, unknown, position = [], [], 0
+    while position < len(text):
+        fitting = [(found, *entry) for pattern, *entry in _glossary() if (found := pattern.match(text, position))]
+        if fitting:
+            found, kind, meaning = max(fitting, key=lambda entry: entry[0].end())
+            terms.append(Term(kind, meaning(found), found[0]))
+        else:
+            unknown.append(text[position:].partition(" ")[0])
+        position += len(terms[-1].words if fitting else unknown[-1]) + 1
+    if unknown:
+        raise NotUnderstood(f"The glossary does not cover: {', '.join(unknown)}.")
+    return [term for term in terms if term.kind != "filler"]
+
+
+@cache
+def _glossary() -> list[tuple[re.Pattern, str, Callable[[re.Match], Any]]]:
+    return [(re.compile(f"(?:{words.replace(' ', '[-_ ]')})(?= |$)"), *entry) for words, *entry in _entries()]
+
+
+def _entries() -> Iterator[tuple[str, str, Callable[[re.Match], Any]]]:
+    for kind, phrases in _PLAIN_WORDS.items():
+        for words, meaning in phrases.items():
+            yield words, kind, lambda _, meaning=meaning: meaning
+    for words, sql in _FLAGS.items():
+        yield f"(?P<negated>not )?({words})", "condition", lambda found, sql=sql: _flag(sql, found["negated"])
+    for column, codes in _CODES.items():
+        noun, named = column.replace("_", " "), "|".join(codes).lower().replace("_", " ")
+        yield f"({noun} )?(?P<code>{named})( {noun})?", "condition", lambda found, column=column: _code(column, found)
+    for words, column in _IDENTIFIERS.items():
+        yield words, "condition", lambda found, column=column: _code(column, found)
+    yield f"(weight (of )?)?{_BOUND} kg", "condition", lambda found: _beyond("weight_kg", found)
+    yield f"lead time (of )?{_BOUND} days?", "condition", lambda found: _beyond("lead_time_days", found)
+    yield _PERIOD, "condition", _period
+    yield r"\d{1,9}", "number", lambda found: int(found[0])
 
 
-class _Words:
-    """The words of a question that no glossary entry has claimed yet."""
+def _flag(sql: str, negated: str | None) -> Condition:
+    return Condition(sql.split()[0], f"NOT ({sql})" if negated else sql)
 
-    def __init__(self, question: str):
-        self.left = " ".join(re.findall(r"[^\W_]+", question.lower()))
 
-    def take(self, pattern: str) -> list[str]:
-        whole_words = re.compile(rf"\b(?:{pattern})\b")
-        found = [match.group() for match in whole_words.finditer(self.left)]
-        self.left = whole_words.sub("", self.left)
-        return found
+def _code(column: str, found: re.Match) -> Condition:
+    code = found["code"].upper()
+    return Condition(column, f"{column} = '{re.sub('[- ]', '_', code) if column in _CODES else code}'", True)
 
 
-def understand(question: str) -> Request:
-    """Look a question's words up in the glossary.
+def _beyond(column: str, found: re.Match) -> Condition:
+    return Condition(column, f"{column} {'>' if found['over'] else '<'} {float(found['bound'])}D")
 
-    A word that is not there could change the meaning, as "not" or "last" would, so it is an error
-    rather than something to skip.
-    """
-    words, request = _Words(_LANE.sub("", question)), Request()
-    if lanes := _LANE.findall(question):
-        request.codes["lane"] = lanes
-    request.measures = [name for pattern, names in _MEASURE_WORDS.items() if words.take(pattern) for name in names]
-    request.dimensions = [name for pattern, name in _DIMENSION_WORDS.items() if words.take(pattern)]
-    for column, codes in _CODES.items():
-        if named := [code for code in codes if words.take(code.lower().replace("_", " "))]:
-            request.codes[column] = named
-    request.years = [int(year) for year in words.take(r"(?<!top )(?<!bottom )(19|20)\d\d")]
-    request.with_remediation = "defect_category" in request.dimensions and bool(words.take("remediations?"))
-
-    for pattern, descending in ((_GREATEST_FIRST, True), (_LEAST_FIRST, False)):
-        if request.descending is None and (superlatives := words.take(f"(is (the )?)?({pattern})")):
-            request.descending = descending
-            numbers = words.take(r"\d+") if len(re.findall(r"\d+", words.left)) == 1 else []
-            request.limit = int(numbers[0]) if numbers else 1 if superlatives[0].startswith("is ") else None
-
-    if unknown := [word for word in words.left.split() if word not in _FILLER]:
-        raise ValueError(f"The glossary does not cover: {', '.join(unknown)}.")
-    if "defect_category" in request.dimensions:
-        if request.measures:
-            raise ValueError("Defect categories can only be counted.")
-        request.measures = [DEFECT_COUNT]
-    elif not request.measures:
-        if not request.dimensions or {"rate", "rates", "share", "average", "mean"} & set(words.left.split()):
-            raise ValueError("The question names no measure.")
-        request.measures = ["bookings"]
-    return request
+
+def _period(found: re.Match) -> Condition:
+    month = f" AND month({DAY}) = {_MONTHS.index(found['month']) + 1}" if found["month"] else ""
+    return Condition(DAY, f"year({DAY}) = {int(found['year'])}{month}", True)

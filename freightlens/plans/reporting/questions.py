@@ -1,37 +1,65 @@
-"""Answering plain-language questions from the marts where they can, and from the clean table otherwise."""
+"""Answering plain-language questions from the marts where they can, and from the clean table otherwise.
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+Questions are worked off in blocks. Within a block, all that break the clean table down in the same way share
+one scan, each with its conditions moved into its measures, and all requests for single bookings share another.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from itertools import batched
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightlens.functions import measures as m
 from freightlens.functions.bookings import lead_bucket
-from freightlens.functions.columns import all_of
+from freightlens.functions.columns import named, rows_of
 from freightlens.functions.times import month_label, utc_date
-from freightlens.operators.aggregate import long_form, stack, summarise
-from freightlens.operators.ranking import with_places
+from freightlens.operators.aggregate import stack, summarise
+from freightlens.operators.ranking import top_rows_per_group, with_places
 from freightlens.plans.defects.classify import read_classification
 from freightlens.plans.defects.replies import read_flat_replies, usual_remediations
 from freightlens.plans.layers.clean import CLEAN_TABLE, read_clean
 from freightlens.plans.layers.marts import MARTS, Mart
-from freightlens.plans.reporting.glossary import BOOKING_MEASURES, DEFECT_COUNT, Request, understand
+from freightlens.plans.reporting.glossary import COMPLETENESS_DEFECT, DAY, DEFECT_CATEGORY, PERIODS, NotUnderstood
+from freightlens.plans.reporting.requests import Request, all_met, understand
+from freightlens.session import literal_rows, stage
+from freightlens.sources.inputs import read_input
 from freightlens.sources.warehouse import Warehouse
 
-# The questions that analysts ask every day.
-SAVED_QUESTIONS = (
-    "What share of all bookings is right first time?",
-    "Give the first-time-right rate and the number of bookings per channel.",
-    "What share of bookings come electronically each month?",
-    "Which lanes have the most bookings?",
-    "What is the mean lead time per transport mode?",
-    "What is the most common completeness defect of FAX_OCR?",
-    "Show the monthly no-show rate.",
-    "List the most frequent defect categories with their remediation.",
+LISTED_FIELDS = (
+    "record_id",
+    "booking_id",
+    "booking_ts",
+    "customer_id",
+    "mode",
+    "channel",
+    "lane",
+    "weight_kg",
+    "capacity_utilization",
+    "lead_time_days",
+    "first_time_right",
+    "defect_reason",
 )
 
-_PERIODS = {"booking_month", "booking_week", "booking_date"}
+_QUESTIONS_PER_BLOCK = 200
+# Up to this many places, Spark thins out a ranking before the shuffle.
+_SHORT_RANKING = 1_000
+
+_READING_COLUMNS = {"text": "string", "request": "int", "refusal": "string"}
+_ITEM_COLUMNS = {
+    "request": "int",
+    "item": "string",
+    "figures": "map<string, double>",
+    "remediation": "string",
+    "source": "string",
+    "sort_key": "double",
+    "last_place": "int",
+}
+
+type Requests = Mapping[int, Request]
 
 
 @dataclass(frozen=True)
@@ -39,7 +67,7 @@ class Analyst:
     """Answers questions from the clean bookings, whichever marts are at hand, and classified defects."""
 
     clean: DataFrame
-    marts: Mapping[str, DataFrame]
+    marts: Mapping[str, DataFrame] = field(default_factory=dict)
     classified: DataFrame | None = None
 
     @classmethod
@@ -48,100 +76,188 @@ class Analyst:
         marts = {mart.name: mart.table(warehouse).read() for mart in MARTS if mart.table(warehouse).exists()}
         return cls(warehouse.table("silver", CLEAN_TABLE).read(), marts, read_classification(warehouse))
 
-    def answer(self, *questions: str) -> DataFrame:
-        """One row per figure, with the table it came from and its ``place`` in the answer.
+    def answer(self, questions: DataFrame) -> DataFrame:
+        """One row per ``question_id``, ``item`` and ``measure``, with the item's ``place`` and the table used.
 
-        Figures over time are in time order unless the question asks for a ranking; all others run
-        from the greatest down. Rows without a value for a breakdown are left out.
+        Periods are in time order unless the question asks for a ranking; other items run from the greatest
+        down. Bookings without a value for a breakdown are left out, and so are items without bookings. A
+        request for single bookings is answered with their number. A question without any item has one row
+        without a value, and so has a refused one, whose ``refusal`` says why.
         """
-        figures = stack(*(self._figures(question, understand(question)) for question in dict.fromkeys(questions)))
-        ordered = with_places(figures, [F.asc_nulls_last("sort_key"), "item", "measure"], groups=["question"])
-        return ordered.where("last_place IS NULL OR place <= last_place").select(
-            "question", "place", "item", "measure", "value", "remediation", "source"
+        answers = []
+        for asked, requests in self._blocks(questions):
+            items = _placed(stage(stack(*self._items(requests))), ["item"])
+            figures = items.select("*", F.explode("figures").alias("measure", "value"))
+            answers.append(stage(asked.join(figures, "request", "left")))
+        return stack(*answers).select(
+            "question_id", "question_text", "place", "item", "measure", "value", "remediation", "source", "refusal"
         )
 
-    def _figures(self, question: str, request: Request) -> DataFrame:
-        source, rows = self._count_defects(request) if DEFECT_COUNT in request.measures else self._measure(request)
-        about_item = {
-            "item": F.concat_ws(" / ", *map(_label, request.dimensions)) if request.dimensions else F.lit("all"),
-            "remediation": F.col("top_remediation") if request.with_remediation else F.lit(None).cast("string"),
-            "first_measure": F.col(request.measures[0]).cast("double"),
-        }
-        about_answer = {
-            "question": F.lit(question),
-            "source": F.lit(source),
-            "sort_key": _sort_key(request),
-            "last_place": F.lit(request.limit).cast("bigint"),
-        }
-        figures = long_form(rows.withColumns(about_item), list(about_item), request.measures, "measure", "value")
-        return figures.withColumns(about_answer)
+    def drill_down(self, questions: DataFrame) -> DataFrame:
+        """The bookings that questions ask to list, with their ``place`` and the number of all ``matches``.
 
-    def _measure(self, request: Request) -> tuple[str, DataFrame]:
-        for mart in MARTS:
-            if mart.name in self.marts and (outputs := _mart_outputs(mart, request)):
-                return mart.name, summarise(_narrowed(self.marts[mart.name], request), request.dimensions, **outputs)
-        bookings = _narrowed(self.clean.withColumn("lead_bucket", lead_bucket()), request)
-        measures = {name: BOOKING_MEASURES[name] for name in request.measures}
-        return CLEAN_TABLE, summarise(bookings, request.dimensions, **measures)
+        They come in the order asked for, or else latest first; unknown values are last, and ties go to the
+        smaller record id. Other questions and refused ones give no rows.
+        """
+        fields = [name for name in LISTED_FIELDS if name in self.clean.columns]
+        ties, listings = ["record_id"] if "record_id" in fields else fields, []
+        for asked, requests in self._blocks(questions):
+            wanted = F.array(*(_match(number, request) for number, request in requests.items() if request.order))
+            met = F.array_compact(wanted.cast("array<struct<request: int, sort_key: double, last_place: int>>"))
+            matching = self.clean.select(F.inline(met), *fields)
+            matches = stage(asked.join(summarise(matching, ["request"], matches=F.count("*")), "request"))
+            listings.append(_placed(matching, ties).join(matches, "request"))
+        return stack(*listings).select("question_id", "place", "matches", *fields)
 
-    def _count_defects(self, request: Request) -> tuple[str, DataFrame]:
-        if self.classified is None:
-            raise ValueError("No classified defects are available.")
-        if missing := sorted(_columns_needed(request) - set(self.classified.columns)):
-            raise ValueError(f"Classified defects have no {', '.join(missing)}.")
-        return "classified_defects", usual_remediations(_narrowed(self.classified, request), request.dimensions)
+    def _blocks(self, questions: DataFrame) -> Iterator[tuple[DataFrame, Requests]]:
+        """Bounded sets of different texts: their questions with ``request`` and ``refusal``, and their requests."""
+        texts = [""] if questions.isEmpty() else (text for (text,) in _distinct_texts(questions))
+        for block in batched(texts, _QUESTIONS_PER_BLOCK):
+            requests, readings = {}, []
+            for number, text in enumerate(block):
+                try:
+                    requests[number] = self._answerable(understand(text))
+                    readings.append((text, number, None))
+                except NotUnderstood as refusal:
+                    readings.append((text, number, str(refusal)))
+            read = literal_rows(questions.sparkSession, readings, _READING_COLUMNS)
+            asked = questions.select("question_id", "question_text")
+            yield asked.join(F.broadcast(read), F.col("question_text").eqNullSafe(F.col("text"))), requests
 
+    def _answerable(self, request: Request) -> Request:
+        if DEFECT_CATEGORY in request.dimensions:
+            if self.classified is None:
+                raise NotUnderstood("No classified defects are available.")
+            if missing := sorted({*request.dimensions, *_columns_needed(request)} - set(self.classified.columns)):
+                raise NotUnderstood(f"Classified defects have no {', '.join(missing)}.")
+        return request
+
+    def _items(self, requests: Requests) -> Iterator[DataFrame]:
+        yield literal_rows(self.clean.sparkSession, [], _ITEM_COLUMNS)
+        by_breakdown = defaultdict(dict)
+        for number, request in requests.items():
+            if DEFECT_CATEGORY in request.dimensions:
+                yield self._from_classified(number, request)
+            elif mart := next((mart for mart in MARTS if mart.name in self.marts and _outputs(mart, request)), None):
+                yield self._from_mart(mart, number, request)
+            else:
+                by_breakdown[_keys(request)][number] = request
+        yield from (self._from_clean(keys, sharing) for keys, sharing in by_breakdown.items())
+
+    def _from_classified(self, number: int, request: Request) -> DataFrame:
+        groups = usual_remediations(self.classified.where(all_met(request.conditions)), request.dimensions)
+        items = _item_records(number, request, {"defect_count": F.col("defect_count")}, "classified_defects")
+        return groups.dropna(subset=request.dimensions).select(rows_of(items))
+
+    def _from_mart(self, mart: Mart, number: int, request: Request) -> DataFrame:
+        rows = self.marts[mart.name].where(all_met(request.conditions)).dropna(subset=_keys(request))
+        items = _item_records(number, request, {name: F.col(name) for name in request.measures}, mart.name)
+        return summarise(rows, _keys(request), **_outputs(mart, request)).select(rows_of(items))
+
+    def _from_clean(self, keys: Sequence[str], requests: Requests) -> DataFrame:
+        columns: dict[m.Measure, str] = {}
+
+        def taken(measure: m.Measure, request: Request) -> Column:
+            narrowed = replace(measure, of=f"IF({all_met(request.conditions)}, {measure.of}, NULL)")
+            return F.col(columns.setdefault(narrowed, f"figure_{len(columns)}"))
+
+        items = []
+        for number, request in requests.items():
+            figures = {name: taken(measure, request) for name, measure in request.measures.items()}
+            shown = taken(m.BOOKINGS, request) > 0 if keys else F.lit(True)
+            items += [item | {"shown": shown} for item in _item_records(number, request, figures, CLEAN_TABLE)]
+        any_request = " OR ".join(all_met(request.conditions) for request in requests.values())
+        bookings = self.clean.withColumn("lead_bucket", lead_bucket()).where(any_request).dropna(subset=keys)
+        groups = summarise(bookings, keys, **{name: measure for measure, name in columns.items()})
+        return groups.select(rows_of(items)).where("shown").drop("shown")
 
-def _label(dimension: str) -> Column:
-    """A breakdown's values as text. The labels of periods sort in time order."""
-    match dimension:
-        case "booking_month":
-            return month_label(F.col(dimension))
-        case "booking_week":
-            return utc_date(F.col(dimension)).cast("string")
-    return F.col(dimension).cast("string")
 
+def _distinct_texts(questions: DataFrame) -> Iterator[tuple[str | None]]:
+    return questions.select("question_text").distinct().toLocalIterator()
 
-def _sort_key(request: Request) -> Column:
-    """What figures are ordered by before their labels, ascending."""
-    if request.descending is None and _PERIODS & set(request.dimensions):
-        return F.lit(0.0)
-    # An item's measures stay together, unless it is the measures themselves that are being ranked.
-    ranked = F.col("first_measure" if request.dimensions else "value")
-    return ranked if request.descending is False else -ranked
+
+def _keys(request: Request) -> tuple[str, ...]:
+    """The columns to group by. Completeness defects are no column, but one measure each."""
+    return tuple(dimension for dimension in request.dimensions if dimension != COMPLETENESS_DEFECT)
 
 
 def _columns_needed(request: Request) -> set[str]:
-    return {*request.dimensions, *request.codes, *(["booking_date"] if request.years else [])}
+    return {*_keys(request), *(condition.column for condition in request.conditions)}
 
 
-def _mart_outputs(mart: Mart, request: Request) -> dict[str, Column] | None:
-    """How a mart gives the requested measures, if it can without averaging averages."""
+def _outputs(mart: Mart, request: Request) -> dict[str, Column] | None:
+    """How a mart gives the requested measures, if it can without averaging averages or ranking rounded ones."""
     if not _columns_needed(request) <= set(mart.keys):
         return None
-    if request.measures == ["bookings"]:
+    if request.measures == {"bookings": m.BOOKINGS}:
         return {"bookings": F.zeroifnull(F.sum("bookings"))}
-    fixed = {*request.dimensions, *(column for column, codes in request.codes.items() if len(codes) == 1)}
+    tested = [condition.column for condition in request.conditions]
+    fixed = {*_keys(request), *(column for column in tested if tested.count(column) == 1 and column != DAY)}
     # Whether a booking is electronic follows from its channel, so that key splits no row.
     one_row_per_item = set(mart.keys) - {"is_electronic"} <= fixed
     held = {replace(measure, places=None): column for column, measure in mart.measures.items()}
-    if one_row_per_item and all(BOOKING_MEASURES[name] in held for name in request.measures):
-        return {name: F.max(held[BOOKING_MEASURES[name]]) for name in request.measures}
+    if one_row_per_item and request.descending is None and all(each in held for each in request.measures.values()):
+        return {name: F.max(held[measure]) for name, measure in request.measures.items()}
     return None
 
 
-def _narrowed(rows: DataFrame, request: Request) -> DataFrame:
-    conditions = [F.col(dimension).isNotNull() for dimension in request.dimensions]
-    conditions += [F.col(column).isin(codes) for column, codes in request.codes.items()]
-    if request.years:
-        conditions.append(F.year("booking_date").isin(request.years))
-    return rows.where(all_of(conditions))
+def _item_records(number: int, request: Request, figures: Mapping[str, Column], source: str) -> list[dict[str, Column]]:
+    """The items that one row of aggregates gives: one, or one for each completeness defect."""
+
+    def item(labels: list[Column], own: Mapping[str, Column]) -> dict[str, Column]:
+        values = [value.cast("double") for value in own.values()]
+        in_time_order = request.descending is None and PERIODS & set(request.dimensions)
+        return {
+            "request": F.lit(number),
+            "item": F.concat_ws(" / ", *labels) if labels else F.lit("all"),
+            "figures": F.map_from_arrays(F.lit(list(own)), F.array(*values)),
+            "remediation": F.col("top_remediation") if request.with_remediation else F.lit(None).cast("string"),
+            "source": F.lit(source),
+            "sort_key": F.lit(0.0) if in_time_order else values[0] if request.descending is False else -values[0],
+            "last_place": F.lit(None if request.order else request.limit).cast("int"),
+        }
+
+    labels = [_label(key) for key in _keys(request)]
+    if COMPLETENESS_DEFECT not in request.dimensions:
+        return [item(labels, figures)]
+    names = {flag: "rate" if isinstance(each, m.Share) else "bookings" for flag, each in request.measures.items()}
+    return [item([*labels, F.lit(flag)], {names[flag]: value}) for flag, value in figures.items()]
+
+
+def _label(dimension: str) -> Column:
+    """A breakdown's values as text. The labels of periods sort in time order."""
+    match dimension:
+        case "booking_month":
+            return month_label(F.col(dimension))
+        case "booking_week":
+            return utc_date(F.col(dimension)).cast("string")
+    return F.col(dimension).cast("string")
+
+
+def _match(number: int, request: Request) -> Column:
+    """The request's number, sort key and limit for a booking that it asks for; null for any other."""
+    about = {
+        "request": F.lit(number),
+        "sort_key": F.expr(request.order).cast("double"),
+        "last_place": F.lit(request.limit).cast("int"),
+    }
+    return F.when(F.expr(all_met(request.conditions)), F.struct(*named(about)))
+
+
+def _placed(rows: DataFrame, ties: Sequence[str]) -> DataFrame:
+    """Number each request's rows by ``sort_key``, and keep them up to its ``last_place``."""
+    order, is_short = [F.asc_nulls_last("sort_key"), *ties], F.expr(f"(last_place <= {_SHORT_RANKING}) IS TRUE")
+    short = top_rows_per_group(rows.where(is_short), ["request"], _SHORT_RANKING, order)
+    long = with_places(rows.where(~is_short), order, groups=["request"], kind="bigint")
+    return stack(long, short).where("last_place IS NULL OR place <= last_place")
+
+
+def run_answer_analyst_question(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the analysts' plain-language questions about booking volume and quality, or say why not."""
+    analyst = Analyst(read_clean(spark, data_dir), classified=read_flat_replies(spark, data_dir))
+    return analyst.answer(read_input(spark, data_dir, "analyst_questions"))
 
 
-def run_answer_analyst_question(
-    spark: SparkSession, data_dir: str, questions: Sequence[str] = SAVED_QUESTIONS
-) -> DataFrame:
-    """Answer plain-language questions about booking volume and quality; by default, the saved ones."""
-    clean = read_clean(spark, data_dir)
-    marts = {mart.name: mart.build(clean) for mart in MARTS}
-    return Analyst(clean, marts, read_flat_replies(spark, data_dir)).answer(*questions)
+def run_drill_down_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the single bookings that analysts asked for, to show what lies behind a figure."""
+    return Analyst(read_clean(spark, data_dir)).drill_down(read_input(spark, data_dir, "analyst_questions"))

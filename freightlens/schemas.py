@@ -104,4 +104,5 @@ INPUT_TABLES = {
     "booking_store": SERVING_FIELDS,
     "kpi_store": {"metric": "string", "value": "double", "updated_at": "timestamp"},
     "hubs": {"hub_code": "string", "country": "string"},
+    "analyst_questions": {"question_id": "bigint", "question_text": "string"},
 }

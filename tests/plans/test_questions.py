@@ -3,9 +3,13 @@
 import pytest
 
 from freightlens.jobs import plain_sql
-from freightlens.plans.reporting.glossary import understand
-from freightlens.plans.reporting.questions import SAVED_QUESTIONS, run_answer_analyst_question
-from tests.support import dicts, duck
+from freightlens.plans.defects.replies import read_flat_replies
+from freightlens.plans.layers.clean import read_clean
+from freightlens.plans.layers.marts import MARTS
+from freightlens.plans.reporting.glossary import NotUnderstood
+from freightlens.plans.reporting.questions import Analyst, run_answer_analyst_question, run_drill_down_bookings
+from freightlens.plans.reporting.requests import understand
+from tests.support import clean_frame, dicts, duck, input_frame, read_rows
 
 # Question: the table that should answer it, a statement to start from, and the (item, value) rows in order.
 MEANINGS = {
@@ -35,9 +39,11 @@ MEANINGS = {
         "SELECT mode, avg(lead_time_days) FROM given WHERE mode IS NOT NULL GROUP BY 1 ORDER BY 2 DESC",
     ),
     "For FAX_OCR, which completeness defect is most common?": (
-        "completeness_breakdown",
-        "rank_completeness_defects",
-        "SELECT 'all', rate FROM given WHERE channel = 'FAX_OCR' AND place = 1",
+        "bookings_clean",
+        "clean_bookings",
+        """SELECT defect, avg(found::INT) FROM given
+        UNPIVOT (found FOR defect IN (missing_address, missing_customs_doc, wrong_weight, missing_service_code))
+        WHERE channel = 'FAX_OCR' GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1""",
     ),
     "Top defect categories and their remediations": (
         "classified_defects",
@@ -66,26 +72,111 @@ MEANINGS = {
     ),
 }
 
+BOOKINGS = [
+    {"mode": "AIR", "weight_kg": 10.0, "cancelled": True},
+    {"mode": "AIR", "weight_kg": 30.0, "cancelled": True, "first_time_right": False},
+    {"weight_kg": 30.0, "booked_capacity": 11.0},
+    {"weight_kg": None, "origin_hub": "CCC", "origin_country": "XC", "booking_ts": "2025-04-01 00:00:00"},
+    {"weight_kg": 70.0, "origin_hub": "CCC", "is_international": False, "first_time_right": None},
+    {"weight_kg": 50.0, "origin_hub": "DDD", "channel": "EMAIL", "cancelled": True, "booking_ts": None},
+]
+
+# What those bookings give, worked out by hand: each item in order, with its figures.
+FIGURES = {
+    "Top 2 lanes by volume with their FTR rate": [
+        ("AAA-BBB", {"bookings": 3, "ftr_rate": 2 / 3}),
+        ("CCC-BBB", {"bookings": 2, "ftr_rate": 1}),
+    ],
+    "Show the volume of the top lane by average weight": [("CCC-BBB", {"avg_weight_kg": 70, "bookings": 2})],
+    "What is the average booking weight by mode?": [("ROAD", {"avg_weight_kg": 50}), ("AIR", {"avg_weight_kg": 20})],
+    "How many bookings were cancelled?": [("all", {"bookings": 3})],
+    "What share of volume is AIR?": [("all", {"share": 1 / 3})],
+    "What share of ROAD bookings is overbooked?": [("all", {"share": 1 / 4})],
+    "What is the average daily volume?": [("all", {"avg_daily_bookings": 2.5})],
+    "Which channel has the most cancellations?": [("API", {"cancellations": 2})],
+    "Which channel has the highest cancellation rate?": [("EMAIL", {"cancel_rate": 1})],
+    "Which origin hub has the fewest cancelled bookings?": [("CCC", {"bookings": 0})],
+    "What is the total weight of manual channels?": [("all", {"total_weight_kg": 50})],
+    "Volume of international bookings by origin country": [("XA", {"bookings": 4}), ("XC", {"bookings": 1})],
+    " HOW  MANY bookings were made in March 2025?\n": [("all", {"bookings": 4})],
+    "How many lanes were there in 2025?": [("all", {"distinct_lane": 2})],
+    "What was the average lead time in 2016?": [("all", {"avg_lead_time_days": None})],
+    "Show the volume by day in 2016.": [(None, {None: None})],
+    "List the 2 heaviest ROAD bookings.": [("all", {"bookings": 4})],
+}
+
+# The number of matches, and the record ids in order.
+LISTS = {
+    "List the bookings.": (6, [4, 1, 2, 3, 5, 6]),
+    "LIST THE 3 HEAVIEST BOOKINGS": (6, [5, 6, 2]),
+    "List the 5000 heaviest ROAD bookings.": (4, [5, 6, 3, 4]),
+    "List the bookings over 30 kg from origin country XA.": (2, [5, 6]),
+    "List the bookings that were not first-time-right.": (1, [2]),
+    "list all records of booking bk-3": (1, [3]),
+    "List the bookings made in 2015.": (0, []),
+    "List the insured bookings.": (0, []),
+    "How many bookings were cancelled?": (0, []),
+    None: (0, []),
+}
+
+
+def asking(spark, texts):
+    rows = [{"question_id": number, "question_text": text} for number, text in enumerate(texts)]
+    return input_frame(spark, "analyst_questions", rows)
+
 
 @pytest.fixture(scope="module")
 def answers(spark, odd_dir):
-    return dicts(run_answer_analyst_question(spark, odd_dir, list(MEANINGS)).orderBy("place"))
+    clean = read_clean(spark, odd_dir)
+    analyst = Analyst(clean, {mart.name: mart.build(clean) for mart in MARTS}, read_flat_replies(spark, odd_dir))
+    return dicts(analyst.answer(asking(spark, MEANINGS)).orderBy("place"))
+
+
+@pytest.fixture(scope="module")
+def small_answers(spark):
+    return dicts(Analyst(clean_frame(spark, *BOOKINGS)).answer(asking(spark, FIGURES)).orderBy("place"))
+
+
+@pytest.mark.parametrize("question", FIGURES)
+def test_a_question_gets_the_figures_worked_out_by_hand(small_answers, question):
+    items = {}
+    for row in small_answers:
+        if row["question_text"] == question and row["refusal"] is None:
+            items.setdefault(row["item"], {})[row["measure"]] = row["value"]
+    assert list(items.items()) == FIGURES[question]
+
+
+def test_listed_bookings_come_in_the_order_asked_for_under_every_id_of_a_text(spark):
+    texts = [*LISTS, *LISTS]
+    listed = dicts(Analyst(clean_frame(spark, *BOOKINGS)).drill_down(asking(spark, texts)).orderBy("place"))
+    for number, (matches, ids) in enumerate(map(LISTS.get, texts)):
+        rows = [(row["place"], row["matches"], row["record_id"]) for row in listed if row["question_id"] == number]
+        assert rows == [(place, matches, record_id) for place, record_id in enumerate(ids, 1)]
 
 
 @pytest.mark.parametrize("question", MEANINGS)
 def test_a_question_gets_the_figures_it_asks_for(odd_dir, answers, question):
     source, given, meaning = MEANINGS[question]
     items, values = duck(odd_dir, f"WITH given AS ({plain_sql(given)}) {meaning}").to_pydict().values()
-    figures = [row for row in answers if row["question"] == question]
+    figures = [row for row in answers if row["question_text"] == question]
     assert [row["item"] for row in figures] == items
     assert [row["value"] for row in figures] == pytest.approx(values)
     assert {row["source"] for row in figures} == {source}
 
 
-def test_every_saved_question_is_answered(spark, data_dir):
-    answered = run_answer_analyst_question(spark, data_dir).where("value IS NOT NULL").collect()
-    assert {row.question for row in answered} == set(SAVED_QUESTIONS)
+def test_every_question_is_answered_or_refused_and_lists_agree_with_their_counts(spark, data_dir):
+    answered = run_answer_analyst_question(spark, data_dir).collect()
+    asked = {row["question_id"] for row in read_rows(data_dir, "analyst_questions")}
+    assert {row.question_id for row in answered} == asked
+    assert sum(row.refusal is not None for row in answered) < len(asked) / 4
     assert {row.source for row in answered if row.remediation} == {"classified_defects"}
+    matches = {(row.question_id, row.matches) for row in run_drill_down_bookings(spark, data_dir).collect()}
+    assert set() < matches <= {(row.question_id, row.value) for row in answered}
+
+
+@pytest.mark.parametrize("job", [run_answer_analyst_question, run_drill_down_bookings])
+def test_no_questions_give_no_rows(spark, empty_dir, job):
+    assert job(spark, empty_dir).collect() == []
 
 
 @pytest.mark.parametrize(
@@ -93,12 +184,19 @@ def test_every_saved_question_is_answered(spark, data_dir):
     [
         ("What is the FTR rate of bookings that are not AIR?", "not"),
         ("How many bookings last month?", "last"),
-        ("What is the average weight by mode?", "weight"),
+        ("What is the total lead time by mode?", "no such aggregate"),
+        ("What is the average volume by mode?", "no such aggregate"),
+        ("What is the highest weight by mode?", "one kind of item"),
+        ("How many bookings were AIR or cancelled?", "one kind"),
+        ("Show the volume and the number of cancelled bookings.", "same bookings"),
+        ("What share of weight is AIR?", "share of bookings"),
+        ("And by month?", "no measure"),
+        (None, "no measure"),
         ("What is the rate by channel?", "no measure"),
         ("What is the no-show rate per defect category?", "only be counted"),
         ("bookings by mode; DROP TABLE bookings", "drop, table"),
     ],
 )
 def test_a_question_that_is_not_fully_understood_is_refused(question, complaint):
-    with pytest.raises(ValueError, match=complaint):
+    with pytest.raises(NotUnderstood, match=complaint):
         understand(question)
