@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from freightlens.jobs import all_jobs
 from freightlens.plans.intake.exports import SHARDS, write_shards
 from freightlens.plans.intake.profile import dataset_summary
+from freightlens.plans.layers.publish import publish_landed_bookings
 from freightlens.plans.layers.refresh import refresh_all_layers
 from freightlens.plans.reporting.application import PANELS
 from freightlens.plans.reporting.questions import Analyst
+from freightlens.plans.reporting.requests import understand
 from freightlens.plans.risk.scoring import what_if
 from freightlens.plans.risk.training import load_champion
-from freightlens.session import build_session
+from freightlens.schemas import INPUT_TABLES
+from freightlens.session import build_session, literal_rows
 from freightlens.sources.inputs import read_input
 from freightlens.sources.synthetic import generate_bookings
 from freightlens.sources.warehouse import Warehouse
@@ -39,6 +42,11 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return refresh_all_layers(spark, args.landing, args.output)
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Refresh all layers, then the serving tables, defect categories, dashboards and risk model."""
+    return publish_landed_bookings(spark, args.landing, args.output).orderBy("section", "place")
+
+
 def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a landing folder and write it as the input table raw_bookings, which must not exist yet."""
     bronze = ingest_landing(args.landing, Warehouse(spark, args.output))
@@ -52,8 +60,11 @@ def _panel(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Answer a question from a refreshed warehouse."""
-    return Analyst.over(Warehouse(spark, args.output)).answer(args.question).drop("question").orderBy("place")
+    """Answer a question, or list the bookings it asks for, from a refreshed warehouse."""
+    analyst = Analyst.over(Warehouse(spark, args.output))
+    reply = analyst.drill_down if understand(args.question).order else analyst.answer
+    question = literal_rows(spark, [(1, args.question)], INPUT_TABLES["analyst_questions"])
+    return reply(question).drop(*question.columns).orderBy("place")
 
 
 def _what_if(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -86,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name from the jobs command")
     run.add_argument("--output", help=f"{_FOLDERS['--output']} (default: a new scratch folder)")
     command("refresh", _refresh, "--landing", "--output")
+    command("publish", _publish, "--landing", "--output")
     command("history", _history, "--landing", "--output", "--data")
     command("panel", _panel, "--output").add_argument("panel", choices=PANELS)
     command("ask", _ask, "--output").add_argument("question")

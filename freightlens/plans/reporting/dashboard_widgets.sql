@@ -23,3 +23,9 @@ WITH figures AS (
 )
 SELECT dashboard, widget, if(dataset = 'summary', NULL, item) AS x, mode AS series, value AS y
 FROM widgets JOIN figures USING (dataset, measure)
+UNION ALL SELECT dashboard, 'Channel details', item, measure, value
+FROM figures
+WHERE dataset = 'by_channel' AND measure IN ('bookings', 'ftr_rate', 'amendment_rate', 'no_show_rate')
+UNION ALL SELECT dashboard, 'Lane details', item, measure, value
+FROM figures
+WHERE dataset = 'lanes' AND measure IN ('bookings', 'total_weight_kg')

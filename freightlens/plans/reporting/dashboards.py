@@ -77,6 +77,20 @@ class Widget:
         return points.select(F.lit(self.title).alias("widget"), "*")
 
 
+@dataclass(frozen=True)
+class TableWidget:
+    """A table with a line for each value of ``axis``. Each cell is a point, with its column as the series."""
+
+    title: str
+    dataset: str
+    axis: str
+    columns: tuple[str, ...]
+
+    def points(self, datasets: Datasets) -> DataFrame:
+        lines = datasets[self.dataset].withColumns({"widget": F.lit(self.title), "x": _label(self.axis)})
+        return long_form(lines, ["widget", "x"], self.columns, "series", "y")
+
+
 QUALITY_WIDGETS = (
     Widget("Right first time", "summary", "ftr_rate"),
     Widget("Booked electronically", "summary", "automation_share"),
@@ -85,6 +99,7 @@ QUALITY_WIDGETS = (
     Widget("Right first time per month", "trend", "ftr_rate", axis="booking_month"),
     Widget("Defects per category", "defects", "n", axis="defect_category"),
     Widget("Customs papers missing per channel", "completeness", "rate_missing_customs_doc", axis="channel"),
+    TableWidget("Channel details", "by_channel", "channel", ("bookings", "ftr_rate", "amendment_rate", "no_show_rate")),
 )
 
 VOLUME_WIDGETS = (
@@ -94,6 +109,7 @@ VOLUME_WIDGETS = (
     Widget("Bookings per month and mode", "mode_month", "bookings", axis="booking_month", series="mode"),
     Widget("Busiest lanes", "lanes", "bookings", axis="lane"),
     Widget("Bookings per lead-time bucket", "velocity", "bookings", axis="lead_bucket"),
+    TableWidget("Lane details", "lanes", "lane", ("bookings", "total_weight_kg")),
 )
 
 
@@ -116,27 +132,36 @@ def _numbers_as_rows(dataset: DataFrame) -> DataFrame:
     return long_form(dataset, ["dataset", "item"], numbers, "measure", "value")
 
 
+def publish_quality_dashboard(marts: Datasets, classified: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the quality dashboard, one row per figure, and return it."""
+    figures = stack(*map(_numbers_as_rows, _labelled(quality_datasets(marts, classified), _QUALITY_ITEMS)))
+    return warehouse.table("gold", "quality_dashboard").replace(figures).read()
+
+
+def publish_volume_dashboard(marts: Datasets, warehouse: Warehouse) -> DataFrame:
+    """Replace the volume dashboard and the view of the daily mart beside it, and return the dashboard."""
+    datasets = volume_datasets(marts)
+    rows = stack(*_labelled(datasets, _VOLUME_ITEMS)).select("dataset", "item", "mode", *datasets["summary"].columns)
+    dashboard = warehouse.table("gold", "volume_dashboard").replace(rows)
+    warehouse.expose_table("gold", "volume_daily_by_mode")
+    return dashboard.read()
+
+
 def run_refresh_quality_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the quality marts and publish the quality dashboard, one row per figure."""
     warehouse = Warehouse(spark, output_dir)
     marts = refresh_marts(read_clean(spark, data_dir), warehouse, QUALITY_SOURCES)
-    datasets = quality_datasets(marts, read_flat_replies(spark, data_dir))
-    figures = stack(*map(_numbers_as_rows, _labelled(datasets, _QUALITY_ITEMS)))
-    return warehouse.table("gold", "quality_dashboard").replace(figures).read()
+    return publish_quality_dashboard(marts, read_flat_replies(spark, data_dir), warehouse)
 
 
 def run_refresh_volume_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the volume marts and publish the volume dashboard, with the daily mart as a view beside it."""
     warehouse = Warehouse(spark, output_dir)
-    datasets = volume_datasets(refresh_marts(read_clean(spark, data_dir), warehouse, VOLUME_SOURCES))
-    rows = stack(*_labelled(datasets, _VOLUME_ITEMS)).select("dataset", "item", "mode", *datasets["summary"].columns)
-    dashboard = warehouse.table("gold", "volume_dashboard").replace(rows)
-    warehouse.expose_table("gold", "volume_daily_by_mode")
-    return dashboard.read()
+    return publish_volume_dashboard(refresh_marts(read_clean(spark, data_dir), warehouse, VOLUME_SOURCES), warehouse)
 
 
 def run_dashboard_widgets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Refresh all marts and publish the points of every counter and chart on the two dashboards."""
+    """Refresh all marts and publish the points of every counter, chart and table on the two dashboards."""
     warehouse = Warehouse(spark, output_dir)
     marts = refresh_marts(read_clean(spark, data_dir), warehouse, QUALITY_SOURCES + VOLUME_SOURCES)
     dashboards = {

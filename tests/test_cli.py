@@ -22,7 +22,7 @@ def folders(spark, tmp_path_factory):
         cli.main(["generate", landing, f"--rows={ROWS}", "--shards=2"])
         cli.main(["refresh", landing, output])
         cli.main(["history", landing, output, data])
-        cli.main(["run", "classify_defects_by_keyword", data, output])
+        cli.main(["publish", landing, output])
         yield output, data
 
 
@@ -49,6 +49,7 @@ def test_a_job_a_panel_and_a_question_see_the_same_bookings(capsys, folders):
     assert summary["bookings"] == str(ROWS)
     assert shown(capsys, "panel", "summary", output) == [summary]
     assert sum(float(row["value"]) for row in shown(capsys, "ask", "Bookings per mode?", output)) == ROWS
+    assert [row["matches"] for row in shown(capsys, "ask", "List the 2 heaviest bookings", output)] == [str(ROWS)] * 2
 
 
 def test_panels_come_in_reading_order(capsys, folders):
