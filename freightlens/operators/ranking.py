@@ -74,6 +74,25 @@ def with_places(
     return counted.select(*rows.columns, F.col("_row_so_far").cast(kind).alias(name))
 
 
+def with_neighbours(rows: DataFrame, groups: Sequence[str], place: str, column: str, block: int = 4096) -> DataFrame:
+    """Add ``previous`` and ``following``: the column's value in the group's adjacent places, or null.
+
+    ``place`` numbers each group's rows from 1 without gaps. A group is spread over tasks in blocks of places,
+    each of which also gets a copy of the row on either side of it.
+    """
+
+    def block_of(shift: int) -> Column:
+        return F.floor((F.col(place) + shift) / block)
+
+    window = Window.partitionBy(*groups, "_block").orderBy(place)
+    return (
+        rows.withColumn("_block", F.explode(F.sequence(block_of(-1), block_of(1))))
+        .withColumns({"previous": F.lag(column).over(window), "following": F.lead(column).over(window)})
+        .where(F.col("_block") == block_of(0))
+        .drop("_block")
+    )
+
+
 def top_rows(rows: DataFrame, count: int, order: Order) -> DataFrame:
     """The first ``count`` rows of an ordering, numbered in ``place``.
 
