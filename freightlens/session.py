@@ -1,6 +1,8 @@
 """Session helpers: the shared scratch folder, lineage cuts and concurrent actions."""
 
+import atexit
 import json
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -37,7 +39,8 @@ def build_session(app_name: str = "freightlens") -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives each of them.
 
-    It is the session's ``spark.checkpoint.dir``. Only a single-machine session may leave that unset.
+    It is the session's ``spark.checkpoint.dir``. Only a single-machine session may leave that unset,
+    and then gets a new temporary folder for the life of the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -45,6 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="freightlens-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
