@@ -27,6 +27,7 @@ from freightlens.llm.arrays import (
     mix,
     offsets_of,
     owners_of,
+    places_in,
     ranges,
     run_starts,
     runs,
