@@ -38,10 +38,10 @@ from freightlens.llm.frames import MAX_BROADCAST_ROWS, broadcast_if_few, most_fr
 from freightlens.llm.pigeonhole import Partitioning, Sets
 from freightlens.llm.sightings import (
     SIGHTINGS,
+    answers_by_tag,
     bucket_count,
     compare_sightings,
     fingerprints,
-    per_bucket,
     sightings_of,
     tagged_texts,
     text_copies,
@@ -150,11 +150,16 @@ def _shingle_counts(texts: DataFrame, width: int, buckets: int) -> DataFrame:
     def count_own(bucket: pa.Table) -> pa.Table:
         _, tags, shared = compare_sightings(bucket)
         own = pa.table(pa.array(tags[~shared]).value_counts().flatten(), ["tag", "n_own"])
-        return pa.concat_tables([bucket.select(["tag", "n_shingles"]).drop_null(), own], promote_options="default")
+        both = pa.concat_tables([bucket.select(["tag", "n_shingles"]).drop_null(), own], promote_options="default")
+        return pa.table([column.fill_null(0) for column in both.columns], both.column_names)
+
+    def add_up(answers: pa.Table) -> pa.Table:
+        totals = answers.group_by("tag", use_threads=False).aggregate([("n_shingles", "max"), ("n_own", "sum")])
+        return totals.rename_columns({"n_shingles_max": "n_shingles", "n_own_sum": "n_own"})
 
     reports = texts.select("tag", "text").mapInArrow(report, f"{SIGHTINGS}, tag long, n_shingles long")
-    parts = per_bucket(reports, buckets, count_own, "tag long, n_shingles long, n_own long")
-    return parts.groupBy("tag").agg(F.max("n_shingles").alias("n_shingles"), F.expr("coalesce(sum(n_own), 0) AS n_own"))
+    schema = "tag long, n_shingles long, n_own long"
+    return answers_by_tag(reports, buckets, count_own, ["n_shingles", "n_own"], add_up, schema)
 
 
 def _shingle_sets(contenders: DataFrame, width: int) -> DataFrame:

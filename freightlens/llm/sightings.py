@@ -7,11 +7,12 @@ which makes this a lossless filter. A batch sends each hash once, however many o
 Texts are told apart by a tag, a hash of the whole text, so exact copies count as one text.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +46,35 @@ def per_bucket(rows: DataFrame, buckets: int, work: Callable[[pa.Table], pa.Tabl
     return rows.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(work, schema)
 
 
+def answers_by_tag(
+    reports: DataFrame,
+    buckets: int,
+    answer: Callable[[pa.Table], pa.Table],
+    columns: Sequence[str],
+    gather: Callable[[pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Let each bucket ``answer`` with rows of a ``tag`` and further long ``columns``, and ``gather`` those by tag.
+
+    Like the reports, the answers travel as one row of arrays from each task to each bucket.
+    """
+    names = ["tag", *columns]
+
+    def send(bucket: pa.Table) -> pa.Table:
+        rows = answer(bucket)
+        homes = rows["tag"].to_numpy() % buckets
+        order = np.argsort(homes, kind="stable")
+        starts, sizes = runs(homes[order])
+        lists = {name: to_lists(rows[name].to_numpy()[order], sizes) for name in names}
+        return pa.table({"bucket": pa.array(homes[order[starts]], pa.int32()), **lists})
+
+    def receive(bucket: pa.Table) -> pa.Table:
+        return gather(pa.table({name: pc.list_flatten(bucket[name]) for name in names}))
+
+    sent = per_bucket(reports, buckets, send, ", ".join(["bucket int", *(f"{name} array<long>" for name in names)]))
+    return per_bucket(sent, buckets, receive, schema)
+
+
 def fingerprints(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """What is kept of each hash: its bucket in the high half, and its own low half."""
     return ((hashes >> 32) * buckets >> 32 << 32 | hashes & _LOW_HALF).view(np.int64)
