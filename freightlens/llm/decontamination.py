@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.llm.arrays import offsets_of
-from freightlens.llm.frames import broadcast_if_few, join_on, whole_text
+from freightlens.llm.frames import broadcast_if_small, join_on, whole_text
 from freightlens.llm.latent_space import Passages, fit_space, inverse_frequencies, term_slices, terms_of, unpacked
 from freightlens.schemas import ddl
 from freightlens.session import literal_rows, stage
@@ -85,7 +85,7 @@ def without_leaks(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     named = stage(leaks.select(F.struct("doc_id", "text_hash").alias("_leaking")).distinct())
     own = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
     rows = documents.select(F.struct("*").alias("row"), own.alias("_leaking"))
-    return join_on(rows, broadcast_if_few(named), ["_leaking"], "left_anti").select("row.*")
+    return join_on(rows, broadcast_if_small(named), ["_leaking"], "left_anti").select("row.*")
 
 
 def subsequence_share(item: np.ndarray, weights: np.ndarray, text: np.ndarray) -> float:

@@ -8,9 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Tables of a few fixed-width columns are broadcast up to this many rows, which is about 64 MB.
-MAX_BROADCAST_ROWS = 2**20
+MAX_BROADCAST_BYTES = 2**26
+# Lists of hot keys have a few numbers per row, and are cut to so many rows. Results never depend on them.
+MAX_HOT_KEYS = 2**20
 
+_BYTES_PER_HASHED_ROW = 96
 _VALUES_PER_PIECE, _PIECES_ADDED_AT_ONCE = 2**14, 256
 
 
@@ -32,9 +34,10 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Spare the texts a shuffle if a stored table of keys is small. A larger one is joined by shuffle."""
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Spare the other side a shuffle if a stored table measures small enough. A larger one is joined by shuffle."""
+    (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_HASHED_ROW)).first()
+    return F.broadcast(rows) if (size or 0) <= MAX_BROADCAST_BYTES else rows
 
 
 def join_on(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

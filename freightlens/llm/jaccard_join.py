@@ -34,7 +34,7 @@ from freightlens.llm.arrays import (
     slices_by_weight,
     to_lists,
 )
-from freightlens.llm.frames import MAX_BROADCAST_ROWS, broadcast_if_few, most_frequent
+from freightlens.llm.frames import MAX_HOT_KEYS, broadcast_if_small, most_frequent
 from freightlens.llm.pigeonhole import Partitioning, Sets
 from freightlens.llm.sightings import (
     SIGHTINGS,
@@ -84,7 +84,7 @@ def similar_groups(
 
     contenders = rows.where("doc_id = first_id AND n_shingles > 0").where(_shares_at_least(threshold))
     contenders = stage(contenders.select("doc_id", "tag", "n_shingles", "n_own").distinct())
-    sets = stage(_shingle_sets(texts.join(broadcast_if_few(contenders), ["doc_id", "tag"]), shingle_words))
+    sets = stage(_shingle_sets(texts.join(broadcast_if_small(contenders), ["doc_id", "tag"]), shingle_words))
     links = _links(sets, threshold, crowd_size, cell_shingles)
 
     # A copy follows its first copy without being a node, unless its id also stands for another text.
@@ -104,10 +104,10 @@ def one_per_group(documents: DataFrame, groups: DataFrame) -> DataFrame:
     ids = groups.where("doc_id IS NOT NULL").groupBy("doc_id")
     ids = ids.agg(F.count("*").alias("rows"), F.expr("min(component_id) = doc_id AS leads"))
     exceptions = stage(ids.where("rows > 1 OR NOT leads"))
-    kept = documents.join(broadcast_if_few(exceptions.select("doc_id")), "doc_id", "left_anti")
+    kept = documents.join(broadcast_if_small(exceptions.select("doc_id")), "doc_id", "left_anti")
     repeated = exceptions.where("leads").select("doc_id")
     if not repeated.isEmpty():
-        rows = documents.join(broadcast_if_few(repeated), "doc_id", "left_semi").select(F.struct("*").alias("row"))
+        rows = documents.join(broadcast_if_small(repeated), "doc_id", "left_semi").select(F.struct("*").alias("row"))
         first = rows.groupBy("row.doc_id").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
         kept = kept.union(first.select("row.*"))
     return kept.select(*(f"`{name}`" for name in documents.columns))
@@ -218,7 +218,7 @@ def _crowded_signatures(indexed: DataFrame, partitioning: Partitioning, crowd_si
     oddity = F.col("n_own") / F.col("n_shingles") + F.xxhash64("doc_id") / 2.0**90
     holders = _signed(indexed.withColumn("oddity", oddity), ["doc_id", "oddity"], subsets).groupBy("signature")
     crowds = holders.agg(F.count("*").alias("count"), F.min_by("doc_id", "oddity").alias("leader"))
-    return most_frequent(stage(crowds.where(F.col("count") >= crowd_size)), F.lit(1), MAX_BROADCAST_ROWS)
+    return most_frequent(stage(crowds.where(F.col("count") >= crowd_size)), F.lit(1), MAX_HOT_KEYS)
 
 
 def _followers(sets: DataFrame, partitioning: Partitioning, crowds: Broadcast) -> DataFrame:
@@ -247,7 +247,7 @@ def _in_cells(sets: DataFrame, families: DataFrame, cell_shingles: int) -> DataF
     members = sets.select("doc_id", "n_shingles").join(families.toDF("doc_id", "family"), "doc_id")
     members = with_group_figures(members, ["family"], "doc_id", total=(F.sum, F.col("n_shingles")))
     part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("total") / cell_shingles)).alias("part")
-    placed = sets.join(broadcast_if_few(stage(members.select("doc_id", "family", part).distinct())), "doc_id", "left")
+    placed = sets.join(broadcast_if_small(stage(members.select("doc_id", "family", part).distinct())), "doc_id", "left")
     on_its_own = {"family": F.coalesce("family", "doc_id"), "part": F.coalesce("part", F.lit(0))}
     return placed.withColumn("alone", F.isnull("family")).withColumns(on_its_own)
 

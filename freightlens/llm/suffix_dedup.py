@@ -40,7 +40,7 @@ from freightlens.llm.arrays import (
     to_lists,
 )
 from freightlens.llm.difference_cover import SuffixSorter
-from freightlens.llm.frames import MAX_BROADCAST_ROWS, most_frequent
+from freightlens.llm.frames import MAX_HOT_KEYS, most_frequent
 from freightlens.llm.sightings import (
     SIGHTINGS,
     bucket_count,
@@ -82,7 +82,7 @@ def remove_repeats(
 
     shared = stage(_shared_anchors(texts, layout))
     counts = shared.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count()
-    hot = most_frequent(stage(counts.where(F.col("count") >= hot_anchor_texts)), F.lit(1), MAX_BROADCAST_ROWS)
+    hot = most_frequent(stage(counts.where(F.col("count") >= hot_anchor_texts)), F.lit(1), MAX_HOT_KEYS)
     originals = copies.where("doc_id = first_id").select(*_ROW).distinct().join(shared, "tag")
 
     # Both joins keep all texts and use the same key, so Spark shuffles the texts once for the two of them.

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from freightlens.llm.arrays import batch_slices, offsets_of, text_slices
-from freightlens.llm.frames import broadcast_if_few, id_and_text, join_on, whole_text
+from freightlens.llm.frames import broadcast_if_small, id_and_text, join_on, whole_text
 from freightlens.llm.pretokenise import spaced_chunks
 from freightlens.session import stage
 from freightlens.sources.tables import Table
@@ -89,7 +89,7 @@ def count_tokens(
     misses = stage(misses.join(stored(), "digest", "left_anti") if cache.exists() else misses)
     if not cache.exists() or not misses.isEmpty():
         # The id in the key picks one copy of a text, and spreads a text with very many copies over all tasks.
-        missing = join_on(texts, broadcast_if_few(misses), ["doc_id", "digest"], "left_semi")
+        missing = join_on(texts, broadcast_if_small(misses), ["doc_id", "digest"], "left_semi")
         cache.append(_encoded(missing, tokenizer).distinct().withColumn("tokenizer_version", F.lit(version)))
     return digests.join(stored(), "digest").select("doc_id", "n_bytes", "n_tokens")
 

@@ -30,7 +30,7 @@ def test_counts_are_those_of_the_library(spark, tmp_path, name):
 
 
 def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path, monkeypatch, as_if_large):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
     cache = Table(spark, str(tmp_path))
     counted(spark, [(1, "old"), (2, "old")], tmp_path)
     # A count that no tokenizer gives shows that the text is not encoded again.
