@@ -16,12 +16,13 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightlens.llm.arrays import offsets_of
+from freightlens.llm.arrays import offsets_of, owners_of, ranges
 from freightlens.llm.frames import broadcast_if_small, join_on, whole_text
 from freightlens.llm.latent_space import Passages, fit_space, inverse_frequencies, term_slices, terms_of, unpacked
 from freightlens.schemas import ddl
 from freightlens.session import literal_rows, stage
 
+_COSINES_AT_ONCE = 2**19
 _LEAKS = {
     "doc_id": "long",
     "text_hash": "long",
@@ -104,20 +105,18 @@ def _search(corpus: DataFrame, block: pa.Table, idf: np.ndarray, retrieval: Retr
     # Scaled so that a passage equal to the item's has a cosine of 1, whatever the low rank has cut from both.
     targets = space.vectors(sought)
     targets /= np.maximum(np.square(targets).sum(axis=1, keepdims=True), 1e-9)
-    items, item_of = [_Item(row, idf, retrieval) for row in block.to_pylist()], sought.texts
+    items, item_of = _Items(block, idf, retrieval), sought.texts
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in term_slices(batches):
             terms, lengths = unpacked(batch["terms"])
-            passages, bounds = Passages(terms, lengths, retrieval.passage_words, idf), offsets_of(lengths)
-            cosines = space.vectors(passages) @ targets.T
-            best = {}
-            for hit in np.flatnonzero(cosines >= retrieval.min_cosine):
-                passage, target = divmod(hit, len(targets))
-                row, item = int(passages.texts[passage]), items[item_of[target]]
-                leak = item.leak_near(terms[bounds[row] : bounds[row + 1]], passages.starts[passage])
-                if leak and leak > best.get((row, item.id), (0,))[:2]:
-                    best[row, item.id] = (*leak, round(min(float(cosines[passage, target]), 1.0), 3))
+            passages, best = Passages(terms, lengths, retrieval.passage_words, idf), {}
+            texts = _Texts(terms, lengths, wanted=space.columns.take(terms) > 0)
+            for close, target, cosines in _close_pairs(space.vectors(passages), targets, retrieval.min_cosine):
+                rows = passages.texts[close]
+                for hit, item_id, leak in items.leaks(item_of[target], texts, rows, passages.starts[close]):
+                    if leak > best.get((rows[hit], item_id), (0,))[:2]:
+                        best[rows[hit], item_id] = (*leak, round(min(float(cosines[hit]), 1.0), 3))
             if best:
                 rows, *found = map(pa.array, zip(*(key + leak for key, leak in best.items()), strict=True))
                 leaking = [batch[name].take(rows) for name in ("doc_id", "text_hash")]
@@ -126,25 +125,59 @@ def _search(corpus: DataFrame, block: pa.Table, idf: np.ndarray, retrieval: Retr
     return corpus.mapInArrow(search, ddl(_LEAKS))
 
 
-class _Item:
-    def __init__(self, row: dict, idf: np.ndarray, retrieval: Retrieval):
-        self.id, self._retrieval = row["item_id"], retrieval
-        self._terms = np.frombuffer(row["terms"], np.int32)
-        self._weights = idf[self._terms]
-        self._answer = np.frombuffer(row["answer"] or row["terms"][-4 * retrieval.closing_words :], np.int32)
-
-    def leak_near(self, text: np.ndarray, start: int) -> tuple[float, bool] | None:
-        """The overlap and whether the answer is there, if the words around a passage leak this item."""
-        rules, reach = self._retrieval, 3 * len(self._terms) // 2 + len(self._answer)
-        nearby = text[max(0, start - reach) : start + rules.passage_words + reach]
-        present = np.sort(nearby)
-        in_any_order = present.take(np.searchsorted(present, self._terms), mode="clip") == self._terms
-        if self._weights @ in_any_order < (rules.min_overlap_with_answer - 1e-6) * self._weights.sum():
-            return None
-        overlap = subsequence_share(self._terms, self._weights, nearby)
-        answered = _holds(nearby, self._answer)
-        needed = rules.min_overlap_with_answer if answered else rules.min_overlap
-        return (overlap, answered) if overlap >= needed else None
+def _close_pairs(vectors: np.ndarray, targets: np.ndarray, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """The numbers of all vectors and targets that are close, and their cosines, a bounded number at a time."""
+    step = ceil(_COSINES_AT_ONCE / len(targets))
+    for start in range(0, len(vectors), step):
+        cosines = (vectors[start : start + step] @ targets.T).ravel()
+        close = np.flatnonzero(cosines >= min_cosine)
+        yield start + close // len(targets), close % len(targets), cosines[close]
+
+
+class _Texts:
+    """The terms of a batch of texts, with an index of where the wanted ones stand."""
+
+    def __init__(self, terms: np.ndarray, lengths: np.ndarray, wanted: np.ndarray):
+        self.terms, self.bounds = terms, offsets_of(lengths)
+        places = np.flatnonzero(wanted)
+        self._index = np.append(np.sort(terms[places].astype(np.int64) << 32 | places), 2**62)
+
+    def hold(self, terms: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether each term stands anywhere between its start and end."""
+        keys = terms.astype(np.int64) << 32
+        return self._index[np.searchsorted(self._index, keys | starts)] < keys | ends
+
+
+class _Items:
+    """A block of benchmark items, and the checks that a candidate must pass."""
+
+    def __init__(self, block: pa.Table, idf: np.ndarray, retrieval: Retrieval):
+        self._ids, self._rules = block["item_id"].to_pylist(), retrieval
+        self._terms, self._lengths = unpacked(block["terms"].combine_chunks())
+        self._bounds, self._weights = offsets_of(self._lengths), idf[self._terms]
+        answers = (row["answer"] or row["terms"][-4 * retrieval.closing_words :] for row in block.to_pylist())
+        self._answers = [np.frombuffer(answer, np.int32) for answer in answers]
+        self._reaches = 3 * self._lengths // 2 + [*map(len, self._answers)]
+
+    def leaks(
+        self, items: np.ndarray, texts: _Texts, rows: np.ndarray, places: np.ndarray
+    ) -> Iterator[tuple[int, int, tuple[float, bool]]]:
+        """For each candidate that is a leak: its number, the item's id, the overlap and whether the answer is near."""
+        rules, found_at = self._rules, texts.bounds[rows] + places
+        starts = np.maximum(found_at - self._reaches[items], texts.bounds[rows])
+        ends = np.minimum(found_at + rules.passage_words + self._reaches[items], texts.bounds[rows + 1])
+
+        # The words found in any order bound the overlap, which spares nearly all candidates the alignment.
+        owners, members = owners_of(self._lengths[items]), ranges(self._bounds[items], self._lengths[items])
+        present = texts.hold(self._terms[members], starts[owners], ends[owners])
+        surplus = np.bincount(owners, self._weights[members] * (present - rules.min_overlap_with_answer + 1e-6))
+        for hit in np.flatnonzero(surplus >= 0):
+            item, nearby = items[hit], texts.terms[starts[hit] : ends[hit]]
+            own = slice(self._bounds[item], self._bounds[item + 1])
+            overlap = subsequence_share(self._terms[own], self._weights[own], nearby)
+            answered = _holds(nearby, self._answers[item])
+            if overlap >= (rules.min_overlap_with_answer if answered else rules.min_overlap):
+                yield hit, self._ids[item], (overlap, answered)
 
 
 def _holds(text: np.ndarray, phrase: np.ndarray) -> bool:

@@ -30,7 +30,8 @@ from freightlens.llm.words import plain_words
 # Words are hashed to so many terms, which bounds all tables by term. Term 0 pads a text.
 TERMS = 2**20
 
-_TERM_BYTES_AT_ONCE = 2**17
+# So many latent vectors fit in the processor's cache.
+_VECTORS_AT_ONCE = 256
 
 
 def terms_of(text: str | Column) -> Column:
@@ -54,8 +55,7 @@ def unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def term_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches whose latent vectors fit in the processor's cache."""
-    return batch_slices(batches, _TERM_BYTES_AT_ONCE, "terms")
+    return batch_slices(batches, column="terms")
 
 
 def inverse_frequencies(corpus: DataFrame) -> np.ndarray:
@@ -94,7 +94,7 @@ class Passages:
         distinct = np.flatnonzero(opens)
         weights = np.diff(distinct, append=len(held)).astype(np.float32) * idf[held[distinct]]
         row_starts = np.searchsorted(distinct, np.arange(0, len(held), 2 * half))
-        self._norms = np.sqrt(np.add.reduceat(weights * weights, row_starts))[:, None]
+        self._scales = 1 / np.sqrt(np.add.reduceat(weights * weights, row_starts))[:, None]
 
     def __len__(self) -> int:
         return len(self._firsts)
@@ -102,20 +102,23 @@ class Passages:
     def times(self, columns: np.ndarray, weighted: np.ndarray) -> np.ndarray:
         """The product with a matrix that has the row ``columns[term]`` for a term, already scaled by its IDF."""
         sums = np.zeros((len(self._halves), weighted.shape[1]), np.float32)
-        for rows in columns[self._halves].T:
-            sums += weighted.take(rows, axis=0)
-        return (sums[self._firsts] + sums[self._firsts + 1]) / self._norms
+        for start in range(0, len(sums), _VECTORS_AT_ONCE):
+            own = sums[start : start + _VECTORS_AT_ONCE]
+            for rows in columns.take(self._halves[start : start + _VECTORS_AT_ONCE].T):
+                own += weighted.take(rows, axis=0)
+        return (sums[:-1] + sums[1:]).take(self._firsts, axis=0) * self._scales
 
     def add_transposed_times(self, columns: np.ndarray, matrix: np.ndarray, total: np.ndarray) -> None:
         """Add the transpose's product with ``matrix`` to ``total``, whose rows are yet to be scaled by IDF."""
         per_half = np.zeros((len(self._halves), matrix.shape[1]), np.float32)
-        per_half[self._firsts] = matrix / self._norms
-        per_half[self._firsts + 1] += per_half[self._firsts]
-        rows = columns[self._halves].ravel()
+        per_half[self._firsts] = matrix * self._scales
+        per_half[1:] += per_half[:-1]
+        rows = columns.take(self._halves.ravel())
         known = np.flatnonzero(rows)
         entries = np.sort(rows[known].astype(np.int64) << 32 | known // self._halves.shape[1])
         starts, _ = runs(entries >> 32)
-        total[entries[starts] >> 32] += np.add.reduceat(per_half.take(entries % 2**32, axis=0), starts)
+        for row, halves in zip(entries[starts] >> 32, np.split(entries & (2**32 - 1), starts)[1:], strict=True):
+            total[row] += per_half.take(halves, axis=0).sum(axis=0)
 
 
 @dataclass(frozen=True)
@@ -148,7 +151,7 @@ def fit_space(
 
     mixtures = np.random.default_rng(seed).standard_normal((len(sought), min(rank, len(sought))), np.float32)
     sketch = _left_singular_vectors(from_sought(mixtures))
-    first_guess = LatentSpace(columns, (scale * sketch).astype(np.float32))
+    first_guess = LatentSpace(columns, np.ascontiguousarray(scale * sketch, np.float32))
 
     def from_corpus(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(first_guess.axes.shape)
@@ -163,7 +166,7 @@ def fit_space(
     image = from_sought(first_guess.vectors(sought)) + scale * sums * len(sought) / max(sums[0, 0], len(sought))
     # Nyström's factorisation gets the singular vectors from this one pass.
     factor = np.linalg.solve(np.linalg.cholesky(sketch.T @ image), image.T).T
-    return LatentSpace(columns, (scale * _left_singular_vectors(factor)).astype(np.float32))
+    return LatentSpace(columns, np.ascontiguousarray(scale * _left_singular_vectors(factor), np.float32))
 
 
 def _left_singular_vectors(matrix: np.ndarray) -> np.ndarray:
