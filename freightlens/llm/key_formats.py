@@ -18,10 +18,10 @@ def from_base64(text: str) -> bytes:
     return base64.urlsafe_b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")
 
 
-def private_key(data: bytes) -> tuple[str, int] | None:
+def private_key(data: memoryview) -> tuple[str, int] | None:
     """The kind and byte length of the private key that ``data`` begins with, if it begins with one."""
     try:
-        return _openssh_key(data) if data.startswith(_OPENSSH_MAGIC) else _der_key(data)
+        return _openssh_key(data) if data[: len(_OPENSSH_MAGIC)] == _OPENSSH_MAGIC else _der_key(data)
     except ValueError:
         return None
 
@@ -39,13 +39,13 @@ def is_signed_token(header: str, signature: str) -> bool:
     return size == _SIGNATURE_BYTES[algorithm] if algorithm in _SIGNATURE_BYTES else size >= 64
 
 
-def _take(data: bytes, start: int, length: int) -> bytes:
+def _take(data: memoryview, start: int, length: int) -> memoryview:
     if start + length > len(data):
         raise ValueError("A length points past the end of its container.")
     return data[start : start + length]
 
 
-def _der_element(data: bytes, start: int) -> tuple[int, bytes, int]:
+def _der_element(data: memoryview, start: int) -> tuple[int, memoryview, int]:
     """The tag, content and end of the element at ``start``."""
     tag, length = _take(data, start, 2)
     start += 2
@@ -55,7 +55,7 @@ def _der_element(data: bytes, start: int) -> tuple[int, bytes, int]:
     return tag, _take(data, start, length), start + length
 
 
-def _der_fields(content: bytes) -> tuple[list[int], list[bytes]]:
+def _der_fields(content: memoryview) -> tuple[list[int], list[memoryview]]:
     """The tags and contents of the elements that fill a sequence exactly."""
     tags, values, position = [], [], 0
     while position < len(content):
@@ -65,7 +65,7 @@ def _der_fields(content: bytes) -> tuple[list[int], list[bytes]]:
     return tags, values
 
 
-def _der_key(data: bytes) -> tuple[str, int] | None:
+def _der_key(data: memoryview) -> tuple[str, int] | None:
     tag, content, end = _der_element(data, 0)
     if tag != _SEQUENCE:
         return None
@@ -84,12 +84,12 @@ def _der_key(data: bytes) -> tuple[str, int] | None:
     return None
 
 
-def _algorithm(content: bytes) -> bytes:
+def _algorithm(content: memoryview) -> bytes:
     tags, values = _der_fields(content)
-    return values[0] if tags[:1] == [_OBJECT_ID] else b""
+    return bytes(values[0]) if tags[:1] == [_OBJECT_ID] else b""
 
 
-def _openssh_key(data: bytes) -> tuple[str, int] | None:
+def _openssh_key(data: memoryview) -> tuple[str, int] | None:
     """Cipher, key derivation and its options, a number of public keys, then the private section."""
 
     def after_strings(position: int, strings: int) -> int:

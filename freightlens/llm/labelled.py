@@ -28,8 +28,8 @@ class Sample:
 
 
 def held_out(doc_id: Column) -> Column:
-    """The quarter of all documents whose labels are kept for testing."""
-    return F.crc32(doc_id.cast("string")) % 4 == 2
+    """The quarter of all documents whose labels are kept for testing. One without an id is not among them."""
+    return (F.crc32(doc_id.cast("string")) % 4).eqNullSafe(2)
 
 
 def logistic(log_odds: np.ndarray) -> np.ndarray:

@@ -86,7 +86,7 @@ def _spans_in_run(run: str) -> Iterator[Span]:
         if is_signed_token(*found.groups()):
             yield "signed_token", found.start(), found.end(2)
     for found in _ANY_HEX.finditer(run):
-        if key := private_key(bytes.fromhex(found[0])):
+        if key := private_key(memoryview(bytes.fromhex(found[0]))):
             yield key[0], found.start(), found.start() + 2 * key[1]
     if any(opening in run for opening in _KEY_OPENINGS):
         yield from _base64_keys(run)
@@ -96,8 +96,10 @@ def _base64_keys(run: str) -> Iterator[Span]:
     """Keys that begin on any line of a run. A key's own length tells on which line it ends."""
     lines = [line for line in _ENCODED_LINE.finditer(run) if line[1]]
     digits, position = "".join(line[1] for line in lines), 0
+    # Four digits make three bytes, so the run has four decodings, whichever line a key begins on.
+    decodings = [memoryview(from_base64(digits[shift:])) for shift in range(4)]
     for number, first in enumerate(lines):
-        if first[1].startswith(_KEY_OPENINGS) and (key := private_key(from_base64(digits[position:]))):
+        if first[1].startswith(_KEY_OPENINGS) and (key := private_key(decodings[position % 4][position // 4 * 3 :])):
             kind, missing_bits = key[0], 8 * key[1]
             for last in lines[number:]:
                 missing_bits -= 6 * len(last[1])
