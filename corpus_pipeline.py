@@ -37,7 +37,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each secret with a mark, and correct ``n_chars`` where a text changed. Every row stays."""
     rows = docs.select(F.struct("*").alias("row"), secret_scan.mask_secrets("text").alias("masked"))
-    masked = F.col("row").withField("text", F.col("masked")).withField("n_chars", F.length("masked").cast("long"))
+    masked = F.col("row").withField("text", F.col("masked"))
+    if "n_chars" in docs.columns:
+        masked = masked.withField("n_chars", F.length("masked"))
     changed = F.when(F.col("masked") != F.col("row.text"), masked).otherwise(F.col("row"))
     return rows.select(changed.alias("row")).select("row.*")
 
