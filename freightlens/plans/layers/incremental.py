@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from freightlens.functions.columns import any_of
 from freightlens.functions.times import utc_date, utc_midnight
 from freightlens.operators.aggregate import parts_of, stack, summarise, values_from_parts
-from freightlens.operators.keyed import first_per_key, without_keys_of
+from freightlens.operators.keyed import first_per_key, with_keys_of
 from freightlens.plans.layers.clean import read_clean
 from freightlens.plans.layers.marts import LANE_CONCENTRATION
-from freightlens.session import cut_lineage
+from freightlens.session import cut_lineage, stage
 from freightlens.sources.warehouse import Warehouse
 
 _LOAD = "load_quarter"
@@ -80,16 +80,17 @@ class IncrementalLaneMart:
             self.history.append(states.where(F.col(_LOAD) == load))
 
     def _remember_customers(self, bookings: DataFrame) -> None:
-        seen = bookings.where("customer_id IS NOT NULL").select(*_PAIR, _LOAD)
-        if self.customers.exists():
-            known = self.customers.read()
-            self.customers.append(without_keys_of(_first_seen(stack(seen, known)), known, [*_PAIR, _LOAD]))
-        else:
-            self.customers.append(_first_seen(seen))
+        """Append the newcomers. One who had been known from a later load is noted as moved from there."""
+        seen = stage(summarise(bookings.where("customer_id IS NOT NULL"), _PAIR, **{_LOAD: F.min(_LOAD)}))
+        stored = with_keys_of(self.customers.read(), seen, _PAIR) if self.customers.exists() else seen.limit(0)
+        known = summarise(stored, [F.struct(*_PAIR).alias("pair")], moved_from=F.min(_LOAD))
+        compared = seen.join(known, F.struct(*_PAIR) == F.col("pair"), "left").drop("pair")
+        self.customers.append(compared.where(f"moved_from IS NULL OR moved_from > {_LOAD}"))
 
     def _states(self) -> DataFrame:
         """Each mart row after each load that changed it."""
-        newcomers = summarise(_first_seen(self.customers.read()), [_LOAD, *_GROUP], distinct_customers=F.count("*"))
+        moves = self.customers.read().selectExpr(*_GROUP, f"stack(2, {_LOAD}, 1, moved_from, -1) AS ({_LOAD}, gain)")
+        newcomers = summarise(moves.dropna(subset=_LOAD), [_LOAD, *_GROUP], distinct_customers=F.sum("gain"))
         running = ["distinct_customers", *parts_of(_ADDITIVE)]
         sums = {name: F.sum(name) for name in ("new_bookings", *running)}
         so_far = Window.partitionBy(*_GROUP).orderBy(_LOAD)
@@ -101,10 +102,6 @@ class IncrementalLaneMart:
         )
 
 
-def _first_seen(sightings: DataFrame) -> DataFrame:
-    return summarise(sightings, _PAIR, **{_LOAD: F.min(_LOAD)})
-
-
 def run_incremental_lane_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the booking history into the lane mart quarter by quarter, and return what each load changed."""
     mart = IncrementalLaneMart(Warehouse(spark, output_dir))
