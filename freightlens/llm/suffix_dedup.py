@@ -43,11 +43,11 @@ from freightlens.llm.difference_cover import SuffixSorter
 from freightlens.llm.frames import MAX_HOT_KEYS, most_frequent
 from freightlens.llm.sightings import (
     SIGHTINGS,
+    answers_by_tag,
     bucket_count,
     by_tag,
     compare_sightings,
     fingerprints,
-    per_bucket,
     sightings_of,
     tagged_texts,
     text_copies,
@@ -57,6 +57,8 @@ from freightlens.session import stage
 _ROW = ["doc_id", "tag"]
 _SPANS = "doc_id long, tag long, start int, end int"
 _HASHED_AT_ONCE = 2**15
+# A task sorts its bucket in so many parts, one after the other.
+_PARTS = 16
 
 
 def remove_repeats(
@@ -139,7 +141,7 @@ def _shared_anchors(texts: DataFrame, layout: _Layout) -> DataFrame:
     """For each ``tag``, the ``anchors`` that its text shares with other texts."""
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batch_slices(batches, 2**23):
+        for batch in batch_slices(batches, 2**22):
             text, _, _, anchors = layout.fragments(*concatenated(batch["text"]))
             tags = batch["tag"].to_numpy()[text]
             unsettled, shared = sightings_of(anchors, tags)
@@ -152,26 +154,29 @@ def _shared_anchors(texts: DataFrame, layout: _Layout) -> DataFrame:
         anchors, tags, shared = compare_sightings(bucket)
         settled, per_row = from_lists(bucket["anchors"])
         settled_tags = np.repeat(bucket["tag"].fill_null(0).to_numpy(), per_row)
-        columns = by_tag(np.append(anchors[shared], settled), np.append(tags[shared], settled_tags))
-        return pa.table(list(columns), ["tag", "anchors"])
+        return pa.table({"tag": np.append(tags[shared], settled_tags), "anchor": np.append(anchors[shared], settled)})
 
-    reports = texts.select("tag", "text").mapInArrow(report, f"{SIGHTINGS}, tag long, anchors array<long>")
-    parts = per_bucket(reports, layout.buckets, settle, "tag long, anchors array<long>")
-    return parts.groupBy("tag").agg(F.flatten(F.collect_list(F.array_distinct("anchors"))).alias("anchors"))
+    def gather(answers: pa.Table) -> pa.Table:
+        distinct = answers.group_by(["anchor", "tag"], use_threads=False).aggregate([])
+        return pa.table(list(by_tag(distinct["anchor"].to_numpy(), distinct["tag"].to_numpy())), ["tag", "anchors"])
+
+    schema = "tag long, anchors array<long>"
+    reports = texts.select("tag", "text").mapInArrow(report, f"{SIGHTINGS}, {schema}")
+    return answers_by_tag(reports, layout.buckets, settle, ["anchor"], gather, schema)
 
 
 def _repeated_spans(anchored: DataFrame, layout: _Layout, hot_anchors: np.ndarray) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batch_slices((batch.drop_null() for batch in batches), 2**22):
+        for batch in batch_slices(batch.drop_null() for batch in batches):
             yield from _dealt_fragments(batch, layout, hot_anchors).to_batches()
 
     def sort(bucket: pa.Table) -> pa.Table:
-        settled = bucket.filter(pc.field("text").is_null()).drop_columns(["text", "bucket"])
+        settled = bucket.filter(pc.field("text").is_null()).drop_columns(["text", "bucket", "part"])
         found = _later_occurrences(bucket.drop_null(), layout.min_length)
         return pa.concat_tables([settled, found], promote_options="default")
 
-    fragments = anchored.mapInArrow(deal, f"{_SPANS}, text binary, bucket int")
-    return per_bucket(fragments, layout.buckets, sort, _SPANS)
+    fragments = anchored.mapInArrow(deal, f"{_SPANS}, text binary, bucket int, part byte")
+    return fragments.repartitionById(layout.buckets, "bucket").groupBy("bucket", "part").applyInArrow(sort, _SPANS)
 
 
 def _dealt_fragments(batch: pa.RecordBatch, layout: _Layout, hot_anchors: np.ndarray) -> pa.Table:
@@ -183,7 +188,7 @@ def _dealt_fragments(batch: pa.RecordBatch, layout: _Layout, hot_anchors: np.nda
 
     singles = ranges(starts[hot], windows[hot])
     text = np.append(text[whole], np.repeat(text[hot], windows[hot]))
-    buckets = np.append(anchors[whole], layout.window_prints(data, singles)) >> 32
+    prints = np.append(anchors[whole], layout.window_prints(data, singles))
     lengths = np.append(windows[whole], np.ones_like(singles)) + layout.min_length - 1
     starts = np.append(starts[whole], singles)
     content = [data[start : start + length] for start, length in zip(starts.tolist(), lengths.tolist(), strict=True)]
@@ -192,7 +197,8 @@ def _dealt_fragments(batch: pa.RecordBatch, layout: _Layout, hot_anchors: np.nda
     ids, codes = batch["doc_id"].to_numpy()[text], content.dictionary_encode().indices.to_numpy()
     later = ids > _least_per_code(codes, ids)[codes]
     rows = _span_rows(ids, batch["tag"].to_numpy()[text], starts - bounds[text], lengths)
-    unsettled = rows.append_column("text", content).append_column("bucket", pa.array(buckets, pa.int32()))
+    unsettled = rows.append_column("text", content).append_column("bucket", pa.array(prints >> 32, pa.int32()))
+    unsettled = unsettled.append_column("part", pa.array(prints % _PARTS, pa.int8()))
     settled = _merged_spans(rows.filter(later))
     settled = settled.append_column("bucket", pa.array(settled["tag"].to_numpy() % layout.buckets, pa.int32()))
     return pa.concat_tables([unsettled.filter(~later), settled], promote_options="default")
