@@ -148,8 +148,8 @@ def _shingle_counts(texts: DataFrame, width: int, buckets: int) -> DataFrame:
             yield from pa.concat_tables([pa.table(seen), pa.table(sizes)], promote_options="default").to_batches()
 
     def count_own(bucket: pa.Table) -> pa.Table:
-        _, tags, shared = compare_sightings(bucket)
-        own = pa.table(pa.array(tags[~shared]).value_counts().flatten(), ["tag", "n_own"])
+        sole_holders = pa.chunked_array(tags[~shared] for _, tags, shared in compare_sightings(bucket))
+        own = pa.table(sole_holders.value_counts().flatten(), ["tag", "n_own"])
         both = pa.concat_tables([bucket.select(["tag", "n_shingles"]).drop_null(), own], promote_options="default")
         return pa.table([column.fill_null(0) for column in both.columns], both.column_names)
 

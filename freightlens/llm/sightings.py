@@ -1,14 +1,14 @@
-"""Finding out which hashes occur in more than one text, at about five shuffled bytes per hash.
+"""Finding out which hashes occur in more than one text, without shuffling a row for each.
 
-A hash goes to a bucket by its high half, and only its low half travels. Buckets grow in number with the
-corpus, so about one hash in a thousand is mistaken for shared at any size. The converse never happens,
-which makes this a lossless filter. A batch sends each hash once, however many of its texts hold it.
+A hash goes to a bucket by its high half, and only its low half travels, in one array per batch and bucket.
+Buckets grow in number with the corpus, so about one hash in a thousand is mistaken for shared at any size.
+The converse never happens, which makes this a lossless filter. A batch sends each hash once, however many
+of its texts hold it.
 
-Texts are told apart by a tag, a hash of the whole text, so exact copies count as one text.
+Texts are told apart by a tag, a 64-bit hash of the whole text, so exact copies count as one text.
 """
 
-from collections.abc import Callable, Sequence
-from math import ceil
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from freightlens.session import stage
 SIGHTINGS = "bucket int, marks array<int>, tags array<long>, shared_marks array<int>"
 
 _LOW_HALF = 2**32 - 1
+_PARTS = 8
 
 
 def tagged_texts(documents: DataFrame) -> DataFrame:
@@ -38,12 +39,14 @@ def text_copies(texts: DataFrame) -> DataFrame:
 
 
 def bucket_count(copies: DataFrame, bytes_per_bucket: int) -> int:
-    return max(shuffle_partitions(copies), ceil((copies.agg(F.sum("n_bytes")).first()[0] or 0) / bytes_per_bucket))
+    """About one bucket for so many bytes of text, and equally many for each shuffle partition."""
+    tasks, size = shuffle_partitions(copies), copies.agg(F.sum("n_bytes")).first()[0] or 0
+    return tasks * max(1, round(size / bytes_per_bucket / tasks))
 
 
-def per_bucket(rows: DataFrame, buckets: int, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply ``work`` to the rows of each ``bucket``, in a task of its own."""
-    return rows.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(work, schema)
+def per_bucket(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str, *parts: str) -> DataFrame:
+    """Apply ``work`` to the rows of each ``bucket``, or of each of its ``parts``. Buckets are dealt out in turn."""
+    return rows.repartitionById(shuffle_partitions(rows), "bucket").groupBy("bucket", *parts).applyInArrow(work, schema)
 
 
 def answers_by_tag(
@@ -71,8 +74,8 @@ def answers_by_tag(
     def receive(bucket: pa.Table) -> pa.Table:
         return gather(pa.table({name: pc.list_flatten(bucket[name]) for name in names}))
 
-    sent = per_bucket(reports, buckets, send, ", ".join(["bucket int", *(f"{name} array<long>" for name in names)]))
-    return per_bucket(sent, buckets, receive, schema)
+    sent = per_bucket(reports, send, ", ".join(["bucket int", *(f"{name} array<long>" for name in names)]))
+    return per_bucket(sent, receive, schema)
 
 
 def fingerprints(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -98,19 +101,21 @@ def sightings_of(prints: np.ndarray, tags: np.ndarray) -> tuple[dict[str, pa.Arr
     return columns, shared
 
 
-def compare_sightings(sightings: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The fingerprints and tags that batches could not settle alone, and a mask of those that are shared.
+def compare_sightings(sightings: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """In parts: the fingerprints and tags that batches could not settle alone, and a mask of the shared ones.
 
     One that is not shared is listed once, even if copies of its text came in several batches.
     """
-    marks, tags = from_lists(sightings["marks"])[0], from_lists(sightings["tags"])[0]
-    known = from_lists(sightings["shared_marks"])[0]
-    # Listed under two tags, a mark is shared with whichever text holds it.
-    witnesses = np.repeat([0, 1], len(known))
-    shared, first = _shared_and_first(np.concatenate([marks, known, known]), np.concatenate([tags, witnesses]))
-    listed = np.flatnonzero((shared | first)[: len(marks)])
-    prints = sightings["bucket"][0].as_py() << 32 | marks[listed].astype(np.int64) & _LOW_HALF
-    return prints, tags[listed], shared[listed]
+    all_marks, all_tags, all_known = (from_lists(sightings[name])[0] for name in ("marks", "tags", "shared_marks"))
+    for part in range(_PARTS):
+        own, known = np.flatnonzero(all_marks & (_PARTS - 1) == part), all_known[all_known & (_PARTS - 1) == part]
+        marks, tags = all_marks[own], all_tags[own]
+        # Listed under two tags, a mark is shared with whichever text holds it.
+        witnesses = np.repeat([0, 1], len(known))
+        shared, first = _shared_and_first(np.concatenate([marks, known, known]), np.concatenate([tags, witnesses]))
+        listed = np.flatnonzero((shared | first)[: len(marks)])
+        prints = sightings["bucket"][0].as_py() << 32 | marks[listed].astype(np.int64) & _LOW_HALF
+        yield prints, tags[listed], shared[listed]
 
 
 def by_tag(prints: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:

@@ -48,6 +48,7 @@ from freightlens.llm.sightings import (
     by_tag,
     compare_sightings,
     fingerprints,
+    per_bucket,
     sightings_of,
     tagged_texts,
     text_copies,
@@ -151,17 +152,18 @@ def _shared_anchors(texts: DataFrame, layout: _Layout) -> DataFrame:
             yield from rows.to_batches()
 
     def settle(bucket: pa.Table) -> pa.Table:
-        anchors, tags, shared = compare_sightings(bucket)
         settled, per_row = from_lists(bucket["anchors"])
-        settled_tags = np.repeat(bucket["tag"].fill_null(0).to_numpy(), per_row)
-        return pa.table({"tag": np.append(tags[shared], settled_tags), "anchor": np.append(anchors[shared], settled)})
+        found = [(np.repeat(bucket["tag"].fill_null(0).to_numpy(), per_row), settled)]
+        found += [(tags[shared], anchors[shared]) for anchors, tags, shared in compare_sightings(bucket)]
+        return pa.concat_tables(pa.table(list(columns), ["tag", "anchor"]) for columns in found)
 
     def gather(answers: pa.Table) -> pa.Table:
         distinct = answers.group_by(["anchor", "tag"], use_threads=False).aggregate([])
         return pa.table(list(by_tag(distinct["anchor"].to_numpy(), distinct["tag"].to_numpy())), ["tag", "anchors"])
 
     schema = "tag long, anchors array<long>"
-    reports = texts.select("tag", "text").mapInArrow(report, f"{SIGHTINGS}, {schema}")
+    # What a batch settles by itself depends on its rows, so a task that is run again must form the same batches.
+    reports = texts.select("tag", "text").sortWithinPartitions("tag").mapInArrow(report, f"{SIGHTINGS}, {schema}")
     return answers_by_tag(reports, layout.buckets, settle, ["anchor"], gather, schema)
 
 
@@ -175,8 +177,8 @@ def _repeated_spans(anchored: DataFrame, layout: _Layout, hot_anchors: np.ndarra
         found = _later_occurrences(bucket.drop_null(), layout.min_length)
         return pa.concat_tables([settled, found], promote_options="default")
 
-    fragments = anchored.mapInArrow(deal, f"{_SPANS}, text binary, bucket int, part byte")
-    return fragments.repartitionById(layout.buckets, "bucket").groupBy("bucket", "part").applyInArrow(sort, _SPANS)
+    fragments = anchored.sortWithinPartitions(_ROW).mapInArrow(deal, f"{_SPANS}, text binary, bucket int, part byte")
+    return per_bucket(fragments, sort, _SPANS, "part")
 
 
 def _dealt_fragments(batch: pa.RecordBatch, layout: _Layout, hot_anchors: np.ndarray) -> pa.Table:
