@@ -8,6 +8,7 @@ dictionaries have not seen.
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from freightlens.llm.arrays import text_slices
 from freightlens.llm.frames import whole_text
-from freightlens.llm.labelled import Sample, draw_sample, logistic
+from freightlens.llm.labelled import Sample, fit_on_sample, logistic
 
 _PIECE_BYTES, _LEVEL = 512, 3
 # A few bytes saved say little about a very short text, so this many are added to each text's length.
@@ -58,7 +59,8 @@ def train(
     The same rows give the same model. Repeated texts count once, null labels and other columns are ignored.
     Without texts of both labels, every text scores the smoothed share of good labels.
     """
-    return fit(draw_sample(documents, labels, rows_per_label, bytes_per_label), dictionary_bytes)
+    learn = partial(fit, dictionary_bytes=dictionary_bytes)
+    return QualityModel(**fit_on_sample(documents, labels, rows_per_label, bytes_per_label, learn))
 
 
 def fit(sample: Sample, dictionary_bytes: int) -> QualityModel:

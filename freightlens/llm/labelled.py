@@ -1,5 +1,7 @@
 """The bounded sample of labelled texts that a classifier is fitted on."""
 
+import pickle
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,12 +38,29 @@ def logistic(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
-def draw_sample(documents: DataFrame, labels: DataFrame, rows_per_label: int, bytes_per_label: int) -> Sample:
-    """At most so many whole texts and so many bytes for each label, from ``labels`` of ``doc_id`` and ``label``.
+def fit_on_sample(
+    documents: DataFrame, labels: DataFrame, rows_per_label: int, bytes_per_label: int, fit: Callable[[Sample], object]
+) -> dict:
+    """The attributes of the model that ``fit`` makes of a bounded sample. One task does so; only the model comes back.
 
-    Labels other than 0 and 1, ids with both labels, and labels without a document are ignored. So is a text
-    that would alone take more than a sixteenth of the bytes.
+    The sample has at most so many whole texts and so many bytes for each ``label`` that ``labels`` gives a
+    ``doc_id``. Labels other than 0 and 1, ids with both labels, and labels without a document are ignored. So
+    is a text that would alone take more than a sixteenth of the bytes.
     """
+    rows, population = _draw(documents, labels, rows_per_label, bytes_per_label)
+
+    def fitted(table: pa.Table) -> pa.Table:
+        table = table.sort_by("place")
+        model = fit(Sample(table["text"].combine_chunks(), table["label"].to_numpy(), population))
+        return pa.table({"model": [pickle.dumps(vars(model))]})
+
+    models = rows.groupBy().applyInArrow(fitted, "model binary").toArrow()
+    return pickle.loads((models or fitted(rows.limit(0).toArrow()))["model"][0].as_py())
+
+
+def _draw(
+    documents: DataFrame, labels: DataFrame, rows_per_label: int, bytes_per_label: int
+) -> tuple[DataFrame, tuple[int, int]]:
     texts = id_and_text(documents)
     labels = labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)").groupBy("doc_id")
     labels = labels.agg(F.min("label").alias("label"), F.max("label").alias("other")).where("label = other")
@@ -56,6 +75,4 @@ def draw_sample(documents: DataFrame, labels: DataFrame, rows_per_label: int, by
     rows = stage(rows.withColumns({"place": F.xxhash64("text", "label"), "size": F.octet_length("text")}))
     so_far = F.sum("size").over(Window.partitionBy("label").orderBy("place"))
     fitting = rows.select("place", so_far.alias("so_far")).where(F.col("so_far") <= bytes_per_label)
-    table = rows.join(F.broadcast(fitting), "place", "left_semi").toArrow().sort_by("place")
-    counts = (population.get(0, 0), population.get(1, 0))
-    return Sample(table["text"].combine_chunks().cast(pa.string()), table["label"].to_numpy(), counts)
+    return rows.join(F.broadcast(fitting), "place", "left_semi"), (population.get(0, 0), population.get(1, 0))

@@ -8,6 +8,7 @@ from the worst window.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from freightlens.llm import gru
 from freightlens.llm.arrays import eight_bytes, mix, offsets_of, owners_of, places_in, ranges, run_starts, text_slices
 from freightlens.llm.frames import whole_text
-from freightlens.llm.labelled import Sample, draw_sample, logistic
+from freightlens.llm.labelled import Sample, fit_on_sample, logistic
 from freightlens.llm.words import Words, plain_words
 
 WINDOW_WORDS, STRIDE_WORDS = 64, 48
@@ -67,7 +68,8 @@ def train(
     The same rows give the same model. Repeated texts count once, null labels and other columns are ignored.
     Without texts of both labels, every text scores the smoothed share of toxic labels.
     """
-    return fit(draw_sample(documents, labels, rows_per_label, bytes_per_label), steps)
+    learn = partial(fit, steps=steps)
+    return ToxicityModel(**fit_on_sample(documents, labels, rows_per_label, bytes_per_label, learn))
 
 
 def fit(sample: Sample, steps: int, seed: int = 0) -> ToxicityModel:

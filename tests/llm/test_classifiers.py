@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from freightlens.llm import compression_quality, gru, toxicity
-from freightlens.llm.labelled import draw_sample
+from freightlens.llm.labelled import fit_on_sample
 from tests.llm.corpus import documents, labels, prose, tuples
 
 _INSULTS = ["grumblewort", "snarf", "blatherskite", "zounderkite"]
@@ -93,8 +93,8 @@ def test_junk_after_a_good_beginning_lowers_the_quality(spark, models):
 def test_the_sample_keeps_its_bounds_and_skips_unusable_labels(spark):
     corpus = documents(spark, [(doc_id, f"{doc_id:010}") for doc_id in range(100)] + [(100, "long" * 50)] * 2)
     marks = [(doc_id, 0) for doc_id in range(90)] + [(90, 1), (90, 1), (91, 0), (91, 1), (92, 7), (100, 1), (999, 1)]
-    sample = draw_sample(corpus, labels(spark, [*marks, (None, 1)]), rows_per_label=30, bytes_per_label=200)
-    assert (np.bincount(sample.labels).tolist(), sample.population) == ([20, 1], (90, 2))
+    sample = fit_on_sample(corpus, labels(spark, [*marks, (None, 1)]), 30, 200, fit=lambda drawn: drawn)
+    assert (np.bincount(sample["labels"]).tolist(), sample["population"]) == ([20, 1], (90, 2))
 
 
 def test_the_network_gradients_match_finite_differences():
