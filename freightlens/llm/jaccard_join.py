@@ -17,7 +17,6 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,13 +47,14 @@ from freightlens.llm.sightings import (
 )
 from freightlens.llm.words import spaced_words
 from freightlens.operators.components import connected_components
+from freightlens.operators.ranking import top_rows_per_group
 from freightlens.operators.skew import with_group_figures
 from freightlens.session import stage
 
-_TEXT_BYTES_PER_BUCKET = 2**23
-_TOKENS_AT_ONCE = 2**19
-# A text is tried against so many leaders, each of which must lead a crowd of it for every so many shingles.
-_LEADERS_TRIED, _SHINGLES_PER_VOTE = 2, 32
+_TEXT_BYTES_PER_BUCKET = 2**24
+_TOKENS_AT_ONCE = 2**17
+# The first segments of a text vote for the leaders of their crowds. It is tried against the best of those leaders.
+_VOTING_SEGMENTS, _LEADERS_TRIED = 32, 2
 
 
 def similar_groups(
@@ -109,7 +109,7 @@ def one_per_group(documents: DataFrame, groups: DataFrame) -> DataFrame:
     if not repeated.isEmpty():
         rows = documents.join(broadcast_if_small(repeated), "doc_id", "left_semi").select(F.struct("*").alias("row"))
         first = rows.groupBy("row.doc_id").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
-        kept = kept.union(first.select("row.*"))
+        kept = kept.unionByName(first.select("row.*"))
     return kept.select(*(f"`{name}`" for name in documents.columns))
 
 
@@ -140,8 +140,9 @@ def _shingle_counts(texts: DataFrame, width: int, buckets: int) -> DataFrame:
     """For each ``tag``: ``n_shingles``, and ``n_own``, a number of them that are certainly in no other text."""
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batch_slices(batches, 2**22):
-            sets, tags = _shingles(batch["text"], width), batch["tag"].to_numpy()
+        for batch in batch_slices(batches):
+            tags, distinct = np.unique(batch["tag"].to_numpy(), return_index=True)
+            sets = _shingles(batch["text"].take(distinct), width)
             prints = fingerprints(sets.tokens.view(np.uint64), buckets)
             seen, _ = sightings_of(prints, np.repeat(tags, sets.sizes))
             sizes = {"bucket": pa.array(tags % buckets, pa.int32()), "tag": tags, "n_shingles": sets.sizes}
@@ -177,14 +178,8 @@ def _links(sets: DataFrame, threshold: Fraction, crowd_size: int, cell_shingles:
     partitioning = Partitioning(threshold)
     # Only the smaller of two similar sets needs to be indexed, and it has this much in common with the other.
     sets = sets.withColumn("indexed", _shares_at_least(2 * threshold / (1 + threshold)))
-    crowded = _crowded_signatures(sets.where("indexed"), partitioning, crowd_size)
-    crowds = sets.sparkSession.sparkContext.broadcast(crowded.toArrow().sort_by("signature").combine_chunks())
-
-    leaders = sets.join(F.broadcast(crowded.selectExpr("leader AS doc_id").distinct()), "doc_id")
-    leaders = leaders.selectExpr("doc_id AS b", "array(shingles) AS b_sets")
-    followed = _verified(_followers(sets, partitioning, crowds).join(leaders, "b"), threshold)
-    families = stage(connected_components(followed))
-
+    crowds = stage(_crowds(sets.where("indexed"), partitioning).where(F.col("count") >= crowd_size))
+    families = stage(connected_components(_verified(_followers(sets, partitioning, crowds), threshold)))
     placed = _in_cells(sets, families, cell_shingles)
     return families.union(_verified(_cell_pairs(placed, _candidates(placed, partitioning, crowds)), threshold))
 
@@ -207,8 +202,8 @@ def _signed(sets: DataFrame, columns: list[str], sign: Callable[[Sets], tuple[np
     return sets.select(*columns, "shingles").mapInArrow(expand, schema)
 
 
-def _crowded_signatures(indexed: DataFrame, partitioning: Partitioning, crowd_size: int) -> DataFrame:
-    """A bounded table of the commonest subsets: ``signature``, ``count`` and ``leader``, the least unusual holder."""
+def _crowds(indexed: DataFrame, partitioning: Partitioning) -> DataFrame:
+    """Each subset's ``signature``, the ``count`` of its holders, and their ``leader``, the least unusual one."""
 
     def subsets(sets: Sets) -> tuple[np.ndarray, np.ndarray]:
         parts = partitioning.segments(sets)
@@ -217,29 +212,26 @@ def _crowded_signatures(indexed: DataFrame, partitioning: Partitioning, crowd_si
     # The hash only breaks ties, so that the crowds of one family agree on their leader.
     oddity = F.col("n_own") / F.col("n_shingles") + F.xxhash64("doc_id") / 2.0**90
     holders = _signed(indexed.withColumn("oddity", oddity), ["doc_id", "oddity"], subsets).groupBy("signature")
-    crowds = holders.agg(F.count("*").alias("count"), F.min_by("doc_id", "oddity").alias("leader"))
-    return most_frequent(stage(crowds.where(F.col("count") >= crowd_size)), F.lit(1), MAX_HOT_KEYS)
+    return holders.agg(F.count("*").alias("count"), F.min_by("doc_id", "oddity").alias("leader"))
 
 
-def _followers(sets: DataFrame, partitioning: Partitioning, crowds: Broadcast) -> DataFrame:
-    """Each set, as ``a`` and ``a_sets``, with the leaders ``b`` of most of its crowds."""
+def _followers(sets: DataFrame, partitioning: Partitioning, crowds: DataFrame) -> DataFrame:
+    """Each text ``a`` with the leaders ``b`` of most of its crowds. What this misses, the join still finds."""
 
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signatures, leader_ids = crowds.value["signature"].to_numpy(), crowds.value["leader"].to_numpy()
-        for batch, own_sets in _set_slices(batches):
-            ballots = []
-            for rows, parts, _ in partitioning.probed_bands(own_sets):
-                crowd = find_sorted(signatures, parts.subsets)
-                ballots.append(pa.table({"row": rows[parts.owners[crowd >= 0]], "b": leader_ids[crowd[crowd >= 0]]}))
-            tally = pa.concat_tables(ballots).group_by(["row", "b"], use_threads=False).aggregate([([], "count_all")])
-            tally = tally.sort_by([("row", "ascending"), ("count_all", "descending"), ("b", "ascending")])
-            rows, leaders, votes = (tally[name].to_numpy() for name in ("row", "b", "count_all"))
-            tried = (places_in(runs(rows)[1]) < _LEADERS_TRIED) & (votes * _SHINGLES_PER_VOTE >= own_sets.sizes[rows])
-            chosen = batch.take(rows[tried])
-            a_sets = to_lists(chosen["shingles"], np.ones(len(chosen), np.int64))
-            yield pa.record_batch({"a": chosen["doc_id"], "a_sets": a_sets, "b": leaders[tried]})
+    def voters(own_sets: Sets) -> tuple[np.ndarray, np.ndarray]:
+        owners, signatures = [], []
+        for rows, parts, _ in partitioning.probed_bands(own_sets):
+            voting = (parts.sizes > 0) & (places_in(runs(parts.owners)[1]) < _VOTING_SEGMENTS)
+            owners.append(rows[parts.owners[voting]])
+            signatures.append(parts.subsets[voting])
+        return np.concatenate(owners), np.concatenate(signatures)
 
-    return sets.select("doc_id", "shingles").mapInArrow(follow, "a long, a_sets array<array<long>>, b long")
+    votes = _signed(sets, ["doc_id"], voters).join(crowds, "signature").groupBy("doc_id", "leader").count()
+    tried = top_rows_per_group(votes, ["doc_id"], _LEADERS_TRIED, [F.desc("count"), "leader"])
+    tried = broadcast_if_small(stage(tried.where("doc_id <> leader").selectExpr("doc_id AS a", "leader AS b")))
+    followers = sets.selectExpr("doc_id AS a", "array(shingles) AS a_sets").join(tried, "a")
+    leaders = sets.selectExpr("doc_id AS b", "array(shingles) AS b_sets")
+    return followers.join(leaders.join(tried, "b", "left_semi").hint("merge"), "b")
 
 
 def _in_cells(sets: DataFrame, families: DataFrame, cell_shingles: int) -> DataFrame:
@@ -252,12 +244,14 @@ def _in_cells(sets: DataFrame, families: DataFrame, cell_shingles: int) -> DataF
     return placed.withColumn("alone", F.isnull("family")).withColumns(on_its_own)
 
 
-def _candidates(placed: DataFrame, partitioning: Partitioning, crowds: Broadcast) -> DataFrame:
+def _candidates(placed: DataFrame, partitioning: Partitioning, crowds: DataFrame) -> DataFrame:
     """Each ``family`` and ``part`` with each ``other`` family that one of its probes meets."""
+    costliest = most_frequent(crowds.drop("leader"), F.lit(1), MAX_HOT_KEYS).toArrow()
+    costs = placed.sparkSession.sparkContext.broadcast(costliest.sort_by("signature").combine_chunks())
 
     def cost_of(signatures: np.ndarray) -> np.ndarray:
-        crowd = find_sorted(crowds.value["signature"].to_numpy(), signatures)
-        return np.append(crowds.value["count"].to_numpy(), 1)[crowd]
+        crowd = find_sorted(costs.value["signature"].to_numpy(), signatures)
+        return np.append(costs.value["count"].to_numpy(), 1)[crowd]
 
     def once_each(sets: DataFrame, columns: list[str], sign: Callable) -> DataFrame:
         related = _signed(sets.where("NOT alone"), columns, sign).distinct()
