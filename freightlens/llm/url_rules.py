@@ -10,7 +10,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightlens.llm.frames import join_on, shuffle_partitions
+from freightlens.llm.frames import broadcast_if_small, join_on, shuffle_partitions
 from freightlens.session import stage
 
 ALLOW, BLOCK = "allow", "block"
@@ -61,7 +61,7 @@ def mine_rules(
     totals = [F.sum("urls").alias("urls"), F.sum("unwanted").alias("support")]
     confidence = (F.col("support") / F.col("urls")).alias("confidence")
     tokens = baskets.withColumn("token", F.explode("basket")).groupBy("token").agg(*totals)
-    tokens = stage(tokens.where(F.col("support") >= needed).select("token", "urls", confidence))
+    tokens = broadcast_if_small(stage(tokens.where(F.col("support") >= needed).select("token", "urls", confidence)))
 
     growth = FPGrowth(minSupport=min(1.0, (needed - 0.5) / max(unwanted, 1)), numPartitions=shuffle_partitions(baskets))
     itemsets = growth.fit(stage(_transactions(baskets, tokens, basket_size))).freqItemsets
@@ -126,7 +126,7 @@ def _repeated(rows: DataFrame, times: Column, per_task: int = 2**16) -> DataFram
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with each rule whose tokens are all in its ``basket``, found through the rules' keys."""
-    candidates = rows.withColumn("key", F.explode("basket")).join(rules, "key")
+    candidates = rows.withColumn("key", F.explode("basket")).join(broadcast_if_small(rules), "key")
     return candidates.where(F.size(F.array_except("tokens", "basket")) == 0)
 
 
@@ -137,5 +137,5 @@ def _fitting(pages: DataFrame, listed: DataFrame) -> DataFrame:
     deepest = listed.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     depths = F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(deepest)))
     domains = F.transform(depths, lambda depth: F.call_function("substring_index", F.col("host"), F.lit("."), -depth))
-    fitting = pages.withColumn("domain", F.explode(domains)).join(listed, "domain")
+    fitting = pages.withColumn("domain", F.explode(domains)).join(broadcast_if_small(listed), "domain")
     return fitting.where(F.startswith("path", "prefix")).withColumn("rule", F.concat("domain", "prefix"))
