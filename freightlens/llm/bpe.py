@@ -10,6 +10,7 @@ import json
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 from typing import Self
 
@@ -25,7 +26,7 @@ from freightlens.llm.pretokenise import pattern_words
 from freightlens.session import stage
 
 _SLICE_BYTES = 2**22
-_MAX_WORD_BYTES = 2**31
+_RANK_BUCKETS = 2**15
 
 
 @dataclass(frozen=True)
@@ -77,26 +78,58 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def word_ids(word: Column, vocabulary: Vocabulary) -> Column:
-    """The token ids of one non-empty word: its bytes, merged by lowest rank until no pair has a rank."""
+    """The token ids of one non-empty word: its bytes, merged by lowest rank until no pair has a rank.
+
+    The fold keeps the positions at which the word's bytes are still cut, so a merge drops a position.
+    """
 
     def with_rank_map(rank_map: Column) -> Column:
         def rank(piece: Column) -> Column:
-            return F.try_element_at(F.get(rank_map, (F.crc32(piece) % F.size(rank_map)).cast("int")), piece)
+            return F.try_element_at(F.get(rank_map, (F.crc32(piece) % _RANK_BUCKETS).cast("int")), F.hex(piece))
 
-        def state(pieces: Column) -> Column:
-            return F.struct(pieces.alias("pieces"), _best_pair(pieces, rank).alias("pair"))
+        def ranks(cuts: Column, pieces: int) -> Column:
+            """From each cut on, the rank of so many pieces together; null where there is none."""
+            return F.transform(cuts, lambda cut, at: rank(F.substring(word, cut, F.get(cuts, at + pieces) - cut)))
 
         def step(now: Column, _: Column) -> Column:
-            return F.when(now["pair"].isNull(), now).otherwise(_let(_merged(now["pieces"], now["pair"]), state))
+            return F.when(now["merging"], _let(ranks(now["cuts"], 2), partial(_merge, now["cuts"]))).otherwise(now)
 
-        single_bytes = F.regexp_extract_all(F.hex(word), F.lit(".."), 0)
-        folded = F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), _let(single_bytes, state), step)
-        whole = rank(F.hex(word))
-        return F.when(whole.isNotNull(), F.array(whole)).otherwise(F.transform(folded["pieces"], rank))
+        every_cut = F.sequence(F.lit(1), F.octet_length(word) + 1)
+        single_bytes = F.struct(every_cut.alias("cuts"), F.lit(True).alias("merging"))
+        merged = F.aggregate(every_cut, single_bytes, step, lambda last: F.array_compact(ranks(last["cuts"], 1)))
+        return F.when(rank(word).isNull(), merged).otherwise(F.array(rank(word)))
 
     return _let(_rank_map(vocabulary), with_rank_map)
 
 
+def _merge(cuts: Column, pair_ranks: Column) -> Column:
+    """The fold's state after the pairs of the lowest rank have merged.
+
+    Equal pairs overlap in a run such as ``aaaa``. There the leftmost merges, and in the first run every
+    second pair does at once, so that a very long run takes a few steps.
+    """
+
+    def with_lowest(lowest: Column) -> Column:
+        def is_lowest(at: Column) -> Column:
+            return F.get(pair_ranks, at).eqNullSafe(lowest)
+
+        def without(merges: Callable[[Column], Column]) -> Column:
+            return F.filter(cuts, lambda _, at: ~(is_lowest(at - 1) & merges(at - 1)))
+
+        def thinning(run: Column) -> Column:
+            return without(lambda at: ~is_lowest(at - 1) | ((at < run[1]) & (at % 2 == run[0] % 2)))
+
+        edges = F.filter(F.sequence(F.lit(0), F.size(cuts)), lambda at: is_lowest(at) != is_lowest(at - 1))
+        left = (
+            F.when(lowest.isNull(), cuts)
+            .when(is_lowest(F.array_position(pair_ranks, lowest).cast("int")), _let(edges, thinning))
+            .otherwise(without(lambda at: ~is_lowest(at - 1)))
+        )
+        return F.struct(left.alias("cuts"), lowest.isNotNull().alias("merging"))
+
+    return _let(F.array_min(pair_ranks), with_lowest)
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
@@ -104,31 +137,12 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
     """Ranks by piece in hexadecimal. Spark searches a map from end to end, so this is an array of tiny maps."""
-    buckets = [{} for _ in range(len(vocabulary.ranks) // 2)]
+    buckets = [{} for _ in range(_RANK_BUCKETS)]
     for piece, rank in vocabulary.ranks.items():
-        key = piece.hex().upper()
-        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = rank
+        buckets[zlib.crc32(piece) % _RANK_BUCKETS][piece.hex().upper()] = rank
     return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string,int>>")
 
 
-def _best_pair(pieces: Column, rank: Callable[[Column], Column]) -> Column:
-    """The place of the pair of neighbours with the lowest rank; null if none has one."""
-
-    def rank_then_place(right: Column, place: Column) -> Column:
-        return rank(F.concat(F.get(pieces, place), right)).cast("long") * _MAX_WORD_BYTES + place
-
-    best = F.array_min(F.transform(F.slice(pieces, 2, F.size(pieces)), rank_then_place))
-    return (best % _MAX_WORD_BYTES).cast("int")
-
-
-def _merged(pieces: Column, pair: Column) -> Column:
-    """Merge all occurrences of a pair from left to right, so that a long run of one byte takes a few steps."""
-    left, right, gap = F.get(pieces, pair), F.get(pieces, pair + 1), F.lit(" ")
-    spaced = F.concat(gap, F.array_join(pieces, "  "), gap)
-    joined = F.replace(spaced, F.concat(gap, left, gap, gap, right, gap), F.concat(gap, left, right, gap))
-    return F.split(F.replace(F.trim(joined), F.lit("  "), gap), " ")
-
-
 def _recurring_words(texts: DataFrame, vocabulary: Vocabulary, max_bytes: int) -> pa.Table:
     """The most frequent words of the corpus with their ids, in at most ``max_bytes``."""
 
