@@ -55,10 +55,13 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, max_broadcast_bytes: in
     """
     texts = id_and_text(documents)
     known = texts.sparkSession.sparkContext.broadcast(_recurring_words(texts, vocabulary, max_broadcast_bytes))
+    # Spark has the table now. Arrow would otherwise hold on to its memory for the rest of the session.
+    pa.default_memory_pool().release_unused()
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = known.value.combine_chunks()
         for batch in batch_slices(batches, _SLICE_BYTES):
-            yield pa.record_batch({"doc_id": batch["doc_id"], **_stretches(pattern_words(batch["text"]), known.value)})
+            yield pa.record_batch({"doc_id": batch["doc_id"], **_stretches(pattern_words(batch["text"]), table)})
 
     def followed_by(stretch: Column, word: Column) -> Column:
         return F.when(word.isNull(), stretch).otherwise(F.concat(stretch, word_ids(word, vocabulary)))
@@ -155,7 +158,7 @@ def _recurring_words(texts: DataFrame, vocabulary: Vocabulary, max_bytes: int) -
     # At worst every byte of a word is a token of four bytes; the word and its ids have an offset each.
     chosen = most_frequent(recurring, 5 * F.octet_length("word").cast("long") + 8, max_bytes)
     spread = chosen.repartition(shuffle_partitions(texts), "word")
-    return spread.select("word", word_ids(F.col("word"), vocabulary).alias("ids")).toArrow().combine_chunks()
+    return spread.select("word", word_ids(F.col("word"), vocabulary).alias("ids")).toArrow()
 
 
 def _stretches(words: pa.ListArray, known: pa.Table) -> dict[str, pa.Array]:
