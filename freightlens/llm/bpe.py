@@ -6,18 +6,20 @@ fixed size. Every other word is folded where it stands, by the same expression.
 """
 
 import base64
-import json
+import hashlib
+import threading
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
 from typing import Self
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.llm.arrays import batch_slices, from_lists, offsets_of, to_lists
@@ -28,6 +30,10 @@ from freightlens.session import stage
 _SLICE_BYTES = 2**22
 _RANK_BUCKETS = 2**15
 
+# The variables that each session has. Declaring one anew would empty it under a job that is being planned.
+_DECLARED: WeakKeyDictionary[SparkSession, set[str]] = WeakKeyDictionary()
+_VARIABLES_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -53,8 +59,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, max_broadcast_bytes: in
     pairs of equal rank the leftmost merges first. Other columns are ignored. The result does not depend
     on ``max_broadcast_bytes``.
     """
-    texts = id_and_text(documents)
-    known = texts.sparkSession.sparkContext.broadcast(_recurring_words(texts, vocabulary, max_broadcast_bytes))
+    texts, rank_map = id_and_text(documents), _rank_map(documents.sparkSession, vocabulary)
+    known = texts.sparkSession.sparkContext.broadcast(_recurring_words(texts, rank_map, max_broadcast_bytes))
     # Spark has the table now. Arrow would otherwise hold on to its memory for the rest of the session.
     pa.default_memory_pool().release_unused()
 
@@ -64,45 +70,46 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, max_broadcast_bytes: in
             yield pa.record_batch({"doc_id": batch["doc_id"], **_stretches(pattern_words(batch["text"]), table)})
 
     def followed_by(stretch: Column, word: Column) -> Column:
-        return F.when(word.isNull(), stretch).otherwise(F.concat(stretch, word_ids(word, vocabulary)))
+        return F.when(word.isNull(), stretch).otherwise(F.concat(stretch, _word_ids(word, rank_map)))
 
     parts = texts.mapInArrow(look_up, "doc_id long, stretches array<array<int>>, rare_words array<binary>")
     return parts.select("doc_id", F.flatten(F.zip_with("stretches", "rare_words", followed_by)).alias("ids"))
 
 
-def decode(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes that token ids stand for. Null and unknown ids stand for nothing; a null array gives null."""
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Every row with ``decoded``, the bytes that its ``ids`` stand for, in place of any column of that name.
+
+    Null and unknown ids stand for nothing, and a null array gives null.
+    """
     table = [None] * (max(vocabulary.ranks.values()) + 1)
     for piece, rank in vocabulary.ranks.items():
-        table[rank] = base64.b64encode(piece).decode()
+        table[rank] = piece
     # The casts keep every byte. They are there because only arrays of strings concatenate in linear time.
-    pieces = F.from_json(F.lit(json.dumps(table)), "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda token: F.get(pieces, token)), "").cast("binary")
+    pieces = _literal(encoded.sparkSession, pa.array([table], pa.list_(pa.binary())), "array<string>")
+    joined = F.array_join(F.transform("ids", lambda token: F.get(pieces, token)), "")
+    return encoded.withColumn("decoded", joined.cast("binary"))
 
 
-def word_ids(word: Column, vocabulary: Vocabulary) -> Column:
+def _word_ids(word: Column, rank_map: Column) -> Column:
     """The token ids of one non-empty word: its bytes, merged by lowest rank until no pair has a rank.
 
     The fold keeps the positions at which the word's bytes are still cut, so a merge drops a position.
     """
 
-    def with_rank_map(rank_map: Column) -> Column:
-        def rank(piece: Column) -> Column:
-            return F.try_element_at(F.get(rank_map, (F.crc32(piece) % _RANK_BUCKETS).cast("int")), F.hex(piece))
-
-        def ranks(cuts: Column, pieces: int) -> Column:
-            """From each cut on, the rank of so many pieces together; null where there is none."""
-            return F.transform(cuts, lambda cut, at: rank(F.substring(word, cut, F.get(cuts, at + pieces) - cut)))
+    def rank(piece: Column) -> Column:
+        return F.try_element_at(F.get(rank_map, (F.crc32(piece) % _RANK_BUCKETS).cast("int")), F.hex(piece))
 
-        def step(now: Column, _: Column) -> Column:
-            return F.when(now["merging"], _let(ranks(now["cuts"], 2), partial(_merge, now["cuts"]))).otherwise(now)
+    def ranks(cuts: Column, pieces: int) -> Column:
+        """From each cut on, the rank of so many pieces together; null where there is none."""
+        return F.transform(cuts, lambda cut, at: rank(F.substring(word, cut, F.get(cuts, at + pieces) - cut)))
 
-        every_cut = F.sequence(F.lit(1), F.octet_length(word) + 1)
-        single_bytes = F.struct(every_cut.alias("cuts"), F.lit(True).alias("merging"))
-        merged = F.aggregate(every_cut, single_bytes, step, lambda last: F.array_compact(ranks(last["cuts"], 1)))
-        return F.when(rank(word).isNull(), merged).otherwise(F.array(rank(word)))
+    def step(now: Column, _: Column) -> Column:
+        return F.when(now["merging"], _let(ranks(now["cuts"], 2), partial(_merge, now["cuts"]))).otherwise(now)
 
-    return _let(_rank_map(vocabulary), with_rank_map)
+    every_cut = F.sequence(F.lit(1), F.octet_length(word) + 1)
+    single_bytes = F.struct(every_cut.alias("cuts"), F.lit(True).alias("merging"))
+    merged = F.aggregate(every_cut, single_bytes, step, lambda last: F.array_compact(ranks(last["cuts"], 1)))
+    return F.when(rank(word).isNull(), merged).otherwise(F.array(rank(word)))
 
 
 def _merge(cuts: Column, pair_ranks: Column) -> Column:
@@ -138,15 +145,30 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _rank_map(vocabulary: Vocabulary) -> Column:
+def _literal(spark: SparkSession, value: pa.Array, kind: str) -> Column:
+    """The one element of ``value`` as a session variable, which the optimiser folds into a literal.
+
+    Built with ``lit``, its megabytes would be spelt out and kept in every description of the plan.
+    """
+    name = f"session.bpe_{hashlib.sha256(repr(value.to_pylist()).encode()).hexdigest()[:16]}"
+    with _VARIABLES_LOCK:
+        if name not in (declared := _DECLARED.setdefault(spark, set())):
+            spark.sql(f"DECLARE OR REPLACE VARIABLE {name} {kind}")
+            source = spark.createDataFrame(pa.table({"value": value}))
+            spark.sql(f"SET VARIABLE {name} = (SELECT CAST(value AS {kind}) FROM {{source}})", source=source)
+            declared.add(name)
+    return F.col(f"system.{name}")
+
+
+def _rank_map(spark: SparkSession, vocabulary: Vocabulary) -> Column:
     """Ranks by piece in hexadecimal. Spark searches a map from end to end, so this is an array of tiny maps."""
     buckets = [{} for _ in range(_RANK_BUCKETS)]
     for piece, rank in vocabulary.ranks.items():
         buckets[zlib.crc32(piece) % _RANK_BUCKETS][piece.hex().upper()] = rank
-    return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string,int>>")
+    return _literal(spark, pa.array([buckets], pa.list_(pa.map_(pa.string(), pa.int32()))), "array<map<string,int>>")
 
 
-def _recurring_words(texts: DataFrame, vocabulary: Vocabulary, max_bytes: int) -> pa.Table:
+def _recurring_words(texts: DataFrame, rank_map: Column, max_bytes: int) -> pa.Table:
     """The most frequent words of the corpus with their ids, in at most ``max_bytes``."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +180,7 @@ def _recurring_words(texts: DataFrame, vocabulary: Vocabulary, max_bytes: int) -
     # At worst every byte of a word is a token of four bytes; the word and its ids have an offset each.
     chosen = most_frequent(recurring, 5 * F.octet_length("word").cast("long") + 8, max_bytes)
     spread = chosen.repartition(shuffle_partitions(texts), "word")
-    return spread.select("word", word_ids(F.col("word"), vocabulary).alias("ids")).toArrow()
+    return spread.select("word", _word_ids(F.col("word"), rank_map).alias("ids")).toArrow()
 
 
 def _stretches(words: pa.ListArray, known: pa.Table) -> dict[str, pa.Array]:

@@ -77,11 +77,11 @@ def quality_model(spark: SparkSession, data_dir: str) -> compression_quality.Qua
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of the ids and the decoded bytes."""
     vocabulary = multilingual_vocabulary(tokenizer_dir)
-    return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+    return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), vocabulary), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

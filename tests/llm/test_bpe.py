@@ -4,11 +4,11 @@ import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from freightlens.llm.bpe import Vocabulary, decode, encode
 from freightlens.llm.pretokenise import SPLIT_PATTERN, pattern_words, spaced_chunks
 from tests.llm.corpus import documents, in_order, prose, tokenizer_path, tuples
+from tests.support import final_plan
 
 _TRICKY = [*" '\n\t\r\x0b\x1c\x85\xa0\u2003\0stdmaS1٣½.!é漢😀\u0301", "  ", "re", "ve", "ll", "'s"]
 _TEXTS = st.lists(st.lists(st.sampled_from(_TRICKY) | st.characters(codec="utf-8"), max_size=12).map("".join))
@@ -33,7 +33,7 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark):
     library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
 
     encoded = encode(documents(spark, rows), vocabulary)
-    assert tuples(encoded.withColumn("bytes", decode(F.col("ids"), vocabulary))) == in_order(
+    assert tuples(decode(encoded, vocabulary)) == in_order(
         (doc_id, library.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in rows
     )
 
@@ -50,7 +50,7 @@ def test_the_leftmost_of_equal_pairs_merges_however_many_words_are_broadcast(spa
 
 def test_unknown_ids_decode_to_nothing_and_half_characters_survive(spark):
     ids = spark.sql("SELECT * FROM VALUES (array(256, 999, NULL, -1, 195)), (array()), (NULL) AS t(ids)")
-    assert tuples(ids.select(decode(F.col("ids"), SMALL).alias("bytes"))) == [(None,), (b"",), (b"aa\xc3",)]
+    assert tuples(decode(ids, SMALL), "decoded") == [(None,), (b"",), (b"aa\xc3",)]
 
 
 def test_broken_utf8_is_read_as_replacement_characters(spark):
@@ -58,6 +58,10 @@ def test_broken_utf8_is_read_as_replacement_characters(spark):
     assert tuples(encode(broken, SMALL)) == [(1, list("a\ufffd".encode()))]
 
 
+def test_the_vocabulary_is_not_spelt_out_in_the_plan(spark):
+    assert "616161" not in final_plan(decode(encode(documents(spark, [(1, "a")]), SMALL), SMALL))
+
+
 def test_no_documents_give_no_rows(spark):
     assert tuples(encode(documents(spark, []), SMALL)) == []
 
