@@ -50,9 +50,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     A null or empty text has no tokens.
     """
     vocabulary = queries.multilingual_vocabulary()
-    decoded = bpe.decode(F.col("ids"), vocabulary)
-    figures = {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2(decoded, 256)}
-    return bpe.encode(docs, vocabulary).withColumns(figures)
+    figures = {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
+    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).withColumns(figures).drop("decoded")
 
 
 STAGES = [
