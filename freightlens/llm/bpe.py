@@ -65,9 +65,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, max_broadcast_bytes: in
     pa.default_memory_pool().release_unused()
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = known.value.combine_chunks()
         for batch in batch_slices(batches, _SLICE_BYTES):
-            yield pa.record_batch({"doc_id": batch["doc_id"], **_stretches(pattern_words(batch["text"]), table)})
+            yield pa.record_batch({"doc_id": batch["doc_id"], **_stretches(pattern_words(batch["text"]), known.value)})
 
     def followed_by(stretch: Column, word: Column) -> Column:
         return F.when(word.isNull(), stretch).otherwise(F.concat(stretch, _word_ids(word, rank_map)))
@@ -180,7 +179,7 @@ def _recurring_words(texts: DataFrame, rank_map: Column, max_bytes: int) -> pa.T
     # At worst every byte of a word is a token of four bytes; the word and its ids have an offset each.
     chosen = most_frequent(recurring, 5 * F.octet_length("word").cast("long") + 8, max_bytes)
     spread = chosen.repartition(shuffle_partitions(texts), "word")
-    return spread.select("word", _word_ids(F.col("word"), rank_map).alias("ids")).toArrow()
+    return spread.select("word", _word_ids(F.col("word"), rank_map).alias("ids")).toArrow().combine_chunks()
 
 
 def _stretches(words: pa.ListArray, known: pa.Table) -> dict[str, pa.Array]:
