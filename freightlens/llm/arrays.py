@@ -14,12 +14,12 @@ SLICE_BYTES = 2**21
 def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive stretches of rows that weigh at most ``limit`` plus one row.
 
-    Workers outlive their tasks, so the memory that Arrow has freed is handed back after each stretch.
+    Workers outlive their tasks, so the memory that Arrow has freed is handed back after the last stretch.
     """
     cuts = np.flatnonzero(run_starts(offsets_of(weights)[:-1] // limit))
     for start, end in pairwise([*cuts.tolist(), len(weights)]):
         yield slice(start, end)
-        pa.default_memory_pool().release_unused()
+    pa.default_memory_pool().release_unused()
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
