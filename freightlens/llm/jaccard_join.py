@@ -181,7 +181,7 @@ def _links(sets: DataFrame, threshold: Fraction, crowd_size: int, cell_shingles:
     crowds = stage(_crowds(sets.where("indexed"), partitioning).where(F.col("count") >= crowd_size))
     families = stage(connected_components(_verified(_followers(sets, partitioning, crowds), threshold)))
     placed = _in_cells(sets, families, cell_shingles)
-    return families.union(_verified(_cell_pairs(placed, _candidates(placed, partitioning, crowds)), threshold))
+    return families.union(_verified(_cell_bundles(placed, _candidates(placed, partitioning, crowds)), threshold))
 
 
 def _set_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Sets]]:
@@ -230,6 +230,7 @@ def _followers(sets: DataFrame, partitioning: Partitioning, crowds: DataFrame) -
     tried = top_rows_per_group(votes, ["doc_id"], _LEADERS_TRIED, [F.desc("count"), "leader"])
     tried = broadcast_if_small(stage(tried.where("doc_id <> leader").selectExpr("doc_id AS a", "leader AS b")))
     followers = sets.selectExpr("doc_id AS a", "array(shingles) AS a_sets").join(tried, "a")
+    followers = followers.selectExpr("b", "array(struct(a, a_sets)) AS partners")
     leaders = sets.selectExpr("doc_id AS b", "array(shingles) AS b_sets")
     return followers.join(leaders.join(tried, "b", "left_semi").hint("merge"), "b")
 
@@ -262,28 +263,38 @@ def _candidates(placed: DataFrame, partitioning: Partitioning, crowds: DataFrame
     return probes.join(postings, "signature").where("family <> other").select("family", "part", "other").distinct()
 
 
-def _cell_pairs(placed: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The candidates as pairs of cells with their sets. Only the smaller cell of a pair is shuffled with it."""
+def _cell_bundles(placed: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The candidates as cells with their smaller ``partners``, in bundles that weigh about as much as the cell.
+
+    A cell is repeated once per bundle, not per partner, so a task unpacks about twice what was shuffled to it.
+    """
     cell = F.struct("weight", "family", "part").alias("cell")
     contents = [F.sum("n_shingles").alias("weight"), F.collect_list("shingles").alias("sets")]
     cells = stage(placed.groupBy("family", "part").agg(*contents).select("family", "part", cell, "sets"))
     pairs = candidates.join(cells.drop("sets"), ["family", "part"])
     pairs = pairs.join(cells.selectExpr("family AS other", "cell AS other_cell"), "other")
     pairs = stage(pairs.selectExpr("least(cell, other_cell) AS small", "greatest(cell, other_cell) AS big").distinct())
+    pairs = with_group_figures(pairs, ["big"], "small", total=(F.sum, F.col("small.weight")))
+    pairs = pairs.withColumn("bundle", F.pmod(F.xxhash64("small"), F.ceil(F.col("total") / F.col("big.weight"))))
     pairs = pairs.join(cells.selectExpr("cell AS small", "family AS a", "sets AS a_sets"), "small")
-    return pairs.join(cells.selectExpr("cell AS big", "family AS b", "sets AS b_sets"), "big")
+    bundles = pairs.groupBy("big", "bundle").agg(F.collect_list(F.struct("a", "a_sets")).alias("partners"))
+    return bundles.join(cells.selectExpr("cell AS big", "family AS b", "sets AS b_sets"), "big")
 
 
-def _verified(pairs: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs ``a``, ``b`` for which one of ``a_sets`` is similar to one of ``b_sets``."""
+def _verified(bundles: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``b`` with every ``a`` of its ``partners`` where one of ``a_sets`` is similar to one of ``b_sets``."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = zip(batch["a_sets"], batch["b_sets"], strict=True)
-            similar = [_any_similar(Sets.of(few.values), Sets.of(many.values), threshold) for few, many in both]
-            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
-
-    return pairs.where("a <> b").select("a", "b", "a_sets", "b_sets").mapInArrow(verify, "a long, b long")
+            similar = []
+            for partners, b_sets in zip(batch["partners"], batch["b_sets"], strict=True):
+                many = Sets.of(b_sets.values)
+                similar += [_any_similar(Sets.of(few["a_sets"].values), many, threshold) for few in partners.values]
+            rows = owners_of(batch["partners"].value_lengths().to_numpy())
+            pairs = pa.record_batch({"a": batch["partners"].flatten().field("a"), "b": batch["b"].take(rows)})
+            yield pairs.filter(pa.array(similar, pa.bool_()))
+
+    return bundles.select("b", "b_sets", "partners").mapInArrow(verify, "a long, b long")
 
 
 def _any_similar(few: Sets, many: Sets, threshold: Fraction) -> bool:
