@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from freightlens.llm.jaccard_join import one_per_group, similar_groups
+from freightlens.llm.jaccard_join import _cell_bundles, one_per_group, similar_groups
 from freightlens.llm.pigeonhole import Partitioning, Sets
 from tests.llm.corpus import WORDS, documents, edited, in_order, prose, tuples
 
@@ -70,6 +70,15 @@ def test_single_words_of_a_small_vocabulary_at_another_threshold(spark, as_if_la
     assert tuples(groups) == by_brute_force(rows, 1, Fraction(1, 2))
 
 
+def test_a_big_cell_is_not_repeated_for_each_small_partner(spark):
+    size = "IF(id = 0, 1000, 10)"
+    columns = ["id AS family", "0L AS part", f"{size} AS n_shingles", f"sequence(1L, {size}) AS shingles"]
+    candidates = spark.range(1, 301).selectExpr("id AS family", "0L AS part", "0L AS other")
+    bundles = tuples(_cell_bundles(spark.range(301).selectExpr(columns), candidates), "partners.a")
+    assert len(bundles) == 3
+    assert sorted(family for (partners,) in bundles for family in partners) == [*range(1, 301)]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(1, prose(1)), (1, prose(1)), (2, edited(prose(1), 1, 1)), (3, None), (4, None), (None, prose(1))]
     corpus = documents(spark, rows)
