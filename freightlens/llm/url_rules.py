@@ -1,9 +1,12 @@
 """URL filtering by listed rules and by association rules that are mined from labelled URLs.
 
-FP-growth finds the token combinations that are frequent among unwanted URLs. Those with enough support and
-confidence over all labelled URLs become rules. Both kinds of rules are tables, and are matched by joins.
+FP-growth finds the token combinations that are frequent among unwanted URLs; those of long URLs are grown
+level by level instead. Combinations with enough support and confidence over all labelled URLs become rules.
+Both kinds of rules are tables, and are matched by joins.
 """
 
+from collections.abc import Iterator
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.fpm import FPGrowth
@@ -50,27 +53,24 @@ def mine_rules(
     the share ``min_support`` of all. Rows without a label are ignored, repeated ones count each time, and
     no rows give no rules.
 
-    Combinations double with each token, so a URL proposes them from its ``basket_size`` most telling
-    frequent tokens. Support and confidence are then counted over all tokens of all URLs.
+    Combinations double with each token, so a URL with more than ``basket_size`` frequent tokens proposes
+    only those in which every token keeps out some wanted URL. Any other has a shorter rule within it that
+    is at least as confident, so ``judge_urls`` gives the same rows as with all rules, whatever the size.
     """
     baskets = labelled.where(F.col("unwanted").isNotNull()).groupBy(tokens_of(F.col("url")).alias("basket"))
     baskets = stage(baskets.agg(F.count("*").alias("urls"), F.count_if("unwanted").alias("unwanted")))
-    urls, unwanted = (total or 0 for total in baskets.agg(F.sum("urls"), F.sum("unwanted")).first())
-    needed = max(min_count, min_support * urls, 1)
-
-    totals = [F.sum("urls").alias("urls"), F.sum("unwanted").alias("support")]
-    confidence = (F.col("support") / F.col("urls")).alias("confidence")
-    tokens = baskets.withColumn("token", F.explode("basket")).groupBy("token").agg(*totals)
-    tokens = broadcast_if_small(stage(tokens.where(F.col("support") >= needed).select("token", "urls", confidence)))
-
-    growth = FPGrowth(minSupport=min(1.0, (needed - 0.5) / max(unwanted, 1)), numPartitions=shuffle_partitions(baskets))
-    itemsets = growth.fit(stage(_transactions(baskets, tokens, basket_size))).freqItemsets
-    members = itemsets.select(F.sort_array("items").alias("tokens"), F.explode("items").alias("token"))
-    rarest = F.min(F.struct("urls", "token"))["token"]
-    proposed = stage(members.join(tokens, "token").groupBy("tokens").agg(rarest.alias("key")))
-
-    rules = _matches(baskets, proposed).groupBy("tokens", "key").agg(*totals)
-    rules = rules.select("tokens", "key", "support", confidence)
+    needed = max(min_count, min_support * (baskets.agg(F.sum("urls")).first()[0] or 0), 1)
+
+    tokens = _counted(baskets.withColumn("token", F.explode("basket")), "token")
+    tokens = broadcast_if_small(stage(tokens.where(F.col("support") >= needed)))
+    baskets = stage(_frequent_parts(baskets, tokens)).withColumn("long", F.size("basket") > basket_size)
+
+    itemsets = _keyed(_frequent_itemsets(baskets.where("NOT long"), needed), tokens)
+    levels = (level.select("tokens", "key") for level in _levels(baskets, tokens, needed))
+    proposed = stage(reduce(DataFrame.union, levels, itemsets).distinct())
+
+    rules = _counted(_matches(baskets, proposed), "tokens", "key")
+    rules = rules.select("tokens", "key", "support", (F.col("support") / F.col("urls")).alias("confidence"))
     return stage(rules.where((F.col("support") >= needed) & (F.col("confidence") >= min_confidence)))
 
 
@@ -108,14 +108,56 @@ def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _URL_PARTS, group)
 
 
-def _transactions(baskets: DataFrame, tokens: DataFrame, basket_size: int) -> DataFrame:
-    """The ``items`` of each unwanted URL."""
-    basket_id = F.sha2(F.array_join("basket", " "), 256).alias("basket_id")
-    members = baskets.where("unwanted > 0").withColumn("basket_id", basket_id)
-    members = members.select("basket_id", "unwanted", F.explode("basket").alias("token")).join(tokens, "token")
-    telling = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)["token"]
-    items = members.groupBy("basket_id", "unwanted").agg(F.slice(telling, 1, basket_size).alias("items"))
-    return _repeated(items, F.col("unwanted")).select("items")
+def _counted(baskets: DataFrame, *keys: str) -> DataFrame:
+    return baskets.groupBy(*keys).agg(F.sum("urls").alias("urls"), F.sum("unwanted").alias("support"))
+
+
+def _frequent_parts(baskets: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The baskets with only their frequent tokens. Those that become equal are added up."""
+    members = baskets.withColumn("basket_id", F.sha2(F.array_join("basket", " "), 256))
+    members = members.withColumn("token", F.explode("basket")).join(tokens.select("token"), "token")
+    parts = members.groupBy("basket_id", "urls", "unwanted").agg(F.sort_array(F.collect_list("token")).alias("basket"))
+    return _counted(parts, "basket").withColumnRenamed("support", "unwanted")
+
+
+def _frequent_itemsets(baskets: DataFrame, needed: float) -> DataFrame:
+    """All combinations of ``tokens`` that so many unwanted URLs of these baskets hold."""
+    items = baskets.where("unwanted > 0").withColumnRenamed("basket", "items")
+    transactions = stage(_repeated(items, F.col("unwanted")).select("items"))
+    share = min(1.0, (needed - 0.5) / max(transactions.count(), 1))
+    growth = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets))
+    return growth.fit(transactions).freqItemsets.select(F.sort_array("items").alias("tokens"))
+
+
+def _levels(baskets: DataFrame, tokens: DataFrame, needed: float) -> Iterator[DataFrame]:
+    """The combinations in long unwanted URLs that are frequent over all baskets, one size after the other.
+
+    A token is idle if the combination fits the same wanted URLs without it. It is then idle in every
+    larger combination too, so only those without an idle token are kept and extended.
+    """
+    baskets = baskets.withColumn("proposes", F.expr("long AND unwanted > 0"))
+    seeds = baskets.where("proposes").select(F.explode("basket").alias("token")).distinct().join(tokens, "token")
+    level = stage(seeds.selectExpr("array(token) AS tokens", "urls - support AS wanted", "token AS key"))
+
+    later = F.filter("basket", lambda token: token > F.element_at("tokens", -1))
+    subsets = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+    totals = [F.expr("sum(urls - unwanted) AS wanted"), F.expr("sum(unwanted) AS support")]
+    while not level.isEmpty():
+        yield level
+        stems = level.where("wanted > 0")
+        grown = _matches(baskets, stems.drop("wanted")).withColumn("token", F.explode(later))
+        grown = grown.groupBy(F.array_append("tokens", F.col("token")).alias("tokens"))
+        grown = grown.agg(*totals, F.bool_or("proposes").alias("proposed"))
+        grown = grown.where(F.col("proposed") & (F.col("support") >= needed)).withColumn("subset", F.explode(subsets))
+        narrower = grown.join(stems.selectExpr("tokens AS subset", "wanted AS wanted_before"), "subset")
+        narrower = narrower.where("wanted < wanted_before").groupBy("tokens", "wanted").count()
+        level = stage(_keyed(narrower.where(F.col("count") == F.size("tokens")).drop("count"), tokens))
+
+
+def _keyed(itemsets: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Each combination with its rarest token as ``key``."""
+    members = itemsets.withColumn("token", F.explode("tokens")).join(tokens, "token")
+    return members.groupBy(*itemsets.columns).agg(F.min(F.struct("urls", "token"))["token"].alias("key"))
 
 
 def _repeated(rows: DataFrame, times: Column, per_task: int = 2**16) -> DataFrame:

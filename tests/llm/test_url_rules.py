@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pyarrow as pa
@@ -73,4 +74,47 @@ def test_mined_rules_are_those_of_brute_force_and_block_new_urls(spark):
 
 def test_a_repeated_url_of_very_many_tokens_does_not_explode(spark):
     url = "http://spam.example/" + "/".join(f"word{number}" for number in range(200))
-    assert mine_rules(labelled(spark, [(url, True)] * 20), basket_size=6).count() == 2**6 - 1
+    tokens = ["host:spam", "host:example", *(f"path:word{number}" for number in range(200))]
+    mined = mine_rules(labelled(spark, [(url, True)] * 20), basket_size=6)
+    assert tuples(mined, "tokens", "support", "confidence") == in_order(([token], 20, 1.0) for token in tokens)
+
+
+def test_a_weak_token_makes_a_rule_with_a_long_template(spark):
+    # The sites are made up for the test.
+    site = "http://site/" + "/".join(f"part{number}" for number in range(40))
+    rows = [(f"{site}/video", True)] * 10 + [(site, True)] * 20 + [(site, False)] * 20
+    rows += [(f"http://other/video/part{number}", False) for number in range(40)]
+    pages = [*enumerate([f"{site}/video", "http://site/video", site, "http://other/video"])]
+    verdicts = judged(spark, pages, [], mine_rules(labelled(spark, rows)))
+    assert tuples(verdicts, "page_id", "verdict", "mined_rule", "confidence") == [
+        (0, "block", "host:site path:video", 1.0),
+        (1, "block", "host:site path:video", 1.0),
+        (2, "allow", None, None),
+        (3, "allow", None, None),
+    ]
+
+
+@pytest.mark.parametrize("options", [{}, {"basket_size": 0}])
+def test_long_and_short_urls_get_the_rule_that_brute_force_picks(spark, options):
+    def subsets(basket):
+        tokens = [f"host:{word}" for word in sorted(basket)]
+        return (subset for size in range(len(tokens)) for subset in combinations(tokens, size + 1))
+
+    chance = random.Random(2)
+    baskets = [chance.sample("abcdefghijklmno", chance.choice([3, 5, 7, 13, 14])) for _ in range(120)]
+    history = [(basket, {*"abc"} <= {*basket} and chance.random() < 0.7 or chance.random() < 0.3) for basket in baskets]
+    rows = [(f"http://{'-'.join(basket)}/", unwanted) for basket, unwanted in history]
+    urls = Counter(subset for basket, _ in history[:80] for subset in subsets(basket))
+    support = Counter(subset for basket, unwanted in history[:80] if unwanted for subset in subsets(basket))
+    rules = {rule: count / urls[rule] for rule, count in support.items() if count >= 5 and count / urls[rule] >= 0.9}
+
+    mined = mine_rules(labelled(spark, rows[:80]), **options)
+    for tokens, count, confidence in tuples(mined, "tokens", "support", "confidence"):
+        assert (count, confidence) == (support[tuple(tokens)], rules[tuple(tokens)])
+
+    expected = []
+    for page, basket in enumerate(baskets):
+        best = min(rules.keys() & subsets(basket), key=lambda rule: (-rules[rule], len(rule), rule), default=None)
+        expected.append((page, best and " ".join(best), rules.get(best)))
+    verdicts = judged(spark, [*enumerate(url for url, _ in rows)], [], mined)
+    assert tuples(verdicts, "page_id", "mined_rule", "confidence") == in_order(expected)
