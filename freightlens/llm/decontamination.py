@@ -1,8 +1,8 @@
 """Finding benchmark items in a corpus, verbatim or reworded, by latent semantic retrieval.
 
 Every passage of every document is compared with the items by its cosine in a latent space. Around each
-close passage, the item is aligned with the document by their longest common subsequence, and its answer is
-looked for. The texts are read once, and never shuffled.
+close passage, the item is aligned with the document by their longest common subsequence, and its answer and
+long verbatim excerpts are looked for. The texts are read once, and never shuffled.
 """
 
 from collections.abc import Iterator
@@ -16,7 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightlens.llm.arrays import offsets_of, owners_of, ranges
+from freightlens.llm.arrays import offsets_of, owners_of, ranges, runs
 from freightlens.llm.frames import broadcast_if_small, join_on, whole_text
 from freightlens.llm.latent_space import Passages, fit_space, inverse_frequencies, term_slices, terms_of, unpacked
 from freightlens.schemas import ddl
@@ -39,6 +39,8 @@ class Retrieval:
 
     A document leaks an item if they overlap by ``min_overlap``, or by ``min_overlap_with_answer`` and the
     answer stands nearby. The last ``closing_words`` of an item stand in for an answer that is not given.
+    However long the item, ``min_run_words`` of it in an unbroken run are a leak too. The run must first be
+    retrieved, so it should not be much shorter than a passage.
     The benchmark is searched in blocks of about ``block_words``, which bounds what a task holds.
     """
 
@@ -49,6 +51,7 @@ class Retrieval:
     min_overlap_with_answer: float = 0.5
     closing_words: int = 5
     block_words: int = 2**17
+    min_run_words: int = 32
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, retrieval: Retrieval | None = None) -> DataFrame:
@@ -56,7 +59,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, retrieval: Retrieval
 
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``. Case and punctuation do not count. The
     overlap is the share of the item in a common subsequence, by words or by their IDF, whichever is less;
-    so common words alone never make a leak. Of equally good places in a document, the first is reported.
+    so scattered common words never make a leak. A long verbatim excerpt is a leak at any overlap. Of equally
+    good places in a document, the first is reported.
 
     Null and empty texts leak nothing, and items without words or id are never found; nor is anything if a
     table is empty. Repeated rows count once. ``text_hash`` tells apart rows that share or lack a ``doc_id``.
@@ -171,14 +175,26 @@ class _Items:
         owners, members = owners_of(self._lengths[items]), ranges(self._bounds[items], self._lengths[items])
         present = texts.hold(self._terms[members], starts[owners], ends[owners])
         surplus = np.bincount(owners, self._weights[members] * (present - rules.min_overlap_with_answer + 1e-6))
-        for hit in np.flatnonzero(surplus >= 0):
+        # Likewise, a run needs so many consecutive words of the item to be present.
+        firsts, lengths = runs(owners, present)
+        may_run = np.zeros(len(items), bool)
+        may_run[owners[firsts[present[firsts] & (lengths >= rules.min_run_words)]]] = True
+        for hit in np.flatnonzero((surplus >= 0) | may_run):
             item, nearby = items[hit], texts.terms[starts[hit] : ends[hit]]
             own = slice(self._bounds[item], self._bounds[item + 1])
             overlap = subsequence_share(self._terms[own], self._weights[own], nearby)
             answered = _holds(nearby, self._answers[item])
-            if overlap >= (rules.min_overlap_with_answer if answered else rules.min_overlap):
+            overlaps = overlap >= (rules.min_overlap_with_answer if answered else rules.min_overlap)
+            if overlaps or (may_run[hit] and _share_a_run(self._terms[own], nearby, rules.min_run_words)):
                 yield hit, self._ids[item], (overlap, answered)
 
 
+def _share_a_run(item: np.ndarray, text: np.ndarray, words: int) -> bool:
+    def windows(terms: np.ndarray) -> Iterator[bytes]:
+        return (terms[start : start + words].tobytes() for start in range(len(terms) - words + 1))
+
+    return not set(windows(item)).isdisjoint(windows(text))
+
+
 def _holds(text: np.ndarray, phrase: np.ndarray) -> bool:
     return len(text) >= len(phrase) and bool((sliding_window_view(text, len(phrase)) == phrase).all(axis=1).any())

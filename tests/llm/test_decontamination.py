@@ -41,6 +41,20 @@ def test_a_loose_paraphrase_counts_only_beside_its_answer(spark):
     assert tuples(find_leaks(documents(spark, rows), item), "doc_id", "answer_found") == [(1, True)]
 
 
+def test_a_long_verbatim_excerpt_is_a_leak_however_long_the_item(spark):
+    def excerpt(item, start, words):
+        return " ".join(ITEMS[item][1].split()[start : start + words])
+
+    copied = [(44, 0, 40), (200, 0, 270), *((200, start, 32) for start in range(0, 369, 4))]
+    copied += [(item, 3, 32) for item, text in ITEMS if len(text.split()) >= 50]
+    clean = [f"before {excerpt(200, 100, 31)} after", f"{excerpt(200, 100, 20)} other {excerpt(200, 120, 20)}"]
+    clean += [" ".join(reversed(excerpt(200, 0, 100).split())), *(prose(f"clean {seed}") for seed in range(300))]
+    texts = [*(excerpt(*place) for place in copied), *clean]
+    corpus = documents(spark, ((doc_id, buried(text, doc_id)) for doc_id, text in enumerate(texts)))
+    leaks = find_leaks(corpus, benchmark(spark, ITEMS))
+    assert tuples(leaks, "doc_id", "item_id") == in_order(enumerate(item for item, _, _ in copied))
+
+
 def test_odd_rows_are_judged_one_by_one(spark):
     leak = ITEMS[0][1]
     clean = [(1, None), (2, ""), (3, "..."), (4, prose(4)), (None, prose(5)), (5, prose(6)), (5, prose(6))]
