@@ -9,7 +9,8 @@
 4. Probes meet postings in one join. Only pairs of different families are verified, on their whole sets,
    and one link between two families is enough.
 
-No candidate is ever capped, so the components are those of the full graph of links.
+No candidate is ever capped, so the components are those of the full graph of links. ``count_links``
+takes the same steps, but verifies every pair within a family and between families that meet.
 """
 
 from collections.abc import Callable, Iterator
@@ -74,13 +75,9 @@ def similar_groups(
     with nothing and has a null component. Other columns are ignored. The last two settings only shape the
     work: the postings that make a signature crowded, and the part of a family that is verified at once.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word.")
-    threshold = Fraction(threshold).limit_denominator(10_000)
+    threshold = _checked_threshold(threshold, shingle_words)
     texts = tagged_texts(documents)
-    copies = text_copies(texts)
-    counts = _shingle_counts(texts, shingle_words, bucket_count(copies, _TEXT_BYTES_PER_BUCKET))
-    rows = stage(copies.join(stage(counts), "tag"))
+    rows = _measured_rows(texts, shingle_words)
 
     contenders = rows.where("doc_id = first_id AND n_shingles > 0").where(_shares_at_least(threshold))
     contenders = stage(contenders.select("doc_id", "tag", "n_shingles", "n_own").distinct())
@@ -96,6 +93,39 @@ def similar_groups(
     return nodes.join(components, "node", "left").select("doc_id", "n_shingles", component_id)
 
 
+def count_links(
+    documents: DataFrame,
+    shingle_words: int = 5,
+    threshold: Fraction = Fraction(3, 4),
+    crowd_size: int = 4,
+    cell_shingles: int = 2**17,
+) -> DataFrame:
+    """``doc_id`` and ``n_links`` for each row: the number of other rows it links with, exact copies included.
+
+    Links and settings are those of ``similar_groups``, so a row without an id or without words has none.
+    Repeated rows count each time. Distinct texts are compared once and weighted by their copies, but the
+    work grows with the square of a group of different near copies. It is spread over pairs of cells.
+    """
+    threshold = _checked_threshold(threshold, shingle_words)
+    texts, text = tagged_texts(documents), ["first_id", "tag"]
+    rows = _measured_rows(texts, shingle_words).withColumn("linkable", F.expr("doc_id IS NOT NULL AND n_shingles > 0"))
+    # An id may stand for several texts, so each distinct text is given a number of its own.
+    nodes = rows.where("linkable").groupBy(*text, "n_shingles", "n_own").agg(F.count("*").alias("copies"))
+    nodes = stage(nodes.withColumn("node", F.monotonically_increasing_id()))
+
+    contenders = broadcast_if_small(nodes.where(_shares_at_least(threshold)).withColumnRenamed("first_id", "doc_id"))
+    numbered = texts.join(contenders, ["doc_id", "tag"]).withColumn("doc_id", F.col("node"))
+    sets = _shingle_sets(numbered.dropDuplicates(["doc_id"]), shingle_words)
+    sets = stage(sets.join(contenders.selectExpr("node AS doc_id", "copies"), "doc_id"))
+    _, placed, candidates = _families_and_candidates(sets, threshold, crowd_size, cell_shingles)
+    within = placed.where("NOT alone").selectExpr("family", "part", "family AS other").distinct()
+    bundles = _cell_bundles(placed, candidates.union(within), F.struct("doc_id", "copies", "shingles"))
+    near = _tallied(bundles, threshold).groupBy("node").agg(F.sum("near").alias("near"))
+
+    links = nodes.join(near, "node", "left").selectExpr(*text, "copies - 1 + coalesce(near, 0) AS n_links")
+    return rows.join(stage(links), text, "left").selectExpr("doc_id", "IF(linkable, n_links, 0) AS n_links")
+
+
 def one_per_group(documents: DataFrame, groups: DataFrame) -> DataFrame:
     """The documents, with all their columns, that have the least id of their group or no id at all.
 
@@ -113,6 +143,19 @@ def one_per_group(documents: DataFrame, groups: DataFrame) -> DataFrame:
     return kept.select(*(f"`{name}`" for name in documents.columns))
 
 
+def _checked_threshold(threshold: Fraction, shingle_words: int) -> Fraction:
+    if not 0 < threshold <= 1 or shingle_words < 1:
+        raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word.")
+    return Fraction(threshold).limit_denominator(10_000)
+
+
+def _measured_rows(texts: DataFrame, width: int) -> DataFrame:
+    """Each row's first copy and shingle counts, without its text."""
+    copies = text_copies(texts)
+    counts = _shingle_counts(texts, width, bucket_count(copies, _TEXT_BYTES_PER_BUCKET))
+    return stage(copies.join(stage(counts), "tag"))
+
+
 def _shares_at_least(share: Fraction) -> Column:
     """Whether other texts hold at least this share of a text's shingles."""
     return (F.col("n_shingles") - F.col("n_own")) * share.denominator >= F.col("n_shingles") * share.numerator
@@ -175,13 +218,21 @@ def _shingle_sets(contenders: DataFrame, width: int) -> DataFrame:
 
 def _links(sets: DataFrame, threshold: Fraction, crowd_size: int, cell_shingles: int) -> DataFrame:
     """Pairs of ids that connect the same documents as all links together do."""
+    families, placed, candidates = _families_and_candidates(sets, threshold, crowd_size, cell_shingles)
+    return families.union(_verified(_cell_bundles(placed, candidates), threshold))
+
+
+def _families_and_candidates(
+    sets: DataFrame, threshold: Fraction, crowd_size: int, cell_shingles: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The families, the sets in their cells, and each cell with the other families that it may link with."""
     partitioning = Partitioning(threshold)
     # Only the smaller of two similar sets needs to be indexed, and it has this much in common with the other.
     sets = sets.withColumn("indexed", _shares_at_least(2 * threshold / (1 + threshold)))
     crowds = stage(_crowds(sets.where("indexed"), partitioning).where(F.col("count") >= crowd_size))
     families = stage(connected_components(_verified(_followers(sets, partitioning, crowds), threshold)))
     placed = _in_cells(sets, families, cell_shingles)
-    return families.union(_verified(_cell_bundles(placed, _candidates(placed, partitioning, crowds)), threshold))
+    return families, placed, _candidates(placed, partitioning, crowds)
 
 
 def _set_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Sets]]:
@@ -263,13 +314,13 @@ def _candidates(placed: DataFrame, partitioning: Partitioning, crowds: DataFrame
     return probes.join(postings, "signature").where("family <> other").select("family", "part", "other").distinct()
 
 
-def _cell_bundles(placed: DataFrame, candidates: DataFrame) -> DataFrame:
+def _cell_bundles(placed: DataFrame, candidates: DataFrame, member: str | Column = "shingles") -> DataFrame:
     """The candidates as cells with their smaller ``partners``, in bundles that weigh about as much as the cell.
 
     A cell is repeated once per bundle, not per partner, so a task unpacks about twice what was shuffled to it.
     """
     cell = F.struct("weight", "family", "part").alias("cell")
-    contents = [F.sum("n_shingles").alias("weight"), F.collect_list("shingles").alias("sets")]
+    contents = [F.sum("n_shingles").alias("weight"), F.collect_list(member).alias("sets")]
     cells = stage(placed.groupBy("family", "part").agg(*contents).select("family", "part", cell, "sets"))
     pairs = candidates.join(cells.drop("sets"), ["family", "part"])
     pairs = pairs.join(cells.selectExpr("family AS other", "cell AS other_cell"), "other")
@@ -297,7 +348,37 @@ def _verified(bundles: DataFrame, threshold: Fraction) -> DataFrame:
     return bundles.select("b", "b_sets", "partners").mapInArrow(verify, "a long, b long")
 
 
+def _tallied(bundles: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each ``node`` of two cells that meet, the copies of the other texts that are ``near`` it there."""
+
+    def unpacked(cell: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, Sets]:
+        nodes, copies, shingles = cell.values.flatten()
+        return nodes.to_numpy(), copies.to_numpy(), Sets.of(shingles)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for partners, b_sets in zip(batch["partners"], batch["b_sets"], strict=True):
+                b_nodes, b_copies, many = unpacked(b_sets)
+                nodes, near, b_near = [], [], np.zeros(len(b_nodes), np.int64)
+                for a_nodes, a_copies, few in (unpacked(partner["a_sets"]) for partner in partners.values):
+                    # A cell that meets itself holds each pair twice, and each text with itself.
+                    apart = a_nodes[0] not in b_nodes
+                    for node, copies, similar in zip(a_nodes, a_copies, _similar(few, many, threshold), strict=True):
+                        linked = similar & (apart | (b_nodes > node))
+                        b_near[linked] += copies
+                        nodes.append(node)
+                        near.append(b_copies[linked].sum())
+                yield pa.record_batch({"node": np.append(b_nodes, nodes), "near": np.append(b_near, near)})
+
+    return bundles.select("b_sets", "partners").mapInArrow(tally, "node long, near long")
+
+
 def _any_similar(few: Sets, many: Sets, threshold: Fraction) -> bool:
+    return any(similar.any() for similar in _similar(few, many, threshold))
+
+
+def _similar(few: Sets, many: Sets, threshold: Fraction) -> Iterator[np.ndarray]:
+    """For each of the few sets in turn, which of the many are similar to it."""
     alike, whole = threshold.numerator, threshold.denominator
     universe = np.sort(few.tokens)
     places, owners = find_sorted(universe, many.tokens), owners_of(many.sizes)
@@ -308,6 +389,4 @@ def _any_similar(few: Sets, many: Sets, threshold: Fraction) -> bool:
         held = np.zeros(len(universe), bool)
         held[own_places] = True
         common = np.bincount(owners[held[places]], minlength=len(many.sizes))
-        if np.any(common * whole >= (len(own_places) + many.sizes - common) * alike):
-            return True
-    return False
+        yield common * whole >= (len(own_places) + many.sizes - common) * alike

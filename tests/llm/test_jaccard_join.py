@@ -5,17 +5,18 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from freightlens.llm.jaccard_join import _cell_bundles, one_per_group, similar_groups
+from freightlens.llm.jaccard_join import _cell_bundles, count_links, one_per_group, similar_groups
 from freightlens.llm.pigeonhole import Partitioning, Sets
 from tests.llm.corpus import WORDS, documents, edited, in_order, prose, tuples
 
 
-def by_brute_force(rows, width=5, threshold=Fraction(3, 4)):
-    def shingles(text):
-        words = (text or "").encode().lower().split()
-        return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
+def shingles(text, width=5):
+    words = (text or "").encode().lower().split()
+    return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
+
 
-    sets = [(doc_id, shingles(text)) for doc_id, text in rows]
+def by_brute_force(rows, width=5, threshold=Fraction(3, 4)):
+    sets = [(doc_id, shingles(text, width)) for doc_id, text in rows]
     group = {doc_id: doc_id for doc_id, _ in rows}
     for (a, left), (b, right) in combinations([row for row in sets if row[0] is not None and row[1]], 2):
         common = len(left & right)
@@ -64,6 +65,18 @@ def test_odd_rows_get_the_groups_of_brute_force(spark, options):
     assert tuples(similar_groups(documents(spark, odd_rows()), **options)) == by_brute_force(odd_rows())
 
 
+@pytest.mark.parametrize("options", [{"cell_shingles": 1_500}, {"crowd_size": 10**6}])
+def test_odd_rows_and_their_copies_get_the_link_counts_of_brute_force(spark, options):
+    rows = [*odd_rows(), *odd_rows()[40:50], *enumerate((text for _, text in odd_rows()[::7]), 2_000)]
+    sets = [set() if doc_id is None else shingles(text) for doc_id, text in rows]
+    links = np.zeros(len(rows), int)
+    for (a, left), (b, right) in combinations(enumerate(sets), 2):
+        common = len(left & right)
+        links[[a, b]] += common > 0 and 4 * common >= 3 * (len(left) + len(right) - common)
+    expected = in_order(zip((doc_id for doc_id, _ in rows), links.tolist()))
+    assert tuples(count_links(documents(spark, rows), **options)) == expected
+
+
 def test_single_words_of_a_small_vocabulary_at_another_threshold(spark, as_if_large):
     rows = [(seed, " ".join(random.Random(seed).sample(WORDS[:40], 4 + seed % 9))) for seed in range(150)]
     groups = similar_groups(documents(spark, rows), shingle_words=1, threshold=0.5)
@@ -90,3 +103,4 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_text(spark, rows):
     assert tuples(similar_groups(documents(spark, rows))) == by_brute_force(rows)
+    assert tuples(count_links(documents(spark, rows))) == [(doc_id, 0) for doc_id, _ in rows]
