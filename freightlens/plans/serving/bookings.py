@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from freightlens.functions.columns import all_matches, any_of, first_match, named
 from freightlens.operators.keyed import first_per_key, rows_to_insert, upsert
 from freightlens.operators.ranking import top_rows
-from freightlens.plans.layers.clean import latest_records, read_clean
+from freightlens.plans.layers.clean import earliest_records, latest_records, read_clean
 from freightlens.schemas import SERVING_FIELDS
 from freightlens.session import cut_lineage
 from freightlens.sources.inputs import input_or_empty, read_input
@@ -25,51 +25,36 @@ RECENT_BOOKINGS = 5_000
 # The application shows these as numbers and expects 0 where they are unknown.
 _ZERO_IF_UNKNOWN = ("weight_kg", "capacity_utilization", "lead_time_days", "amendment_count")
 
-_ROW_KEY = ["booking_id", "ingest_ts", "record_id"]
-
 
 class BookingStore(Table):
-    """A table whose rows can be corrected without rewriting it.
+    """A table in which a booking is corrected by appending the row of an earlier record.
 
-    An append may list earlier rows that it retires, and readers leave those out. Once the retired rows
-    exceed ``max_retired_share`` of the table, it is rewritten without them, so the cost per row stays fixed.
+    Readers take the earliest record of each booking. Once the overtaken rows exceed ``max_overtaken_share``
+    of the table, it is rewritten without them.
     """
 
-    def __init__(self, warehouse: Warehouse, max_retired_share: float = 0.1):
+    def __init__(self, warehouse: Warehouse, max_overtaken_share: float = 0.1):
         super().__init__(warehouse.spark, warehouse.path("serving", STORE_TABLE))
-        self._max_retired_share = max_retired_share
+        self._max_overtaken_share = max_overtaken_share
 
     def read(self) -> DataFrame:
-        written, retired = self._written_and_retired()
-        return written if retired is None else written.join(retired, _ROW_KEY, "left_anti").select(written.columns)
-
-    def append(self, rows: DataFrame, step: Step | None = None, retiring: DataFrame | None = None) -> Self:
-        """Add rows, sorted by id so that lookups can skip files, and retire others in the same version."""
-        earlier = self.current().notes.get("retired", [])
-        corrects = retiring is not None and not retiring.isEmpty()
-
-        def write(folder: str) -> dict:
-            rows.sortWithinPartitions("booking_id").write.parquet(folder)
-            own = [f"{folder.rpartition('/')[2]}/_retired/rows"] if corrects else []
-            for name in own:
-                retiring.select(_ROW_KEY).write.parquet(f"{self.path}/{name}")
-            return {"schema": rows.schema.jsonValue(), "retired": earlier + own}
-
-        self.publish(write, keep_earlier=True, step=step)
-        if corrects:
-            written, retired = self._written_and_retired()
-            if retired.count() > self._max_retired_share * written.count():
-                self.compact()
-        return self
+        return earliest_records(self.read_written())
+
+    def read_written(self) -> DataFrame:
+        """All rows, overtaken ones included. That is enough to look up ids, and needs no shuffle."""
+        return super().read()
+
+    def append(self, rows: DataFrame, step: Step | None = None) -> Self:
+        """Add rows, sorted by id so that lookups can skip files."""
+        return super().append(rows.sortWithinPartitions("booking_id"), step)
 
     def compact(self) -> Self:
-        """Rewrite the table without its retired rows, with one range of ids to a file."""
+        """Rewrite the table without its overtaken rows, with one range of ids to a file."""
         return self.replace(self.read().orderBy("booking_id"))
 
-    def _written_and_retired(self) -> tuple[DataFrame, DataFrame | None]:
-        version = self._published()
-        folders = [f"{self.path}/{name}" for name in version.notes.get("retired", [])]
-        return self._read(version, slice(None)), self.spark.read.parquet(*folders) if folders else None
+    def compact_if_due(self) -> Self:
+        rows, bookings = self.read_written().groupBy("booking_id").count().agg(F.sum("count"), F.count("*")).first()
+        return self.compact() if bookings and rows - bookings > self._max_overtaken_share * rows else self
 
 
 def serving_rows(clean: DataFrame, *extra: str | Column) -> DataFrame:
@@ -109,7 +94,7 @@ def load_recent(clean: DataFrame, store: BookingStore, count: int = RECENT_BOOKI
     lacking = {name: value for name, value in _no_record().items() if name not in clean.columns}
     recent = most_recent(store_rows(clean.withColumns(lacking), "load"), count)
     incoming = cut_lineage(first_per_key(recent, ["booking_id"], ["place"]).drop("place"))
-    store.append(rows_to_insert(store.read(), incoming, ["booking_id"]))
+    store.append(rows_to_insert(store.read_written(), incoming, ["booking_id"]))
 
 
 def merge_latest(clean: DataFrame, store: BookingStore) -> None:

@@ -23,9 +23,11 @@ def insert_first_arrivals(arrivals: DataFrame, store: BookingStore, step: Step)
     """
     if store.includes(step):
         return
-    with staged(earliest_records(arrivals)) as offered, staged(_conflicts(store.read(), offered)) as conflicts:
+    with staged(earliest_records(arrivals)) as offered, staged(_conflicts(store.read_written(), offered)) as conflicts:
         accepted = offered.join(conflicts.where("NOT overtaken"), "booking_id", "left_anti")
-        store.append(accepted, step, retiring=conflicts.where("overtaken"))
+        store.append(accepted, step)
+        if not conflicts.where("overtaken").isEmpty():
+            store.compact_if_due()
 
 
 def _conflicts(stored: DataFrame, offered: DataFrame) -> DataFrame:

@@ -103,6 +103,18 @@ def test_earlier_records_correct_the_store_and_rewrite_it_only_once_they_are_man
     assert BookingStore(warehouse).read_last_write().count() == 30
 
 
+def test_a_correction_is_an_ordinary_row_and_the_earliest_record_wins(spark, warehouse, tmp_path):
+    add_input_file(tmp_path, "booking_store", [{"booking_id": f"seed-{number}"} for number in range(30)])
+    for day in (9, 5, 7):
+        change = {"booking_id": "BK", "ingest_ts": utc(2025, 3, day), "weight_kg": day}
+        add_input_file(tmp_path, "raw_bookings", records(change, first_id=day))
+        served = run_stream_booking_store(spark, str(tmp_path), warehouse.root)
+    assert column(served.where("inserted"), "weight_kg") == [5.0]
+    plain = warehouse.table("serving", "booking_store")
+    assert column(plain.read().where("NOT seeded"), "weight_kg", order_by="weight_kg") == [5.0, 9.0]
+    assert list(plain.current().notes) == ["schema"]
+
+
 def test_the_resend_check_reads_only_stored_digests(spark, odd_dir, warehouse):
     run_stream_drop_resends(spark, odd_dir, warehouse.root)
     stored = warehouse.table("silver", "booking_versions").read()
