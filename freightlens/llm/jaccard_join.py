@@ -35,17 +35,9 @@ from freightlens.llm.arrays import (
     to_lists,
 )
 from freightlens.llm.frames import MAX_HOT_KEYS, broadcast_if_small, most_frequent
+from freightlens.llm.own_hashes import count_own_hashes
 from freightlens.llm.pigeonhole import Partitioning, Sets
-from freightlens.llm.sightings import (
-    SIGHTINGS,
-    answers_by_tag,
-    bucket_count,
-    compare_sightings,
-    fingerprints,
-    sightings_of,
-    tagged_texts,
-    text_copies,
-)
+from freightlens.llm.sightings import bucket_count, tagged_texts, text_copies
 from freightlens.llm.words import spaced_words
 from freightlens.operators.components import connected_components
 from freightlens.operators.ranking import top_rows_per_group
@@ -152,7 +144,9 @@ def _checked_threshold(threshold: Fraction, shingle_words: int) -> Fraction:
 def _measured_rows(texts: DataFrame, width: int) -> DataFrame:
     """Each row's first copy and shingle counts, without its text."""
     copies = text_copies(texts)
-    counts = _shingle_counts(texts, width, bucket_count(copies, _TEXT_BYTES_PER_BUCKET))
+    later = broadcast_if_small(copies.where("doc_id > first_id").select("doc_id", "tag"))
+    originals = texts.join(later, ["doc_id", "tag"], "left_anti")
+    counts = _shingle_counts(originals, width, bucket_count(copies, _TEXT_BYTES_PER_BUCKET))
     return stage(copies.join(stage(counts), "tag"))
 
 
@@ -181,29 +175,8 @@ def _shingles(texts: pa.Array, width: int) -> Sets:
 
 def _shingle_counts(texts: DataFrame, width: int, buckets: int) -> DataFrame:
     """For each ``tag``: ``n_shingles``, and ``n_own``, a number of them that are certainly in no other text."""
-
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batch_slices(batches):
-            tags, distinct = np.unique(batch["tag"].to_numpy(), return_index=True)
-            sets = _shingles(batch["text"].take(distinct), width)
-            prints = fingerprints(sets.tokens.view(np.uint64), buckets)
-            seen, _ = sightings_of(prints, np.repeat(tags, sets.sizes))
-            sizes = {"bucket": pa.array(tags % buckets, pa.int32()), "tag": tags, "n_shingles": sets.sizes}
-            yield from pa.concat_tables([pa.table(seen), pa.table(sizes)], promote_options="default").to_batches()
-
-    def count_own(bucket: pa.Table) -> pa.Table:
-        sole_holders = pa.chunked_array(tags[~shared] for _, tags, shared in compare_sightings(bucket))
-        own = pa.table(sole_holders.value_counts().flatten(), ["tag", "n_own"])
-        both = pa.concat_tables([bucket.select(["tag", "n_shingles"]).drop_null(), own], promote_options="default")
-        return pa.table([column.fill_null(0) for column in both.columns], both.column_names)
-
-    def add_up(answers: pa.Table) -> pa.Table:
-        totals = answers.group_by("tag", use_threads=False).aggregate([("n_shingles", "max"), ("n_own", "sum")])
-        return totals.rename_columns({"n_shingles_max": "n_shingles", "n_own_sum": "n_own"})
-
-    reports = texts.select("tag", "text").mapInArrow(report, f"{SIGHTINGS}, tag long, n_shingles long")
-    schema = "tag long, n_shingles long, n_own long"
-    return answers_by_tag(reports, buckets, count_own, ["n_shingles", "n_own"], add_up, schema)
+    counts = count_own_hashes(texts, lambda batch: _shingles(batch, width), buckets)
+    return counts.groupBy("tag").agg(F.max("n_hashes").alias("n_shingles"), F.min("n_own").alias("n_own"))
 
 
 def _shingle_sets(contenders: DataFrame, width: int) -> DataFrame:

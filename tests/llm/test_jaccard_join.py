@@ -1,13 +1,23 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from freightlens.llm.jaccard_join import _cell_bundles, count_links, one_per_group, similar_groups
+from freightlens.llm.jaccard_join import (
+    _cell_bundles,
+    _measured_rows,
+    _shingle_counts,
+    count_links,
+    one_per_group,
+    similar_groups,
+)
 from freightlens.llm.pigeonhole import Partitioning, Sets
+from freightlens.llm.sightings import tagged_texts
 from tests.llm.corpus import WORDS, documents, edited, in_order, prose, tuples
+from tests.support import shuffled_bytes
 
 
 def shingles(text, width=5):
@@ -83,6 +93,22 @@ def test_single_words_of_a_small_vocabulary_at_another_threshold(spark, as_if_la
     assert tuples(groups) == by_brute_force(rows, 1, Fraction(1, 2))
 
 
+def test_a_shingle_costs_few_shuffled_bytes_even_with_many_buckets(spark):
+    texts = tagged_texts(documents(spark, [(seed, prose(seed, 54)) for seed in range(5_000)], 1)).localCheckpoint()
+    assert 0 < shuffled_bytes(spark, _shingle_counts(texts, 5, buckets=96).collect) < 7.5 * 50 * 5_000
+
+
+def test_own_shingles_are_counted_across_batches_with_copies_as_one_text(spark):
+    # Among so many one-word texts that their batch settles, the longer ones lie hundreds of places apart.
+    texts = [" " * count + "word" for count in range(3_000)]
+    texts += [prose(1), edited(prose(1), 1, 3), *(prose(seed, 8) for seed in range(2, 20))]
+    holders = Counter(shingle for text in texts for shingle in shingles(text))
+    rows = list(enumerate(texts + texts[-10:] * 3))
+    expected = [(n, len(shingles(text)), sum(holders[each] == 1 for each in shingles(text))) for n, text in rows]
+    measured = _measured_rows(tagged_texts(documents(spark, rows)), 5)
+    assert tuples(measured, "doc_id", "n_shingles", "n_own") == in_order(expected)
+
+
 def test_a_big_cell_is_not_repeated_for_each_small_partner(spark):
     size = "IF(id = 0, 1000, 10)"
     columns = ["id AS family", "0L AS part", f"{size} AS n_shingles", f"sequence(1L, {size}) AS shingles"]

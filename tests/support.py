@@ -183,6 +183,19 @@ def channel_baseline_auc(train, test):
     return pairwise_auc(test.channel.map(rates).fillna(train.needs_correction.mean()), test.needs_correction)
 
 
+def shuffled_bytes(spark, action):
+    """How many bytes the action writes to shuffles."""
+
+    def so_far():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
 def final_plan(frame):
     """The physical plan as it was run, after adaptive changes."""
     frame.collect()
