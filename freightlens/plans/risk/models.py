@@ -11,6 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
+from freightlens.operators.boosting import fit_in_blocks
 from freightlens.plans.risk.encoding import Encoding, adding
 from freightlens.plans.risk.features import LABEL, SEED, balancing_weight
 from freightlens.plans.risk.metrics import is_flagged
@@ -96,7 +97,7 @@ def fit_boosted(
         seed=SEED,
     )
     prepare = encoding.for_trees()
-    model = learner.fit(_examples(train, prepare, encoding.rows))
+    model = fit_in_blocks(learner, _examples(train, prepare, encoding.rows))
     return Fitted(PipelineModel([*prepare.stages, model]), parameters)
 
 
