@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.functions import measures as m
+from freightlens.functions.columns import any_of
 from freightlens.functions.times import parse_utc
 from freightlens.operators.aggregate import summarise
+from freightlens.operators.packing import repartition_packed
 from freightlens.operators.ranking import running_totals, top_rows
 from freightlens.plans.layers.clean import typed
 from freightlens.schemas import BOOKING_FIELDS, ddl
@@ -23,6 +25,8 @@ PREVIEW_ROWS = 200
 
 _ORDER = ("sort_second", "record_id")
 _AFTER_ALL_TIMES = 2**63 - 1
+# Rows are first counted by periods of 2**16 seconds, which is about 18 hours.
+_PERIOD_BITS = 16
 
 # Standard CSV: quotes are doubled, empty text is written as "" and null as nothing.
 _CSV_DIALECT = {
@@ -37,8 +41,8 @@ _CSV_DIALECT = {
 def write_shards(raw: DataFrame, folder: str, shards: int = SHARDS) -> None:
     """Write consecutive shards whose sizes differ by at most one, as ``shard=<n>`` folders of ordered files.
 
-    The exact cuts are found on the two sort columns alone. Whole rows are then shuffled just once,
-    into as many tasks as the cluster uses, so the number of shards does not limit parallelism.
+    The exact cuts are found on the two sort columns alone. Whole rows are then shuffled just once, packed by
+    column, into at least one task for each core, so the number of shards does not limit parallelism.
     """
     keyed = _with_sort_second(raw)
     second, record_id = map(F.col, _ORDER)
@@ -47,7 +51,7 @@ def write_shards(raw: DataFrame, folder: str, shards: int = SHARDS) -> None:
         for start in _shard_starts(keyed.select(*_ORDER), shards)
     ]
     (
-        keyed.repartitionByRange(*_ORDER)
+        repartition_packed(keyed.select(*BOOKING_FIELDS, *_ORDER), *_ORDER)
         .withColumn("shard", sum(cuts_passed, F.lit(0)))
         .sortWithinPartitions("shard", *_ORDER)
         .select(*BOOKING_FIELDS, "shard")
@@ -57,12 +61,21 @@ def write_shards(raw: DataFrame, folder: str, shards: int = SHARDS) -> None:
 
 
 def _shard_starts(keys: DataFrame, shards: int) -> list[Row]:
-    """The sort key of the first row of each shard after the first. The first shards take the odd rows."""
-    numbered = running_totals(keys.withColumn("rows", F.lit(1)), [], _ORDER, ["rows"])
-    earlier, total = F.col("rows_so_far") - 1, F.col("rows_in_all")
+    """The sort key of the first row of each shard after the first. The first shards take the odd rows.
+
+    Only the keys of the periods in which a shard starts are shuffled and numbered.
+    """
+    keys = keys.withColumns({"period": F.shiftright("sort_second", _PERIOD_BITS), "rows": F.lit(1)})
+    periods = running_totals(summarise(keys, ["period"], rows=F.count("*")), [], ["period"], ["rows"])
+    total, earlier = F.col("rows_in_all"), F.col("rows_so_far") - F.col("rows")
     size, odd_rows = F.floor(total / shards), total % shards
-    before_shard = [shard * size + F.least(F.lit(shard), odd_rows) for shard in range(1, shards)]
-    return numbered.where(earlier.isin(before_shard)).select(*_ORDER).collect()
+    places = F.array(*(shard * size + F.least(F.lit(shard), odd_rows) - earlier + 1 for shard in range(1, shards)))
+    cuts = periods.withColumn("place", F.explode(places)).where("place BETWEEN 1 AND rows").collect()
+    if not cuts:
+        return []
+    nearby = keys.where(F.col("period").isin([cut.period for cut in cuts]))
+    is_start = any_of((F.col("period") == cut.period) & (F.col("rows_so_far") == cut.place) for cut in cuts)
+    return running_totals(nearby, ["period"], _ORDER, ["rows"]).where(is_start).select(*_ORDER).collect()
 
 
 def _with_sort_second(raw: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from freightlens.plans.intake.duplicates import suspected_duplicate_groups
 from freightlens.plans.intake.exports import read_shards, run_export_csv_preview, run_export_landing_shards
 from freightlens.schemas import BOOKING_FIELDS
+from freightlens.sources.inputs import read_input
 from tests.odd_tables import DEFECT_TEXTS
 from tests.support import (
     add_input_file,
@@ -19,6 +20,7 @@ from tests.support import (
     dicts,
     read_rows,
     records,
+    shuffled_bytes,
     sql_rows,
     utc,
 )
@@ -36,6 +38,14 @@ def test_shards_hold_every_value_in_time_order(spark, odd_dir, warehouse, as_if_
     assert_same_rows(dicts(read_shards(spark, folder).drop("shard")), expected)
 
 
+def test_an_export_shuffles_under_half_of_what_its_rows_would_take(spark, tmp_path):
+    times = (utc(2025, 1, 1) + datetime.timedelta(hours=number * 7 % 9_000) for number in range(20_000))
+    add_input_file(tmp_path, "raw_bookings", records(*({"booking_ts": f"{time:%F %T}"} for time in times)))
+    as_rows = read_input(spark, str(tmp_path), "raw_bookings").repartition(8).write.format("noop").mode("append")
+    exported = shuffled_bytes(spark, lambda: run_export_landing_shards(spark, str(tmp_path)))
+    assert 0 < exported < shuffled_bytes(spark, as_rows.save) / 2
+
+
 @pytest.mark.parametrize("sizes", [[1, 1, 1], [3, 3, 3, 2, 2, 2, 2, 2]])
 def test_the_first_shards_take_the_odd_rows_even_if_all_times_tie(spark, tmp_path, sizes):
     add_input_file(tmp_path, "raw_bookings", records(*[{}] * sum(sizes)))
