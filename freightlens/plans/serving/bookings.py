@@ -14,7 +14,7 @@ from freightlens.operators.keyed import first_per_key, rows_to_insert, upsert
 from freightlens.operators.ranking import top_rows
 from freightlens.plans.layers.clean import earliest_records, latest_records, read_clean
 from freightlens.schemas import SERVING_FIELDS
-from freightlens.session import cut_lineage
+from freightlens.session import cut_lineage, stage
 from freightlens.sources.inputs import input_or_empty, read_input
 from freightlens.sources.tables import Step, Table
 from freightlens.sources.warehouse import Warehouse
@@ -38,7 +38,13 @@ class BookingStore(Table):
         self._max_overtaken_share = max_overtaken_share
 
     def read(self) -> DataFrame:
-        return earliest_records(self.read_written())
+        """One row per booking. Hashes of the ids show which have several rows, and only those rows are sorted."""
+        written, id_hash = self.read_written(), F.xxhash64("booking_id")
+        repeated = stage(written.groupBy(id_hash.alias("id_hash")).count().where("count > 1").select("id_hash"))
+        if repeated.isEmpty():
+            return written
+        single, several = (written.join(repeated, id_hash == F.col("id_hash"), how) for how in ("anti", "semi"))
+        return single.unionByName(earliest_records(several))
 
     def read_written(self) -> DataFrame:
         """All rows, overtaken ones included. That is enough to look up ids, and needs no shuffle."""

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.plans.layers.clean import conform, earliest_records
+from freightlens.operators.keyed import first_per_key
+from freightlens.plans.layers.clean import conform
 from freightlens.plans.serving.bookings import STORE_TABLE, BookingStore, open_store, store_rows, with_inserted_flag
 from freightlens.session import staged
 from freightlens.sources.inputs import stream_input
@@ -23,25 +24,27 @@ def insert_first_arrivals(arrivals: DataFrame, store: BookingStore, step: Step)
     """
     if store.includes(step):
         return
-    with staged(earliest_records(arrivals)) as offered, staged(_conflicts(store.read_written(), offered)) as conflicts:
-        accepted = offered.join(conflicts.where("NOT overtaken"), "booking_id", "left_anti")
-        store.append(accepted, step)
-        if not conflicts.where("overtaken").isEmpty():
+    with staged(arrivals) as offered, staged(_rivals(store.read_written(), offered)) as rivals:
+        # One shuffle settles both the copies within the batch and its conflicts with the store.
+        both = offered.withColumn("is_new", F.lit(True)).unionByName(rivals, allowMissingColumns=True)
+        winners = first_per_key(both, ["booking_id"], [F.col("written_by") == _JOB, "ingest_ts", "record_id", "is_new"])
+        store.append(winners.where("is_new").drop("is_new"), step)
+        streamed = rivals.where(F.col("written_by") == _JOB)
+        if not (streamed.isEmpty() or streamed.join(store.read_last_write(), "booking_id", "left_semi").isEmpty()):
             store.compact_if_due()
 
 
-def _conflicts(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """The stored rows of the offered ids.
+def _rivals(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """Stored rows, among them all those of the offered ids.
 
-    Only key columns are read, from the files that the batch's ids can lie in. A small batch is broadcast, so
-    that the store is not shuffled.
+    Only key columns are read, from the files that the batch's ids can lie in. If they outnumber the batch, they
+    are narrowed to its ids. A small batch is broadcast for that, so that the store is not shuffled.
     """
-    lowest, highest = offered.agg(F.min("booking_id"), F.max("booking_id")).first()
+    lowest, highest, rows = offered.agg(F.min("booking_id"), F.max("booking_id"), F.count("*")).first()
     nearby = stored.where(F.col("booking_id").between(lowest, highest))
-    arrival = F.struct("ingest_ts", "record_id")
-    overtaken = (F.col("written_by") == _JOB) & (F.col("offered_arrival") < arrival)
-    held = nearby.join(offered.select("booking_id", arrival.alias("offered_arrival")), "booking_id")
-    return held.select("booking_id", "ingest_ts", "record_id", overtaken.alias("overtaken"))
+    if nearby.count() > rows:
+        nearby = nearby.join(offered.select("booking_id"), "booking_id", "left_semi")
+    return nearby.select("booking_id", "written_by", "ingest_ts", "record_id", F.lit(False).alias("is_new"))
 
 
 def run_stream_booking_store(

@@ -115,6 +115,15 @@ def test_a_correction_is_an_ordinary_row_and_the_earliest_record_wins(spark, war
     assert list(plain.current().notes) == ["schema"]
 
 
+def test_a_store_without_corrections_is_served_without_sorting_its_rows(spark, warehouse, tmp_path, as_if_large):
+    add_input_file(tmp_path, "booking_store", [{"booking_id": "BK-2"}])
+    add_input_file(tmp_path, "raw_bookings", records({}, {}, {}, {"booking_id": "BK-1"}))
+    served = run_stream_booking_store(spark, str(tmp_path), warehouse.root)
+    plan = final_plan(served)
+    assert "Exchange" not in plan and "Sort" not in plan
+    assert column(served, "inserted", order_by="booking_id") == [True, False, True]
+
+
 def test_the_resend_check_reads_only_stored_digests(spark, odd_dir, warehouse):
     run_stream_drop_resends(spark, odd_dir, warehouse.root)
     stored = warehouse.table("silver", "booking_versions").read()
