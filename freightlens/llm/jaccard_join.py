@@ -18,7 +18,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens.llm.arrays import (
@@ -42,7 +42,7 @@ from freightlens.llm.words import spaced_words
 from freightlens.operators.components import connected_components
 from freightlens.operators.ranking import top_rows_per_group
 from freightlens.operators.skew import with_group_figures
-from freightlens.session import stage
+from freightlens.session import releasing_shuffles, stage
 
 _TEXT_BYTES_PER_BUCKET = 2**24
 _TOKENS_AT_ONCE = 2**17
@@ -69,17 +69,18 @@ def similar_groups(
     """
     threshold = _checked_threshold(threshold, shingle_words)
     texts = tagged_texts(documents)
-    rows = _measured_rows(texts, shingle_words)
-
-    contenders = rows.where("doc_id = first_id AND n_shingles > 0").where(_shares_at_least(threshold))
-    contenders = stage(contenders.select("doc_id", "tag", "n_shingles", "n_own").distinct())
-    sets = stage(_shingle_sets(texts.join(broadcast_if_small(contenders), ["doc_id", "tag"]), shingle_words))
-    links = _links(sets, threshold, crowd_size, cell_shingles)
-
-    # A copy follows its first copy without being a node, unless its id also stands for another text.
-    ambiguous = rows.groupBy("doc_id").agg(F.expr("min(tag) < max(tag) AS ambiguous")).where("ambiguous")
-    copied = rows.where("n_shingles > 0").join(ambiguous, "doc_id", "left_semi").select("doc_id", "first_id")
-    components = connected_components(links.union(copied))
+    with releasing_shuffles(documents.sparkSession):
+        rows = _measured_rows(texts, shingle_words)
+
+        contenders = rows.where("doc_id = first_id AND n_shingles > 0").where(_shares_at_least(threshold))
+        contenders = stage(contenders.select("doc_id", "tag", "n_shingles", "n_own").distinct())
+        sets = stage(_shingle_sets(texts.join(broadcast_if_small(contenders), ["doc_id", "tag"]), shingle_words))
+        links = _links(sets, threshold, crowd_size, cell_shingles)
+
+        # A copy follows its first copy without being a node, unless its id also stands for another text.
+        ambiguous = rows.groupBy("doc_id").agg(F.expr("min(tag) < max(tag) AS ambiguous")).where("ambiguous")
+        copied = rows.where("n_shingles > 0").join(ambiguous, "doc_id", "left_semi").select("doc_id", "first_id")
+        components = connected_components(links.union(copied))
     nodes = rows.withColumn("node", F.expr("IF(n_shingles > 0 AND doc_id IS NOT NULL, first_id, doc_id)"))
     component_id = F.coalesce("component", "node").alias("component_id")
     return nodes.join(components, "node", "left").select("doc_id", "n_shingles", component_id)
@@ -111,7 +112,7 @@ def count_links(
     sets = stage(sets.join(contenders.selectExpr("node AS doc_id", "copies"), "doc_id"))
     _, placed, candidates = _families_and_candidates(sets, threshold, crowd_size, cell_shingles)
     within = placed.where("NOT alone").selectExpr("family", "part", "family AS other").distinct()
-    bundles = _cell_bundles(placed, candidates.union(within), F.struct("doc_id", "copies", "shingles"))
+    bundles = _cell_bundles(placed, candidates.union(within), F.struct("doc_id", "copies", "shingles"), cell_shingles)
     near = _tallied(bundles, threshold).groupBy("node").agg(F.sum("near").alias("near"))
 
     links = nodes.join(near, "node", "left").selectExpr(*text, "copies - 1 + coalesce(near, 0) AS n_links")
@@ -192,7 +193,7 @@ def _shingle_sets(contenders: DataFrame, width: int) -> DataFrame:
 def _links(sets: DataFrame, threshold: Fraction, crowd_size: int, cell_shingles: int) -> DataFrame:
     """Pairs of ids that connect the same documents as all links together do."""
     families, placed, candidates = _families_and_candidates(sets, threshold, crowd_size, cell_shingles)
-    return families.union(_verified(_cell_bundles(placed, candidates), threshold))
+    return families.union(_verified(_cell_bundles(placed, candidates, block_shingles=cell_shingles), threshold))
 
 
 def _families_and_candidates(
@@ -254,9 +255,10 @@ def _followers(sets: DataFrame, partitioning: Partitioning, crowds: DataFrame) -
     tried = top_rows_per_group(votes, ["doc_id"], _LEADERS_TRIED, [F.desc("count"), "leader"])
     tried = broadcast_if_small(stage(tried.where("doc_id <> leader").selectExpr("doc_id AS a", "leader AS b")))
     followers = sets.selectExpr("doc_id AS a", "array(shingles) AS a_sets").join(tried, "a")
-    followers = followers.selectExpr("b", "array(struct(a, a_sets)) AS partners")
+    followers = followers.selectExpr("b", "array(struct(a, a_sets, array(1) AS slots)) AS partners")
     leaders = sets.selectExpr("doc_id AS b", "array(shingles) AS b_sets")
-    return followers.join(leaders.join(tried, "b", "left_semi").hint("merge"), "b")
+    pairs = followers.join(leaders.join(tried, "b", "left_semi").hint("merge"), "b")
+    return pairs.selectExpr("partners", "array(struct(b, b_sets, 1 AS slot)) AS cells")
 
 
 def _in_cells(sets: DataFrame, families: DataFrame, cell_shingles: int) -> DataFrame:
@@ -287,10 +289,14 @@ def _candidates(placed: DataFrame, partitioning: Partitioning, crowds: DataFrame
     return probes.join(postings, "signature").where("family <> other").select("family", "part", "other").distinct()
 
 
-def _cell_bundles(placed: DataFrame, candidates: DataFrame, member: str | Column = "shingles") -> DataFrame:
-    """The candidates as cells with their smaller ``partners``, in bundles that weigh about as much as the cell.
+def _cell_bundles(
+    placed: DataFrame, candidates: DataFrame, member: str | Column = "shingles", block_shingles: int = 2**17
+) -> DataFrame:
+    """The candidates as blocks of ``cells`` with their smaller ``partners``, in bundles of about the block's weight.
 
-    A cell is repeated once per bundle, not per partner, so a task unpacks about twice what was shuffled to it.
+    A partner travels once to a block, with the ``slots`` of the cells that it meets there, so texts that all meet
+    each other are not copied for each pair. A block is repeated once per bundle, not per partner, so a task unpacks
+    about twice what was shuffled to it.
     """
     cell = F.struct("weight", "family", "part").alias("cell")
     contents = [F.sum("n_shingles").alias("weight"), F.collect_list(member).alias("sets")]
@@ -298,56 +304,96 @@ def _cell_bundles(placed: DataFrame, candidates: DataFrame, member: str | Column
     pairs = candidates.join(cells.drop("sets"), ["family", "part"])
     pairs = pairs.join(cells.selectExpr("family AS other", "cell AS other_cell"), "other")
     pairs = stage(pairs.selectExpr("least(cell, other_cell) AS small", "greatest(cell, other_cell) AS big").distinct())
-    pairs = with_group_figures(pairs, ["big"], "small", total=(F.sum, F.col("small.weight")))
-    pairs = pairs.withColumn("bundle", F.pmod(F.xxhash64("small"), F.ceil(F.col("total") / F.col("big.weight"))))
-    pairs = pairs.join(cells.selectExpr("cell AS small", "family AS a", "sets AS a_sets"), "small")
-    bundles = pairs.groupBy("big", "bundle").agg(F.collect_list(F.struct("a", "a_sets")).alias("partners"))
-    return bundles.join(cells.selectExpr("cell AS big", "family AS b", "sets AS b_sets"), "big")
+    seats = stage(_in_blocks(pairs, block_shingles))
+
+    visits = pairs.join(seats.withColumnRenamed("cell", "big"), "big").withColumnRenamed("small", "cell")
+    visits = visits.groupBy("block", "cell").agg(F.collect_list("slot").alias("slots"))
+    visits = with_group_figures(visits, ["block"], "cell", total=(F.sum, F.col("cell.weight")))
+    visits = visits.withColumn("bundle", F.pmod(F.xxhash64("cell"), F.ceil(F.col("total") / F.col("block.weight"))))
+    partners = F.collect_list(F.struct(F.col("family").alias("a"), F.col("sets").alias("a_sets"), "slots"))
+    bundles = visits.join(cells, "cell").groupBy("block", "bundle").agg(partners.alias("partners"))
+    seated = F.collect_list(F.struct(F.col("family").alias("b"), F.col("sets").alias("b_sets"), "slot"))
+    return bundles.join(seats.join(cells, "cell").groupBy("block").agg(seated.alias("cells")), "block")
+
+
+def _in_blocks(pairs: DataFrame, block_shingles: int) -> DataFrame:
+    """Each big ``cell`` with its ``block`` and its ``slot`` there.
+
+    Light cells with the same heaviest partner tend to have their other partners in common too, and share blocks.
+    """
+    sides = pairs.selectExpr("stack(2, small, false, big, true) AS (cell, is_big)", "big")
+    cells = sides.groupBy("cell").agg(F.max("big").alias("area"), F.max("is_big").alias("is_big")).where("is_big")
+    area = F.when(F.col("cell.weight") * 4 <= block_shingles, F.col("area")).otherwise(F.col("cell")).alias("area")
+    cells = with_group_figures(cells.select("cell", area), ["area"], "cell", total=(F.sum, F.col("cell.weight")))
+    cells = cells.withColumn("number", F.pmod(F.xxhash64("area", "cell"), F.ceil(F.col("total") / block_shingles)))
+    block = Window.partitionBy("area", "number")
+    figures = {"weight": F.sum("cell.weight").over(block), "slot": F.row_number().over(block.orderBy("cell"))}
+    return cells.withColumns(figures).select("cell", F.struct("area", "number", "weight").alias("block"), "slot")
 
 
 def _verified(bundles: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each ``b`` with every ``a`` of its ``partners`` where one of ``a_sets`` is similar to one of ``b_sets``."""
+    """Each partner ``a`` and cell ``b`` that meet, where one of ``a_sets`` is similar to one of ``b_sets``."""
+
+    def links(partners: pa.StructArray, cells: pa.StructArray) -> Iterator[tuple[int, int]]:
+        block, families, slots = Sets.of(cells.field("b_sets").flatten()), _per_set(cells, "b"), _per_set(cells, "slot")
+        for partner in partners:
+            met = _sets_met(partner, slots)
+            found = _similar_families(Sets.of(partner["a_sets"].values), block.take(met), families[met], threshold)
+            yield from ((partner["a"].as_py(), family) for family in found)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similar = []
-            for partners, b_sets in zip(batch["partners"], batch["b_sets"], strict=True):
-                many = Sets.of(b_sets.values)
-                similar += [_any_similar(Sets.of(few["a_sets"].values), many, threshold) for few in partners.values]
-            rows = owners_of(batch["partners"].value_lengths().to_numpy())
-            pairs = pa.record_batch({"a": batch["partners"].flatten().field("a"), "b": batch["b"].take(rows)})
-            yield pairs.filter(pa.array(similar, pa.bool_()))
+            rows = zip(batch["partners"], batch["cells"], strict=True)
+            found = (link for partners, cells in rows for link in links(partners.values, cells.values))
+            yield pa.record_batch(list(np.fromiter(found, (np.int64, 2)).T), ["a", "b"])
 
-    return bundles.select("b", "b_sets", "partners").mapInArrow(verify, "a long, b long")
+    return bundles.select("cells", "partners").mapInArrow(verify, "a long, b long")
 
 
 def _tallied(bundles: DataFrame, threshold: Fraction) -> DataFrame:
     """For each ``node`` of two cells that meet, the copies of the other texts that are ``near`` it there."""
 
-    def unpacked(cell: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, Sets]:
-        nodes, copies, shingles = cell.values.flatten()
+    def unpacked(members: pa.StructArray) -> tuple[np.ndarray, np.ndarray, Sets]:
+        nodes, copies, shingles = members.flatten()
         return nodes.to_numpy(), copies.to_numpy(), Sets.of(shingles)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for partners, b_sets in zip(batch["partners"], batch["b_sets"], strict=True):
-                b_nodes, b_copies, many = unpacked(b_sets)
-                nodes, near, b_near = [], [], np.zeros(len(b_nodes), np.int64)
-                for a_nodes, a_copies, few in (unpacked(partner["a_sets"]) for partner in partners.values):
+            for partners, cells in zip(batch["partners"], batch["cells"], strict=True):
+                b_nodes, b_copies, block = unpacked(cells.values.field("b_sets").flatten())
+                nodes, near, b_near, slots = [], [], np.zeros(len(b_nodes), np.int64), _per_set(cells.values, "slot")
+                for partner in partners.values:
+                    (a_nodes, a_copies, few), met = unpacked(partner["a_sets"].values), _sets_met(partner, slots)
                     # A cell that meets itself holds each pair twice, and each text with itself.
-                    apart = a_nodes[0] not in b_nodes
+                    apart, many = ~np.isin(b_nodes[met], a_nodes), block.take(met)
                     for node, copies, similar in zip(a_nodes, a_copies, _similar(few, many, threshold), strict=True):
-                        linked = similar & (apart | (b_nodes > node))
+                        linked = met[similar & (apart | (b_nodes[met] > node))]
                         b_near[linked] += copies
                         nodes.append(node)
                         near.append(b_copies[linked].sum())
                 yield pa.record_batch({"node": np.append(b_nodes, nodes), "near": np.append(b_near, near)})
 
-    return bundles.select("b_sets", "partners").mapInArrow(tally, "node long, near long")
+    return bundles.select("cells", "partners").mapInArrow(tally, "node long, near long")
+
+
+def _per_set(cells: pa.StructArray, field: str) -> np.ndarray:
+    return np.repeat(cells.field(field).to_numpy(), cells.field("b_sets").value_lengths().to_numpy())
+
+
+def _sets_met(partner: pa.StructScalar, slots: np.ndarray) -> np.ndarray:
+    wanted = np.zeros(slots.max() + 1, bool)
+    wanted[partner["slots"].values.to_numpy()] = True
+    return np.flatnonzero(wanted[slots])
 
 
-def _any_similar(few: Sets, many: Sets, threshold: Fraction) -> bool:
-    return any(similar.any() for similar in _similar(few, many, threshold))
+def _similar_families(few: Sets, many: Sets, families: np.ndarray, threshold: Fraction) -> set[int]:
+    """The families of those of the many sets that are similar to one of the few."""
+    found, wanted = set(), set(families.tolist())
+    for similar in _similar(few, many, threshold):
+        found.update(families[similar].tolist())
+        if found == wanted:
+            break
+    return found
 
 
 def _similar(few: Sets, many: Sets, threshold: Fraction) -> Iterator[np.ndarray]:

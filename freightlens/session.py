@@ -81,6 +81,23 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written(rows, f"{folder}/rows")
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in the block as soon as that action ends.
+
+    Otherwise they stay until a garbage collection happens to run, and a job of many stored steps needs disk
+    for all their shuffles at once. The setting holds for the whole session while the block runs, so no
+    DataFrame object should be executed twice in that time.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _written(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

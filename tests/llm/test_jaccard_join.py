@@ -1,7 +1,9 @@
 import random
+import time
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -109,6 +111,23 @@ def test_own_shingles_are_counted_across_batches_with_copies_as_one_text(spark):
     assert tuples(measured, "doc_id", "n_shingles", "n_own") == in_order(expected)
 
 
+def test_the_shuffle_files_of_finished_steps_are_released(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    rows = [(seed, edited(prose(seed % 5), seed, 1)) for seed in range(15)]
+    earlier, settings = shuffle_files(), spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+    groups = similar_groups(documents(spark, rows))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == settings
+    assert tuples(groups) == tuples(groups) == by_brute_force(rows)
+
+
 def test_a_big_cell_is_not_repeated_for_each_small_partner(spark):
     size = "IF(id = 0, 1000, 10)"
     columns = ["id AS family", "0L AS part", f"{size} AS n_shingles", f"sequence(1L, {size}) AS shingles"]
@@ -118,6 +137,15 @@ def test_a_big_cell_is_not_repeated_for_each_small_partner(spark):
     assert sorted(family for (partners,) in bundles for family in partners) == [*range(1, 301)]
 
 
+def test_texts_that_all_meet_each_other_are_not_copied_for_each_pair(spark):
+    placed = spark.range(200).selectExpr("id AS family", "0L AS part", "10 AS n_shingles", "sequence(1L, 10) shingles")
+    candidates = placed.select("family", "part").join(spark.range(200).toDF("other")).where("family < other")
+    sent = _cell_bundles(placed, candidates, block_shingles=500).selectExpr("inline(partners)")
+    meetings = [len(slots) for (slots,) in tuples(sent, "slots")]
+    assert len(meetings) <= 4 * 200
+    assert sum(meetings) == 200 * 199 // 2
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(1, prose(1)), (1, prose(1)), (2, edited(prose(1), 1, 1)), (3, None), (4, None), (None, prose(1))]
     corpus = documents(spark, rows)
