@@ -6,10 +6,11 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from freightlens.plans.layers.clean import read_clean
-from freightlens.plans.risk import encoding
+from freightlens.plans.risk import encoding, training
 from freightlens.plans.risk.explain import (
     permutation_importance,
     permuted_variants,
@@ -142,6 +143,14 @@ def test_both_models_are_judged_on_the_same_rows(spark, odd_dir, warehouse):
         assert f"{row.roc_auc:.4f}" in text
 
 
+def test_the_report_boosts_in_blocks_beside_the_logistic_fit(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(GBTClassifier, "fit", lambda *_: pytest.fail("The trees were fitted row by row."))
+    monkeypatch.setattr(training, "fit_boosted", partial(fit_boosted, trees=3))
+    logistic, boosted = run_risk_model_report(spark, odd_dir).collect()
+    assert (boosted.model, boosted.test_rows) == ("boosted", logistic.test_rows)
+    assert boosted.fn + boosted.tp == logistic.fn + logistic.tp
+
+
 def term_values(rows, term):
     """One column of the design matrix."""
     if term.feature == "intercept":
