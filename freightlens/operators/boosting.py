@@ -1,15 +1,16 @@
 """Gradient-boosted trees for two classes, fitted on cached blocks of binned columns.
 
 The model is that of Spark's ``GBTClassifier``: the same bins, loss, splits and leaves. That estimator walks one
-object per row for each level of each tree. Here a row is cached as a byte per feature beside its label and margin,
-tasks sum whole columns into histograms, and of two sibling nodes only the smaller is summed, because the other is
-what remains of their parent. Every row takes part in every tree, and only histograms leave the tasks.
+object per row for each level of each tree. Here a row is cached as a few words beside its label and margin. A word
+holds the bins of several features, so that one addition enters the row in the histograms of them all. Of two sibling
+nodes only the smaller is summed, because the other is what remains of their parent. Every row takes part in every
+tree, and only histograms leave the tasks.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ from freightlens.sources.tree_models import Node, Tree, boosted_model
 _BIN_SAMPLE_ROWS = 10_000
 # A block's working arrays stay in the processor's cache.
 _ROWS_PER_BLOCK = 2**16
+# So do the sums of one word, which have a cell for each of its values in each node of a level.
+_CELL_BITS = 16
+_WORD_BITS = 12
 _ROWS_PER_TASK = 2**18
 _TASKS_ADDED_AT_ONCE = 128
 _TREES_PER_CHECKPOINT = 20
@@ -31,17 +35,30 @@ _TREES_PER_CHECKPOINT = 20
 _TIED = 1e-12
 
 
+class _Field(NamedTuple):
+    """Where a feature's bin is kept: in which word of a row, and in which bits of that word."""
+
+    word: int
+    shift: int
+    bits: int
+
+    def bins(self, words: np.ndarray) -> np.ndarray:
+        return (words[self.word] >> self.shift).astype(np.uint8) & (2**self.bits - 1)
+
+
 class _Block(NamedTuple):
-    """Some rows: their bins by feature, their labels as -1 or 1, and the weighted sum of the trees so far."""
+    """Some rows: their packed bins by word, their labels as -1 or 1, and the weighted sum of the trees so far."""
 
-    bins: np.ndarray
+    words: np.ndarray
     signs: np.ndarray
     margins: np.ndarray | None = None
 
-    def targets(self, rows: np.ndarray | slice) -> np.ndarray:
+    def take(self, rows: np.ndarray) -> Self:
+        return self._make(None if column is None else column.take(rows, axis=-1) for column in self)
+
+    def targets(self) -> np.ndarray:
         """What the next tree learns: first the labels, and then the negative gradient of the log loss."""
-        signs = self.signs[rows].astype(np.float64)
-        return signs if self.margins is None else 4 * signs / (1 + np.exp(2 * signs * self.margins[rows]))
+        return self.signs if self.margins is None else 4 * self.signs / (1 + np.exp(2 * self.signs * self.margins))
 
 
 def fit_in_blocks(learner: GBTClassifier, examples: DataFrame) -> GBTClassificationModel:
@@ -54,18 +71,20 @@ def fit_in_blocks(learner: GBTClassifier, examples: DataFrame) -> GBTClassificat
     examples = examples.select(learner.getLabelCol(), vector_to_array(learner.getFeaturesCol())).toDF("label", "values")
     rows = examples.count()
     edges = _bin_edges(examples, rows, learner.getMaxBins(), learner.getSeed())
+    fields = _layout(edges, learner.getMaxDepth())
     weights, trees = [1.0] + [learner.getStepSize()] * (learner.getMaxIter() - 1), []
     shared_folder(examples.sparkSession)
-    blocks = earlier = _blocks(examples, rows, edges)
+    blocks = earlier = _blocks(examples, rows, edges, fields)
     try:
         for number, weight in enumerate(weights):
-            blocks.persist(StorageLevel.MEMORY_AND_DISK)
+            # Blocks are bytes already. A serialised level would compress them, and unpack them again for each pass.
+            blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
             if number % _TREES_PER_CHECKPOINT == 0:
                 blocks.checkpoint()
-            trees.append(_grow(blocks, learner, bins=max(map(len, edges)) + 1))
+            trees.append(_grow(blocks, learner, fields))
             if number:
                 earlier.unpersist()
-            earlier, blocks = blocks, blocks.map(partial(_with_tree, trees[-1], weight))
+            earlier, blocks = blocks, blocks.map(partial(_with_tree, trees[-1], weight, fields))
     finally:
         earlier.unpersist()
         blocks.unpersist()
@@ -105,13 +124,36 @@ def _by_feature(values: pa.ListArray) -> np.ndarray:
     return values.flatten().to_numpy().reshape(len(values), -1).T
 
 
-def _blocks(examples: DataFrame, rows: int, edges: Sequence[np.ndarray]) -> RDD:
+def _layout(edges: Sequence[np.ndarray], depth: int) -> list[_Field]:
+    """Each feature's field: the widest first, in the first word with room. Deeper trees get narrower words."""
+    room = min(_WORD_BITS, _CELL_BITS - (depth - 2))
+    fields, used = {}, [0] * len(edges)
+    for feature in sorted(range(len(edges)), key=lambda feature: -len(edges[feature])):
+        bits = len(edges[feature]).bit_length()
+        word = next(word for word, taken in enumerate(used) if not taken or taken + bits <= room)
+        fields[feature] = _Field(word, used[word], bits)
+        used[word] += bits
+    return [fields[feature] for feature in range(len(edges))]
+
+
+def _word_count(fields: Sequence[_Field]) -> int:
+    return max(field.word for field in fields) + 1
+
+
+def _packed(bins: Sequence[np.ndarray], fields: Sequence[_Field]) -> np.ndarray:
+    words = np.zeros((_word_count(fields), len(bins[0])), np.uint16)
+    for column, field in zip(bins, fields, strict=True):
+        words[field.word] |= column.astype(np.uint16) << field.shift
+    return words
+
+
+def _blocks(examples: DataFrame, rows: int, edges: Sequence[np.ndarray], fields: Sequence[_Field]) -> RDD:
     """The binned rows, dealt evenly over at most one task for each core."""
 
     def binned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            columns = [batch["label"].to_numpy(), *map(np.searchsorted, edges, _by_feature(batch["values"]))]
-            yield pa.record_batch({"piece": [np.array(columns, np.uint8).tobytes()]})
+            words = _packed([*map(np.searchsorted, edges, _by_feature(batch["values"]))], fields)
+            yield pa.record_batch({"piece": [np.array([batch["label"].to_numpy(), *words], np.uint16).tobytes()]})
 
     def block_of(pieces: list[np.ndarray]) -> _Block:
         columns = np.hstack(pieces)
@@ -120,7 +162,7 @@ def _blocks(examples: DataFrame, rows: int, edges: Sequence[np.ndarray]) -> RDD:
     def merged(pieces: Iterable[tuple[bytes]]) -> Iterator[_Block]:
         held = []
         for (piece,) in pieces:
-            held.append(np.frombuffer(piece, np.uint8).reshape(len(edges) + 1, -1))
+            held.append(np.frombuffer(piece, np.uint16).reshape(_word_count(fields) + 1, -1))
             if sum(columns.shape[1] for columns in held) >= _ROWS_PER_BLOCK:
                 yield block_of(held)
                 held = []
@@ -131,12 +173,12 @@ def _blocks(examples: DataFrame, rows: int, edges: Sequence[np.ndarray]) -> RDD:
     return examples.mapInArrow(binned, "piece binary").repartition(tasks).rdd.mapPartitions(merged)
 
 
-def _grow(blocks: RDD, learner: GBTClassifier, bins: int) -> Tree:
+def _grow(blocks: RDD, learner: GBTClassifier, fields: Sequence[_Field]) -> Tree:
     """One regression tree, with one pass over the blocks for each level."""
 
     def histograms_of(nodes: list[int]) -> np.ndarray:
-        of_block = partial(_histograms, dict(tree), nodes, bins)
-        sums = blocks.mapPartitions(lambda own: [sum(map(of_block, own))])
+        of_blocks = partial(_histograms, dict(tree), nodes, fields)
+        sums = blocks.mapPartitions(lambda own: [of_blocks(own)])
         return sums.treeReduce(np.add, depth=2 if blocks.getNumPartitions() > _TASKS_ADDED_AT_ONCE else 1)
 
     tree, leaf_rows = {}, learner.getMinInstancesPerNode()
@@ -168,34 +210,41 @@ def _best_split(number: int, node: Node, histogram: np.ndarray, leaf_rows: int,
     return {number: split, 2 * number: left, 2 * number + 1: Node(node.rows - left.rows, node.total - left.total)}
 
 
-def _members(tree: Tree, block: _Block) -> dict[int, np.ndarray]:
-    """For each node, a mask of the rows that reach it."""
-    masks = {1: np.ones(len(block.signs), bool)}
-    for number, node in sorted(tree.items()):
-        if 2 * number in tree:
-            masks[2 * number] = masks[number] & (block.bins[node.feature] <= node.last_left_bin)
-            masks[2 * number + 1] = masks[number] ^ masks[2 * number]
-    return masks
+def _places(tree: Tree, nodes: list[int], fields: Sequence[_Field], block: _Block) -> np.ndarray:
+    """For each row, the place in ``nodes`` of the leaf that it reaches; one past the last for any other leaf."""
+    place = np.min_scalar_type(len(nodes)).type
+    places = dict.fromkeys(tree, place(len(nodes))) | {number: place(index) for index, number in enumerate(nodes)}
+    inner = [(number, node) for number, node in sorted(tree.items(), reverse=True) if 2 * number in tree]
+    bins = {feature: fields[feature].bins(block.words) for feature in {node.feature for _, node in inner}}
+    for number, node in inner:
+        left, right = places.pop(2 * number), places.pop(2 * number + 1)
+        # The choice that ``np.where`` would make, without its branch for each row.
+        places[number] = left ^ (bins[node.feature] > node.last_left_bin).view(np.uint8) * (left ^ right)
+    return np.broadcast_to(places[1], block.signs.shape)
 
 
-def _histograms(tree: Tree, nodes: list[int], bins: int, block: _Block) -> np.ndarray:
+def _histograms(tree: Tree, nodes: list[int], fields: Sequence[_Field], blocks: Iterable[_Block]) -> np.ndarray:
     """For each of the nodes, the number of rows and the sum of their targets, by feature and bin."""
-    rows, starts = slice(None), np.intp(0)
-    if tree:
-        masks = _members(tree, block)
-        members = [np.flatnonzero(masks[node]) for node in nodes]
-        rows, starts = np.concatenate(members), np.repeat(np.arange(len(nodes)) * bins, [*map(len, members)])
-    targets, sums = block.targets(rows), np.empty((len(nodes), 2, len(block.bins), bins))
-    for feature, column in enumerate(block.bins):
-        cells = np.add(starts, column[rows], dtype=np.intp)
-        for kind, weights in enumerate((None, targets)):
-            sums[:, kind, feature] = np.bincount(cells, weights, len(nodes) * bins).reshape(-1, bins)
-    return sums
-
-
-def _with_tree(tree: Tree, weight: float, block: _Block) -> _Block:
-    steps = np.empty(len(block.signs))
-    for number, mask in _members(tree, block).items():
-        if 2 * number not in tree:
-            steps[np.flatnonzero(mask)] = weight * tree[number].mean
+    word_bits = max(field.shift + field.bits for field in fields)
+    # The real part counts the rows and the imaginary part sums their targets, so one addition does both.
+    cells = np.zeros((_word_count(fields), len(nodes) << word_bits), np.complex128)
+    for block in blocks:
+        starts = np.intp(0)
+        if tree:
+            places = _places(tree, nodes, fields, block)
+            rows = np.flatnonzero(places < len(nodes))
+            block, starts = block.take(rows), places.take(rows).astype(np.intp) << word_bits
+        entries = np.ones(len(block.signs), np.complex128)
+        entries.imag = block.targets()
+        for own_cells, word in zip(cells, block.words, strict=True):
+            np.add.at(own_cells, starts + word, entries)
+    sums = np.zeros((len(nodes), len(fields), 2 ** max(field.bits for field in fields)), np.complex128)
+    for feature, (word, shift, bits) in enumerate(fields):
+        sums[:, feature, : 2**bits] = cells[word].reshape(len(nodes), -1, 2**bits, 2**shift).sum(axis=(1, 3))
+    return np.stack([sums.real, sums.imag], axis=1)
+
+
+def _with_tree(tree: Tree, weight: float, fields: Sequence[_Field], block: _Block) -> _Block:
+    leaves = [number for number in tree if 2 * number not in tree]
+    steps = np.array([weight * tree[number].mean for number in leaves]).take(_places(tree, leaves, fields, block))
     return block._replace(margins=steps if block.margins is None else block.margins + steps)

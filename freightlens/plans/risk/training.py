@@ -122,9 +122,10 @@ def run_risk_model_report(spark: SparkSession, data_dir: str, output_dir: str |
     """Compare the logistic and the boosted model on one test set, and publish the comparison as text."""
     split = split_history(spark, data_dir)
     encoding = Encoding.fit(split.train)
-    evaluations = concurrently(
-        spark, lambda learner: Evaluation.of(learner(split.train, encoding), split), [fit_logistic, fit_boosted]
-    )
+    # A fit's rows stay cached where its first tasks ran. Beside another fit they would crowd onto the executors
+    # that happened to be free, and every later pass would wait for those.
+    models = [learner(split.train, encoding) for learner in (fit_logistic, fit_boosted)]
+    evaluations = concurrently(spark, lambda fitted: Evaluation.of(fitted, split), models)
     text = "\n\n".join(evaluation.as_text() for evaluation in evaluations)
     export = Warehouse(spark, output_dir).export("risk_model_report")
     export.publish(lambda folder: Folder(spark, folder).add_text("report.txt", text))

@@ -7,6 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 
 from freightlens.operators import boosting
 from freightlens.session import cut_lineage
+from freightlens.sources.tree_models import Node
 
 
 def examples(spark, rows):
@@ -28,6 +29,39 @@ def test_the_model_is_that_of_the_estimator(spark, monkeypatch, rows):
     assert found.featureImportances.toArray() == pytest.approx(expected.featureImportances.toArray())
 
 
+def test_a_pass_reads_packed_rows_from_an_uncompressed_cache(spark, monkeypatch):
+    grow, seen = boosting._grow, []
+
+    def watched(blocks, *arguments, **options):
+        seen.append((blocks.getStorageLevel().deserialized, blocks.map(lambda block: block[0].shape).collect()))
+        return grow(blocks, *arguments, **options)
+
+    monkeypatch.setattr(boosting, "_grow", watched)
+    boosting.fit_in_blocks(GBTClassifier(maxIter=2, maxDepth=2), examples(spark, 900))
+    assert seen == [(True, [(2, 900)])] * 2
+
+
+@pytest.mark.parametrize("depth", [0, 1, 6, 10])
+def test_packed_rows_give_the_sums_and_margins_of_plain_columns(depth):
+    random, sizes, rows = np.random.default_rng(depth), [128, 1, 2, 33, 32, 5, 32, 1], 3_000
+    bins = np.array([random.integers(size, size=rows) for size in sizes])
+    fields = boosting._layout([np.arange(size - 1) for size in sizes], depth)
+    block = boosting._Block(boosting._packed(bins, fields), random.choice(np.int8([-1, 1]), rows), random.random(rows))
+    leaves = list(range(2**depth, 2 ** (depth + 1)))
+    tree, reached = {leaf: Node(1, leaf) for leaf in leaves}, np.ones(rows, int)
+    for number in range(1, 2**depth):
+        feature = int(random.integers(len(sizes)))
+        tree[number] = Node(1, 0, feature, int(random.integers(sizes[feature])))
+        reached = np.where(reached == number, 2 * number + (bins[feature] > tree[number].last_left_bin), reached)
+
+    nodes, halves = leaves[::-3], map(block.take, np.array_split(np.arange(rows), 2))
+    for node, (counts, totals) in zip(nodes, boosting._histograms(tree, nodes, fields, halves), strict=True):
+        own, targets = bins[:, reached == node], block.targets()[reached == node]
+        np.testing.assert_array_equal(counts, [np.bincount(column, None, 128) for column in own])
+        np.testing.assert_allclose(totals, [np.bincount(column, targets, 128) for column in own], atol=1e-9, rtol=0)
+    np.testing.assert_array_equal(boosting._with_tree(tree, 0.5, fields, block).margins, block.margins + reached / 2)
+
+
 @pytest.mark.parametrize("options", [{"subsamplingRate": 0.5}, {"weightCol": "d"}, {"maxBins": 300}])
 def test_settings_that_would_be_ignored_are_refused(spark, options):
     with pytest.raises(ValueError, match="Boosting in blocks"):

@@ -151,6 +151,26 @@ def test_the_report_boosts_in_blocks_beside_the_logistic_fit(spark, odd_dir, mon
     assert boosted.fn + boosted.tp == logistic.fn + logistic.tp
 
 
+def test_each_fit_of_the_report_has_the_executors_to_itself(spark, tmp_path, monkeypatch):
+    steps = []
+
+    def watched(name, action):
+        def run(*arguments):
+            steps.append(f"start {name}")
+            result = action(*arguments)
+            steps.append(f"end {name}")
+            return result
+
+        return run
+
+    monkeypatch.setattr(training, "fit_logistic", watched("fit", fit_logistic))
+    monkeypatch.setattr(training, "fit_boosted", watched("fit", partial(fit_boosted, trees=1)))
+    monkeypatch.setattr(training, "with_risk", watched("scoring", with_risk))
+    add_input_file(tmp_path, "raw_bookings", records(*({"first_time_right": number < 8} for number in range(12))))
+    run_risk_model_report(spark, str(tmp_path))
+    assert steps[:5] == ["start fit", "end fit", "start fit", "end fit", "start scoring"]
+
+
 def term_values(rows, term):
     """One column of the design matrix."""
     if term.feature == "intercept":
